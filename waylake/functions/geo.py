@@ -76,6 +76,13 @@ def onto_globe(point: Point) -> tuple[Column, Column]:
     )
 
 
+def centroid(point: Point) -> tuple[Column, Column]:
+    """Aggregate points to their centre on the sphere, also across the date line."""
+    lat, lon = (F.radians(degrees) for degrees in point)
+    x, y, z = F.sum(F.cos(lat) * F.cos(lon)), F.sum(F.cos(lat) * F.sin(lon)), F.sum(F.sin(lat))
+    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+
+
 def web_tile(point: Point, zoom: int) -> tuple[Column, Column]:
     """The x and y of the Web Mercator tile that holds a point within 85 degrees of the equator."""
     lat, lon = _columns(point)

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from waylake.functions.geo import Point, haversine, haversine_to_km, onto_globe
 from waylake.functions.text import finite
+from waylake.operators.frames import with_computed
 from waylake.scratch import materialize, materialize_counted, materialize_with
 from waylake.settings import BLOCK_ROWS, BROADCAST_BYTES
 
@@ -150,9 +151,8 @@ class NearestIndex:
     def nearest(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Add the nearest target as a struct; null without targets or finite coordinates."""
         position = F.array_position("_terms", F.array_min("_terms")).cast("int")
-        return self._measure(rows, at).select(
-            *rows.columns, F.get("_candidates", position - 1).alias(name)
-        )
+        target = F.get("_candidates", position - 1)
+        return with_computed(self._measure(rows, at), **{name: target}).select(*rows.columns, name)
 
     def ranked(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Repeat each row for its nearest targets, adding ``nearness`` from 1 and ``distance_km``."""

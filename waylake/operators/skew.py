@@ -12,30 +12,50 @@ from pyspark.sql import functions as F
 from waylake.operators.frames import spread
 from waylake.scratch import materialize_counted
 
+# Sampled rows per share when looking for crowded keys. The estimate only divides the work.
+_SAMPLES_PER_SHARE = 20
+
 
 def share_out(
-    divided: DataFrame, repeated: DataFrame, on: Sequence[str], share_rows: int
+    divided: DataFrame,
+    repeated: DataFrame,
+    on: Sequence[str],
+    share_rows: int,
+    unlike: tuple[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``share`` to both sides of a join, and partition them by ``on`` and ``share``.
 
     Each key's rows in ``divided``, which should be distinct and cheap to read twice, are dealt into
     shares of about ``share_rows``. The key's rows in ``repeated`` go to every one of its shares.
+
+    ``unlike`` names a column of each side in which wanted pairs differ. A crowded key's most common
+    value then gets shares of its own, which rows with that same value do not visit.
     """
     keys = list(on)
+    kinds = [F.col(name) for name in unlike] if unlike else [F.lit(0), F.lit(1)]
+    rate = min(1.0, _SAMPLES_PER_SHARE / share_rows)
     crowded, count = materialize_counted(
-        divided.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
-        .where("_shares > 1")
+        divided.sample(rate, seed=0)
+        .groupBy(*keys, kinds[0].alias("_kind"))
+        .agg((F.count("*") / (rate * share_rows)).alias("shares"))
+        .groupBy(*keys)
+        .agg(
+            F.max_by("_kind", "shares").alias("_main"),
+            F.expr("ceil(max(shares)) AS _main_shares"),
+            F.expr("floor(sum(shares) - max(shares)) + 1 AS _other_shares"),
+        )
+        .where("_main_shares + _other_shares > 2")
     )
     if count:
-        shares = F.coalesce("_shares", F.lit(1))
-        dealt = F.pmod(F.xxhash64(*divided.columns), shares)
-        every = F.explode(F.sequence(F.lit(0), shares - 1))
-        divided = divided.join(crowded, keys, "left").withColumn("share", dealt)
-        repeated = repeated.join(crowded, keys, "left").withColumn("share", every)
+        lot, others = F.xxhash64(*divided.columns), F.coalesce("_other_shares", F.lit(1))
+        dealt = F.when(kinds[0] == F.col("_main"), others + F.pmod(lot, "_main_shares"))
+        visited = others + F.when(kinds[1] != F.col("_main"), F.col("_main_shares")).otherwise(0)
+        divided = divided.join(crowded, keys, "left").select(
+            *divided.columns, dealt.otherwise(F.pmod(lot, others)).alias("share")
+        )
+        repeated = repeated.join(crowded, keys, "left").select(
+            *repeated.columns, F.explode(F.sequence(F.lit(0), visited - 1)).alias("share")
+        )
     else:
         divided, repeated = (side.withColumn("share", F.lit(0)) for side in (divided, repeated))
-    return (
-        spread(divided.drop("_shares"), *keys, "share"),
-        spread(repeated.drop("_shares"), *keys, "share"),
-    )
+    return spread(divided, *keys, "share"), spread(repeated, *keys, "share")
