@@ -16,6 +16,7 @@ _SUBJECTS = (
     "plans.fleet",
     "plans.traffic",
     "plans.roads",
+    "plans.models",
 )
 
 

@@ -1,16 +1,20 @@
 """Ingestion jobs over a folder of input tables. Those that write use a temporary lake."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.plans.ingest import compaction, topic_audit
+from waylake.plans.ingest import compaction, connectivity, topic_audit
 from waylake.plans.ingest.common_layer import CommonLayer, compare_fixes
 from waylake.plans.ingest.messages import parse_messages
 from waylake.plans.ingest.replay import loads_by_arrival, loads_by_hash
 from waylake.schemas import INPUT_TABLES
+from waylake.scratch import scratch_folder
 from waylake.sources.dated_json import export_json, read_json_export
 from waylake.sources.inputs import Inputs
-from waylake.sources.lake import Lake
+from waylake.sources.lake import Lake, sign_in
+from waylake.sources.topic import FolderTopic, topic_from_environment
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +94,27 @@ def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that trackers send, including those that landing drops."""
     return topic_audit.schema_drift(Inputs(spark, data_dir)["position_messages"])
+
+
+def broker_topic_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recorded messages to the topic, and consume it again from the earliest offset.
+
+    The topic is the live one if ``KAFKA_BOOTSTRAP_SERVERS`` is set. Otherwise this is a dry run
+    through a folder, and the ``transport`` column says so.
+    """
+    is_live = os.environ.get("KAFKA_BOOTSTRAP_SERVERS")
+    topic = topic_from_environment() if is_live else FolderTopic(scratch_folder(spark, "topic"))
+    consumed = connectivity.transfer_through(topic, Inputs(spark, data_dir)["position_messages"])
+    return consumed.withColumn("transport", F.lit(type(topic).__name__))
+
+
+def cloud_lake_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed positions to each of the lake's three layers, and verify what is read back.
+
+    The lake is the one in cloud storage if ``STORAGE_ACCOUNT_NAME`` is set. Otherwise this is a dry
+    run on a temporary lake, and the ``scheme`` column says so.
+    """
+    account = os.environ.get("STORAGE_ACCOUNT_NAME")
+    sign_in(spark)
+    lake = Lake.in_azure(account) if account else Lake.temporary(spark)
+    return connectivity.check_layers(lake, Inputs(spark, data_dir)["landing_positions"])

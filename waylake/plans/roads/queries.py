@@ -9,6 +9,7 @@ from waylake.plans.ingest.messages import with_event
 from waylake.plans.places.gazetteer import split_places
 from waylake.plans.roads import network
 from waylake.plans.roads.events import STRIDE, publish_routes, route_steps
+from waylake.plans.roads.map_matching import match_tracks
 from waylake.plans.roads.routes import route_profiles, usable_routes
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import LANDING_COLUMNS
@@ -75,3 +76,9 @@ def road_distance_to_seat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the road distance from every road point to its nearest administrative seat."""
     inputs = Inputs(spark, data_dir)
     return network.distance_to_seat(_routes(inputs), split_places(inputs["place_lines"]))
+
+
+def track_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each trip's most likely road path from its noisy positions."""
+    inputs = Inputs(spark, data_dir)
+    return match_tracks(Tracks.from_inputs(inputs), _routes(inputs))

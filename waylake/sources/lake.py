@@ -83,7 +83,7 @@ class Lake:
 
 
 def azure_settings(env: Mapping[str, str] = os.environ) -> dict[str, str]:
-    """Spark settings that sign in to ``STORAGE_ACCOUNT_NAME`` with OAuth client credentials.
+    """Hadoop settings that sign in to ``STORAGE_ACCOUNT_NAME`` with OAuth client credentials.
 
     They come from ``TENANT_ID``, ``CLIENT_ID`` and ``CLIENT_SECRET``. Without an account there are
     no settings.
@@ -102,7 +102,10 @@ def azure_settings(env: Mapping[str, str] = os.environ) -> dict[str, str]:
         "oauth2.client.secret": secret,
         "oauth2.client.endpoint": f"https://login.microsoftonline.com/{tenant}/oauth2/token",
     }
-    return {
-        f"spark.hadoop.fs.azure.account.{name}.{_host(account)}": value
-        for name, value in settings.items()
-    }
+    return {f"fs.azure.account.{name}.{_host(account)}": value for name, value in settings.items()}
+
+
+def sign_in(spark: SparkSession, env: Mapping[str, str] = os.environ) -> None:
+    """Give a session the ``azure_settings``; Spark hands them to every read, write and stream."""
+    for name, value in azure_settings(env).items():
+        spark.conf.set(name, value)
