@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, Row
 
 from waylake.definitions import steps
@@ -18,6 +19,23 @@ SPARK_TYPES = {
 }
 
 
+def checks(*names: str):
+    """Marks a test as checking the ``result`` of the named jobs, on every folder of input tables."""
+    return pytest.mark.parametrize("query", names)
+
+
+class Result(list):
+    """A frame's rows, with its column names and types."""
+
+    dtypes: list[tuple[str, str]]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        result = cls(frame.collect())
+        result.dtypes = frame.dtypes
+        return result
+
+
 class Definitions:
     """Evaluates SQL definitions over one folder of input tables, each step once."""
 
@@ -37,11 +55,11 @@ class Definitions:
         make = Row(*table.columns)
         return [make(*values) for values in table.fetchall()]
 
-    def assert_matches(self, name: str, result: DataFrame) -> None:
+    def assert_matches(self, name: str, result: Result) -> None:
         table = self.table(name)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in table.types]
         assert result.dtypes == list(zip(table.columns, types))
-        assert_same_rows(result.collect(), table.fetchall())
+        assert_same_rows(result, table.fetchall())
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -1,13 +1,13 @@
-"""Distances, headings and map cells. A point is a pair of columns: latitude, then longitude."""
+"""Distances, headings and map cells.
 
-import math
+A point is a pair of column names or simple SQL terms: latitude, then longitude, in degrees. The
+formulas are written as SQL, which reaches the JVM in one call instead of one per operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waylake.functions import ColumnOrName, as_column
-
-Point = tuple[ColumnOrName, ColumnOrName]
+Point = tuple[str, str]
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -26,74 +26,66 @@ def position_of(struct: str) -> Point:
     return f"{struct}.latitude", f"{struct}.longitude"
 
 
-def _columns(point: Point) -> tuple[Column, Column]:
-    return as_column(point[0]), as_column(point[1])
-
-
-def haversine(a: Point, b: Point) -> Column:
+def haversine_sql(a: Point, b: Point) -> str:
     """The haversine of the angle between two points. It orders points as their distance does."""
-    (lat_a, lon_a), (lat_b, lon_b) = _columns(a), _columns(b)
-    across = F.pow(F.sin(F.radians(lat_a - lat_b) / 2), 2)
-    along = F.pow(F.sin(F.radians(lon_a - lon_b) / 2), 2)
-    return across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along
+    (lat_a, lon_a), (lat_b, lon_b) = a, b
+    across = f"pow(sin(radians({lat_a} - {lat_b}) / 2), 2)"
+    along = f"pow(sin(radians({lon_a} - {lon_b}) / 2), 2)"
+    return f"({across} + cos(radians({lat_a})) * cos(radians({lat_b})) * {along})"
 
 
-def haversine_to_km(term: Column) -> Column:
-    """The distance for a ``haversine``, which rounding may have put just outside 0 to 1."""
-    return F.nanvl(F.asin(F.sqrt(F.abs(term))), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
+def km_sql(haversine: str) -> str:
+    """The distance for a haversine, which rounding may have put just outside 0 to 1."""
+    return f"(nanvl(asin(sqrt(abs({haversine}))), pi() / 2) * {2 * EARTH_RADIUS_KM}D)"
 
 
 def distance_km(a: Point, b: Point) -> Column:
     """The great-circle distance between finite points; null if a coordinate is null."""
-    return haversine_to_km(haversine(a, b))
+    return F.expr(km_sql(haversine_sql(a, b)))
 
 
 def bearing_deg(a: Point, b: Point) -> Column:
     """The initial heading from ``a`` to ``b``, clockwise from north; null if they are equal."""
-    (lat_a, lon_a), (lat_b, lon_b) = _columns(a), _columns(b)
-    start, end, turn = F.radians(lat_a), F.radians(lat_b), F.radians(lon_b - lon_a)
-    east = F.sin(turn) * F.cos(end)
-    north = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(turn)
-    moved = (lat_a != lat_b) | (lon_a != lon_b)
-    return F.when(moved, (F.degrees(F.atan2(east, north)) + 360) % 360)
+    (lat_a, lon_a), (lat_b, lon_b) = a, b
+    start, end, turn = f"radians({lat_a})", f"radians({lat_b})", f"radians({lon_b} - {lon_a})"
+    east = f"sin({turn}) * cos({end})"
+    north = f"cos({start}) * sin({end}) - sin({start}) * cos({end}) * cos({turn})"
+    moved = f"{lat_a} != {lat_b} OR {lon_a} != {lon_b}"
+    return F.expr(f"if({moved}, (degrees(atan2({east}, {north})) + 360) % 360, NULL)")
 
 
 def is_on_globe(point: Point) -> Column:
     """Whether latitude is within 90 and longitude within 180 degrees of zero; NaN is not."""
-    return (F.abs(point[0]) <= 90) & (F.abs(point[1]) <= 180)
+    return F.expr(f"abs({point[0]}) <= 90 AND abs({point[1]}) <= 180")
 
 
 def onto_globe(point: Point) -> tuple[Column, Column]:
     """The same spot of the sphere with coordinates in range, for points that ran past a pole."""
-    lat, lon = _columns(point)
-    in_range = is_on_globe((lat, lon))
-    ring = F.cos(F.radians(lat))
-    wrapped_lat = F.atan2(F.sin(F.radians(lat)), F.abs(ring))
-    wrapped_lon = F.atan2(ring * F.sin(F.radians(lon)), ring * F.cos(F.radians(lon)))
+    lat, lon = point
+    past_pole = f"pmod({lat} + 90, 360) - 180"
     return (
-        F.when(in_range, lat).otherwise(F.degrees(wrapped_lat)),
-        F.when(in_range, lon).otherwise(F.degrees(wrapped_lon)),
+        F.expr(f"90 - abs({past_pole})"),
+        F.expr(f"pmod({lon} + if({past_pole} > 0, 0, 180), 360) - 180"),
     )
 
 
 def centroid(point: Point) -> tuple[Column, Column]:
     """Aggregate points to their centre on the sphere, also across the date line."""
-    lat, lon = (F.radians(degrees) for degrees in point)
-    x, y, z = F.sum(F.cos(lat) * F.cos(lon)), F.sum(F.cos(lat) * F.sin(lon)), F.sum(F.sin(lat))
-    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    lat, lon = (f"radians({degrees})" for degrees in point)
+    x, y, z = f"sum(cos({lat}) * cos({lon}))", f"sum(cos({lat}) * sin({lon}))", f"sum(sin({lat}))"
+    return F.expr(f"degrees(atan2({z}, hypot({x}, {y})))"), F.expr(f"degrees(atan2({y}, {x}))")
 
 
 def web_tile(point: Point, zoom: int) -> tuple[Column, Column]:
     """The x and y of the Web Mercator tile that holds a point within 85 degrees of the equator."""
-    lat, lon = _columns(point)
-    tiles, angle = 2**zoom, F.radians(lat)
-    x = F.least(F.floor((lon + 180) / 360 * tiles), F.lit(tiles - 1))
-    y = F.floor((1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2 * tiles)
-    return x.cast("int"), y.cast("int")
+    tiles, angle = 2**zoom, f"radians({point[0]})"
+    x = f"least(floor(({point[1]} + 180) / 360 * {tiles}), {tiles - 1})"
+    y = f"floor((1 - ln(tan({angle}) + 1 / cos({angle})) / pi()) / 2 * {tiles})"
+    return F.expr(f"int({x})"), F.expr(f"int({y})")
 
 
 def z_order(x: str, y: str, bits: int) -> Column:
-    """Interleave the low bits of two integer columns, so that sorting keeps neighbours close."""
+    """Interleave the low bits of two numbers, so that sorting keeps neighbours close."""
     pairs = (
         f"shiftleft(bigint({x}) & {1 << bit}, {bit}) | "
         f"shiftleft(bigint({y}) & {1 << bit}, {bit + 1})"

@@ -8,16 +8,17 @@ broadcast, the rows being looked up are not shuffled at all.
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from waylake.functions.geo import Point, haversine, haversine_to_km, onto_globe
+from waylake.functions.geo import Point, haversine_sql, km_sql, onto_globe
 from waylake.functions.text import finite
 from waylake.operators.frames import with_computed
 from waylake.scratch import materialize, materialize_counted, materialize_with
@@ -29,35 +30,52 @@ _COARSEST, _FINEST = 3, 10
 _BITS = 2 * _FINEST
 
 # A cell is divided while it has this many candidates more than a lookup returns.
-_SPARE_CANDIDATES = 9
+_SPARE_CANDIDATES = 15
+
+# More than the floating-point error of a product of unit vectors.
+_ROUNDING = 1e-14
+
+# Refining holds each target many times over, so its blocks are this much smaller than usual.
+_BLOCK_DIVISOR = 5
 
 
 def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """Points in degrees as rows of x, y and z on the unit sphere."""
+    """Points in degrees as x, y and z on the unit sphere, along a new last axis."""
     lat, lon = np.radians(lat), np.radians(lon)
-    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
 
 
-def _divide(cell: int, targets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each child of a cell with a mask of the targets that may be among its nearest.
+def _divide(cells: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Go one level down from pairs of a cell and one of its candidates, sorted by cell.
 
-    A target is ruled out if the child lies wholly on the far side of the bisecting planes between
-    it and each of the ``count`` targets nearest the child's centre.
+    Returns the sorted children, each with the index of a pair whose candidate it keeps. A child
+    drops a candidate if it lies wholly beyond the bisecting planes between that candidate and each
+    of the ``count`` candidates nearest to the child's centre.
     """
-    level = (cell >> 2 * _BITS) + 1
-    row, column = divmod(cell % (1 << 2 * _BITS), 1 << _BITS)
-    rows, columns = 4 * row + np.arange(16) // 4, 4 * column + np.arange(16) % 4
-    side = 360 / 4**level
+    parents, starts, parent = np.unique(cells, return_index=True, return_inverse=True)
+    level, child = _level_of(parents[0]) + 1, np.arange(16)
+    row, column = np.divmod(parents[:, None] % (1 << 2 * _BITS), 1 << _BITS)
+    rows, columns, side = 4 * row + child // 4, 4 * column + child % 4, 360 / 4**level
     centres = unit_vectors((rows + 0.5) * side - 90, (columns + 0.5) * side - 180)
-    closeness = np.einsum("ci,ti->ct", centres, targets)
-    reach = math.radians(side) * 0.7072
-    possible = np.zeros(closeness.shape, dtype=bool)
-    for rivals in np.argsort(-closeness, axis=1)[:, :count].T:
-        lead = closeness[np.arange(16), rivals][:, None] - closeness
-        apart = np.linalg.norm(targets[rivals][:, None] - targets, axis=2)
-        possible |= lead <= reach * apart + 1e-14
-    for child in np.flatnonzero(rows * side < 180):
-        yield level << 2 * _BITS | int(rows[child]) << _BITS | int(columns[child]), possible[child]
+    half_diagonal = math.radians(side) * 0.7072
+
+    closeness = np.einsum("pci,pi->pc", centres[parent], targets)
+    unranked, kept = closeness.copy(), np.zeros(closeness.shape, dtype=bool)
+    for _ in range(count):
+        best = np.maximum.reduceat(unranked, starts)[parent]
+        rival = np.maximum.reduceat((unranked == best) * np.arange(len(cells))[:, None], starts)
+        unranked[rival, child] = -np.inf
+        cosine = np.einsum("pci,pi->pc", targets[rival][parent], targets)
+        kept |= best - closeness <= half_diagonal * np.sqrt(2 - 2 * cosine + _ROUNDING) + _ROUNDING
+
+    pairs, which = np.nonzero(kept & (rows * side < 180)[parent])
+    children = (level << 2 * _BITS | rows << _BITS | columns)[parent[pairs], which]
+    order = np.argsort(children, kind="stable")
+    return children[order], pairs[order]
+
+
+def _level_of(cell: int | np.ndarray) -> int | np.ndarray:
+    return cell >> 2 * _BITS
 
 
 def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
@@ -72,28 +90,27 @@ def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
     copy_no = targets.select(["lat", "lon"]).to_pandas().groupby(["lat", "lon"]).cumcount()
     targets = targets.filter(pa.array(copy_no < count))
     vectors = unit_vectors(targets["lat"].to_numpy(), targets["lon"].to_numpy())
-    # No division separates targets that coincide, such as longitudes 0 and 360, so they count once.
-    spot = np.unique(np.rint(vectors * 1e7).astype(np.int64), axis=0, return_inverse=True)[1]
-
-    done, pending = {}, [(cell, np.arange(len(vectors)))]
-    while pending:
-        parent, members = pending.pop()
-        for child, possible in _divide(parent, vectors[members], count):
-            level, kept = child >> 2 * _BITS, members[possible]
-            is_crowded = len(set(spot[kept].tolist())) > count + _SPARE_CANDIDATES
-            if is_whole and (level < _COARSEST or (is_crowded and level < _FINEST)):
-                pending.append((child, kept))
-            else:
-                done[child] = kept
-
-    cells = np.fromiter(done, np.int64)
-    sizes = np.array([len(kept) for kept in done.values()])
-    listed = targets.take(np.concatenate(list(done.values()))).to_struct_array().combine_chunks()
-    offsets = pa.array(np.r_[0, sizes.cumsum()], pa.int32())
+    # No division separates targets that coincide, like longitudes 0 and 360, so they count once.
+    spot = np.unique(np.rint(vectors * 1e6).astype(np.int64), axis=0, return_inverse=True)[1]
+
+    cells, members, finished = np.full(len(spot), cell), np.arange(len(spot)), []
+    while len(cells):
+        cells, pairs = _divide(cells, vectors[members], count)
+        members, level = members[pairs], _level_of(cells[0])
+        spots = pd.Series(spot[members]).groupby(cells).transform("nunique").to_numpy()
+        is_crowded = (spots > count + _SPARE_CANDIDATES) | (level < _COARSEST)
+        goes_on = is_crowded & is_whole & (level < _FINEST)
+        finished.append((cells[~goes_on], members[~goes_on]))
+        cells, members = cells[goes_on], members[goes_on]
+
+    cells, members = map(np.concatenate, zip(*finished))
+    cells, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
+    listed = targets.take(members).to_struct_array().combine_chunks()
+    offsets = pa.array(np.append(starts, len(members)), pa.int32())
     return pa.table(
         {
             "cell": cells,
-            "is_open": (cells >> 2 * _BITS < _FINEST) & (not is_whole),
+            "is_open": (_level_of(cells) < _FINEST) & (not is_whole),
             "bytes": sizes * (listed.nbytes // len(listed) + 32),
             "candidates": pa.ListArray.from_arrays(offsets, listed),
         }
@@ -116,7 +133,7 @@ class NearestIndex:
         take another for each level of cells that still has more than a block of candidates.
         """
         spark = targets.sparkSession
-        block_rows = BLOCK_ROWS.get(spark)
+        block_rows = max(1, BLOCK_ROWS.get(spark) // _BLOCK_DIVISOR)
         pending, total = materialize_counted(targets.select(F.struct("*").alias("target")))
         schema = StructType.fromDDL("cell bigint, is_open boolean, bytes bigint").add(
             "candidates", ArrayType(pending.schema["target"].dataType)
@@ -156,7 +173,7 @@ class NearestIndex:
 
     def ranked(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Repeat each row for its nearest targets, adding ``nearness`` from 1 and ``distance_km``."""
-        places = F.transform("_terms", lambda term, i: F.struct(term.alias("term"), i.alias("i")))
+        places = F.expr("transform(slice(_terms, 1, size(_candidates)), (term, i) -> struct(term, i))")
         best = F.posexplode(F.slice(F.sort_array(places), 1, self.count)).alias("_rank", "_best")
         return (
             self._measure(rows, at)
@@ -165,7 +182,7 @@ class NearestIndex:
                 *rows.columns,
                 (F.col("_rank") + 1).alias("nearness"),
                 F.get("_candidates", F.col("_best.i")).alias(name),
-                haversine_to_km(F.col("_best.term")).alias("distance_km"),
+                F.expr(km_sql("_best.term")).alias("distance_km"),
             )
         )
 
@@ -185,8 +202,21 @@ class NearestIndex:
             cells = self.cells.toDF(f"_cell_{level}", f"_found_{level}")
             rows = rows.join(cells, cell == F.col(f"_cell_{level}"), "left")
         rows = rows.withColumn("_candidates", F.coalesce(*(f"_found_{n}" for n in self.levels)))
-        terms = F.transform("_candidates", lambda c: haversine(point, (c["lat"], c["lon"])))
-        return rows.withColumn("_terms", terms)
+        return rows.withColumn("_terms", _terms(point, self.count + _SPARE_CANDIDATES))
+
+
+def _terms(point: Point, usual_size: int) -> Column:
+    """The haversine from a point to each of ``_candidates``, padded with nulls.
+
+    Spark compiles expressions but interprets lambdas, so lists of the usual size are spelt out.
+    """
+
+    def term(target: str) -> str:
+        return haversine_sql(point, (f"{target}.lat", f"{target}.lon"))
+
+    spelt_out = ", ".join(term(f"get(_candidates, {i})") for i in range(usual_size))
+    looped = f"transform(_candidates, target -> {term('target')})"
+    return F.expr(f"if(size(_candidates) <= {usual_size}, array({spelt_out}), {looped})")
 
 
 def _finest_step(degrees: Column, span: int) -> Column:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions.geo import END, PLACE, POSITION, START, Point, distance_km
@@ -12,9 +12,10 @@ from waylake.functions.text import finite, to_number
 from waylake.operators.frames import least_per, with_computed
 from waylake.operators.nearest import NearestIndex
 from waylake.operators.proximity import with_cell
-from waylake.plans.places.gazetteer import gazetteer_of
+from waylake.plans.places.gazetteer import gazetteer_of, read_gazetteer
 from waylake.schemas import FIX_KEY, LABEL, STAGING_COLUMNS
 from waylake.sources.inputs import Inputs
+from waylake.sources.lake import Lake
 
 # The label of a position that has no nearest locality.
 UNKNOWN_PLACE = "Desconocido"
@@ -41,6 +42,10 @@ class Geocoder:
     def from_inputs(cls, inputs: Inputs) -> "Geocoder":
         return cls.of(gazetteer_of(inputs))
 
+    @classmethod
+    def from_lake(cls, spark: SparkSession, lake: Lake) -> "Geocoder":
+        return cls.of(read_gazetteer(spark, lake.gazetteer))
+
     @classmethod
     def approximate(cls, gazetteer: DataFrame, slack_km: float) -> "Geocoder":
         """A geocoder whose answer is at most ``slack_km`` farther away than the nearest locality.

@@ -18,6 +18,9 @@ from waylake.sources.position_table import PositionTable
 _VERSION = ("modification_date", "fetched_at", "archive_id", "line_no")
 _CONTENT = ("name", "lat", "lon", "feature_class", "feature_code", "admin1_code", "admin2_code")
 
+# Of equally near localities the one that came first in the dump wins; additions follow, by id.
+_PRECEDENCE = ("is_addition", "first_line", "geonameid")
+
 # A place that is no locality keeps its row, so that an older version cannot bring it back.
 _SCHEMA = """
     geonameid string,
@@ -60,9 +63,17 @@ class VersionedGazetteer:
         return current.select("geonameid", "first_line", "locality.*")
 
     def geocoder(self) -> Geocoder:
-        """Ties go to the place that came first in the dump; later additions follow, by id."""
-        ranked = self.localities().withColumn("is_addition", F.isnull("first_line"))
-        return Geocoder.of(ranked, ["is_addition", "first_line", "geonameid"])
+        """A geocoder over the current localities."""
+        return Geocoder.of(self._ranked(), _PRECEDENCE)
+
+    def as_gazetteer(self) -> DataFrame:
+        """The current localities as a plain gazetteer, numbered in order of precedence."""
+        ranked = self._ranked()
+        numbered = Ordering.of(ranked, [], _PRECEDENCE).number(ranked, "line_no")
+        return numbered.select("line_no", *LOCALITY_VALUES)
+
+    def _ranked(self) -> DataFrame:
+        return self.localities().withColumn("is_addition", F.isnull("first_line"))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         versions = versions.where("geonameid IS NOT NULL").withColumn("version", F.struct(*_VERSION))

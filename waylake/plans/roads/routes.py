@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions.geo import distance_km
+from waylake.functions.geo import haversine_sql, km_sql
 from waylake.functions.text import finite
 from waylake.operators.frames import with_computed
 
@@ -13,6 +13,11 @@ _DOCUMENT = (
     " _misfit string"
 )
 
+# Each two consecutive vertices of a route.
+VERTEX_PAIRS = """CAST(
+    arrays_zip(slice(vertices, 1, size(vertices) - 1), slice(vertices, 2, size(vertices)))
+    AS array<struct<start: array<double>, end: array<double>>>)"""
+
 
 def _first_route(documents: DataFrame) -> DataFrame:
     """Add ``route``, with the first route's ``vertices`` and ``duration``; null if unreadable.
@@ -63,20 +68,10 @@ def usable_routes(documents: DataFrame) -> DataFrame:
     return read_routes(documents).where("status = 'usable'").drop("status")
 
 
-def vertex_pairs() -> Column:
-    """Each two consecutive ``vertices``, as an array of structs of ``start`` and ``end``."""
-    pairs = "arrays_zip(slice(vertices, 1, size(vertices) - 1), slice(vertices, 2, size(vertices)))"
-    return F.expr(pairs).cast("array<struct<start: array<double>, end: array<double>>>")
-
-
 def length_km() -> Column:
     """The great-circle length of ``vertices``."""
-
-    def add(total: Column, pair: Column) -> Column:
-        start, end = pair["start"], pair["end"]
-        return total + distance_km((start[1], start[0]), (end[1], end[0]))
-
-    return F.aggregate(vertex_pairs(), F.lit(0.0), add)
+    step = km_sql(haversine_sql(("p.start[1]", "p.start[0]"), ("p.end[1]", "p.end[0]")))
+    return F.expr(f"aggregate({VERTEX_PAIRS}, 0D, (total, p) -> total + {step})")
 
 
 def route_profiles(documents: DataFrame) -> DataFrame:

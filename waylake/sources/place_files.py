@@ -87,6 +87,15 @@ def unpack_archives(archives: DataFrame, member: str = DUMP_MEMBER) -> DataFrame
     return archives.mapInArrow(unpack, StructType([*archives.drop("content").schema, *added]))
 
 
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.zip`` files of a folder as ``archive_id``, ``fetched_at`` and ``content``."""
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.zip").selectExpr(
+        "xxhash64(path) AS archive_id",
+        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        "content",
+    )
+
+
 def read_lines(spark: SparkSession, path: str, member: str = DUMP_MEMBER) -> DataFrame:
     """Read text files, or a member of ``.zip`` files, as ``line_no`` and ``line`` in file order.
 

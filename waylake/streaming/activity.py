@@ -1,14 +1,14 @@
 """Live tables that need exact distinct counts, so they remember their members in stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.clock import DAY, MINUTE, floor_time, seconds, slot_of
 from waylake.operators.ordering import Ordering
 from waylake.plans.ingest.validation import valid_messages, valid_reports
-from waylake.plans.places.geocoder import Geocoder
 from waylake.schemas import FIX_COLUMNS, FIXES
 from waylake.scratch import materialize
+from waylake.sources.load_table import AppendTable
 from waylake.streaming.live_table import LiveTable
 
 
@@ -22,9 +22,9 @@ class DistinctReports(LiveTable):
     schema = f"{FIXES}, day bigint"
     key = ("day",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = self._history("table", self.schema, *self.key)
+    @property
+    def table(self) -> AppendTable:
+        return self._history("table", self.schema, *self.key)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return valid_messages(messages).select(*FIX_COLUMNS, slot_of("event_time", DAY).alias("day"))
@@ -44,16 +44,15 @@ class LocalityWindows(LiveTable):
     schema = """window_start timestamp_ntz, locality string, reports bigint, trip_count bigint,
         vehicle_count bigint"""
     key = ("window_start", "locality")
+    sources = ("landing_positions",)
+    needs_geocoder = True
     window_s = 15 * MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
-        super().__init__(spark, folder)
-        self.geocoder = geocoder
-        self.members = self._history(
-            "members",
-            "window_start timestamp_ntz, locality string, trip_id string, vehicle_id string, count bigint",
-            *self.key,
-        )
+    @property
+    def members(self) -> AppendTable:
+        schema = """window_start timestamp_ntz, locality string, trip_id string, vehicle_id string,
+            count bigint"""
+        return self._history("members", schema, *self.key)
 
     def prepare(self, landing: DataFrame) -> DataFrame:
         reports = self.geocoder.locate(valid_reports(landing), locality="label")
@@ -85,6 +84,7 @@ class VehicleSessions(LiveTable):
     schema = """vehicle_id string, started_at timestamp_ntz, ended_at timestamp_ntz, trip_id string,
         reports bigint"""
     key = ("vehicle_id", "started_at")
+    sources = ("landing_positions",)
     max_gap_s = 30 * MINUTE
 
     def prepare(self, landing: DataFrame) -> DataFrame:

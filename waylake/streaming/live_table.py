@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waylake.plans.places.geocoder import Geocoder
 from waylake.sources.load_table import AppendTable, KeyedTable
 from waylake.sources.triggers import CATCH_UP, Trigger
 
@@ -17,15 +18,23 @@ from waylake.sources.triggers import CATCH_UP, Trigger
 class LiveTable(ABC):
     """A stored ``table`` under ``folder``, with the checkpoint of the stream that keeps it current.
 
-    Subclasses state the table's ``schema``, and the ``key`` by which a batch replaces its rows.
+    Subclasses state the table's ``schema``, the ``key`` by which a batch replaces its rows, and the
+    input tables that are its ``sources``.
     """
 
     schema: str
     key: tuple[str, ...]
+    sources: tuple[str, ...] = ("position_messages",)
+    needs_geocoder = False
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+    def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder | None = None):
+        if self.needs_geocoder and geocoder is None:
+            raise ValueError(f"{type(self).__name__} needs a geocoder")
+        self.spark, self.folder, self.geocoder = spark, folder, geocoder
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.key)
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:

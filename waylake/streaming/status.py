@@ -1,13 +1,12 @@
 """Live tables with one small row of state per key, which Spark's state store aggregates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.clock import MINUTE, seconds, seconds_between
 from waylake.functions.geo import POSITION
 from waylake.plans.ingest.messages import parse_messages, value_bytes
 from waylake.plans.ingest.validation import inspect_rows, valid_messages
-from waylake.plans.places.geocoder import Geocoder
 from waylake.schemas import ARRIVAL_ORDER
 from waylake.streaming.live_table import LiveAggregate
 
@@ -18,10 +17,7 @@ class LatestPositions(LiveAggregate):
     schema = """vehicle_id string, trip_id string, progress_pct int, event_time timestamp_ntz,
         model string, latitude double, longitude double, locality string, busy boolean"""
     key = ("vehicle_id",)
-
-    def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
-        super().__init__(spark, folder)
-        self.geocoder = geocoder
+    needs_geocoder = True
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         report = F.struct("event_time", "progress_pct", *ARRIVAL_ORDER, "trip_id", "model", *POSITION)

@@ -1,6 +1,6 @@
 """Live tables of what happens to trips, which late reports may add to, move or withdraw."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.clock import DAY, MINUTE, moment, seconds, seconds_between
@@ -9,10 +9,10 @@ from waylake.operators.frames import least_per
 from waylake.operators.ordering import Ordering
 from waylake.plans.ingest.messages import parse_messages
 from waylake.plans.ingest.validation import inspect_rows, merge_repeats, valid_messages, valid_reports
-from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import ARRIVAL_ORDER, FIXES
 from waylake.scratch import materialize
+from waylake.sources.load_table import AppendTable
 from waylake.streaming.live_table import LiveTable
 
 _ARRIVAL = "broker_time timestamp_ntz, topic_partition int, msg_offset bigint"
@@ -24,11 +24,12 @@ class ProvinceCrossings(LiveTable):
     schema = """trip_id string, progress_pct int, event_time timestamp_ntz, vehicle_id string,
         from_province string, to_province string"""
     key = ("trip_id",)
+    sources = ("landing_positions",)
+    needs_geocoder = True
 
-    def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
-        super().__init__(spark, folder)
-        self.geocoder = geocoder
-        self.fixes = self._history("fixes", f"{FIXES}, to_province string", "trip_id")
+    @property
+    def fixes(self) -> AppendTable:
+        return self._history("fixes", f"{FIXES}, to_province string", "trip_id")
 
     def prepare(self, landing: DataFrame) -> DataFrame:
         return valid_reports(landing)
@@ -53,12 +54,14 @@ class SilenceAlerts(LiveTable):
     key = ("trip_id",)
     patience_s = 10 * MINUTE
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.heard = self._history(
-            "heard", f"trip_id string, vehicle_id string, progress_pct int, {_ARRIVAL}", "trip_id"
-        )
-        self.clock = self._history("clock", "broker_time timestamp_ntz", "broker_time")
+    @property
+    def heard(self) -> AppendTable:
+        schema = f"trip_id string, vehicle_id string, progress_pct int, {_ARRIVAL}"
+        return self._history("heard", schema, "trip_id")
+
+    @property
+    def clock(self) -> AppendTable:
+        return self._history("clock", "broker_time timestamp_ntz", "broker_time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return inspect_rows(parse_messages(messages, *ARRIVAL_ORDER)).selectExpr(
@@ -97,20 +100,21 @@ class DestinationArrivals(LiveTable):
     schema = f"""trip_id string, vehicle_id string, event_time timestamp_ntz, progress_pct int,
         elapsed_s bigint, {_ARRIVAL}"""
     key = ("trip_id",)
+    sources = ("trips", "position_messages")
     radius_km = 0.5
     max_elapsed_s = DAY
 
     _REQUEST = ("trip_id", "requested_at", *END)
     _MATCH = ("event_time", "progress_pct", *ARRIVAL_ORDER, "vehicle_id", "elapsed_s")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.requests = self._history(
-            "requests",
-            "trip_id string, requested_at timestamp_ntz, end_lat double, end_lon double",
-            "trip_id",
-        )
-        self.unclaimed = self._history("unclaimed", f"{FIXES}, {_ARRIVAL}", "trip_id")
+    @property
+    def requests(self) -> AppendTable:
+        schema = "trip_id string, requested_at timestamp_ntz, end_lat double, end_lon double"
+        return self._history("requests", schema, "trip_id")
+
+    @property
+    def unclaimed(self) -> AppendTable:
+        return self._history("unclaimed", f"{FIXES}, {_ARRIVAL}", "trip_id")
 
     def prepare(self, trips: DataFrame, messages: DataFrame) -> DataFrame:
         return trips.select(*self._REQUEST).unionByName(valid_messages(messages), allowMissingColumns=True)
