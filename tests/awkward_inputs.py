@@ -57,8 +57,10 @@ def zipped(text: str | bytes, member: str = "ES.txt") -> bytes:
     return content.getvalue()
 
 
-def _near(rng: random.Random, area: tuple[float, float], degrees: float) -> tuple[float, float]:
-    lat, lon = (centre + rng.uniform(-degrees, degrees) for centre in area)
+def _near(rng: random.Random, area: tuple, degrees: float, eastward: float = 0) -> tuple[float, float]:
+    """A random point close by. Offsets are arcs, so that they cover as much ground near the pole."""
+    lat = area[0] + rng.uniform(-degrees, degrees)
+    lon = area[1] + (eastward + rng.uniform(-degrees, degrees)) / math.cos(math.radians(area[0]))
     return round(90 - abs(90 - lat), 6), round((lon + 180) % 360 - 180, 6)
 
 
@@ -69,7 +71,7 @@ def _roads(rng: random.Random) -> dict[str, list[list[float]]]:
         origin = rng.choice(roads[-1])[::-1] if roads and len(roads) < 4 else _near(rng, area, 0.01)
         points = [tuple(origin)]
         while len(points) < 420:
-            points.append(_near(rng, (points[-1][0], points[-1][1] + 0.0003), 0.0006))
+            points.append(_near(rng, points[-1], 0.0006, eastward=0.0003))
         roads.append([[lon, lat] for lat, lon in points])
     routes = {f"r{n}": roads[n % 8][rng.randrange(60) : rng.randrange(150, 420)] for n in range(24)}
     routes |= {"back": roads[0][::-1], "loop": roads[1][:50] + roads[1][49::-1], "r401": roads[2][:401]}

@@ -1,7 +1,7 @@
 """Communities of high modularity, by a distributed form of the Louvain method (Blondel et al., 2008).
 
 On each level, blocks of bounded size move their nodes between communities in parallel, and Spark
-contracts every community to a node of the next level. A node shares a block with its closest
+collapses every community to a node of the next level. A node shares a block with its closest
 neighbour where it can, and blocks are drawn anew on every level.
 """
 

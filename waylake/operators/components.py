@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waylake.scratch import materialize, materialize_with
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A combiner: replace each batch of edges by stars that connect the same nodes."""
     for edges in batches:
         codes, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     row of its own, so join on the left and default to the node itself, as ``with_component`` does.
     """
     edges = edges.toDF("high", "low")
-    links = materialize(edges.mapInPandas(_contract, edges.schema))
+    links = materialize(edges.mapInPandas(_combine, edges.schema))
     while True:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         links, measured = materialize_with(

@@ -1,83 +1,33 @@
 """Exact nearest neighbours on the sphere, with no distance limit, for batches and streams.
 
-The index divides the globe into square cells, finer where targets are dense, and stores with each
-cell the few targets that can be nearest to some point in it. A lookup is then a stateless join on
-the cell and a minimum over a short array, all in the JVM. While the index is small enough to
-broadcast, the rows being looked up are not shuffled at all.
+The index divides the globe into cells, finer where targets are dense, and stores with each cell the
+few targets that can be nearest to some point in it. A lookup is then a stateless join on the cell
+and a minimum over a short array, all in the JVM. While the index is small enough to broadcast, the
+rows being looked up are not shuffled at all.
 """
 
 import functools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from waylake.functions.geo import Point, haversine_sql, km_sql, onto_globe
+from waylake.functions.geo import Point, haversine_sql, km_sql
 from waylake.functions.text import finite
+from waylake.operators import cube_grid
+from waylake.operators.cube_grid import COARSEST, FINEST, LEVEL_BIT
 from waylake.operators.frames import with_computed
 from waylake.scratch import materialize, materialize_counted, materialize_with
 from waylake.settings import BLOCK_ROWS, BROADCAST_BYTES
 
-# A cell of level n is 360 / 4**n degrees wide: 5.6 degrees at level 3 and 38 metres at level 10.
-# Its id holds level, row and column in fields of 20 bits.
-_COARSEST, _FINEST = 3, 10
-_BITS = 2 * _FINEST
-
-# A cell is divided while it has this many candidates more than a lookup returns.
-_SPARE_CANDIDATES = 15
-
-# More than the floating-point error of a product of unit vectors.
-_ROUNDING = 1e-14
-
 # Refining holds each target many times over, so its blocks are this much smaller than usual.
 _BLOCK_DIVISOR = 5
 
 
-def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """Points in degrees as x, y and z on the unit sphere, along a new last axis."""
-    lat, lon = np.radians(lat), np.radians(lon)
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
-
-
-def _divide(cells: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Go one level down from pairs of a cell and one of its candidates, sorted by cell.
-
-    Returns the sorted children, each with the index of a pair whose candidate it keeps. A child
-    drops a candidate if it lies wholly beyond the bisecting planes between that candidate and each
-    of the ``count`` candidates nearest to the child's centre.
-    """
-    parents, starts, parent = np.unique(cells, return_index=True, return_inverse=True)
-    level, child = _level_of(parents[0]) + 1, np.arange(16)
-    row, column = np.divmod(parents[:, None] % (1 << 2 * _BITS), 1 << _BITS)
-    rows, columns, side = 4 * row + child // 4, 4 * column + child % 4, 360 / 4**level
-    centres = unit_vectors((rows + 0.5) * side - 90, (columns + 0.5) * side - 180)
-    half_diagonal = math.radians(side) * 0.7072
-
-    closeness = np.einsum("pci,pi->pc", centres[parent], targets)
-    unranked, kept = closeness.copy(), np.zeros(closeness.shape, dtype=bool)
-    for _ in range(count):
-        best = np.maximum.reduceat(unranked, starts)[parent]
-        rival = np.maximum.reduceat((unranked == best) * np.arange(len(cells))[:, None], starts)
-        unranked[rival, child] = -np.inf
-        cosine = np.einsum("pci,pi->pc", targets[rival][parent], targets)
-        kept |= best - closeness <= half_diagonal * np.sqrt(2 - 2 * cosine + _ROUNDING) + _ROUNDING
-
-    pairs, which = np.nonzero(kept & (rows * side < 180)[parent])
-    children = (level << 2 * _BITS | rows << _BITS | columns)[parent[pairs], which]
-    order = np.argsort(children, kind="stable")
-    return children[order], pairs[order]
-
-
-def _level_of(cell: int | np.ndarray) -> int | np.ndarray:
-    return cell >> 2 * _BITS
-
-
 def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
     """Turn one block of a cell's candidates into finer cells with fewer candidates each.
 
@@ -89,34 +39,37 @@ def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
     targets = targets.sort_by([(name, "ascending") for name in tie_break])
     copy_no = targets.select(["lat", "lon"]).to_pandas().groupby(["lat", "lon"]).cumcount()
     targets = targets.filter(pa.array(copy_no < count))
-    vectors = unit_vectors(targets["lat"].to_numpy(), targets["lon"].to_numpy())
-    # No division separates targets that coincide, like longitudes 0 and 360, so they count once.
-    spot = np.unique(np.rint(vectors * 1e6).astype(np.int64), axis=0, return_inverse=True)[1]
-
-    cells, members, finished = np.full(len(spot), cell), np.arange(len(spot)), []
-    while len(cells):
-        cells, pairs = _divide(cells, vectors[members], count)
-        members, level = members[pairs], _level_of(cells[0])
-        spots = pd.Series(spot[members]).groupby(cells).transform("nunique").to_numpy()
-        is_crowded = (spots > count + _SPARE_CANDIDATES) | (level < _COARSEST)
-        goes_on = is_crowded & is_whole & (level < _FINEST)
-        finished.append((cells[~goes_on], members[~goes_on]))
-        cells, members = cells[goes_on], members[goes_on]
-
-    cells, members = map(np.concatenate, zip(*finished))
-    cells, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
-    listed = targets.take(members).to_struct_array().combine_chunks()
-    offsets = pa.array(np.append(starts, len(members)), pa.int32())
+    vectors = cube_grid.unit_vectors(targets["lat"].to_numpy(), targets["lon"].to_numpy())
+
+    cells, members = cube_grid.refine(cell, vectors, count, levels=FINEST if is_whole else 1)
+    offsets = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+    cells, listed = cells[offsets[:-1]], targets.take(members).to_struct_array().combine_chunks()
+    # Spark's rows take a word for each field and two more, on top of the values themselves.
+    target_bytes = listed.nbytes // len(listed) + 8 * (targets.num_columns + 2)
     return pa.table(
         {
             "cell": cells,
-            "is_open": (_level_of(cells) < _FINEST) & (not is_whole),
-            "bytes": sizes * (listed.nbytes // len(listed) + 32),
-            "candidates": pa.ListArray.from_arrays(offsets, listed),
+            "is_open": (cells >> LEVEL_BIT < FINEST) & (not is_whole),
+            "bytes": np.diff(offsets) * target_bytes,
+            "candidates": pa.ListArray.from_arrays(offsets.astype(np.int32), listed),
         }
     )
 
 
+def _terms(point: Point, usual_size: int) -> Column:
+    """The haversine from a point to each of ``_candidates``, padded with nulls.
+
+    Spark compiles expressions but interprets lambdas, so lists of the usual size are spelt out.
+    """
+
+    def term(target: str) -> str:
+        return haversine_sql(point, (f"{target}.lat", f"{target}.lon"))
+
+    spelt_out = ", ".join(term(f"get(_candidates, {i})") for i in range(usual_size))
+    looped = f"transform(_candidates, target -> {term('target')})"
+    return F.expr(f"if(size(_candidates) <= {usual_size}, array({spelt_out}), {looped})")
+
+
 @dataclass(frozen=True, eq=False)
 class NearestIndex:
     """A stored snapshot of targets, arranged for finding the ``count`` nearest to any point."""
@@ -138,9 +91,8 @@ class NearestIndex:
         schema = StructType.fromDDL("cell bigint, is_open boolean, bytes bigint").add(
             "candidates", ArrayType(pending.schema["target"].dataType)
         )
-        pending = pending.withColumns(
-            {"cell": F.lit(0).cast("long"), "shares": F.lit(total // block_rows + 1)}
-        )
+        faces = F.explode(F.lit(cube_grid.FACES)).alias("cell")
+        pending = pending.select("target", faces, F.lit(total // block_rows + 1).alias("shares"))
         closed, levels, size = [], set(), 0
         while True:
             refined, measured = materialize_with(
@@ -149,7 +101,7 @@ class NearestIndex:
                 .applyInArrow(lambda block: _refine(block, count, tie_break), schema),
                 open=F.count_if("is_open"),
                 size=F.expr("sum(if(is_open, 0, bytes))"),
-                levels=F.expr(f"collect_set(if(is_open, NULL, shiftright(cell, {2 * _BITS})))"),
+                levels=F.expr(f"collect_set(if(is_open, NULL, shiftright(cell, {LEVEL_BIT})))"),
             )
             closed.append(refined.where("NOT is_open").select("cell", "candidates"))
             levels.update(measured["levels"])
@@ -160,66 +112,41 @@ class NearestIndex:
             shares = pending.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("shares"))
             pending = pending.join(shares, "cell")
 
-        cells = closed[0] if len(closed) == 1 else materialize(functools.reduce(DataFrame.union, closed))
+        cells = functools.reduce(DataFrame.union, closed)
+        if len(closed) > 1:
+            cells = materialize(cells)
         if size <= BROADCAST_BYTES.get(spark):
             cells = F.broadcast(cells)
-        return cls(cells, tuple(sorted(levels or {_COARSEST})), count)
+        return cls(cells, tuple(sorted(levels or {COARSEST})), count)
 
     def nearest(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Add the nearest target as a struct; null without targets or finite coordinates."""
-        position = F.array_position("_terms", F.array_min("_terms")).cast("int")
-        target = F.get("_candidates", position - 1)
+        target = F.expr("get(_candidates, int(array_position(_terms, array_min(_terms))) - 1)")
         return with_computed(self._measure(rows, at), **{name: target}).select(*rows.columns, name)
 
     def ranked(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Repeat each row for its nearest targets, adding ``nearness`` from 1 and ``distance_km``."""
-        places = F.expr("transform(slice(_terms, 1, size(_candidates)), (term, i) -> struct(term, i))")
-        best = F.posexplode(F.slice(F.sort_array(places), 1, self.count)).alias("_rank", "_best")
+        places = "transform(slice(_terms, 1, size(_candidates)), (term, i) -> struct(term, i))"
         return (
             self._measure(rows, at)
-            .select("*", best)
+            .selectExpr("*", f"posexplode(slice(sort_array({places}), 1, {self.count})) AS (_rank, _best)")
             .select(
                 *rows.columns,
-                (F.col("_rank") + 1).alias("nearness"),
-                F.get("_candidates", F.col("_best.i")).alias(name),
+                F.expr("_rank + 1 AS nearness"),
+                F.expr("get(_candidates, _best.i)").alias(name),
                 F.expr(km_sql("_best.term")).alias("distance_km"),
             )
         )
 
     def _measure(self, rows: DataFrame, at: Point) -> DataFrame:
-        """Add the ``_candidates`` of each row's cell and their haversine ``_terms``."""
+        """Add the ``_candidates`` of each row's cell and their haversine ``_terms``.
+
+        A point's cell is on exactly one level. The joins for all levels share one broadcast.
+        """
         point = ("_lat", "_lon")
-        lat, lon = onto_globe(point)
-        rows = rows.withColumns({"_lat": finite(at[0]), "_lon": finite(at[1])}).withColumns(
-            {"_row": _finest_step(lat + 90, 180), "_column": _finest_step(lon + 180, 360)}
-        )
+        rows = cube_grid.with_face(rows.withColumns(dict(zip(point, map(finite, at)))), point)
         for level in self.levels:
-            shift = 2 * (_FINEST - level)
-            cell = F.expr(
-                f"{level << 2 * _BITS} | shiftleft(shiftright(_row, {shift}), {_BITS})"
-                f" | shiftright(_column, {shift})"
-            )
             cells = self.cells.toDF(f"_cell_{level}", f"_found_{level}")
-            rows = rows.join(cells, cell == F.col(f"_cell_{level}"), "left")
+            rows = rows.join(cells, cube_grid.cell_at(level) == F.col(f"_cell_{level}"), "left")
         rows = rows.withColumn("_candidates", F.coalesce(*(f"_found_{n}" for n in self.levels)))
-        return rows.withColumn("_terms", _terms(point, self.count + _SPARE_CANDIDATES))
-
-
-def _terms(point: Point, usual_size: int) -> Column:
-    """The haversine from a point to each of ``_candidates``, padded with nulls.
-
-    Spark compiles expressions but interprets lambdas, so lists of the usual size are spelt out.
-    """
-
-    def term(target: str) -> str:
-        return haversine_sql(point, (f"{target}.lat", f"{target}.lon"))
-
-    spelt_out = ", ".join(term(f"get(_candidates, {i})") for i in range(usual_size))
-    looped = f"transform(_candidates, target -> {term('target')})"
-    return F.expr(f"if(size(_candidates) <= {usual_size}, array({spelt_out}), {looped})")
-
-
-def _finest_step(degrees: Column, span: int) -> Column:
-    """The finest row or column at an angle from 0 to ``span``, whose end belongs to the last."""
-    steps = (1 << _BITS) * span // 360
-    return F.floor(degrees * ((steps - 1e-6) / span))
+        return rows.withColumn("_terms", _terms(point, self.count + cube_grid.SPARE_CANDIDATES))

@@ -78,4 +78,4 @@ def _best_partners(pairs: DataFrame, members: DataFrame, sizes: DataFrame, thres
         .agg(F.expr("count(*) / (size + partner_size - count(*)) AS similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    return greatest_per(scored, ["id"], ["similarity", "partner"])
+    return greatest_per(scored, ["id"], ["similarity", "partner"]).select("id", "partner", "similarity")

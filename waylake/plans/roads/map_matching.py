@@ -34,6 +34,9 @@ SNAP_KM, CANDIDATE_MARGIN_KM = 0.15, 0.05
 # A fix this far from its road point costs as much as driving this far.
 NOISE_KM = 0.03
 
+# A single fix is passed over as an outlier if that saves more than this much driving.
+OUTLIER_KM = 1.0
+
 # No path is claimed between fixes farther apart than this, or by a way this much longer than direct.
 MAX_BRIDGE_KM = 200.0
 DETOUR_FACTOR, DETOUR_KM = 3.0, 2.0
@@ -95,12 +98,14 @@ def _decode(roads: dict, fixes: list[dict]) -> Iterator[tuple]:
     start = 0
     while start < len(fixes):
         frontier = {n: (km**2 / NOISE_KM, (None, fixes[start], km, [n])) for n, km in goals[start].items()}
-        last, direct_km = start, 0.0
+        last, direct_km, passed_over = start, 0.0, {}
         for index in range(start + 1, len(fixes)):
             direct_km += fixes[index]["leg_km"]
             if index - last > _MAX_SKIPPED + 1 or direct_km > MAX_BRIDGE_KM:
                 break
-            if reached := _advance(roads, frontier, fixes[index], goals[index], direct_km):
+            origins = {**passed_over, **frontier}
+            if reached := _advance(roads, origins, fixes[index], goals[index], direct_km):
+                passed_over = {n: (cost + OUTLIER_KM, trail) for n, (cost, trail) in frontier.items()}
                 frontier, last, direct_km = reached, index, 0.0
         trail = min(frontier.values(), key=lambda state: state[0])[1]
         while trail:
