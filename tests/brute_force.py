@@ -102,6 +102,21 @@ def modularity(weights: dict[tuple, int], group_of: dict) -> float:
     return inside / total - sum((own / total / 2) ** 2 for own in strength.values())
 
 
+def greedy_groups(weights: dict[tuple, int]) -> dict:
+    """Merge the two groups that raise modularity most, for as long as any do."""
+    nodes = sorted({end for ends in weights for end in ends})
+    ties = np.array([[weights.get((a, b), 0) + weights.get((b, a), 0) for b in nodes] for a in nodes])
+    gains = ties - np.outer(ties.sum(axis=0), ties.sum(axis=0)) / ties.sum()
+    np.fill_diagonal(gains, -np.inf)
+    group = np.arange(len(nodes))
+    while gains.max() > 0:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
+        gains[merged] = gains[:, merged] = -np.inf
+        group[group == merged] = kept
+    return dict(zip(nodes, group))
+
+
 def largest_matching(allowed: np.ndarray) -> int:
     owner = {}
 

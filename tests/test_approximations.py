@@ -106,7 +106,9 @@ def test_zones_keep_traffic_inside_better_than_provinces(result, sql):
     assert sum(row.moves_across for row in result) == 2 * (moves.total() - inside)
     if moves:
         provinces = {locality: locality.rpartition(", ")[2] for locality in zone_of}
-        assert brute_force.modularity(moves, zone_of) > max(0.4, brute_force.modularity(moves, provinces))
+        quality = brute_force.modularity(moves, zone_of)
+        assert quality > max(0.4, brute_force.modularity(moves, provinces))
+        assert quality >= 0.98 * brute_force.modularity(moves, brute_force.greedy_groups(moves))
 
 
 @checks("track_map_matching")

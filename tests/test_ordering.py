@@ -29,8 +29,9 @@ def test_sliced_windows_equal_plain_ones(rows, by, descending):
     order = Ordering.of(rows, by, ["word", "time"])
     assert order.has_hot_keys
     order = order.reversed() if descending else order
+    methods = ("lag", "lead", "running_sum", "running_max", "max_before", "min_before")
     sliced = order.number(rows, "number")
-    for method in ("lag", "lead", "running_sum", "running_max", "max_before", "min_before"):
+    for method in methods:
         sliced = getattr(order, method)(sliced, **{method: "value"})
 
     window = Window.partitionBy(*by).orderBy(*map(F.desc if descending else F.asc, ["word", "time"]))
@@ -40,7 +41,7 @@ def test_sliced_windows_equal_plain_ones(rows, by, descending):
         *(function("value").over(window) for function in (F.lag, F.lead, F.sum, F.max)),
         *(function("value").over(window.rowsBetween(Window.unboundedPreceding, -1)) for function in (F.max, F.min)),
     )
-    assert_same_rows(sliced.collect(), plain.collect())
+    assert_same_rows(sliced.select(*rows.columns, "number", *methods).collect(), plain.collect())
 
 
 def test_only_hot_keys_are_sliced_and_their_slices_are_small(rows):

@@ -2,7 +2,8 @@
 
 On each level, blocks of bounded size move their nodes between communities in parallel, and Spark
 collapses every community to a node of the next level. A node shares a block with its closest
-neighbour where it can, and blocks are drawn anew on every level.
+neighbour where it can, and blocks are drawn anew on every level. Merging never reconsiders an early
+choice, so a last pass lets the original nodes move between the finished communities.
 """
 
 from collections import defaultdict
@@ -15,83 +16,107 @@ from waylake.scratch import materialize, materialize_counted, materialize_with
 from waylake.settings import BLOCK_ROWS
 
 
-def _move_nodes(arcs: pd.DataFrame, total: float, resolution: float) -> pd.DataFrame:
-    """Move each node of a block to the neighbouring community that gains most, until none gains.
+def _move_nodes(arcs: pd.DataFrame, chance: float) -> dict:
+    """Move each node ``a`` of a block to the neighbouring community that gains most, until none gains.
 
-    Returns the nodes that are not the least of their community, each with that least node.
+    An arc gives both ends' ``home`` community and that community's ``mass``. A tie expected by
+    chance is ``chance`` times the node's ``strength`` times the mass. Returns the new homes.
     """
-    arcs = arcs.sort_values(["a", "b"])
-    strength = dict(zip(arcs["a"], arcs["strength"]))
-    neighbours = defaultdict(list)
-    for a, b, weight in zip(arcs["a"], arcs["b"], arcs["weight"]):
-        neighbours[a].append((b, weight))
-    home, mass, moved = {node: node for node in strength}, dict(strength), True
+    home, mass, strength, neighbours = {}, {}, {}, defaultdict(list)
+    for arc in arcs.sort_values(["a", "b"]).itertuples():
+        home |= {arc.a: arc.home_a, arc.b: arc.home_b}
+        mass |= {arc.home_a: arc.mass_a, arc.home_b: arc.mass_b}
+        strength[arc.a] = arc.strength
+        neighbours[arc.a].append((arc.b, arc.weight))
+    moved = True
     while moved:
         moved = False
         for node, own in strength.items():
             mass[home[node]] -= own
-            ties = defaultdict(float, {home[node]: 1e-9})
+            ties = defaultdict(float, {home[node]: 1e-9 * own})
             for other, weight in neighbours[node]:
                 ties[home[other]] += weight
-            gains = {c: tie - resolution * own * mass[c] / total for c, tie in ties.items()}
+            gains = {community: tie - chance * own * mass[community] for community, tie in ties.items()}
             best = max(gains, key=gains.get)
             moved |= best != home[node]
             home[node] = best
             mass[best] += own
-    least: dict = {}
-    merges = [(node, least.setdefault(community, node)) for node, community in home.items()]
-    return pd.DataFrame([pair for pair in merges if pair[0] != pair[1]], columns=["old", "new"])
+    return {node: home[node] for node in strength}
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    renamed = rows.join(merges.toDF(column, "_new"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _moves(arcs: DataFrame, chance: float, rename: bool) -> DataFrame:
+    """Run ``_move_nodes`` per ``block``; return each ``node`` whose ``new`` home is another.
 
+    With ``rename``, communities take the name of their least node.
+    """
 
-def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Give each ``node`` a ``community``, named after its least node.
+    def move(block: pd.DataFrame) -> pd.DataFrame:
+        homes = pd.DataFrame(_move_nodes(block, chance).items(), columns=["node", "new"])
+        if rename:
+            homes["new"] = homes.groupby("new")["node"].transform("first")
+        return homes[homes["new"] != homes["node"].map(dict(zip(block["a"], block["home_a"])))]
 
-    ``edges`` has ``source``, ``target`` and ``weight``; direction is ignored. A higher
-    ``resolution`` gives smaller communities.
-    """
-    block_rows = BLOCK_ROWS.get(nodes.sparkSession)
-    arcs = edges.selectExpr("source AS a", "target AS b", "double(weight) AS weight")
-    arcs = arcs.union(arcs.select("b", "a", "weight"))
-    members = nodes.selectExpr("node", "node AS community")
-    merge_schema = members.toDF("old", "new").schema
-    while True:
-        arcs, size = materialize_with(
-            arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight")),
-            arcs=F.count("*"),
-            total=F.sum("weight"),
-        )
-        strengths = arcs.groupBy("a").agg(F.sum("weight").alias("strength"))
-        inner = arcs.where("a != b").join(strengths, "a").withColumn("block", F.lit(0))
-        if size["arcs"] > block_rows:
-            inner = _within_blocks(inner.drop("block"), strengths, size["arcs"] // block_rows + 1)
-        merges, count = materialize_counted(
-            inner.groupBy("block").applyInPandas(_mover(size["total"], resolution), merge_schema)
-        )
-        if not count:
-            return members.select("node", "community")
-        members = _rename(members, "community", merges)
-        arcs = _rename(_rename(arcs, "a", merges), "b", merges)
+    return arcs.groupBy("block").applyInPandas(move, arcs.selectExpr("a AS node", "a AS new").schema)
+
+
+def _follow(rows: DataFrame, node: str, moves: DataFrame, column: str) -> DataFrame:
+    moved = rows.join(moves.toDF(node, "_new"), node, "left")
+    return moved.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _with_homes(arcs: DataFrame, homes: DataFrame) -> DataFrame:
+    """Describe both ends of the arcs, from rows of ``node``, ``home``, ``mass`` and ``strength``."""
+    tails = homes.selectExpr("node AS a", "home AS home_a", "mass AS mass_a", "strength")
+    heads = homes.selectExpr("node AS b", "home AS home_b", "mass AS mass_b")
+    return arcs.where("a != b").join(tails, "a").join(heads, "b")
 
 
-def _mover(total: float, resolution: float):
-    return lambda arcs: _move_nodes(arcs, total, resolution)
+def _strengths(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
 
 
-def _within_blocks(arcs: DataFrame, strengths: DataFrame, blocks: int) -> DataFrame:
+def _within_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
     """Keep the arcs whose ends fall into the same one of ``blocks``, which is added as ``block``.
 
     A node's block follows from its tie that most exceeds chance. The strongest such tie of the whole
     graph is always inside a block, so the levels end only when no merge anywhere would gain.
     """
-    tie = "struct(weight / (strength * other), least(a, b), greatest(a, b))"
-    homes = materialize(
-        arcs.join(strengths.toDF("b", "other"), "b")
-        .groupBy("a")
-        .agg(F.expr(f"pmod(xxhash64(max({tie})), {blocks}) AS block"))
-    )
-    return arcs.join(homes, "a").join(homes.toDF("b", "block"), ["b", "block"])
+    if blocks == 1:
+        return arcs.withColumn("block", F.lit(0))
+    tie = "struct(weight / (mass_a * mass_b), least(a, b), greatest(a, b))"
+    chosen = materialize(arcs.groupBy("a").agg(F.expr(f"pmod(xxhash64(max({tie})), {blocks}) AS block")))
+    return arcs.join(chosen, "a").join(chosen.toDF("b", "block"), ["b", "block"])
+
+
+def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Give each ``node`` a ``community``, named after its least node.
+
+    ``edges`` has ``source``, ``target`` and ``weight``; direction is ignored. A higher
+    ``resolution`` gives smaller communities.
+    """
+    block_rows = BLOCK_ROWS.get(nodes.sparkSession)
+
+    def collapse(arcs: DataFrame) -> tuple[DataFrame, int, float]:
+        summed = arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        stored, size = materialize_with(summed, arcs=F.count("*"), total=F.sum("weight"))
+        return stored, size["arcs"] // block_rows + 1, resolution / (size["total"] or 1)
+
+    one_way = edges.selectExpr("source AS a", "target AS b", "double(weight) AS weight")
+    original, original_blocks, chance = collapse(one_way.union(one_way.select("b", "a", "weight")))
+    arcs, blocks, members = original, original_blocks, nodes.selectExpr("node", "node AS home")
+    while True:
+        alone = _strengths(arcs).selectExpr("*", "node AS home", "strength AS mass")
+        inner = _within_blocks(_with_homes(arcs, alone), blocks)
+        merges, count = materialize_counted(_moves(inner, chance, rename=True))
+        if not count:
+            break
+        members = _follow(members, "home", merges, "home")
+        arcs, blocks, _ = collapse(_follow(_follow(arcs, "a", merges, "a"), "b", merges, "b"))
+
+    members = materialize(members.join(_strengths(original), "node", "left"))
+    masses = members.groupBy("home").agg(F.sum("strength").alias("mass"))
+    settled = _with_homes(original, members.join(masses, "home"))
+    settled = settled.withColumn("block", F.pmod(F.xxhash64("a"), F.lit(original_blocks)))
+    members = materialize(_follow(members, "node", _moves(settled, chance, rename=False), "home"))
+    names = members.groupBy("home").agg(F.min("node").alias("community"))
+    return members.join(names, "home").select("node", "community")

@@ -31,10 +31,14 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_row")).select(*keys, "_row.*")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step whose work is large for its bytes.
 
     Adaptive execution merges small partitions, unless their number is stated as it is here.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from waylake.functions import ColumnOrName, as_column
+from waylake.operators.frames import shuffle_partitions
 from waylake.scratch import materialize
 from waylake.settings import SLICE_ROWS
 
 # The largest sample, and so the bound on the cuts and on the broadcast slice summaries.
 MAX_CUTS = 20_000
 
-# A key is hot if the sample holds it this often.
+# A key is hot if it would fill a shuffle partition by itself, and the sample holds it this often.
 _HOT_FROM = 4
 
-_Aggregate = Callable[[Column], Column]
-_Merge = Callable[[Column, Column], Column]
+_Values = dict[str, ColumnOrName]
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ class Ordering:
     """The rows of each key in ``by``, sorted by ``order``, which must not tie within a key.
 
     One ordering serves every frame that has these columns and about the same distribution of
-    them, such as the filtered or enriched descendants of the frame it was measured on.
+    them, such as the filtered or enriched descendants of the frame it was measured on. Successive
+    calls share one shuffle and one sort. To that end, results carry the slice number in an extra
+    column if there are hot keys, so finish by selecting the columns that you need.
     """
 
     by: tuple[str, ...]
@@ -64,18 +66,16 @@ class Ordering:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Measure ``rows``, which takes one pass over them and no shuffle."""
-        return cls.from_sample(thin_sample(rows), by, order)
+        return cls.from_sample(thin_sample(rows.select(*by, *order)), by, order)
 
     @classmethod
     def from_sample(cls, sample: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Measure a ``thin_sample``, which may have been drawn ahead of costly parsing."""
         key_hash, place = F.xxhash64(F.lit(0), *by), F.struct(*by, *order)
-        drawn = (
-            sample.select(key_hash.alias("key"), F.to_json(place).alias("cut"), F.rand(0).alias("lot"))
-            .orderBy("lot")
-            .take(MAX_CUTS)
-        )
-        hot = {key for key, seen in Counter(row.key for row in drawn).items() if seen >= _HOT_FROM}
+        described = sample.select(key_hash, F.to_json(place), F.rand(0)).toDF("key", "cut", "lot")
+        drawn = described.orderBy("lot").take(MAX_CUTS)
+        hot_from = max(_HOT_FROM, len(drawn) / shuffle_partitions(sample.sparkSession))
+        hot = {key for key, seen in Counter(row.key for row in drawn).items() if seen >= hot_from}
         if not hot:
             return cls(tuple(by), tuple(order))
         texts = sorted({row.cut for row in drawn if row.key in hot})
@@ -94,23 +94,11 @@ class Ordering:
 
     def lag(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the values of the key's previous row; null in its first."""
-        if not self.has_hot_keys:
-            window = self._window(self.by, self.order)
-            return rows.withColumns({name: F.lag(v).over(window) for name, v in values.items()})
-        packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
-        last = (F.min_by if self.descending else F.max_by)(packed, F.struct(*self.order))
-        rows = self._with_carry(rows, last, F.lag("_summary").over(self._across_slices()))
-        previous = F.coalesce(F.lag(packed).over(self._within_slice()), "_carry")
-        rows = rows.withColumn("_carry", previous)
-        rows = rows.withColumns({name: F.col("_carry")[name] for name in values})
-        return rows.drop("_slice", "_carry")
+        return self._neighbour(rows, values, F.lag, F.min_by if self.descending else F.max_by)
 
     def lead(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the values of the key's next row; null in its last."""
-        if self.has_hot_keys:
-            return self.reversed().lag(rows, **values)
-        window = self._window(self.by, self.order)
-        return rows.withColumns({name: F.lead(v).over(window) for name, v in values.items()})
+        return self._neighbour(rows, values, F.lead, F.max_by if self.descending else F.min_by)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's position within its key, from 1, as a bigint."""
@@ -136,46 +124,53 @@ class Ordering:
         """Add the least non-null values among the key's earlier rows."""
         return self._running(rows, values, F.min, F.least, -1)
 
+    def _neighbour(self, rows: DataFrame, values: _Values, shift: Callable, pick: Callable) -> DataFrame:
+        window = self._within_slice()
+        if not self.has_hot_keys:
+            return rows.withColumns({name: shift(value).over(window) for name, value in values.items()})
+        packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
+        edge_row = pick(packed, F.struct(*self.order))
+        rows = self._with_carry(rows, edge_row, shift("_summary").over(self._across_slices()))
+        rows = rows.withColumn("_carry", F.coalesce(shift(packed).over(window), "_carry"))
+        return rows.withColumns({name: F.col("_carry")[name] for name in values}).drop("_carry")
+
     def _running(
-        self,
-        rows: DataFrame,
-        values: dict[str, ColumnOrName],
-        aggregate: _Aggregate,
-        merge: _Merge,
-        frame_end: int,
+        self, rows: DataFrame, values: _Values, aggregate: Callable, merge: Callable, frame_end: int
     ) -> DataFrame:
         def so_far(value: ColumnOrName, window: WindowSpec, end: int) -> Column:
             return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
+        local = {name: so_far(value, self._within_slice(), frame_end) for name, value in values.items()}
         if not self.has_hot_keys:
-            window = self._window(self.by, self.order)
-            return rows.withColumns({n: so_far(v, window, frame_end) for n, v in values.items()})
-        across, within = self._across_slices(), self._within_slice()
+            return rows.withColumns(local)
+        across = self._across_slices()
         summary = F.struct(*(aggregate(value).alias(name) for name, value in values.items()))
         carry = F.struct(*(so_far(f"_summary.{name}", across, -1).alias(name) for name in values))
-        merged = {
-            name: merge(so_far(value, within, frame_end), F.col("_carry")[name])
-            for name, value in values.items()
-        }
-        return self._with_carry(rows, summary, carry).withColumns(merged).drop("_slice", "_carry")
+        merged = {name: merge(value, F.col("_carry")[name]) for name, value in local.items()}
+        return self._with_carry(rows, summary, carry).withColumns(merged).drop("_carry")
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Add each row's ``_slice`` and the ``_carry`` that the slices before it hand over."""
-        slice_id = F.struct(F.struct(F.lit(0), *self.by).alias("key"), self.slice_no.alias("no"))
-        rows = materialize(rows.withColumn("_slice", slice_id))
-        carries = (
-            rows.where("_slice.no IS NOT NULL")
-            .groupBy("_slice")
+        """Add each row's slice number, and the ``_carry`` that the other slices hand over."""
+        if self._slice not in rows.columns:
+            rows = materialize(rows.withColumn(self._slice, self.slice_no))
+        carries = materialize(
+            rows.where(F.isnotnull(self._slice))
+            .groupBy(*self.by, self._slice)
             .agg(summary.alias("_summary"))
-            .select("_slice", carry.alias("_carry"))
+            .select(F.struct(*self.by, self._slice).alias("_to"), carry.alias("_carry"))
         )
-        return rows.join(F.broadcast(carries), "_slice", "left")
+        same = [f"{self._slice} = _to.{self._slice}", *(f"{key} <=> _to.{key}" for key in self.by)]
+        return rows.join(F.broadcast(carries), F.expr(" AND ".join(same)), "left").drop("_to")
+
+    @property
+    def _slice(self) -> str:
+        return "_".join(("_slice", *self.by, *self.order))
 
     def _within_slice(self) -> WindowSpec:
-        return self._window(["_slice"], self.order)
+        return self._window([*self.by, self._slice] if self.has_hot_keys else self.by, self.order)
 
     def _across_slices(self) -> WindowSpec:
-        return self._window(["_slice.key"], ["_slice.no"])
+        return self._window(self.by, [self._slice])
 
     def _window(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc

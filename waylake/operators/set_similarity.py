@@ -6,7 +6,7 @@ filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicat
 so a partner is found whenever there is one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.operators.frames import greatest_per
@@ -24,13 +24,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     ``members`` has one row per ``id`` and distinct ``item``. It is read several times, and one set
     must fit a task. Partner and similarity are null if no other set is similar enough.
     """
-    minima = [
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(band * _HASHES_PER_BAND + n), "item")) for n in range(_HASHES_PER_BAND)))
-        for band in range(_BANDS)
-    ]
-    sets = materialize(
-        members.groupBy("id").agg(F.count("*").alias("size"), F.array(*minima).alias("buckets"))
-    )
+    buckets = F.array(*map(_minhash_bucket, range(_BANDS))).alias("buckets")
+    sets = materialize(members.groupBy("id").agg(F.count("*").alias("size"), buckets))
     sizes = sets.select("id", "size")
     quick = materialize(_best_partners(_bucket_pairs(sets), members, sizes, threshold))
     alone = sizes.join(quick, "id", "left_anti")
@@ -38,6 +33,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     return sizes.join(quick.unionByName(thorough), "id", "left")
 
 
+def _minhash_bucket(band: int) -> Column:
+    minima = (f"min(xxhash64({band}, {number}, item))" for number in range(_HASHES_PER_BAND))
+    return F.expr(f"xxhash64({', '.join(minima)})")
+
+
 def _bucket_pairs(sets: DataFrame) -> DataFrame:
     entries = sets.select("id", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.array(F.min("id"), F.max("id")).alias("ends"))

@@ -29,9 +29,8 @@ def check_layers(lake: Lake, rows: DataFrame) -> DataFrame:
     Returns per ``layer`` its URI ``scheme``, the ``row_count`` read back, and whether the rows are
     ``intact`` by count and checksum. The layers' own tables are not touched.
     """
-    fingerprint = F.struct(
-        F.count("*").alias("row_count"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)")).alias("checksum")
-    )
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
+    fingerprint = F.struct(F.count("*").alias("row_count"), checksum.alias("checksum"))
     sent, check, results = rows.agg(fingerprint).scalar(), uuid.uuid4().hex, []
     for layer in LAYERS:
         folder = f"{lake.layer(layer)}/access_checks/{check}"

@@ -28,7 +28,7 @@ def trip_traits(tracks: Tracks, trips: DataFrame, routes: DataFrame) -> DataFram
     tracks, routes = tracks.stored(), materialize(routes)
     moving, standing = "plausible AND speed_kmh > 3", "plausible AND speed_kmh <= 3"
     driving = (
-        f"try_divide(3600 * sum(km) FILTER (WHERE {moving}), sum(duration_s) FILTER (WHERE {moving})) AS moving_kmh",
+        f"try_divide(3600 * sum(if({moving}, km, 0)), sum(if({moving}, duration_s, 0))) AS moving_kmh",
         "max(speed_kmh) FILTER (WHERE plausible) AS top_kmh",
         f"try_divide(sum(if({standing}, duration_s, 0)), sum(if(plausible, duration_s, 0))) AS stopped_share",
         "double(max(duration_s)) AS longest_silence_s",

@@ -58,7 +58,9 @@ def forecast_week(trips: DataFrame, geocoder: Geocoder, start: datetime, history
 def place_depots(trips: DataFrame, depots: int = 12) -> DataFrame:
     """Depots that minimise the squared distance from the trips' starts, each with what it serves."""
     starts = trips.select("trip_id", *START).where(is_on_globe(START)).distinct()
-    points = starts.selectExpr(f"start_lat * {KM_PER_DEGREE}D AS y", f"start_lon * {KM_PER_DEGREE_EAST}D AS x")
+    points = starts.selectExpr(
+        f"start_lat * {KM_PER_DEGREE}D AS y", f"start_lon * {KM_PER_DEGREE_EAST}D AS x"
+    )
     return kmeans(points, depots).selectExpr(
         "cluster_no AS depot_no",
         f"y / {KM_PER_DEGREE}D AS lat",

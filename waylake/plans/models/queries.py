@@ -35,7 +35,9 @@ def remaining_time_model(spark: SparkSession, data_dir: str, cutoff: datetime =
     return trip_outcomes.predict_remaining_times(Tracks.from_inputs(inputs), _bookings(inputs), cutoff)
 
 
-def unfinished_trip_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def unfinished_trip_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Predict at booking which trips risk never reporting their arrival."""
     inputs = Inputs(spark, data_dir)
     return trip_outcomes.predict_unfinished(_bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff)
@@ -62,4 +64,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each trip by how unusual its speeds, stops, silences and path are."""
     inputs = Inputs(spark, data_dir)
     routes = usable_routes(inputs["route_documents"])
-    return anomalies.anomaly_scores(anomalies.trip_traits(Tracks.from_inputs(inputs), inputs["trips"], routes))
+    traits = anomalies.trip_traits(Tracks.from_inputs(inputs), inputs["trips"], routes)
+    return anomalies.anomaly_scores(traits)

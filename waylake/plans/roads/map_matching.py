@@ -10,18 +10,20 @@ Each region's windows are decoded together with only the roads that they can nee
 """
 
 import heapq
+import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.geo import PLACE, POSITION, distance_km, position_of
+from waylake.operators.local_graph import LocalGraph, as_points
 from waylake.operators.proximity import radius_join, with_cell, with_cells_in_reach
 from waylake.operators.skew import share_out
-from waylake.plans.roads.network import SEGMENT, road_edges, road_points
+from waylake.plans.roads.network import road_edges, road_points
 from waylake.plans.trips.episodes import with_spike_flag
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import FIX_KEY, TRACK_ORDER
@@ -46,67 +48,51 @@ _MAX_SKIPPED = 3
 
 _REGION_KM, _ROAD_CELL_KM, _WINDOW_FIXES = 100.0, 5.0, 256
 
-_STRETCHES = pa.schema(
-    [
-        ("trip_id", pa.string()),
-        ("progress_pct", pa.int32()),
-        ("event_time", pa.timestamp("us")),
-        ("opens_path", pa.bool_()),
-        ("offset_km", pa.float64()),
-        ("way", pa.list_(pa.list_(pa.float64()))),
-    ]
-)
+# Per road point, its least cost so far and the trail that reached it. A trail is a chain of the
+# earlier trail, a fix, that fix's offset, and the points driven to reach it.
+_Frontier = dict[int, tuple[float, tuple]]
 
-# A road point as longitude and latitude; and, per point, its least cost so far with the trail that
-# reached it. A trail is a chain of (earlier trail, fix, the fix's offset, points driven to it).
-_Node = tuple[float, float]
-_Frontier = dict[_Node, tuple[float, tuple]]
 
-
-def _candidates(fix: dict, pinned: bool) -> dict[_Node, float]:
-    options = fix["options"][:1] if pinned else fix["options"]
-    return {(option["lon"], option["lat"]): option["distance_km"] for option in options}
-
-
-def _advance(roads: dict, frontier: _Frontier, fix: dict, goals: dict, direct_km: float) -> _Frontier:
+def _advance(roads: LocalGraph, frontier: _Frontier, fix: int, goals: dict, direct_km: float) -> _Frontier:
     """One step of Viterbi's algorithm, as a single search from all points of the frontier."""
-    queue = sorted((cost, node, ()) for node, (cost, _) in frontier.items())
+    queue = sorted((cost, node, -1) for node, (cost, _) in frontier.items())
     limit = queue[0][0] + DETOUR_FACTOR * direct_km + DETOUR_KM
     came_from, reached = {}, {}
-    while queue and len(reached) < len(goals) and queue[0][0] <= limit:
+    while queue and queue[0][0] <= limit:
         cost, node, parent = heapq.heappop(queue)
         if node in came_from:
             continue
         came_from[node] = parent
         if node in goals:
             way, origin = [], node
-            while came_from[origin]:
+            while came_from[origin] >= 0:
                 way.append(origin)
                 origin = came_from[origin]
-            trail = (frontier[origin][1], fix, goals[node], way[::-1])
-            reached[node] = (cost + goals[node] ** 2 / NOISE_KM, trail)
-            limit = min(limit, reached[node][0] + DETOUR_KM)
-        for onward, km in roads[node]:
+            total = cost + goals[node] ** 2 / NOISE_KM
+            reached[node] = total, (frontier[origin][1], fix, goals[node], way[::-1])
+            limit = min(limit, total + OUTLIER_KM) if len(reached) < len(goals) else -1
+        for onward, km in roads.arcs(node):
             if onward not in came_from:
                 heapq.heappush(queue, (cost + km, onward, node))
     return reached
 
 
-def _decode(roads: dict, fixes: list[dict]) -> Iterator[tuple]:
-    """Match consecutive fixes. The first and last keep their nearest point, where windows join."""
-    goals = [_candidates(fix, pinned=i in (0, len(fixes) - 1)) for i, fix in enumerate(fixes)]
+def _decode(roads: LocalGraph, goals: list[dict], legs_km: list[float]) -> Iterator[tuple]:
+    """Match consecutive fixes, each given as the offsets of its candidate points.
+
+    Yields each matched fix's index, whether it opens a path, its offset, and the way to it.
+    """
     start = 0
-    while start < len(fixes):
-        frontier = {n: (km**2 / NOISE_KM, (None, fixes[start], km, [n])) for n, km in goals[start].items()}
+    while start < len(goals):
+        frontier = {n: (km**2 / NOISE_KM, (None, start, km, [n])) for n, km in goals[start].items()}
         last, direct_km, passed_over = start, 0.0, {}
-        for index in range(start + 1, len(fixes)):
-            direct_km += fixes[index]["leg_km"]
-            if index - last > _MAX_SKIPPED + 1 or direct_km > MAX_BRIDGE_KM:
+        for fix in range(start + 1, len(goals)):
+            direct_km += legs_km[fix]
+            if fix - last > _MAX_SKIPPED + 1 or direct_km > MAX_BRIDGE_KM:
                 break
-            origins = {**passed_over, **frontier}
-            if reached := _advance(roads, origins, fixes[index], goals[index], direct_km):
+            if reached := _advance(roads, passed_over | frontier, fix, goals[fix], direct_km):
                 passed_over = {n: (cost + OUTLIER_KM, trail) for n, (cost, trail) in frontier.items()}
-                frontier, last, direct_km = reached, index, 0.0
+                frontier, last, direct_km = reached, fix, 0.0
         trail = min(frontier.values(), key=lambda state: state[0])[1]
         while trail:
             trail, fix, offset_km, way = trail
@@ -115,47 +101,75 @@ def _decode(roads: dict, fixes: list[dict]) -> Iterator[tuple]:
 
 
 def _decode_region(windows: pa.Table, edges: pa.Table) -> pa.Table:
-    roads = defaultdict(list)
-    for x1, y1, x2, y2, km in zip(*(edges[name].to_numpy().tolist() for name in (*SEGMENT, "km"))):
-        roads[x1, y1].append(((x2, y2), km))
-        roads[x2, y2].append(((x1, y1), km))
-    stretches = []
-    for window in windows.to_pylist():
-        entry = window["entry"]
-        for fix, *match in _decode(roads, [entry, *window["fixes"]] if entry else window["fixes"]):
-            if fix is not entry:
-                stretches.append((window["trip_id"], fix["progress_pct"], fix["event_time"], *match))
-    return pa.Table.from_struct_array(pa.array(stretches, pa.struct(_STRETCHES)))
+    """Match a region's windows. Their end fixes keep the nearest point, so that windows join up."""
+    listed = windows["fixes"].combine_chunks()
+    fixes = listed.flatten()
+    options = fixes.field("options").flatten()
+    roads = LocalGraph(edges, as_points(options.field("lon"), options.field("lat")))
+    offsets_km, bounds = options.field("distance_km").to_numpy(), fixes.field("options").offsets.to_numpy()
+    legs_km, is_entry = fixes.field("leg_km").to_numpy(), np.asarray(fixes.field("is_entry"))
+
+    matches = []
+    for first, end in itertools.pairwise(listed.offsets.to_pylist()):
+        spans = [slice(*span) for span in itertools.pairwise(bounds[first : end + 1])]
+        spans[0], spans[-1] = (slice(spans[i].start, spans[i].start + 1) for i in (0, -1))
+        goals = [dict(zip(roads.nodes[span].tolist(), offsets_km[span].tolist())) for span in spans]
+        decoded = _decode(roads, goals, legs_km[first:end].tolist())
+        matches += [(first + fix, *match) for fix, *match in decoded if not is_entry[first + fix]]
+
+    rows, opens_path, offset_km, ways = zip(*matches) if matches else [()] * 4
+    points = roads.points[np.fromiter(itertools.chain.from_iterable(ways), int)]
+    way_bounds = np.cumsum([0, *map(len, ways)], dtype=np.int32)
+    matched = pa.Table.from_struct_array(fixes.take(np.array(rows, int))).select(list(TRACK_ORDER))
+    return pa.table(
+        {
+            "trip_id": windows["trip_id"].take(listed.value_parent_indices().take(np.array(rows, int))),
+            **dict(zip(TRACK_ORDER, matched.columns)),
+            "opens_path": np.array(opens_path, bool),
+            "offset_km": np.array(offset_km, float),
+            "lons": pa.ListArray.from_arrays(way_bounds, points.real),
+            "lats": pa.ListArray.from_arrays(way_bounds, points.imag),
+        }
+    )
 
 
 def _windows(tracks: Tracks, points: DataFrame) -> DataFrame:
-    """Runs of a trip's snappable ``fixes`` in one ``region``, with the ``entry`` fix before each."""
-    believed = with_spike_flag(tracks).where("NOT is_spike").select(*FIX_KEY, *POSITION)
+    """Runs of a trip's snappable ``fixes`` in one ``region``, each led by the fix before, if any.
+
+    A standing vehicle's fixes add nothing to its path, so only the first in each small cell is used.
+    """
+    fixes = with_cell(with_spike_flag(tracks), POSITION, NOISE_KM, "spot")
+    fixes = with_cell(fixes, position_of("before"), NOISE_KM, "last_spot")
+    believed = fixes.where("NOT is_spike AND spot IS DISTINCT FROM last_spot").select(*FIX_KEY, *POSITION)
+    options = f"filter(near, p -> p.distance_km <= near[0].distance_km + {CANDIDATE_MARGIN_KM})"
     snapped = (
         radius_join(believed, POSITION, points, PLACE, SNAP_KM)
         .groupBy(*believed.columns)
         .agg(F.expr("sort_array(collect_list(struct(distance_km, lon, lat))) AS near"))
-        .selectExpr("*", f"filter(near, p -> p.distance_km <= near[0].distance_km + {CANDIDATE_MARGIN_KM}) AS options")
-    )
-    fixes = tracks.order.lag(
-        with_cell(snapped, POSITION, _REGION_KM, "region"),
-        previous=F.struct(*TRACK_ORDER, *POSITION, "region", "options"),
+        .selectExpr(*believed.columns, f"{options} AS options")
     )
+
+    def described(leg_km: Column, is_entry: bool) -> Column:
+        extras = leg_km.alias("leg_km"), F.lit(is_entry).alias("is_entry")
+        return F.struct(*TRACK_ORDER, *POSITION, "region", "options", *extras)
+
+    fixes = with_cell(snapped, POSITION, _REGION_KM, "region")
+    fixes = tracks.order.lag(fixes, previous=described(F.lit(0.0), is_entry=True))
     enters = F.expr("int(region IS DISTINCT FROM previous.region)")
-    leg_km = F.coalesce(distance_km(position_of("previous"), POSITION), F.lit(0.0))
-    fix = F.struct(*TRACK_ORDER, *POSITION, leg_km.alias("leg_km"), "options")
+    fixes = tracks.order.running_sum(fixes, fix_no=F.lit(1), passage_no=enters)
+    fix = described(F.coalesce(distance_km(position_of("previous"), POSITION), F.lit(0.0)), is_entry=False)
+    entry = F.array_compact(F.array(F.min_by("previous", "fix_no")))
     return (
-        tracks.order.running_sum(fixes, fix_no=F.lit(1), passage_no=enters)
-        .groupBy("trip_id", "region", "passage_no", F.expr(f"fix_no DIV {_WINDOW_FIXES}"))
-        .agg(F.min_by("previous", "fix_no").alias("entry"), F.sort_array(F.collect_list(fix)).alias("fixes"))
-        .select("trip_id", "region", "entry", "fixes")
+        fixes.groupBy("trip_id", "region", "passage_no", F.expr(f"fix_no DIV {_WINDOW_FIXES}"))
+        .agg(F.concat(entry, F.sort_array(F.collect_list(fix))).alias("fixes"))
+        .select("trip_id", "region", "fixes")
     )
 
 
 def _roads_by_region(windows: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges around each region's fixes, out to somewhat beyond the fix before."""
     reach_km = f"if(leg_km > {MAX_BRIDGE_KM}, 0, 1.2 * leg_km) + {DETOUR_KM}"
-    fixes = with_cell(windows.select("region", F.inline("fixes")), POSITION, _ROAD_CELL_KM)
+    fixes = with_cell(windows.select(F.inline("fixes")).where("NOT is_entry"), POSITION, _ROAD_CELL_KM)
     farthest = fixes.groupBy("region", "cell").agg(
         F.expr(f"max({reach_km}) + {_ROAD_CELL_KM * math.sqrt(2)}D AS reach_km"),
         F.min(F.struct(*POSITION)).alias("spot"),
@@ -181,19 +195,20 @@ def match_tracks(tracks: Tracks, routes: DataFrame) -> DataFrame:
         BUCKET_ROWS.get(routes.sparkSession) // 4 + 1,
     )
     schema = """trip_id string, progress_pct int, event_time timestamp_ntz, opens_path boolean,
-        offset_km double, way array<array<double>>"""
+        offset_km double, lons array<double>, lats array<double>"""
     groups = windows.groupBy("region", "share").cogroup(edges.groupBy("region", "share"))
     stretches = tracks.order.running_sum(
         groups.applyInArrow(_decode_region, schema),
         path_no=F.col("opens_path").cast("int"),
-        points=F.size("way"),
+        points=F.size("lons"),
     )
-    return stretches.select("*", F.posexplode("way")).selectExpr(
+    stretches = stretches.withColumn("length", F.size("lons"))
+    return stretches.select("*", F.posexplode(F.arrays_zip("lons", "lats"))).selectExpr(
         "trip_id",
         "path_no",
-        "points - size(way) + pos + 1 AS point_no",
-        "col[0] AS lon",
-        "col[1] AS lat",
+        "points - length + pos + 1 AS point_no",
+        "col.lons AS lon",
+        "col.lats AS lat",
         *TRACK_ORDER,
-        "if(pos = size(way) - 1, offset_km, NULL) AS offset_km",
+        "if(pos = length - 1, offset_km, NULL) AS offset_km",
     )

@@ -15,7 +15,7 @@ _DOCUMENT = (
 
 # Each two consecutive vertices of a route.
 VERTEX_PAIRS = """CAST(
-    arrays_zip(slice(vertices, 1, size(vertices) - 1), slice(vertices, 2, size(vertices)))
+    arrays_zip(slice(vertices, 1, abs(size(vertices) - 1)), slice(vertices, 2, size(vertices)))
     AS array<struct<start: array<double>, end: array<double>>>)"""
 
 
@@ -70,7 +70,7 @@ def usable_routes(documents: DataFrame) -> DataFrame:
 
 def length_km() -> Column:
     """The great-circle length of ``vertices``."""
-    step = km_sql(haversine_sql(("p.start[1]", "p.start[0]"), ("p.end[1]", "p.end[0]")))
+    step = km_sql(haversine_sql(*((f"get(p.{end}, 1)", f"get(p.{end}, 0)") for end in ("start", "end"))))
     return F.expr(f"aggregate({VERTEX_PAIRS}, 0D, (total, p) -> total + {step})")
 
 

@@ -108,7 +108,7 @@ class VehicleSessions(LiveTable):
         in_reach = F.expr("vehicle_id = vehicle AND ended_at >= earliest AND started_at <= latest")
         reach = reach.withColumnRenamed("vehicle_id", "vehicle")
         reopened = materialize(self.table.read(before=number).join(reach, in_reach, "left_semi"))
-        pieces = spans.withColumn("is_new", F.lit(True)).unionByName(reopened.withColumn("is_new", F.lit(False)))
+        pieces = spans.withColumn("is_new", F.lit(True)).unionByName(reopened, allowMissingColumns=True)
         self.table.replace(number, reopened, self._merge(pieces))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:

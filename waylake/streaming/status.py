@@ -65,7 +65,8 @@ class TripStatus(LiveAggregate):
             .when(silence > seconds(self.stalled_after_s), "stalled")
             .otherwise("en_route")
         )
-        return trips.where("trip_id IS NOT NULL").select("trip_id", status.alias("status"), *trips.columns[1:])
+        shown = trips.select("trip_id", status.alias("status"), *trips.columns[1:])
+        return shown.where("trip_id IS NOT NULL")
 
 
 class IngestHealth(LiveAggregate):
