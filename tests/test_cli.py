@@ -6,6 +6,7 @@ from tests.awkward_inputs import place_line, zipped
 from waylake.catalog import all_queries
 from waylake.cli import main
 from waylake.plans.ingest.common_layer import CommonLayer
+from waylake.plans.places.gazetteer import read_gazetteer
 from waylake.schemas import LABEL
 from waylake.sources.lake import Lake
 from waylake.streaming.activity import VehicleSessions
@@ -34,7 +35,7 @@ def test_jobs_run_from_raw_files_to_reports(spark, awkward_dir, tmp_path, monkey
 
     run("gazetteer {tmp}/ES.zip --provinces {tmp}/codes.txt --copy {tmp}/copy")
     assert "populated_places 1" in caplog.text and "Old Town" in caplog.text
-    assert spark.read.parquet(f"{tmp_path}/copy").first().comunidad == "Andalucía"
+    assert read_gazetteer(spark, f"{tmp_path}/copy").first().comunidad == "Andalucía"
 
     run("publish-routes {inputs} --stride 16")
     run("landing --catch-up")

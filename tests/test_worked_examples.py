@@ -8,7 +8,7 @@ import pytest
 from tests.awkward_inputs import place_line
 from tests.comparing import assert_same_rows
 from waylake.plans.ingest.messages import parse_messages
-from waylake.plans.places.gazetteer import GazetteerRules, read_gazetteer, region_table
+from waylake.plans.places.gazetteer import GazetteerRules, publish_gazetteer, region_table
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.events import publish_routes, route_steps
 from waylake.schemas import GAZETTEER, INPUT_TABLES, LABEL, NUMBERED_LINES
@@ -67,9 +67,9 @@ def test_labels_have_no_distance_limit_and_ties_go_to_the_first_line(spark):
 
 def test_a_gazetteer_stored_without_line_numbers_breaks_ties_by_name(spark, tmp_path):
     towns = [(0, name, "P", "C", 40.0, -3.0) for name in ("Zeta", "Alpha")]
-    spark.createDataFrame(towns, GAZETTEER).drop("line_no").write.parquet(str(tmp_path / "old"))
+    stored = publish_gazetteer(spark.createDataFrame(towns, GAZETTEER).drop("line_no"), str(tmp_path))
     position = spark.sql("SELECT 1D AS latitude, 2D AS longitude")
-    assert Geocoder.of(read_gazetteer(spark, str(tmp_path / "old"))).locate(position, town="name").first().town == "Alpha"
+    assert Geocoder.of(stored).locate(position, town="name").first().town == "Alpha"
 
 
 def test_routes_give_one_step_per_percent(spark):

@@ -21,6 +21,7 @@ from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.places.refresh import VersionedGazetteer, relabel
 from waylake.plans.roads.events import STRIDE, publish_routes
 from waylake.schemas import INPUT_TABLES
+from waylake.scratch import scratch_scope
 from waylake.session import build_session
 from waylake.sources.dated_json import export_json
 from waylake.sources.inputs import Inputs
@@ -75,7 +76,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     elif not places.table.next_load():
         raise SystemExit("the first refresh needs --dump, the place dump to start from")
     places.merge(delivered_places(read_archives(spark, args.archives), member))
-    publish_gazetteer(places.as_gazetteer(), lake.gazetteer)
+    publish_gazetteer(places.as_gazetteer(), lake.static)
 
 
 def _relabel(spark: SparkSession, args: Arguments) -> None:
@@ -196,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(_gazetteer, rules)
     option("dump", help="the place dump, as text or as a .zip archive")
-    option("--copy", help="where to write a second copy")
+    option("--copy", help="a folder in which to keep a second copy")
     option = command(_refresh, rules)
     option("archives", help="folder of .zip deliveries")
     option("--dump", help="start again from this place dump")
@@ -241,4 +242,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("waylake").setLevel(logging.INFO)
     spark = build_session(os.environ.get("SPARK_APP_NAME", "waylake"))
     sign_in(spark)
-    args.job(spark, args)
+    with scratch_scope():
+        args.job(spark, args)

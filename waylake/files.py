@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Write options that keep the marker of a finished write on clusters that turn it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, uri: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
@@ -14,6 +17,12 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def remove_folder(spark: SparkSession, uri: str) -> None:
+    """Remove a folder with all that it holds. Use this only on folders that this run created."""
+    system, path = _locate(spark, uri)
+    system.delete(path, True)
+
+
 def finished_writes(spark: SparkSession, uri: str, part: str = "") -> list[str]:
     """Name, in sorted order, the subfolders of ``uri`` that Spark has finished writing.
 
@@ -23,7 +32,3 @@ def finished_writes(spark: SparkSession, uri: str, part: str = "") -> list[str]:
     system, pattern = _locate(spark, f"{uri}/*/{marker}")
     markers = (status.getPath().toString() for status in system.globStatus(pattern) or ())
     return sorted(path.removesuffix(f"/{marker}").rpartition("/")[2] for path in markers)
-
-
-# Write options that keep the marker of a finished write on clusters that turn it off.
-MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

@@ -11,10 +11,12 @@ log = logging.getLogger(__name__)
 
 
 def run_gazetteer_job(
-    place_lines: DataFrame, rules: GazetteerRules, lake: Lake, copy_path: str | None = None
+    place_lines: DataFrame, rules: GazetteerRules, lake: Lake, copy_folder: str | None = None
 ) -> DataFrame:
     """Replace the lake's gazetteer, log its load counts and a preview, and return its rows."""
-    stored = publish_gazetteer(rules.build(place_lines), lake.gazetteer, copy_path)
+    stored = publish_gazetteer(rules.build(place_lines), lake.static)
+    if copy_folder:
+        publish_gazetteer(stored, copy_folder)
     counts = rules.load_counts(place_lines).first().asDict()
     log.info("gazetteer loaded: %s", ", ".join(f"{name} {n:,}" for name, n in counts.items()))
     for locality in preview(stored).collect():

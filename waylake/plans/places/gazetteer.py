@@ -11,6 +11,9 @@ from waylake.operators.frames import with_computed
 from waylake.schemas import GAZETTEER, PLACE_FIELDS
 from waylake.sources.inputs import Inputs
 
+# What the stored gazetteer is called inside its folder.
+GAZETTEER_NAME = "localities_spain.parquet"
+
 # The name of a province or region that cannot be looked up.
 UNKNOWN_AREA = "Desconocida"
 
@@ -156,18 +159,15 @@ def gazetteer_of(inputs: Inputs) -> DataFrame:
     return GazetteerRules.from_inputs(inputs).build(inputs["place_lines"])
 
 
-def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
-    """A stored gazetteer; ``line_no`` is null in files that were written without it."""
-    return spark.read.schema(GAZETTEER).parquet(path)
+def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
+    """The gazetteer that is kept in a folder; ``line_no`` is null if it was written without."""
+    return spark.read.schema(GAZETTEER).parquet(f"{folder}/{GAZETTEER_NAME}")
 
 
-def publish_gazetteer(gazetteer: DataFrame, path: str, copy_path: str | None = None) -> DataFrame:
-    """Replace the stored gazetteer, and its second copy if there is one; return the stored rows."""
-    gazetteer.write.parquet(path, mode="overwrite")
-    stored = read_gazetteer(gazetteer.sparkSession, path)
-    if copy_path:
-        stored.write.parquet(copy_path, mode="overwrite")
-    return stored
+def publish_gazetteer(gazetteer: DataFrame, folder: str) -> DataFrame:
+    """Replace the gazetteer that is kept in a folder, and return the stored rows."""
+    gazetteer.write.parquet(f"{folder}/{GAZETTEER_NAME}", mode="overwrite")
+    return read_gazetteer(gazetteer.sparkSession, folder)
 
 
 def preview(gazetteer: DataFrame, rows: int = 5) -> DataFrame:

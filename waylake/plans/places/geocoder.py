@@ -44,7 +44,7 @@ class Geocoder:
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lake: Lake) -> "Geocoder":
-        return cls.of(read_gazetteer(spark, lake.gazetteer))
+        return cls.of(read_gazetteer(spark, lake.static))
 
     @classmethod
     def approximate(cls, gazetteer: DataFrame, slack_km: float) -> "Geocoder":

@@ -21,7 +21,7 @@ def gazetteer_build(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["place_lines"],
         GazetteerRules.from_inputs(inputs),
         Lake.temporary(spark),
-        copy_path=scratch_folder(spark, "gazetteer-copy"),
+        copy_folder=scratch_folder(spark, "gazetteer-copy"),
     )
 
 

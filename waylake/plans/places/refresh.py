@@ -41,7 +41,7 @@ class VersionedGazetteer:
 
     @classmethod
     def in_lake(cls, spark: SparkSession, lake: Lake, rules: GazetteerRules) -> "VersionedGazetteer":
-        return cls(KeyedTable(spark, f"{lake.staging}/static/places", _SCHEMA, ("geonameid",)), rules)
+        return cls(KeyedTable(spark, f"{lake.static}/places", _SCHEMA, ("geonameid",)), rules)
 
     def reset(self, place_lines: DataFrame) -> None:
         """Start again from a full dump."""

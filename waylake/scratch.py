@@ -5,17 +5,25 @@ of its own, which the folder's retention policy can drop once the application ha
 """
 
 import atexit
+import contextlib
 import functools
 import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waylake.files import remove_folder
+
+# What the innermost ``scratch_scope`` of this thread has to clean up, if there is one.
+_scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -40,11 +48,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/waylake-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote inside, and nothing else.
+
+    A stream wraps each batch in this, so that its intermediate tables do not pile up.
+    """
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage and with a known size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    if cleanup := _scope.get():
+        cleanup.callback(remove_folder, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

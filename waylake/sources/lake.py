@@ -12,11 +12,10 @@ from waylake.sources.position_table import PositionTable
 
 LAYERS = ("landing", "staging", "common")
 
-# The names of the lake's containers, and of its fixed places inside them.
+# The names of the lake's containers, and of the streams' checkpoints inside them.
 CONTAINER = "trips-info-container-{layer}"
 LANDING_CHECKPOINT = "checkpoints/positions"
 STAGING_CHECKPOINT = "checkpoints/staging"
-GAZETTEER = "static/localities_spain.parquet"
 
 _CREDENTIALS = ("TENANT_ID", "CLIENT_ID", "CLIENT_SECRET")
 
@@ -78,8 +77,9 @@ class Lake:
         return PositionTable(spark, self.staging, STAGING_COLUMNS, STAGING_CHECKPOINT)
 
     @property
-    def gazetteer(self) -> str:
-        return f"{self.staging}/{GAZETTEER}"
+    def static(self) -> str:
+        """The folder of the gazetteer."""
+        return f"{self.staging}/static"
 
 
 def azure_settings(env: Mapping[str, str] = os.environ) -> dict[str, str]:

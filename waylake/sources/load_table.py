@@ -1,11 +1,14 @@
 """Parquet tables that grow by numbered loads, for jobs that must be safe to repeat.
 
-Each load is one folder and counts once Spark has finished writing it. Writing a load whose number
-is already there does nothing, so a stream may replay a batch after a stop. A load holds only what
-changed; now and then the whole table is written as a snapshot, so that reads stay short.
+Each load is one folder, holds only what changed, and counts once Spark has finished writing it.
+Writing a load whose number is already there does nothing, so a stream may replay a batch after a
+stop. Every 16 loads are merged into one folder, every 16 of those into another, and so on: reads
+open few folders, while a row is rewritten only a logarithmic number of times.
 """
 
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,14 @@ from waylake.operators.frames import empty_frame
 _MAX_PUSHED_VALUES = 500
 
 
+class _Part(NamedTuple):
+    """A folder with the combined effect of the loads from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 def _join_on(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join on all of ``right``'s columns, with null equal to null."""
     names = right.columns
@@ -24,108 +35,120 @@ def _join_on(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, F.expr(" AND ".join(f"{n} <=> _other_{n}" for n in names)), how)
 
 
+def _flagged(rows: DataFrame, removed: bool = False) -> DataFrame:
+    return rows.withColumn("_removed", F.lit(removed))
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _removed").drop("_removed", "_load")
+
+
+def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    leading = matching.schema[0]
+    column = F.col(leading.name)
+    sought = matching.select(column.cast("string")).distinct().take(_MAX_PUSHED_VALUES + 1)
+    if len(sought) <= _MAX_PUSHED_VALUES:
+        values = [F.lit(text).cast(leading.dataType) for (text,) in sought]
+        rows = rows.where(column.isin(values) | column.isNull())
+    return _join_on(rows, matching.distinct(), "left_semi")
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table whose loads only add rows. Files are sorted by ``key``, for reads by key."""
+    """A table with one writer, whose loads only add rows. Files are sorted by ``key``."""
 
     spark: SparkSession
     folder: str
     schema: str
     key: tuple[str, ...]
-    snapshot_every: int = 100
+    merge_every: int = 16
 
     def next_load(self) -> int:
         """The number after the highest load so far."""
-        return max((number for number, _ in self._parts()), default=-1) + 1
+        return max((part.last for part in self._parts()), default=-1) + 1
 
     def write(self, load: int, rows: DataFrame) -> None:
         """Store ``rows`` as that load, unless it is there already."""
-        self._commit(load, rows.withColumn("_removed", F.lit(False)))
+        self._commit(load, _flagged(rows))
 
     def read_load(self, load: int) -> DataFrame:
         """The rows that one load brought."""
-        return self._visible(self._scan([(load, "load")]))
+        return _visible(self._scan([p for p in self._parts() if p.first == p.last == load][:1]))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a load.
 
-        With ``matching``, whose columns are key columns, only the rows that equal one of its rows.
+        With ``matching``, only the rows that equal one of its rows in all of its columns. The
+        first of these should be the first of the key.
         """
         parts = self._live_parts(before)
         if not parts:
             return empty_frame(self.spark, self.schema)
-        rows = self._visible(self._combine(parts))
-        return rows if matching is None else self._restrict(rows, matching)
+        rows = _visible(self._combine(parts))
+        return rows if matching is None else _restrict(rows, matching)
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a replay needs any more, for a retention job to drop."""
-        needed = self._live_parts(before=self.next_load() - 1)
-        return [self._path(part) for part in self._parts() if needed and part < needed[0]]
+        latest = self.next_load() - 1
+        needed = self._live_parts(before=latest)
+        return [part.path for part in self._parts() if part.last < latest and part not in needed]
 
     def _commit(self, load: int, rows: DataFrame) -> None:
         if load < self.next_load():
             return
-        self._store((load, "load"), rows)
-        if (load + 1) % self.snapshot_every == 0:
-            self._store((load, "snapshot"), self.read().withColumn("_removed", F.lit(False)))
-
-    def _store(self, part: tuple[int, str], rows: DataFrame) -> None:
+        self._store(load, load, rows)
+        span = 1
+        while (load + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span > 1:
+            recent = [part for part in self._live_parts() if part.last > load - span]
+            self._store(recent[0].first, load, self._combine(recent))
+
+    def _store(self, first: int, last: int, rows: DataFrame) -> None:
         stored = empty_frame(self.spark, self._stored_schema).schema
-        rows = rows.withColumn("_load", F.lit(part[0])).to(stored).sortWithinPartitions(*self.key)
-        rows.write.options(**MARK_FINISHED).parquet(self._path(part), mode="overwrite")
+        rows = rows.withColumn("_load", F.lit(last)).to(stored).sortWithinPartitions(*self.key)
+        path = f"{self.folder}/{first:012d}-{last:012d}-{uuid.uuid4().hex}"
+        rows.write.options(**MARK_FINISHED).parquet(path)
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, _removed boolean, _load bigint"
 
-    def _path(self, part: tuple[int, str]) -> str:
-        return f"{self.folder}/{part[0]:012d}-{part[1]}"
+    def _parts(self) -> list[_Part]:
+        names = finished_writes(self.spark, self.folder)
+        return [_Part(*map(int, name.split("-")[:2]), f"{self.folder}/{name}") for name in names]
 
-    def _parts(self) -> list[tuple[int, str]]:
-        names = (name.split("-") for name in finished_writes(self.spark, self.folder))
-        return [(int(number), kind) for number, kind in names]
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest parts that cover the loads, oldest first."""
+        live: list[_Part] = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if (before is None or part.last < before) and (not live or part.first > live[-1].last):
+                live.append(part)
+        return live
 
-    def _live_parts(self, before: int | None) -> list[tuple[int, str]]:
-        """The latest snapshot, if there is one, and the loads after it."""
-        parts = [part for part in self._parts() if before is None or part[0] < before]
-        first = max((i for i, (_, kind) in enumerate(parts) if kind == "snapshot"), default=0)
-        return parts[first:]
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(part.path for part in parts))
 
-    def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self._path, parts))
-
-    def _combine(self, parts: list[tuple[int, str]]) -> DataFrame:
+    def _combine(self, parts: list[_Part]) -> DataFrame:
         return self._scan(parts)
 
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _removed").drop("_removed", "_load")
-
-    @staticmethod
-    def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
-        leading = matching.schema[0]
-        column = F.col(leading.name)
-        sought = matching.select(column.cast("string")).distinct().take(_MAX_PUSHED_VALUES + 1)
-        if len(sought) <= _MAX_PUSHED_VALUES:
-            values = [F.lit(text).cast(leading.dataType) for (text,) in sought]
-            rows = rows.where(column.isin(values) | column.isNull())
-        return _join_on(rows, matching.distinct(), "left_semi")
-
 
 class KeyedTable(AppendTable):
     """A table in which a load's rows replace all earlier rows with the same key."""
 
     def replace(self, load: int, keys: DataFrame, rows: DataFrame) -> None:
         """Like ``write``, but also remove the earlier rows of ``keys`` that get no new ones."""
-        removals = keys.select(*self.key).distinct().withColumn("_removed", F.lit(True))
-        rows = rows.withColumn("_removed", F.lit(False))
-        self._commit(load, rows.unionByName(removals, allowMissingColumns=True))
+        changes = _flagged(rows)
+        if self._live_parts(before=load):
+            removals = _flagged(keys.select(*self.key).distinct(), removed=True)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._commit(load, changes)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Atomically make ``rows`` the whole table."""
-        self._store((self.next_load(), "snapshot"), rows.withColumn("_removed", F.lit(False)))
+        self._store(0, self.next_load(), _flagged(rows))
 
-    def _combine(self, parts: list[tuple[int, str]]) -> DataFrame:
+    def _combine(self, parts: list[_Part]) -> DataFrame:
         """Only the later loads are grouped; the large first part just passes an anti-join."""
         base = self._scan(parts[:1])
         if len(parts) == 1:

@@ -22,6 +22,27 @@ from waylake.sources.triggers import CATCH_UP, Trigger
 
 PARTITION = "vehicle_id"
 
+# An id that cannot be a folder's name would fail every write from then on. Such rows share one
+# folder and keep their id in a column. Escaping may triple the length, and names end at 255 bytes.
+_OVERFLOW, _OVERFLOW_ID = "__OVERFLOW__", "overflow_vehicle_id"
+_IS_UNFIT = (
+    f"octet_length({PARTITION}) > 80 OR contains({PARTITION}, char(0))"
+    f" OR {PARTITION} IN ('{_OVERFLOW}', '__HIVE_DEFAULT_PARTITION__')"
+)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            _OVERFLOW_ID: F.expr(f"if({_IS_UNFIT}, {PARTITION}, NULL)"),
+            PARTITION: F.expr(f"if({_IS_UNFIT}, '{_OVERFLOW}', {PARTITION})"),
+        }
+    )
+
+
+def _as_read(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PARTITION, F.coalesce(_OVERFLOW_ID, PARTITION))
+
 
 @dataclass(frozen=True)
 class PositionTable:
@@ -39,7 +60,7 @@ class PositionTable:
     @property
     def _schema(self) -> str:
         # A stream that starts on an empty folder misaligns columns unless the partition is last.
-        return text_columns(sorted(self.columns, key=lambda name: name == PARTITION))
+        return text_columns(sorted((*self.columns, _OVERFLOW_ID), key=lambda name: name == PARTITION))
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch of rows. Use this only on tables that no stream writes."""
@@ -57,7 +78,7 @@ class PositionTable:
 
     def _by_vehicle(self, rows: DataFrame) -> DataFrame:
         """Gather each vehicle's rows into one file per write, but split a hot vehicle."""
-        return rows.select(*self.columns).hint("rebalance", PARTITION)
+        return _as_stored(rows.select(*self.columns)).hint("rebalance", PARTITION)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as they were appended, at most ``max_files`` files per batch."""
@@ -65,14 +86,20 @@ class PositionTable:
         reader = self.spark.readStream.schema(self._schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self.data).select(*self.columns)
+        return _as_read(reader.parquet(self.data)).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self.read_with_files().drop("file")
+    def read(self, *vehicles: str) -> DataFrame:
+        """The table's current rows; if ``vehicles`` are named, only theirs, from only their folders."""
+        if not vehicles:
+            return self.read_with_files().drop("file")
+        rows = _as_read(self._stored_rows().where(F.col(PARTITION).isin(*vehicles, _OVERFLOW)))
+        return rows.where(F.col(PARTITION).isin(*vehicles)).select(*self.columns)
 
     def read_with_files(self) -> DataFrame:
         """The table's current rows, each with the name of its ``file``."""
+        return _as_read(self._stored_rows()).select(*self.columns, "file")
+
+    def _stored_rows(self) -> DataFrame:
         rewrites = self._rewrites()
         replaced = self._replaced_files(rewrites)
         scans = (self._scan(f"{root}/data", replaced) for root in (self.root, *rewrites))
@@ -84,7 +111,7 @@ class PositionTable:
         Run one rewrite of a table at a time.
         """
         folder = f"{self.root}/rewrites/{len(self._rewrites()):06d}-{uuid.uuid4().hex}"
-        rows.select(*self.columns).write.partitionBy(PARTITION).parquet(f"{folder}/data")
+        _as_stored(rows.select(*self.columns)).write.parquet(f"{folder}/data", partitionBy=PARTITION)
         files.select("file").write.options(**MARK_FINISHED).parquet(f"{folder}/replaced")
 
     def _rewrites(self) -> list[str]:
@@ -104,8 +131,8 @@ class PositionTable:
             uris = rows.inputFiles()
             live = [unquote(u) for u in uris if "/".join(u.split("/")[-2:]) not in replaced]
             if not live:
-                return empty_frame(self.spark, text_columns((*self.columns, "file")))
+                return empty_frame(self.spark, f"{self._schema}, file string")
             if len(live) < len(uris):
                 rows = self.spark.read.schema(self._schema).option("basePath", folder).parquet(*live)
         file = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.select(*self.columns, file.alias("file"))
+        return rows.select("*", file.alias("file"))

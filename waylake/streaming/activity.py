@@ -31,7 +31,7 @@ class DistinctReports(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         reports = materialize(batch.distinct())
-        seen = self.table.read(before=number, matching=reports.select("day"))
+        seen = self.table.read(before=number, matching=reports.select("day", "trip_id"))
         self.table.write(number, reports.subtract(seen))
 
     def read(self) -> DataFrame:

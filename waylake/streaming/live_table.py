@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waylake.plans.places.geocoder import Geocoder
+from waylake.scratch import scratch_scope
 from waylake.sources.load_table import AppendTable, KeyedTable
 from waylake.sources.triggers import CATCH_UP, Trigger
 
@@ -53,7 +54,7 @@ class LiveTable(ABC):
         return (
             self.prepare(*sources)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -64,6 +65,10 @@ class LiveTable(ABC):
         self.start(*sources).awaitTermination()
         return self.read()
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, number)
+
     def _history(self, name: str, schema: str, *key: str) -> AppendTable:
         """A side table of what earlier batches brought, from which touched keys are recomputed."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, key)

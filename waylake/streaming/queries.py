@@ -29,7 +29,7 @@ def messages_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed positions into staging, labelling each with its nearest locality."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
-    publish_gazetteer(gazetteer_of(inputs), lake.gazetteer)
+    publish_gazetteer(gazetteer_of(inputs), lake.static)
     lake_jobs.start_staging(inputs.stream("landing_positions"), lake).awaitTermination()
     return lake.staging_table(spark).read()
 
@@ -38,7 +38,7 @@ def messages_to_staging_chain(spark: SparkSession, data_dir: str, runs: int = 2)
     """Replay the topic through both hops, stopping and restarting the streams between runs."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    publish_gazetteer(gazetteer_of(inputs), lake.gazetteer)
+    publish_gazetteer(gazetteer_of(inputs), lake.static)
     for load in loads_by_arrival(inputs["position_messages"], runs):
         topic.publish(load)
         lake_jobs.run_chain(topic.stream(spark), lake)
