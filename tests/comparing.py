@@ -1,6 +1,8 @@
 """Comparing results with each other, and with the SQL definitions run by DuckDB."""
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -62,6 +64,18 @@ class Definitions:
         assert_same_rows(result, table.fetchall())
 
 
+def routes_of(sql: Definitions) -> dict[str, list[tuple]]:
+    """The vertices of each usable route."""
+    usable = (route for route in sql.rows("route_geometries") if route.coordinates)
+    return {route.route_id: list(map(tuple, route.coordinates)) for route in usable}
+
+
+def moves_of(sql: Definitions) -> Counter:
+    """How often trips went straight from one locality to another."""
+    pairs = itertools.pairwise(sorted(sql.rows("locality_visits")))
+    return Counter((a.locality, b.locality) for a, b in pairs if a.trip_id == b.trip_id)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]

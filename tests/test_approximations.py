@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_same_rows, checks
-from tests.test_against_brute_force import moves_of, routes_of
+from tests.comparing import assert_same_rows, checks, moves_of, routes_of
 
 
 @checks("approx_nearest_locality")

@@ -17,6 +17,12 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def total_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, path = _locate(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
 def remove_folder(spark: SparkSession, uri: str) -> None:
     """Remove a folder with all that it holds. Use this only on folders that this run created."""
     system, path = _locate(spark, uri)

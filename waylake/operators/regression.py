@@ -1,14 +1,15 @@
-"""Linear and logistic models on MLlib that cope with outliers, and with little or no training data.
+"""Linear and logistic models on MLlib that cope with outliers, and with little training data.
 
 A fitted model is returned as a column expression, so it applies to any frame with the same inputs.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,42 @@ def one_hot(index: Column, size: int) -> Column:
     return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), index.cast("int") + 1, 1.0)
 
 
-def _score(model: Model, features: Column) -> Column:
-    weights = F.expr(f"array({', '.join(f'{weight}D' for weight in model.coefficients.toArray())})")
-    terms = F.zip_with(features, weights, lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+@dataclass(frozen=True, eq=False)
+class _Examples:
+    """Stored training rows, with the count, mean and spread of their ``label``.
+
+    Their ``features`` are the ``varying`` entries of ``values``. Constant ones, such as indicators
+    that never occur, would keep MLlib from solving the normal equations exactly.
+    """
+
+    rows: DataFrame
+    varying: list[int]
+    count: int
+    mean: float
+    spread: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Column, label: Column) -> "_Examples":
+        rows, seen = materialize_with(
+            rows.select(features.alias("values"), label.cast("double").alias("label")),
+            count=F.count("*"),
+            mean=F.expr("coalesce(avg(label), 0)"),
+            spread=F.expr("coalesce(stddev_pop(label), 0)"),
+        )
+        if not seen["spread"]:
+            return cls(rows, [], **seen)
+        rows = rows.withColumn("vector", array_to_vector(F.col("values")))
+        selector = VarianceThresholdSelector(
+            featuresCol="vector", outputCol="features", varianceThreshold=1e-12
+        ).fit(rows)
+        return cls(selector.transform(rows), selector.selectedFeatures, **seen)
+
+    def score(self, model: Model, values: Column) -> Column:
+        """The model's linear function of an array of all values."""
+        weights = dict(zip(self.varying, model.coefficients.toArray()))
+        listed = ", ".join(f"{weights.get(i, 0)}D" for i in range(max(weights) + 1))
+        terms = F.zip_with(values, F.expr(f"array({listed})"), lambda value, weight: value * weight)
+        return F.aggregate(F.array_compact(terms), F.lit(model.intercept), lambda a, b: a + b)
 
 
 def fit_robust(
@@ -42,44 +75,37 @@ def fit_robust(
     """Ridge regression on an array of features; errors beyond ``scale`` count only linearly.
 
     Each pass is one distributed least-squares fit, with rows weighted by their error in the last,
-    which converges to Huber's estimate. Without rows the prediction is zero.
+    which converges to Huber's estimate. With nothing to learn from, the prediction is the mean.
     """
-    examples, seen = materialize_with(
-        rows.select(features.alias("values"), label.alias("label")),
-        spread=F.stddev("label"),
-        count=F.count("*"),
-    )
-    if not seen["count"]:
-        return F.lit(0.0)
+    examples = _Examples.of(rows, features, label)
+    if not examples.varying:
+        return F.lit(examples.mean)
     estimator = LinearRegression(
         solver="normal",
         weightCol="weight",
         standardization=False,
-        regParam=ridge * (seen["spread"] or 0.0) / seen["count"],
+        regParam=ridge * examples.spread / examples.count,
     )
-    values, weight = F.col("values"), F.lit(1.0)
+    weight = F.lit(1.0)
     for _ in range(passes):
-        model = estimator.fit(examples.withColumns({"features": array_to_vector(values), "weight": weight}))
-        weight = scale / F.greatest(F.abs(F.col("label") - _score(model, values)), F.lit(scale))
-    return _score(model, features)
+        model = estimator.fit(examples.rows.withColumn("weight", weight))
+        error = F.abs(F.col("label") - examples.score(model, F.col("values")))
+        weight = scale / F.greatest(error, F.lit(scale))
+    return examples.score(model, features)
 
 
 def fit_logistic(rows: DataFrame, features: Column, label: Column, ridge: float = 8.0) -> Column:
     """The log-odds of a boolean label by ridge logistic regression on an array of features.
 
-    If only one of the two outcomes occurs, they are those of the smoothed base rate.
+    With nothing to learn from, they are those of the smoothed base rate.
     """
-    examples, seen = materialize_with(
-        rows.select(features.alias("values"), label.cast("double").alias("label")),
-        hits=F.expr("count_if(label = 1)"),
-        misses=F.expr("count_if(label = 0)"),
-    )
-    if not (seen["hits"] and seen["misses"]):
-        return F.lit(math.log((seen["hits"] + 1) / (seen["misses"] + 1)))
-    penalty = ridge / (seen["hits"] + seen["misses"])
-    estimator = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-    model = estimator.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
-    return _score(model, features)
+    examples = _Examples.of(rows, features, label)
+    if not examples.varying:
+        hits = examples.mean * examples.count
+        return F.lit(math.log((hits + 1) / (examples.count - hits + 1)))
+    penalty = ridge / (examples.count * examples.spread**2)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    return examples.score(estimator.fit(examples.rows), features)
 
 
 def group_effects(
