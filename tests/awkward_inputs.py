@@ -31,21 +31,33 @@ AREAS = [(40.0, -3.0)] * 6 + [(-16.5, 179.99), (89.97, 20.0)]
 VEHICLES = ["hot"] * 5 + ["007", "7", "a/b=c", "A/B=C", " padded ", "x%2Fy"]
 
 # Two hours that Madrid's clocks skip or repeat, the ends of the calendar, and ordinary days.
-DAYS = [datetime(2025, 3, 30, 2), datetime(2024, 10, 27, 2), datetime(1, 1, 9), datetime(9999, 12, 20)]
-DAYS += [datetime(1969, 12, 31, 23), *(datetime(2025, 5, day, 7) for day in (9, 12, 12, 18, 20, 20, 26))]
+DAYS = [
+    datetime(2025, 3, 30, 2),
+    datetime(2024, 10, 27, 2),
+    datetime(1, 1, 9),
+    datetime(9999, 12, 20),
+]
+DAYS += [
+    datetime(1969, 12, 31, 23),
+    *(datetime(2025, 5, day, 7) for day in (9, 12, 12, 18, 20, 20, 26)),
+]
 DAYS += [datetime(2025, 5, 19, 23, 30)] * 3
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every input table, empty unless ``tables`` has rows for it."""
     for name, ddl in INPUT_TABLES.items():
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
+        schema = pa.schema(
+            [(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))]
+        )
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
 
-def place_line(place_id, name, lat, lon, kind="P.PPL", region="01", province="A", changed="2020-01-01") -> str:
+def place_line(
+    place_id, name, lat, lon, kind="P.PPL", region="01", province="A", changed="2020-01-01"
+) -> str:
     fields = [place_id, name, "", "", lat, lon, *kind.split("."), "ES", "", region, province]
     return "\t".join(map(str, [*fields, "", "", "0", "", "", "CET", changed]))
 
@@ -57,8 +69,10 @@ def zipped(text: str | bytes, member: str = "ES.txt") -> bytes:
     return content.getvalue()
 
 
-def _near(rng: random.Random, area: tuple, degrees: float, eastward: float = 0) -> tuple[float, float]:
-    """A random point close by. Offsets are arcs, so that they cover as much ground near the pole."""
+def _near(
+    rng: random.Random, area: tuple, degrees: float, eastward: float = 0
+) -> tuple[float, float]:
+    """A random point close by. Offsets are arcs, so they cover as much ground near the pole."""
     lat = area[0] + rng.uniform(-degrees, degrees)
     lon = area[1] + (eastward + rng.uniform(-degrees, degrees)) / math.cos(math.radians(area[0]))
     return round(90 - abs(90 - lat), 6), round((lon + 180) % 360 - 180, 6)
@@ -74,25 +88,61 @@ def _roads(rng: random.Random) -> dict[str, list[list[float]]]:
             points.append(_near(rng, points[-1], 0.0006, eastward=0.0003))
         roads.append([[lon, lat] for lat, lon in points])
     routes = {f"r{n}": roads[n % 8][rng.randrange(60) : rng.randrange(150, 420)] for n in range(24)}
-    routes |= {"back": roads[0][::-1], "loop": roads[1][:50] + roads[1][49::-1], "r401": roads[2][:401]}
+    routes |= {
+        "back": roads[0][::-1],
+        "loop": roads[1][:50] + roads[1][49::-1],
+        "r401": roads[2][:401],
+    }
     return routes | {"dot": [[-3.5, 41.0]], "short": roads[3][:4], "five": roads[3][:5]}
 
 
 def _route_documents(routes: dict) -> list[tuple]:
     def body(coordinates, duration=900.5, *more) -> str:
-        return json.dumps({"routes": [{"geometry": {"coordinates": coordinates}, "duration": duration}, *more]})
+        return json.dumps(
+            {"routes": [{"geometry": {"coordinates": coordinates}, "duration": duration}, *more]}
+        )
 
     pair = [[1, 2], [1.5, 2.5e0]]
-    odd = [None, "", "null", "[]", "<html>", "{}", '{"routes": []}', '{"routes": 5}', '{"routes": [null]}']
+    odd = [
+        None,
+        "",
+        "null",
+        "[]",
+        "<html>",
+        "{}",
+        '{"routes": []}',
+        '{"routes": 5}',
+        '{"routes": [null]}',
+    ]
     odd += [body(pair)[:-3], f"[{body(pair)}]", '{"routes": [{"geometry": "abc", "duration": 3}]}']
-    odd += [body([]), body([[1, 2], None]), body([[1, 2], [3]]), body([[1, 2, 3]]), body([[1, None]])]
-    odd += [body([[1, "2"]]), body([[1, "NaN"]]), body([[True, 2]]), body([[[1], [2]]]), body([1, 2])]
+    odd += [
+        body([]),
+        body([[1, 2], None]),
+        body([[1, 2], [3]]),
+        body([[1, 2, 3]]),
+        body([[1, None]]),
+    ]
+    odd += [
+        body([[1, "2"]]),
+        body([[1, "NaN"]]),
+        body([[True, 2]]),
+        body([[[1], [2]]]),
+        body([1, 2]),
+    ]
     odd += [body(pair, value) for value in ("12", "NaN", None, True, [3], 0, -4, 60)]
-    odd += [body(pair, 7, {"geometry": "abc"}), body(pair, 7, 5), f"\n {body(pair)} \n".replace(",", ",\n")]
-    return [(name, body(route)) for name, route in routes.items()] + [(f"odd{n}", b) for n, b in enumerate(odd)]
+    odd += [
+        body(pair, 7, {"geometry": "abc"}),
+        body(pair, 7, 5),
+        f"\n {body(pair)} \n".replace(",", ",\n"),
+    ]
+    return [(name, body(route)) for name, route in routes.items()] + [
+        (f"odd{n}", b) for n, b in enumerate(odd)
+    ]
 
 
-def _drive(rng: random.Random, trip: str, vehicle: str, route: list, time: datetime, reports: int) -> list:
+def _drive(
+    rng: random.Random, trip: str, vehicle: str, route: list, time: datetime, reports: int
+) -> list:
     rows, share, model = [], 0.0, rng.choice(["Brío", " BRÍO ", "Van", None])
     frozen, pace = rng.random() < 0.15, rng.choice([10, 10, 30, 60])
     for _ in range(reports):
@@ -104,18 +154,41 @@ def _drive(rng: random.Random, trip: str, vehicle: str, route: list, time: datet
             rows.append((trip, rng.choice(VEHICLES), rng.choice([model, None]), *rows[-1][3:]))
         is_moving = rng.random() < 0.75
         share = min(1.0, share + is_moving * rng.uniform(0, 3.2 / reports))
-        pause = rng.choice([pace] * 12 + [0, -20, 1800]) if is_moving else rng.choice([60, 300, 600])
+        pause = (
+            rng.choice([pace] * 12 + [0, -20, 1800]) if is_moving else rng.choice([60, 300, 600])
+        )
         time += timedelta(seconds=0 if frozen else pause)
     return rows
 
 
 def _damaged_rows(row: tuple) -> list[tuple]:
-    numbers = ["NaN", "-Infinity", "40,1", "40.1d", "0x1p3", " 40.5\t", "+.5", "4e1", "1e999", "131.5", "-0.0"]
-    times = ["2025-02-29 10:00:00", "0000-01-01 00:00:00", "2025-05-05 24:00:00", "2025-05-05 23:59:60"]
+    numbers = [
+        "NaN",
+        "-Infinity",
+        "40,1",
+        "40.1d",
+        "0x1p3",
+        " 40.5\t",
+        "+.5",
+        "4e1",
+        "1e999",
+        "131.5",
+        "-0.0",
+    ]
+    times = [
+        "2025-02-29 10:00:00",
+        "0000-01-01 00:00:00",
+        "2025-05-05 24:00:00",
+        "2025-05-05 23:59:60",
+    ]
     times += ["2025-05-05T10:00:00", "2025-05-05 10:00:00\n", "2024-02-29 10:00:00"]
     percents = ["45", "45.5%", "101%", "007%", "0100%", "5%\n", "٥%"]
     values = [[], [], [], numbers, [*numbers, "180", "-180", "541"], times, percents]
-    rows = [(*row[:i], value, *row[i + 1 :]) for i, bad in enumerate(values) for value in [None, "", *bad]]
+    rows = [
+        (*row[:i], value, *row[i + 1 :])
+        for i, bad in enumerate(values)
+        for value in [None, "", *bad]
+    ]
     return [*rows, (None,) * 7, (row[0], *[None] * 6), (*row[:3], "0", "0.0", *row[5:])]
 
 
@@ -124,11 +197,30 @@ def _messages(rng: random.Random, rows: list[tuple]) -> list[tuple]:
         event = dict(zip(EVENT_FIELDS, row[1:]))
         return row[0] if row[0] is None else row[0].encode(), json.dumps(event).encode()
 
-    odd = [None, b"", b" ", b"null", b"[{}]", b"hello", b"{}", b'{"model": "x', b'{"model": "\xff"}']
-    odd += [b'{"latitude": 40.10, "longitude": 0.0004, "model": {"a": [1, true]}, "progress": 45, "x": null}']
-    odd += [b'{"Latitude": 1, "vehicle_id": "", "model": false, "latitude": 12345678.5, "\\u00f1": []}']
+    odd = [
+        None,
+        b"",
+        b" ",
+        b"null",
+        b"[{}]",
+        b"hello",
+        b"{}",
+        b'{"model": "x',
+        b'{"model": "\xff"}',
+    ]
+    odd += (
+        [
+            b'{"latitude": 40.10, "longitude": 0.0004, "model": {"a": [1, true]},'
+            b' "progress": 45, "x": null}'
+        ]
+    )
+    odd += [
+        b'{"Latitude": 1, "vehicle_id": "", "model": false, "latitude": 12345678.5, "\\u00f1": []}'
+    ]
     records = [*map(encode, rows), *((b"t1", value) for value in odd)]
-    records = [record for _, record in sorted((i + rng.expovariate(0.1), r) for i, r in enumerate(records))]
+    records = [
+        record for _, record in sorted((i + rng.expovariate(0.1), r) for i, r in enumerate(records))
+    ]
     time, offsets, messages = datetime(2025, 3, 30, 1), [2**33, 5, 0], []
     for key, value in records:
         partition = rng.choice([0, 0, 1, 2])
@@ -139,7 +231,19 @@ def _messages(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _places(rng: random.Random, first_id: int, count: int) -> list[str]:
-    names = ["Alba", "alba", " ÁLBA ", "Álba", "Albas", "Río  Seco", "Rio Seco", "Ob", "NA", '"Q', ""]
+    names = [
+        "Alba",
+        "alba",
+        " ÁLBA ",
+        "Álba",
+        "Albas",
+        "Río  Seco",
+        "Rio Seco",
+        "Ob",
+        "NA",
+        '"Q',
+        "",
+    ]
     kinds = ["P.PPL"] * 6 + ["P.PPLA", "P.PPLC", "P.PPLX", "S.AIRP", "S.RSTN", "p.ppl"]
     return [
         place_line(
@@ -159,34 +263,89 @@ def write_awkward_inputs(folder: Path) -> str:
     """Write the tables into ``folder`` and return its path."""
     rng = random.Random(7)
     routes = _roads(rng)
-    spellings = ["Alba", "ALBAA", "  rio\tseco ", "Rio Sceo", "O", "́", "", None, "Town 1x", "x" * 3000]
+    spellings = [
+        "Alba",
+        "ALBAA",
+        "  rio\tseco ",
+        "Rio Sceo",
+        "O",
+        "́",
+        "",
+        None,
+        "Town 1x",
+        "x" * 3000,
+    ]
     trips, landing = [], []
     for n in range(150):
-        trip, vehicle, route = rng.choice("tTñ😀") + str(n), rng.choice(VEHICLES), rng.choice(list(routes))
+        trip, vehicle, route = (
+            rng.choice("tTñ😀") + str(n), rng.choice(VEHICLES), rng.choice(list(routes))
+        )
         start = rng.choice(DAYS) + timedelta(minutes=rng.choice([0, 0, 0, 30, 60, 90, 240]))
         (start_lon, start_lat), (end_lon, end_lat) = routes[route][0], routes[route][-1]
-        ends = [rng.choice([v] * 20 + [None, math.nan, 250.0]) for v in (start_lat, start_lon, end_lat, end_lon)]
-        booking = rng.choice([vehicle] * 8 + [None, "ghost"]), rng.choice([route] * 8 + [None, "odd3"])
+        ends = [
+            rng.choice([v] * 20 + [None, math.nan, 250.0])
+            for v in (start_lat, start_lon, end_lat, end_lon)
+        ]
+        booking = rng.choice([vehicle] * 8 + [None, "ghost"]), rng.choice(
+            [route] * 8 + [None, "odd3"]
+        )
         requested = start - timedelta(microseconds=rng.choice([0, 0, 1, -1]))
-        trips += [(trip, *booking, rng.choice(spellings), *ends, requested)] * rng.choice([1] * 6 + [0, 2])
-        landing += _drive(rng, trip, vehicle, routes[route], start, rng.choice([0, 1, 2, 20, 30]) if n else 700)
+        trips += [(trip, *booking, rng.choice(spellings), *ends, requested)] * rng.choice(
+            [1] * 6 + [0, 2]
+        )
+        landing += _drive(
+            rng, trip, vehicle, routes[route], start, rng.choice([0, 1, 2, 20, 30]) if n else 700
+        )
     landing += [landing[5]] * 200 + _damaged_rows(landing[-1])
     messages = _messages(rng, landing[::2] + landing[700:1100] + _damaged_rows(landing[0]))
     rng.shuffle(landing)
 
     lines = _places(rng, 0, 160)
-    lines += [*lines[:9], *[lines[1]] * 30, "", "short\tline", place_line(900, "Far", 140.01, 177.0)]
+    lines += [
+        *lines[:9],
+        *[lines[1]] * 30,
+        "",
+        "short\tline",
+        place_line(900, "Far", 140.01, 177.0),
+    ]
     lines += [place_line(901, "Nowhere", lat, "1") for lat in ("NaN", "inf", "40,1", "", " 41.5 ")]
     lines += [place_line(902, "Alone", 41.001, -3.5, "P.PPLA2")]
-    deliveries = [zipped("\r\n\r\n".join(_places(rng, 100 + 20 * n, 40)) + "\n" * (n % 2)) for n in range(5)]
-    deliveries += [deliveries[0], None, deliveries[1][:200], zipped("x", "FR.txt"), zipped(""), b"PK"]
-    deliveries += [zipped("a\tb\rc d" + "\tz" * 30), zipped(b"1\t\xff"), deliveries[2].replace(b"CET", b"EET")]
-    codes = ["ES.A\tOld", "ES.A\t Alpha \tx", "ES.B\t", "ES.C", "ES.01.C\tGamma", "es.D\tNo", "", "FR.D\tNo"]
+    deliveries = [
+        zipped("\r\n\r\n".join(_places(rng, 100 + 20 * n, 40)) + "\n" * (n % 2)) for n in range(5)
+    ]
+    deliveries += [
+        deliveries[0],
+        None,
+        deliveries[1][:200],
+        zipped("x", "FR.txt"),
+        zipped(""),
+        b"PK",
+    ]
+    deliveries += [
+        zipped("a\tb\rc d" + "\tz" * 30),
+        zipped(b"1\t\xff"),
+        deliveries[2].replace(b"CET", b"EET"),
+    ]
+    codes = [
+        "ES.A\tOld",
+        "ES.A\t Alpha \tx",
+        "ES.B\t",
+        "ES.C",
+        "ES.01.C\tGamma",
+        "es.D\tNo",
+        "",
+        "FR.D\tNo",
+    ]
     tables = {
         "position_messages": messages,
         "landing_positions": landing,
         "trips": trips,
-        "vehicles": [("hot", "Van", True), ("007", None, False), ("a/b=c", "Brío", False), ("idle", "Van", False)],
+        "vehicles": [
+            ("hot", "Van", True),
+            ("007", None, False),
+            ("a/b=c", "Brío", False),
+            ("idle", "Van", False),
+        ],
         "route_documents": _route_documents(routes),
         "place_lines": list(enumerate(lines, start=1))[::-1],
         "place_archives": [(n, DAYS[n % 2], content) for n, content in enumerate(deliveries)],

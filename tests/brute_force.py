@@ -25,7 +25,9 @@ def all_km(points_a: list, points_b: list) -> np.ndarray:
 
 
 def fold(name: str | None) -> str:
-    bare = "".join(c for c in unicodedata.normalize("NFD", name or "") if not unicodedata.combining(c))
+    bare = "".join(
+        c for c in unicodedata.normalize("NFD", name or "") if not unicodedata.combining(c)
+    )
     return " ".join(re.findall(r"[^ \t\n\r\f\v]+", bare.lower()))
 
 
@@ -63,7 +65,9 @@ def dbscan(ids: list, points: list, radius_km: float, min_points: int) -> dict:
     labels = {}
     for i, own in enumerate(ids):
         touched = [names[ids[j]] for j in np.flatnonzero(close[i] & is_core)]
-        labels[own] = ("core" if is_core[i] else "border", min(touched)) if touched else ("noise", None)
+        labels[own] = (
+            ("core" if is_core[i] else "border", min(touched)) if touched else ("noise", None)
+        )
     return labels
 
 
@@ -105,7 +109,9 @@ def modularity(weights: dict[tuple, int], group_of: dict) -> float:
 def greedy_groups(weights: dict[tuple, int]) -> dict:
     """Merge the two groups that raise modularity most, for as long as any do."""
     nodes = sorted({end for ends in weights for end in ends})
-    ties = np.array([[weights.get((a, b), 0) + weights.get((b, a), 0) for b in nodes] for a in nodes])
+    ties = np.array(
+        [[weights.get((a, b), 0) + weights.get((b, a), 0) for b in nodes] for a in nodes]
+    )
     gains = ties - np.outer(ties.sum(axis=0), ties.sum(axis=0)) / ties.sum()
     np.fill_diagonal(gains, -np.inf)
     group = np.arange(len(nodes))
@@ -135,7 +141,9 @@ def largest_matching(allowed: np.ndarray) -> int:
 def offset_km(point: list, start: list, end: list) -> float:
     """From a [longitude, latitude] point to a segment, on a flat map centred on the point."""
     east = 111.195 * math.cos(math.radians(point[1]))
-    a, b = (complex((lon - point[0]) * east, (lat - point[1]) * 111.195) for lon, lat in (start, end))
+    a, b = (
+        complex((lon - point[0]) * east, (lat - point[1]) * 111.195) for lon, lat in (start, end)
+    )
     share = 0 if a == b else min(1, max(0, (-a / (b - a)).real))
     return abs(a + share * (b - a))
 

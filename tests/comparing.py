@@ -22,7 +22,7 @@ SPARK_TYPES = {
 
 
 def checks(*names: str):
-    """Marks a test as checking the ``result`` of the named jobs, on every folder of input tables."""
+    """Marks a test as checking the ``result`` of the named jobs, on every input folder."""
     return pytest.mark.parametrize("query", names)
 
 
@@ -45,7 +45,9 @@ class Definitions:
         self.db = duckdb.connect()
         for name in INPUT_TABLES:
             path = Path(folder, f"{name}.parquet")
-            self.db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            self.db.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
 
     def table(self, name: str) -> duckdb.DuckDBPyRelation:
         for step, sql in steps(name).items():

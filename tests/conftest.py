@@ -72,13 +72,19 @@ class InputFolder:
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def folder(request, spark, session_with) -> Iterator[InputFolder]:
-    """The awkward tables run in a zone with daylight saving, and with every large key treated as hot."""
+    """The awkward tables run in a zone with daylight saving, and with large keys treated as hot."""
     if request.param == "awkward":
         zone = {"spark.sql.session.timeZone": "Europe/Madrid"}
         spark = session_with({**zone, SLICE_ROWS.key: 10, BUCKET_ROWS.key: 20})
     wanted = (getattr(item, "callspec", None) for item in request.session.items)
-    names = [spec.params["query"] for spec in wanted if spec and spec.params.get("folder") == request.param]
-    running = InputFolder(spark, request.getfixturevalue(f"{request.param}_dir"), list(dict.fromkeys(names)))
+    names = [
+        spec.params["query"]
+        for spec in wanted
+        if spec and spec.params.get("folder") == request.param
+    ]
+    running = InputFolder(
+        spark, request.getfixturevalue(f"{request.param}_dir"), list(dict.fromkeys(names))
+    )
     yield running
     running.pool.shutdown(cancel_futures=True)
 

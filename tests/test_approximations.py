@@ -16,11 +16,18 @@ from tests.comparing import assert_same_rows, checks, moves_of, routes_of
 def test_approximate_labels_are_at_most_500_metres_worse(result, sql):
     towns = {town.line_no: town for town in sql.rows("gazetteer_build")}
     fixes = {fix[:3]: fix for fix in sql.rows("common_positions")}
-    nearest_km = {row[:3]: row.distance_km for row in sql.rows("nearest_three_localities") if row.nearness == 1}
+    nearest_km = {
+        row[:3]: row.distance_km
+        for row in sql.rows("nearest_three_localities")
+        if row.nearness == 1
+    }
     assert sorted(row[:3] for row in result) == sorted(fixes)
     for row in result:
         fix, town = fixes[row[:3]], towns[row.line_no]
-        assert brute_force.km(fix.latitude, fix.longitude, town.lat, town.lon) <= nearest_km[row[:3]] + 0.5
+        assert (
+            brute_force.km(fix.latitude, fix.longitude, town.lat, town.lon)
+            <= nearest_km[row[:3]] + 0.5
+        )
         assert row.locality == f"{town.name or ''}, {town.province}"
 
 
@@ -30,7 +37,9 @@ def test_distinct_estimates_are_within_five_percent(result, sql):
     for fix in sql.rows("labelled_fixes"):
         groups[fix.province, fix.event_time.date()].append(fix)
         groups[fix.province, None].append(fix)
-    assert_same_rows([row[:3] for row in result], [(*key, len(fixes)) for key, fixes in groups.items()])
+    assert_same_rows(
+        [row[:3] for row in result], [(*key, len(fixes)) for key, fixes in groups.items()]
+    )
     for row, kind in itertools.product(result, ("vehicle", "trip")):
         exact = len({fix[f"{kind}_id"] for fix in groups[row[:2]]})
         assert row[f"{kind}_estimate"] == pytest.approx(exact, rel=0.05)
@@ -42,7 +51,9 @@ def test_speed_quantiles_are_within_one_percent_of_rank(result, sql):
     for leg in sql.rows("trip_legs"):
         if leg.plausible:
             groups[models.get(leg.vehicle_id), leg.ended_at.hour].append(leg.speed_kmh)
-    assert_same_rows([row[:3] for row in result], [(*key, len(speeds)) for key, speeds in groups.items()])
+    assert_same_rows(
+        [row[:3] for row in result], [(*key, len(speeds)) for key, speeds in groups.items()]
+    )
     for row, percent in itertools.product(result, (50, 85, 95)):
         speeds = sorted(groups[row[:2]])
         low = speeds[max(1, (percent - 1) * row.legs // 100) - 1]
@@ -53,8 +64,12 @@ def test_speed_quantiles_are_within_one_percent_of_rank(result, sql):
 @checks("approx_busiest_cells")
 def test_busy_cells_are_listed_and_quiet_ones_are_not(result, sql):
     rows = sql.rows("valid_landing_rows")
-    counts = Counter((math.floor(row.latitude * 100), math.floor(row.longitude * 100)) for row in rows)
-    assert {cell for cell, count in counts.items() if count >= 0.001 * len(rows)} <= {row[:2] for row in result}
+    counts = Counter(
+        (math.floor(row.latitude * 100), math.floor(row.longitude * 100)) for row in rows
+    )
+    assert {cell for cell, count in counts.items() if count >= 0.001 * len(rows)} <= {
+        row[:2] for row in result
+    }
     for row in result:
         assert row.total_reports == len(rows)
         assert abs(row.report_estimate - counts[row[:2]]) <= 0.0005 * len(rows) <= counts[row[:2]]
@@ -64,9 +79,14 @@ def test_busy_cells_are_listed_and_quiet_ones_are_not(result, sql):
 def test_chains_are_drivable_and_nearly_the_fewest(result, sql):
     trips = sql.rows("trip_ends")
     index = {trip.trip_id: i for i, trip in enumerate(trips)}
-    starts, ends = (np.array([(t[c] - datetime.min).total_seconds() for t in trips]) for c in ("started_at", "ended_at"))
+    starts, ends = (
+        np.array([(t[c] - datetime.min).total_seconds() for t in trips])
+        for c in ("started_at", "ended_at")
+    )
     wait = starts - ends[:, None]
-    apart = brute_force.all_km([(t.last_lat, t.last_lon) for t in trips], [(t.first_lat, t.first_lon) for t in trips])
+    apart = brute_force.all_km(
+        [(t.last_lat, t.last_lon) for t in trips], [(t.first_lat, t.first_lon) for t in trips]
+    )
     allowed = (wait >= 900) & (wait <= 14400) & (apart <= 10)
 
     follows = {row.next_trip_id: row for row in result if row.next_trip_id}
@@ -75,18 +95,27 @@ def test_chains_are_drivable_and_nearly_the_fewest(result, sql):
     assert all(allowed[index[row.trip_id], index[later]] for later, row in follows.items())
     assert len(follows) >= 0.97 * brute_force.largest_matching(allowed)
     for row in result:
-        assert row.chain_id == (follows[row.trip_id].chain_id if row.trip_id in follows else row.trip_id)
+        assert row.chain_id == (
+            follows[row.trip_id].chain_id if row.trip_id in follows else row.trip_id
+        )
 
 
 @checks("depot_placement")
 def test_depots_are_as_good_as_ten_kmeans_runs(result, sql):
     scale = np.array([111.195, 85.18])
-    starts = np.array(list({t.trip_id: (t.start_lat, t.start_lon) for t in sql.rows("trips")}.values()), float)
-    points = np.array([start for start in starts if (abs(start) <= (90, 180)).all()]).reshape(-1, 2) * scale
+    starts = np.array(
+        list({t.trip_id: (t.start_lat, t.start_lon) for t in sql.rows("trips")}.values()), float
+    )
+    points = (
+        np.array([start for start in starts if (abs(start) <= (90, 180)).all()]).reshape(-1, 2)
+        * scale
+    )
     assert len(result) == min(12, len(np.unique(points, axis=0)))
     if result:
         depots = sorted(result, key=lambda depot: (depot.lat, depot.lon))
-        squared = ((points[:, None] - np.array([depot[1:3] for depot in depots]) * scale) ** 2).sum(axis=2)
+        squared = (
+            (points[:, None] - np.array([depot[1:3] for depot in depots]) * scale) ** 2
+        ).sum(axis=2)
         for i, depot in enumerate(depots):
             own = squared[squared.argmin(axis=1) == i, i]
             assert (depot.depot_no, depot.trip_count) == (i + 1, len(own))
@@ -98,7 +127,9 @@ def test_depots_are_as_good_as_ten_kmeans_runs(result, sql):
 @checks("mobility_zones")
 def test_zones_keep_traffic_inside_better_than_provinces(result, sql):
     moves, zone_of = moves_of(sql), {row.locality: row.zone for row in result}
-    assert sorted(row.locality for row in result) == sorted({v.locality for v in sql.rows("locality_visits")})
+    assert sorted(row.locality for row in result) == sorted(
+        {v.locality for v in sql.rows("locality_visits")}
+    )
     assert {row.zone: row.zone_size for row in result} == Counter(zone_of.values())
     inside = sum(count for (a, b), count in moves.items() if zone_of[a] == zone_of[b])
     assert sum(row.moves_inside for row in result) == 2 * inside
@@ -120,7 +151,11 @@ def test_matched_paths_are_connected_and_recover_the_booked_routes(result, sql):
         assert a[:2] != b[:2] or frozenset([(a.lon, a.lat), (b.lon, b.lat)]) in roads
 
     # The matching never sees which route a trip booked, so the bookings serve as held-out truth.
-    booked = {trip.trip_id: set(routes[trip.route_id]) for trip in sql.rows("trips") if trip.route_id in routes}
+    booked = {
+        trip.trip_id: set(routes[trip.route_id])
+        for trip in sql.rows("trips")
+        if trip.route_id in routes
+    }
     arrived = {trip.trip_id for trip in sql.rows("trip_summary") if trip.arrived_at} & booked.keys()
     matched = {(row.trip_id, (row.lon, row.lat)) for row in result if row.trip_id in arrived}
     truth = {(trip, point) for trip in arrived for point in booked[trip]}

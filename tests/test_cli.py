@@ -25,7 +25,9 @@ def test_jobs_run_from_raw_files_to_reports(spark, awkward_dir, tmp_path, monkey
     (tmp_path / "codes.txt").write_text("ES.A\tAlpha\n")
     (tmp_path / "ES.zip").write_bytes(zipped(place_line(1, "Old Town", 40, -3)))
     (tmp_path / "news").mkdir()
-    (tmp_path / "news" / "1.zip").write_bytes(zipped(place_line(1, "New Town", 40, -3, changed="2025-01-01")))
+    (tmp_path / "news" / "1.zip").write_bytes(
+        zipped(place_line(1, "New Town", 40, -3, changed="2025-01-01"))
+    )
 
     def run(command: str) -> None:
         main(command.format(tmp=tmp_path, inputs=awkward_dir).split())

@@ -17,12 +17,16 @@ def evaluate(spark, function, cases: dict, kind: str = "string") -> dict:
 
 def test_only_finite_decimal_numerals_are_numbers(spark):
     cases = {" 1.5\t": 1.5, "+.5": 0.5, "7.": 7.0, "8.85E-4": 0.000885, "\x0b-2\n": -2.0}
-    cases |= dict.fromkeys(["NaN", "inf", "1e999", "1.5d", "0x1p3", "1_0", "1,5", "", ".", "١", "\xa01", None])
+    cases |= dict.fromkeys(
+        ["NaN", "inf", "1e999", "1.5d", "0x1p3", "1_0", "1,5", "", ".", "١", "\xa01", None]
+    )
     assert evaluate(spark, text.to_number, cases) == cases
 
 
 def test_percents_have_up_to_three_digits_and_reach_100(spark):
-    cases = {"0%": 0, "007%": 7, "100%": 100} | dict.fromkeys(["101%", "0007%", "45", "4.5%", " 5%", "5%\n", "%"])
+    cases = {"0%": 0, "007%": 7, "100%": 100} | dict.fromkeys(
+        ["101%", "0007%", "45", "4.5%", " 5%", "5%\n", "%"]
+    )
     assert evaluate(spark, text.to_percent, cases) == cases
 
 
@@ -37,14 +41,21 @@ def test_folding_drops_case_accents_and_padding(spark):
 
 
 def test_times_must_be_real_and_exactly_formatted(spark):
-    cases = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "0001-01-01 00:00:00": datetime.min}
-    cases |= dict.fromkeys(["2025-02-29 00:00:00", "0000-01-01 00:00:00", "2025-5-5 1:00:00", "2025-05-05"])
+    cases = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "0001-01-01 00:00:00": datetime.min,
+    }
+    cases |= dict.fromkeys(
+        ["2025-02-29 00:00:00", "0000-01-01 00:00:00", "2025-5-5 1:00:00", "2025-05-05"]
+    )
     assert evaluate(spark, clock.parse_time, cases) == cases
 
 
 def test_time_arithmetic_ignores_the_session_zone(session_with):
     spark = session_with({"spark.sql.session.timeZone": "Europe/Madrid"})
-    before, skipped = (clock.moment(datetime(2025, 3, 30, hour, 40, 0, 500 * hour)) for hour in (1, 2))
+    before, skipped = (
+        clock.moment(datetime(2025, 3, 30, hour, 40, 0, 500 * hour)) for hour in (1, 2)
+    )
     row = spark.range(1).select(
         clock.seconds_between(before, skipped),
         clock.millis_between(skipped, before),
@@ -52,7 +63,13 @@ def test_time_arithmetic_ignores_the_session_zone(session_with):
         clock.format_time(skipped),
         clock.week_start(skipped),
     )
-    expected = (3600, -3_600_001, datetime(2025, 3, 30, 2, 30), "2025-03-30 02:40:00", date(2025, 3, 24))
+    expected = (
+        3600,
+        -3_600_001,
+        datetime(2025, 3, 30, 2, 30),
+        "2025-03-30 02:40:00",
+        date(2025, 3, 24),
+    )
     assert tuple(row.first()) == expected
 
 
@@ -74,11 +91,19 @@ def test_distance_and_bearing(spark, a, b, distance, bearing):
 def test_antipodes_are_half_the_globe_apart(spark):
     points = spark.range(9000).selectExpr("id / 100 AS lat")
     distance = geo.distance_km(("lat", "10D"), ("(-lat)", "190D"))
-    assert tuple(points.agg(F.min(distance), F.max(distance)).first()) == pytest.approx([6371 * math.pi] * 2)
+    assert tuple(points.agg(F.min(distance), F.max(distance)).first()) == pytest.approx(
+        [6371 * math.pi] * 2
+    )
 
 
 def test_points_off_the_globe_keep_their_place_when_wrapped(spark):
-    points = [(lat, lon) for lat in (-270.0, -95.0, -90.0, 40.0, 90.0, 131.5, 400.0) for lon in (-541.0, 3.0, 180.0)]
-    for lat, lon, *wrapped in spark.createDataFrame(points, geo.PLACE).select("*", *geo.onto_globe(geo.PLACE)).collect():
+    points = [
+        (lat, lon)
+        for lat in (-270.0, -95.0, -90.0, 40.0, 90.0, 131.5, 400.0)
+        for lon in (-541.0, 3.0, 180.0)
+    ]
+    for lat, lon, *wrapped in spark.createDataFrame(points, geo.PLACE).select(
+        "*", *geo.onto_globe(geo.PLACE)
+    ).collect():
         assert abs(wrapped[0]) <= 90 and abs(wrapped[1]) <= 180
         assert km(lat, lon, *wrapped) < 1e-3

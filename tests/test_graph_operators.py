@@ -20,9 +20,16 @@ EDGES = "source bigint, target bigint, weight bigint"
 
 
 def test_components_of_a_long_chain_and_a_large_star(session_with):
-    spark, rng = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 50}), random.Random(1)
+    spark, rng = session_with(
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    ), random.Random(1)
     chain = rng.sample(range(600), 600)
-    edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(700, 1000)), (650, 651), (651, 650)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((999, leaf) for leaf in range(700, 1000)),
+        (650, 651),
+        (651, 650),
+    ]
     rng.shuffle(edges)
     found = with_component(spark.range(1000), "id", spark.createDataFrame(edges), "component")
     assert dict(found.collect()) == brute_force.components(range(1000), edges)
@@ -30,7 +37,12 @@ def test_components_of_a_long_chain_and_a_large_star(session_with):
 
 def test_shortest_paths_cross_many_blocks(session_with):
     spark, rng = session_with({BLOCK_ROWS.key: 150}), random.Random(2)
-    grid = [(x / 10, y / 10, (x + dx) / 10, (y + 1 - dx) / 10) for x in range(25) for y in range(25) for dx in (0, 1)]
+    grid = [
+        (x / 10, y / 10, (x + dx) / 10, (y + 1 - dx) / 10)
+        for x in range(25)
+        for y in range(25)
+        for dx in (0, 1)
+    ]
     edges = [(*ends, rng.uniform(0, 3)) for ends in grid if rng.random() < 0.65]
     sources = [edges[40][:2], edges[500][:2]]
     found = distances_to_sources(
@@ -48,13 +60,19 @@ def test_pagerank_converges_across_blocks(session_with):
     weights = Counter((rng.randrange(30), rng.randrange(40)) for _ in range(120))
     edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], EDGES)
     found = pagerank(spark.range(42).toDF("node"), edges, damping=0.4, tolerance=1e-6)
-    assert dict(found.collect()) == pytest.approx(brute_force.pagerank(list(range(42)), weights, 0.4), rel=1e-5)
+    assert dict(found.collect()) == pytest.approx(
+        brute_force.pagerank(list(range(42)), weights, 0.4), rel=1e-5
+    )
 
 
 @pytest.mark.parametrize("block_rows", [100_000, 200])
 def test_communities_recover_planted_groups(session_with, block_rows):
     spark = session_with({BLOCK_ROWS.key: block_rows})
-    edges = [(8 * group + a, 8 * group + b, 3) for group in range(6) for a, b in itertools.combinations(range(8), 2)]
+    edges = [
+        (8 * group + a, 8 * group + b, 3)
+        for group in range(6)
+        for a, b in itertools.combinations(range(8), 2)
+    ]
     edges += [(8 * group, (8 * group + 9) % 48, 1) for group in range(6)]
     found = communities(spark.range(49).toDF("node"), spark.createDataFrame(edges, EDGES))
     assert dict(found.collect()) == {node: node // 8 * 8 for node in range(49)}
@@ -62,19 +80,35 @@ def test_communities_recover_planted_groups(session_with, block_rows):
 
 def test_edit_distance_join_misses_no_pair(spark):
     rng = random.Random(4)
-    left, right = ({"".join(rng.choices("abñ😀", k=rng.randrange(9))) for _ in range(250)} for _ in range(2))
-    frames = (spark.createDataFrame([(t,) for t in texts], [name]) for texts, name in ((left, "a"), (right, "b")))
-    expected = [(a, b, edits) for a in left for b in right if (edits := brute_force.edits(a, b)) <= 2]
+    left, right = (
+        {"".join(rng.choices("abñ😀", k=rng.randrange(9))) for _ in range(250)} for _ in range(2)
+    )
+    frames = (
+        spark.createDataFrame([(t,) for t in texts], [name])
+        for texts, name in ((left, "a"), (right, "b"))
+    )
+    expected = [
+        (a, b, edits) for a in left for b in right if (edits := brute_force.edits(a, b)) <= 2
+    ]
     assert_same_rows(edit_distance_join(*frames, max_edits=2).collect(), expected)
 
 
 def test_similar_sets_find_a_partner_exactly_when_there_is_one(spark):
     rng = random.Random(5)
-    sets = [set(range(start := rng.randrange(3000), start + rng.randrange(30, 60))) for _ in range(400)]
+    sets = [
+        set(range(start := rng.randrange(3000), start + rng.randrange(30, 60))) for _ in range(400)
+    ]
     sets += [set(range(50))] * 200 + [{-1, -2, -3, -4}, {-1, -2, -3, -4, -5}, {-9}]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items], ["id", "item"])
+    members = spark.createDataFrame(
+        [(n, item) for n, items in enumerate(sets) for item in items], ["id", "item"]
+    )
     found = similar_sets(members, 0.8).collect()
     assert len(found) == len(sets)
     for number, _, partner, similarity in found:
-        scores = [(n, len(sets[number] & other) / len(sets[number] | other)) for n, other in enumerate(sets)]
-        assert (partner, similarity) in ([(n, s) for n, s in scores if s >= 0.8 and n != number] or [(None, None)])
+        scores = [
+            (n, len(sets[number] & other) / len(sets[number] | other))
+            for n, other in enumerate(sets)
+        ]
+        assert (partner, similarity) in (
+            [(n, s) for n, s in scores if s >= 0.8 and n != number] or [(None, None)]
+        )

@@ -29,12 +29,26 @@ def by_trip(rows) -> dict:
 
 @checks("trip_duration_model")
 def test_durations_beat_the_plan(result, sql):
-    plans = {r.route_id: r.planned_seconds for r in sql.rows("route_document_scan") if (r.planned_seconds or 0) > 0}
-    future = [t for t in by_trip(sql.rows("trips")).values() if t.route_id in plans and t.requested_at >= CUTOFF]
-    assert_same_rows([row[:2] for row in result], [(trip.trip_id, plans[trip.route_id]) for trip in future])
+    plans = {
+        r.route_id: r.planned_seconds
+        for r in sql.rows("route_document_scan")
+        if (r.planned_seconds or 0) > 0
+    }
+    future = [
+        t
+        for t in by_trip(sql.rows("trips")).values()
+        if t.route_id in plans and t.requested_at >= CUTOFF
+    ]
+    assert_same_rows(
+        [row[:2] for row in result], [(trip.trip_id, plans[trip.route_id]) for trip in future]
+    )
     assert all(0 < row.predicted_seconds < math.inf for row in result)
 
-    took = {t.trip_id: (t.arrived_at - t.started_at).total_seconds() for t in sql.rows("trip_summary") if t.arrived_at}
+    took = {
+        t.trip_id: (t.arrived_at - t.started_at).total_seconds()
+        for t in sql.rows("trip_summary")
+        if t.arrived_at
+    }
     known = [row for row in result if took.get(row.trip_id, 0) >= 60]
     if len(known) >= 50:
         plan, model = (median(abs(row[i] / took[row.trip_id] - 1) for row in known) for i in (1, 2))
@@ -44,15 +58,24 @@ def test_durations_beat_the_plan(result, sql):
 @checks("remaining_time_model")
 def test_remaining_times_beat_extrapolation(result, sql):
     trips = {trip.trip_id: trip for trip in sql.rows("trip_summary") if trip.started_at >= CUTOFF}
-    fixes = [fix for fix in sql.rows("common_positions") if fix.trip_id in trips and fix.progress_pct < 100]
-    expected = [(*fix[:3], int((fix.event_time - trips[fix.trip_id].started_at).total_seconds())) for fix in fixes]
+    fixes = [
+        fix
+        for fix in sql.rows("common_positions")
+        if fix.trip_id in trips and fix.progress_pct < 100
+    ]
+    expected = [
+        (*fix[:3], int((fix.event_time - trips[fix.trip_id].started_at).total_seconds()))
+        for fix in fixes
+    ]
     assert_same_rows([row[:4] for row in result], expected)
     assert all(0 <= row.predicted_remaining_s < math.inf for row in result)
 
     errors = []
     for trip, percent, time, elapsed, predicted in result:
         if percent and (left := ((trips[trip].arrived_at or time) - time).total_seconds()) > 0:
-            errors.append((trip, abs(predicted - left), abs(elapsed * (100 - percent) / percent - left)))
+            errors.append(
+                (trip, abs(predicted - left), abs(elapsed * (100 - percent) / percent - left))
+            )
     if len({trip for trip, _, _ in errors}) >= 50:
         assert median(error[1] for error in errors) <= 0.8 * median(error[2] for error in errors)
 
@@ -60,11 +83,18 @@ def test_remaining_times_beat_extrapolation(result, sql):
 @checks("unfinished_trip_model")
 def test_unfinished_trips_get_higher_risks(result, sql):
     driven = by_trip(sql.rows("trip_summary"))
-    future = {trip.trip_id for trip in sql.rows("trips") if trip.requested_at >= CUTOFF} & driven.keys()
-    assert_same_rows([row[:2] for row in result], [(trip, driven[trip].arrived_at is None) for trip in future])
+    future = (
+        {trip.trip_id for trip in sql.rows("trips") if trip.requested_at >= CUTOFF} & driven.keys()
+    )
+    assert_same_rows(
+        [row[:2] for row in result], [(trip, driven[trip].arrived_at is None) for trip in future]
+    )
     assert all(0 <= row.risk <= 1 for row in result)
     if len(result) >= 100:
-        lost, fine = (np.array([row.risk for row in result if row.unfinished == kind]) for kind in (True, False))
+        lost, fine = (
+            np.array([row.risk for row in result if row.unfinished == kind])
+            for kind in (True, False)
+        )
         assert (np.sign(lost[:, None] - fine).mean() + 1) / 2 >= 0.65
 
 
@@ -81,10 +111,16 @@ def test_next_localities_beat_the_most_common_successor(result, sql):
     assert_same_rows([row[:4] for row in result], expected)
     assert all(row.predicted_next in successors.get(row.locality, [None]) for row in result)
 
-    usual = {name: min(seen, key=lambda label: (-seen[label], label)) for name, seen in successors.items()}
+    usual = {
+        name: min(seen, key=lambda label: (-seen[label], label))
+        for name, seen in successors.items()
+    }
     known = [row for row in result if row.actual_next]
     if len(known) >= 500:
-        gain = sum((r.predicted_next == r.actual_next) - (usual.get(r.locality) == r.actual_next) for r in known)
+        gain = sum(
+            (r.predicted_next == r.actual_next) - (usual.get(r.locality) == r.actual_next)
+            for r in known
+        )
         assert gain >= 0.05 * len(known)
 
 
@@ -97,7 +133,9 @@ def test_forecast_beats_last_week_and_the_mean(result, sql):
             counts[provinces[start], (trip.requested_at - FORECAST_START) // hour] += 1
     past = Counter(province for province, offset in counts.elements() if -504 <= offset < 0)
     grid = list(itertools.product(past, range(168)))
-    assert_same_rows([row[:3] for row in result], [(p, FORECAST_START + n * hour, counts[p, n]) for p, n in grid])
+    assert_same_rows(
+        [row[:3] for row in result], [(p, FORECAST_START + n * hour, counts[p, n]) for p, n in grid]
+    )
     assert all(0 <= row.forecast < math.inf for row in result)
     if past.total() >= 300:
         error = math.hypot(*(row.forecast - row.actual for row in result))
@@ -113,16 +151,26 @@ def test_every_driven_trip_gets_an_anomaly_score(result, sql):
 
 def test_planted_anomalies_rank_high_for_the_right_reason(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
-    ordinary = queries.trip_anomaly_scores(spark, sample_dir).where("off_route_share = 0").orderBy("score")
+    ordinary = (
+        queries.trip_anomaly_scores(spark, sample_dir)
+        .where("off_route_share = 0")
+        .orderBy("score")
+    )
     silent, astray, frozen = (row.trip_id for row in ordinary.take(3))
     changes = {
-        "event_time": f"""CASE WHEN trip_id = '{silent}' AND progress_pct > 20 THEN event_time + INTERVAL 3 HOURS
-                               WHEN trip_id = '{frozen}' THEN TIMESTAMP_NTZ '2025-05-05' ELSE event_time END""",
+        "event_time": f"""CASE WHEN trip_id = '{silent}' AND progress_pct > 20
+                               THEN event_time + INTERVAL 3 HOURS
+                               WHEN trip_id = '{frozen}' THEN TIMESTAMP_NTZ '2025-05-05'
+                               ELSE event_time END""",
         "latitude": f"latitude + if(trip_id = '{astray}', 0.5, 0)",
     }
-    fixes = Tracks.from_inputs(inputs).fixes.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+    fixes = Tracks.from_inputs(inputs).fixes.withColumns(
+        {name: F.expr(sql) for name, sql in changes.items()}
+    )
     tracks = Tracks.of(fixes.dropDuplicates(["trip_id", "progress_pct", "event_time"]))
-    traits = anomalies.trip_traits(tracks, inputs["trips"], usable_routes(inputs["route_documents"]))
+    traits = anomalies.trip_traits(
+        tracks, inputs["trips"], usable_routes(inputs["route_documents"])
+    )
     ranked = anomalies.anomaly_scores(traits).orderBy(F.desc("score")).collect()
     top = {row.trip_id: row.main_trait for row in ranked[: len(ranked) // 10]}
     assert [top.get(trip) for trip in (silent, astray, frozen)] == [
@@ -132,7 +180,9 @@ def test_planted_anomalies_rank_high_for_the_right_reason(spark, sample_dir):
     ]
 
 
-@pytest.mark.parametrize("predict", [trip_outcomes.predict_durations, trip_outcomes.predict_unfinished])
+@pytest.mark.parametrize(
+    "predict", [trip_outcomes.predict_durations, trip_outcomes.predict_unfinished]
+)
 def test_predictions_ignore_what_later_trips_reported(spark, sample_dir, predict):
     inputs = Inputs(spark, sample_dir)
     routes = usable_routes(inputs["route_documents"])
@@ -141,5 +191,7 @@ def test_predictions_ignore_what_later_trips_reported(spark, sample_dir, predict
     hidden = extents.join(bookings.select("trip_id", "requested_at"), "trip_id").withColumn(
         "arrived_at", F.expr(f"if(requested_at < TIMESTAMP_NTZ '{CUTOFF}', arrived_at, NULL)")
     )
-    seeing, blind = (predict(bookings, known, CUTOFF).drop("unfinished").collect() for known in (extents, hidden))
+    seeing, blind = (
+        predict(bookings, known, CUTOFF).drop("unfinished").collect() for known in (extents, hidden)
+    )
     assert_same_rows(seeing, blind)

@@ -34,34 +34,54 @@ def test_sliced_windows_equal_plain_ones(rows, by, descending):
     for method in methods:
         sliced = getattr(order, method)(sliced, **{method: "value"})
 
-    window = Window.partitionBy(*by).orderBy(*map(F.desc if descending else F.asc, ["word", "time"]))
+    window = Window.partitionBy(*by).orderBy(
+        *map(F.desc if descending else F.asc, ["word", "time"])
+    )
     plain = rows.select(
         "*",
         F.row_number().over(window),
         *(function("value").over(window) for function in (F.lag, F.lead, F.sum, F.max)),
-        *(function("value").over(window.rowsBetween(Window.unboundedPreceding, -1)) for function in (F.max, F.min)),
+        *(
+            function("value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+            for function in (F.max, F.min)
+        ),
     )
     assert_same_rows(sliced.select(*rows.columns, "number", *methods).collect(), plain.collect())
 
 
 def test_only_hot_keys_are_sliced_and_their_slices_are_small(rows):
-    slices = rows.groupBy("key", Ordering.of(rows, ["key"], ["time"]).slice_no.alias("no")).count().collect()
+    slices = (
+        rows.groupBy("key", Ordering.of(rows, ["key"], ["time"]).slice_no.alias("no"))
+        .count()
+        .collect()
+    )
     assert {row.key for row in slices if row.no is not None} == {"hot", None}
     assert max(row["count"] for row in slices) < 700
 
 
 def test_exact_quantiles_of_hot_groups(rows):
     rows = rows.dropna()
-    found = ranked_values(rows, ["key"], "value").groupBy("key").agg(quantile("value", 0.5), quantile("value", 0.9))
+    found = (
+        ranked_values(rows, ["key"], "value")
+        .groupBy("key")
+        .agg(quantile("value", 0.5), quantile("value", 0.9))
+    )
     groups = rows.groupBy("key").agg(F.collect_list("value")).collect()
-    assert_same_rows(found.collect(), [(key, *np.quantile(values, [0.5, 0.9]).tolist()) for key, values in groups])
+    assert_same_rows(
+        found.collect(),
+        [(key, *np.quantile(values, [0.5, 0.9]).tolist()) for key, values in groups],
+    )
 
 
 def test_sharing_out_keeps_unlike_pairs_and_spares_most_alike_ones(spark):
-    left = spark.range(1500).selectExpr("id", "if(id < 1000, -1, id % 100) AS key", "if(id % 20 > 0, 0, id) AS kind")
+    left = spark.range(1500).selectExpr(
+        "id", "if(id < 1000, -1, id % 100) AS key", "if(id % 20 > 0, 0, id) AS kind"
+    )
     right = left.toDF("other_id", "key", "other_kind")
     divided, repeated = share_out(left, right, ["key"], 50, unlike=("kind", "other_kind"))
-    pairs, every_pair = divided.join(repeated, ["key", "share"]).drop("share"), left.join(right, "key")
+    pairs, every_pair = divided.join(
+        repeated, ["key", "share"]
+    ).drop("share"), left.join(right, "key")
 
     assert_same_rows(*(side.where("kind != other_kind").collect() for side in (pairs, every_pair)))
     assert divided.groupBy("key", "share").count().agg(F.max("count")).first()[0] < 100

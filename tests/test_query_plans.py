@@ -26,12 +26,16 @@ def test_labelling_stays_in_the_jvm_and_shuffles_nothing(plan_of):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
-@pytest.mark.parametrize("name", ["trip_legs", "trip_stops", "speeding_episodes", "locality_visits"])
+@pytest.mark.parametrize(
+    "name", ["trip_legs", "trip_stops", "speeding_episodes", "locality_visits"]
+)
 def test_work_per_trip_takes_a_single_shuffle(plan_of, name):
     assert shuffles(plan_of(name)) == 1
 
 
-@pytest.mark.parametrize("name", ["message_parse", "route_document_scan", "route_progress_steps", "route_simplify"])
+@pytest.mark.parametrize(
+    "name", ["message_parse", "route_document_scan", "route_progress_steps", "route_simplify"]
+)
 def test_documents_are_parsed_once_and_not_shuffled(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("from_json(StructField"), shuffles(plan)) == (1, 0)

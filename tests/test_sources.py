@@ -11,21 +11,29 @@ from tests.awkward_inputs import zipped
 from tests.comparing import assert_same_rows, checks
 from waylake.plans.places.deliveries import scan_archives
 from waylake.plans.trips.queries import trip_track_export
-from waylake.schemas import MESSAGES
 from waylake.sources.dated_json import export_json, read_json_export
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake, azure_settings, sign_in
 from waylake.sources.place_files import read_lines
 from waylake.sources.route_files import read_route_documents
-from waylake.sources.topic import KafkaTopic, from_kafka_records, topic_from_environment
 
 # These credentials are made up for the test.
-AZURE = {"STORAGE_ACCOUNT_NAME": "acct", "TENANT_ID": "tenant", "CLIENT_ID": "client", "CLIENT_SECRET": "not-real"}
+AZURE = {
+    "STORAGE_ACCOUNT_NAME": "acct",
+    "TENANT_ID": "tenant",
+    "CLIENT_ID": "client",
+    "CLIENT_SECRET": "not-real",
+}
 
 
 def test_lake_location_comes_from_the_environment():
-    assert Lake.from_environment(AZURE).common == "abfss://trips-info-container-common@acct.dfs.core.windows.net"
-    moved = Lake.from_environment({"WAYLAKE_ROOT": "hdfs:///lake/", "WAYLAKE_STAGING": "hdfs:///fast"})
+    assert (
+        Lake.from_environment(AZURE).common
+        == "abfss://trips-info-container-common@acct.dfs.core.windows.net"
+    )
+    moved = Lake.from_environment(
+        {"WAYLAKE_ROOT": "hdfs:///lake/", "WAYLAKE_STAGING": "hdfs:///fast"}
+    )
     assert moved == Lake("hdfs:///lake/landing", "hdfs:///fast", "hdfs:///lake/common")
     with pytest.raises(ValueError, match="WAYLAKE_ROOT"):
         Lake.from_environment({})
@@ -35,52 +43,30 @@ def test_credentials_reach_hadoop_and_must_be_complete(session_with):
     spark = session_with({})
     sign_in(spark, AZURE)
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    settings = {name: hadoop.get(f"fs.azure.account.{name}.acct.dfs.core.windows.net") for name in ("auth.type", "oauth2.client.id")}
+    settings = {
+        name: hadoop.get(f"fs.azure.account.{name}.acct.dfs.core.windows.net")
+        for name in ("auth.type", "oauth2.client.id")
+    }
     assert settings == {"auth.type": "OAuth", "oauth2.client.id": "client"}
     assert len(azure_settings(AZURE)) == 5 and azure_settings({}) == {}
     with pytest.raises(ValueError, match="CLIENT_SECRET"):
         azure_settings(AZURE | {"CLIENT_SECRET": ""})
 
 
-def test_kafka_options_have_defaults_that_can_be_overridden():
-    topic = topic_from_environment({"KAFKA_BOOTSTRAP_SERVERS": "broker:9092", "KAFKA_MAX_BATCH": "500"})
-    assert topic.read_options() == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "vehicle_positions",
-        "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": "500",
-    }
-    assert topic.write_options()["kafka.acks"] == "1"
-    assert KafkaTopic("broker:9092", "other", producer={"acks": "all"}).write_options() == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "kafka.acks": "all",
-        "kafka.linger.ms": "5",
-        "kafka.batch.size": "32768",
-        "topic": "other",
-    }
-
-
-def test_kafka_records_become_messages_on_utc_time(session_with):
-    spark = session_with({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    records = spark.sql(
-        """SELECT X'61' AS key, X'62' AS value, 't' AS topic, 3 AS partition, 9L AS offset,
-                  TIMESTAMP '2025-05-26 09:00:00.123Z' AS timestamp"""
-    )
-    messages = from_kafka_records(records)
-    assert messages.dtypes == spark.createDataFrame([], MESSAGES).dtypes
-    assert tuple(messages.first()) == (b"a", b"b", 3, 9, datetime(2025, 5, 26, 9, 0, 0, 123000))
-
-
 @checks("broker_topic_transfer")
 def test_dry_run_transfer_returns_every_message(result, sql):
-    assert_same_rows(result, [(*message, "FolderTopic") for message in sql.rows("position_messages")])
+    assert_same_rows(
+        result, [(*message, "FolderTopic") for message in sql.rows("position_messages")]
+    )
 
 
 @checks("cloud_lake_access")
 def test_dry_run_access_check_passes_every_layer(result, sql):
     count = len(sql.rows("landing_positions"))
-    assert_same_rows([(r.layer, r.row_count, r.intact) for r in result], [(n, count, True) for n in ("landing", "staging", "common")])
+    assert_same_rows(
+        [(r.layer, r.row_count, r.intact) for r in result],
+        [(n, count, True) for n in ("landing", "staging", "common")],
+    )
 
 
 def test_lines_keep_file_order_across_splits_and_archives(session_with, tmp_path):
@@ -89,7 +75,9 @@ def test_lines_keep_file_order_across_splits_and_archives(session_with, tmp_path
     (tmp_path / "dump.txt").write_text("\n".join(lines), "utf-8")
     (tmp_path / "dump.zip").write_bytes(zipped("\r\n".join(lines)))
     for name in ("dump.txt", "dump.zip"):
-        assert_same_rows(read_lines(spark, str(tmp_path / name)).collect(), enumerate(lines, start=1))
+        assert_same_rows(
+            read_lines(spark, str(tmp_path / name)).collect(), enumerate(lines, start=1)
+        )
     with pytest.raises(ValueError, match="missing_member"):
         read_lines(spark, str(tmp_path / "dump.zip"), "FR.txt")
 
@@ -104,14 +92,22 @@ def test_unreadable_archives_are_reported(spark, awkward_dir, caplog):
 def test_route_files_are_read_whole_and_named_after_the_file(spark, tmp_path):
     (tmp_path / "a b+c.json").write_text('{\n"routes": []\n}')
     (tmp_path / "notes.txt").write_text("no route")
-    assert_same_rows(read_route_documents(spark, str(tmp_path)).collect(), [("a b+c", '{\n"routes": []\n}')])
+    assert_same_rows(
+        read_route_documents(spark, str(tmp_path)).collect(), [("a b+c", '{\n"routes": []\n}')]
+    )
 
 
 @pytest.mark.parametrize("layer", ["common", "landing"])
 def test_json_exports_append_and_restore_every_value(spark, awkward_dir, tmp_path, layer):
     lake, schema = Lake.under(str(tmp_path)), "text string, number double, time timestamp_ntz"
-    lake.landing_table(spark).append_stream(Inputs(spark, awkward_dir).stream("landing_positions")).awaitTermination()
-    rows = [("ñ\n😀", math.nan, datetime(2025, 5, 5, 1, 2, 3, 456789)), ("", -math.inf, datetime.min), (None,) * 3]
+    lake.landing_table(spark).append_stream(
+        Inputs(spark, awkward_dir).stream("landing_positions")
+    ).awaitTermination()
+    rows = [
+        ("ñ\n😀", math.nan, datetime(2025, 5, 5, 1, 2, 3, 456789)),
+        ("", -math.inf, datetime.min),
+        (None,) * 3,
+    ]
     records = spark.createDataFrame(rows, schema).withColumn("ingest_date", F.lit(date(2025, 5, 5)))
     for name in ("007", "007", "other"):
         export_json(records, lake, layer, name)
@@ -122,7 +118,9 @@ def test_json_exports_append_and_restore_every_value(spark, awkward_dir, tmp_pat
 
 def test_exported_tracks_are_geojson_features(spark, awkward_dir, tmp_path):
     count = trip_track_export(spark, awkward_dir, str(tmp_path / "tracks")).count()
-    lines = [line for file in tmp_path.glob("tracks/*.json") for line in file.read_bytes().splitlines()]
+    lines = [
+        line for file in tmp_path.glob("tracks/*.json") for line in file.read_bytes().splitlines()
+    ]
     assert len(lines) == count > 0
     for feature in map(json.loads, lines):
         assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "LineString")

@@ -14,13 +14,20 @@ from waylake.operators.nearest import NearestIndex
 from waylake.operators.proximity import nearest_within, radius_join
 from waylake.settings import BLOCK_ROWS, BROADCAST_BYTES, BUCKET_ROWS
 
-TARGETS, SEEKERS = "id bigint, lat double, lon double", "seeker bigint, latitude double, longitude double"
+TARGETS, SEEKERS = (
+    "id bigint, lat double, lon double", "seeker bigint, latitude double, longitude double"
+)
 
 
 def scatter(seed: int, count: int) -> list[tuple[float, float]]:
-    """Equal parts over the globe, around each pole, on the date line, in a city and off the globe."""
+    """Equal parts anywhere, around each pole, on the date line, in a city and off the globe."""
     rng = np.random.default_rng(seed)
-    boxes = [(-90, 90, -180, 180), (89.8, 90, -180, 180), (-90, -89.8, -180, 180), (9.8, 10.2, 179.8, 180.2)]
+    boxes = [
+        (-90, 90, -180, 180),
+        (89.8, 90, -180, 180),
+        (-90, -89.8, -180, 180),
+        (9.8, 10.2, 179.8, 180.2),
+    ]
     boxes += [(40, 40.02, -3.02, -3), (90, 400, -700, 700)]
     parts = (rng.uniform((s, w), (n, e), (count // len(boxes), 2)) for s, n, w, e in boxes)
     return [(90.0, 0.0), (0.0, 180.0), *map(tuple, np.concatenate(list(parts)).tolist())]
@@ -38,13 +45,19 @@ def test_index_finds_the_three_nearest_everywhere(session_with, limits):
     targets, seekers = scatter(1, 900), scatter(2, 3000)
     targets += targets[:50] + [targets[700]] * 400
     index = NearestIndex.build(frame(spark, targets, TARGETS), ["id"], count=3)
-    found = index.ranked(frame(spark, seekers, SEEKERS), POSITION, "target").select("seeker", "nearness", "target.id")
+    found = index.ranked(frame(spark, seekers, SEEKERS), POSITION, "target").select(
+        "seeker", "nearness", "target.id"
+    )
     nearest = np.argsort(all_km(seekers, targets), kind="stable")[:, :3]
-    assert_same_rows(found.collect(), [(s, rank + 1, int(t)) for (s, rank), t in np.ndenumerate(nearest)])
+    assert_same_rows(
+        found.collect(), [(s, rank + 1, int(t)) for (s, rank), t in np.ndenumerate(nearest)]
+    )
 
 
 def test_index_stays_small_when_many_coordinates_name_one_spot(spark):
-    targets = [(90.0, float(lon)) for lon in range(100)] + [(40.0, 360.0 * turn) for turn in range(50)]
+    targets = [(90.0, float(lon)) for lon in range(100)] + [
+        (40.0, 360.0 * turn) for turn in range(50)
+    ]
     index = NearestIndex.build(frame(spark, targets, TARGETS), ["id"])
     found = index.nearest(frame(spark, [(80.0, 5.0), (30.0, 5.0)], SEEKERS), POSITION, "target")
     assert index.cells.count() < 5000
@@ -52,24 +65,36 @@ def test_index_stays_small_when_many_coordinates_name_one_spot(spark):
 
 
 def test_lookups_without_targets_or_coordinates_keep_their_rows(spark):
-    seekers = frame(spark, [(1.0, 2.0), (None, 2.0), (np.nan, 2.0), (1.0, np.inf), (1e308, -1e308)], SEEKERS)
+    seekers = frame(
+        spark, [(1.0, 2.0), (None, 2.0), (np.nan, 2.0), (1.0, np.inf), (1e308, -1e308)], SEEKERS
+    )
     for targets, answered in (([], set()), ([(5.0, 5.0)], {0, 4})):
-        rows = NearestIndex.build(frame(spark, targets, TARGETS), ["id"]).nearest(seekers, POSITION, "target").collect()
+        rows = (
+            NearestIndex.build(frame(spark, targets, TARGETS), ["id"])
+            .nearest(seekers, POSITION, "target")
+            .collect()
+        )
         assert len(rows) == 5 and {row.seeker for row in rows if row.target} == answered
 
 
 @pytest.mark.parametrize("radius_km", [0.1, 10, 2500])
 def test_radius_join_finds_each_close_pair_once(spark, radius_km):
     targets, seekers = scatter(3, 300), scatter(4, 600)
-    pairs = radius_join(frame(spark, seekers, SEEKERS), POSITION, frame(spark, targets, TARGETS), PLACE, radius_km)
+    pairs = radius_join(
+        frame(spark, seekers, SEEKERS), POSITION, frame(spark, targets, TARGETS), PLACE, radius_km
+    )
     expected = np.argwhere(all_km(seekers, targets) <= radius_km).tolist()
     assert_same_rows(pairs.select("seeker", "id").collect(), expected)
 
 
 def test_widening_search_finds_the_nearest_in_a_crowd(spark):
     targets, seekers = scatter(5, 24000), scatter(6, 300)
-    found = nearest_within(frame(spark, seekers, SEEKERS), POSITION, frame(spark, targets, TARGETS), PLACE, 100)
-    expected = [(s, int(row.argmin())) for s, row in enumerate(all_km(seekers, targets)) if row.min() <= 100]
+    found = nearest_within(
+        frame(spark, seekers, SEEKERS), POSITION, frame(spark, targets, TARGETS), PLACE, 100
+    )
+    expected = [
+        (s, int(row.argmin())) for s, row in enumerate(all_km(seekers, targets)) if row.min() <= 100
+    ]
     assert_same_rows(found.select("seeker", "id").collect(), expected)
 
 
@@ -78,10 +103,18 @@ def test_density_clusters_equal_textbook_dbscan(spark):
     rng = np.random.default_rng(8)
     ring = 0.0002 * np.exp(2j * np.pi * np.arange(60) / 60)
     centres = np.cumsum(rng.uniform(0.002185, 0.002205, 25) * np.exp(1j * rng.uniform(0.5, 1, 25)))
-    spots = np.append(centres[:, None] + ring, 0.5 + rng.uniform(0, 0.03, 250) + 1j * rng.uniform(0, 0.03, 250))
-    points = [(spot.imag, spot.real + 179.98) for spot in spots.tolist()] + [(5.0, 5.0)] * 3 + [(6.0, 6.0)] * 2
-
-    found = density_clusters(frame(spark, points, TARGETS).selectExpr("*", "'' AS realm"), 0.2, 3).collect()
+    spots = np.append(
+        centres[:, None] + ring, 0.5 + rng.uniform(0, 0.03, 250) + 1j * rng.uniform(0, 0.03, 250)
+    )
+    points = (
+        [(spot.imag, spot.real + 179.98) for spot in spots.tolist()]
+        + [(5.0, 5.0)] * 3
+        + [(6.0, 6.0)] * 2
+    )
+
+    found = density_clusters(
+        frame(spark, points, TARGETS).selectExpr("*", "'' AS realm"), 0.2, 3
+    ).collect()
     expected = brute_force.dbscan(list(range(len(points))), points, 0.2, 3)
     assert {kind for kind, _ in expected.values()} == {"core", "border", "noise"}
     assert_same_rows(found, [(number, *label) for number, label in expected.items()])
@@ -93,7 +126,10 @@ def test_handovers_across_many_blocks_are_nearly_maximum(session_with):
     places[:, : count // 3] = (40, -3)
     times = rng.integers(0, 150_000, count) + np.array([[1500], [0]])
     schema = "id bigint, time_s bigint, lat double, lon double"
-    ends, starts = (frame(spark, [(t, *p) for t, p in zip(*side)], schema) for side in zip(times.tolist(), places.tolist()))
+    ends, starts = (
+        frame(spark, [(t, *p) for t, p in zip(*side)], schema)
+        for side in zip(times.tolist(), places.tolist())
+    )
 
     pairs = match_handovers(ends, starts, Handover(900, 14400, 10)).collect()
     wait = times[1] - times[0][:, None]
@@ -109,7 +145,9 @@ def test_kmeans_on_a_coarsened_crowd_with_outliers(spark):
     points = np.concatenate([towns + rng.normal(0, 8, (9000, 2)), rng.uniform(-5000, 5000, (4, 2))])
     centres = kmeans(spark.createDataFrame(points.tolist(), "y double, x double"), 12).collect()
     assert len(centres) == 12 and sum(centre.points for centre in centres) == len(points)
-    assert sum(centre.squared for centre in centres) <= 1.05 * min(brute_force.kmeans_cost(points, 12, s) for s in range(5))
+    assert sum(centre.squared for centre in centres) <= 1.05 * min(
+        brute_force.kmeans_cost(points, 12, s) for s in range(5)
+    )
 
 
 def test_kmeans_gives_one_centre_per_point_if_there_are_few(spark):

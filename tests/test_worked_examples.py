@@ -1,4 +1,4 @@
-"""The core rules on rows small enough to check by eye. Malformed input here is made up for the test."""
+"""The core rules on rows small enough to check by eye. The malformed input is made up."""
 
 import json
 from datetime import datetime
@@ -20,15 +20,27 @@ def numbered(spark, *lines: str):
 
 
 def straight_routes(spark, *sizes: int):
-    bodies = ({"routes": [{"geometry": {"coordinates": [[n / 1000, 40] for n in range(size)]}}]} for size in sizes)
-    return spark.createDataFrame(list(zip(map(str, sizes), map(json.dumps, bodies))), INPUT_TABLES["route_documents"])
+    bodies = (
+        {"routes": [{"geometry": {"coordinates": [[n / 1000, 40] for n in range(size)]}}]}
+        for size in sizes
+    )
+    return spark.createDataFrame(
+        list(zip(map(str, sizes), map(json.dumps, bodies))), INPUT_TABLES["route_documents"]
+    )
 
 
 def test_every_message_lands_as_one_row_of_text(spark):
-    values = [b'{"vehicle_id": "", "latitude": 40.10, "longitude": 4e-4, "progress": 45, "extra": 1}']
+    values = [
+        b'{"vehicle_id": "", "latitude": 40.10, "longitude": 4e-4, "progress": 45, "extra": 1}'
+    ]
     values += [b'{"model": "cut sho', b'{"model": "\xff"}', b"[{}]", b"", None]
-    landed = parse_messages(spark.createDataFrame([(b"trip", v) for v in values], "key binary, value binary"))
-    assert_same_rows(landed.collect(), [("trip", None, None, "40.1", "4.0E-4", None, "45")] + [("trip", *[None] * 6)] * 5)
+    landed = parse_messages(
+        spark.createDataFrame([(b"trip", v) for v in values], "key binary, value binary")
+    )
+    assert_same_rows(
+        landed.collect(),
+        [("trip", None, None, "40.1", "4.0E-4", None, "45")] + [("trip", *[None] * 6)] * 5,
+    )
 
 
 def test_gazetteer_filters_places_and_looks_names_up_exactly(spark):
@@ -44,15 +56,27 @@ def test_gazetteer_filters_places_and_looks_names_up_exactly(spark):
     by_short_key = GazetteerRules(codes, region_table(spark))
     assert_same_rows(
         by_short_key.build(places).collect(),
-        [(1, "NA", "Desconocida", "Madrid", 40.5, -3.0), (2, '"Open', "New", "Desconocida", 41.0, -4.0)],
+        [
+            (1, "NA", "Desconocida", "Madrid", 40.5, -3.0),
+            (2, '"Open', "New", "Desconocida", 41.0, -4.0),
+        ],
     )
     assert tuple(by_short_key.load_counts(places).first()) == (2, 5, 3, 2, 1, 1)
-    by_long_key = GazetteerRules(codes, region_table(spark), province_key=("admin1_code", "admin2_code"))
-    assert dict(by_long_key.build(places).select("line_no", "province").collect()) == {1: "Long", 2: "Desconocida"}
+    by_long_key = GazetteerRules(
+        codes, region_table(spark), province_key=("admin1_code", "admin2_code")
+    )
+    assert dict(by_long_key.build(places).select("line_no", "province").collect()) == {
+        1: "Long",
+        2: "Desconocida",
+    }
 
 
 def test_labels_have_no_distance_limit_and_ties_go_to_the_first_line(spark):
-    towns = [(2, "Alpha", "P", "C", 40.0, -3.0), (1, "Zeta", "P", "C", 40.0, -3.0), (3, None, "Q", "C", 40.0, -1.0)]
+    towns = [
+        (2, "Alpha", "P", "C", 40.0, -3.0),
+        (1, "Zeta", "P", "C", 40.0, -3.0),
+        (3, None, "Q", "C", 40.0, -1.0),
+    ]
     cases = {("40", "-2"): "Zeta, P", ("-50", " 100 "): ", Q", ("140", "179"): ", Q"}
     cases |= {(text, "1"): "Desconocido" for text in (None, "abc", "NaN", "inf", "1.5d")}
     positions = spark.createDataFrame(list(cases), "latitude string, longitude string")
@@ -67,26 +91,36 @@ def test_labels_have_no_distance_limit_and_ties_go_to_the_first_line(spark):
 
 def test_a_gazetteer_stored_without_line_numbers_breaks_ties_by_name(spark, tmp_path):
     towns = [(0, name, "P", "C", 40.0, -3.0) for name in ("Zeta", "Alpha")]
-    stored = publish_gazetteer(spark.createDataFrame(towns, GAZETTEER).drop("line_no"), str(tmp_path))
+    stored = publish_gazetteer(
+        spark.createDataFrame(towns, GAZETTEER).drop("line_no"), str(tmp_path)
+    )
     position = spark.sql("SELECT 1D AS latitude, 2D AS longitude")
     assert Geocoder.of(stored).locate(position, town="name").first().town == "Alpha"
 
 
 def test_routes_give_one_step_per_percent(spark):
     documents = straight_routes(spark, 0, 1, 4, 5, 10, 401, 1000)
-    steps = {name: dict(step[:2] for step in listed) for name, listed in route_steps(documents).collect()}
+    steps = {
+        name: dict(step[:2] for step in listed) for name, listed in route_steps(documents).collect()
+    }
     assert steps.keys() == {"5", "10", "401", "1000"}
     assert (steps["5"], steps["10"]) == ({0: 0, 100: 4}, {0: 0, 50: 4, 100: 8})
     assert set(range(101)) - steps["401"].keys() == {29, 58}
     assert list(steps["1000"]) == list(range(101))
-    assert [step.vertex_no for step in route_steps(straight_routes(spark, 10), stride=3).first().steps] == [0, 3, 6, 9]
+    assert (
+        [step.vertex_no for step in route_steps(straight_routes(spark, 10), stride=3).first().steps]
+        == [0, 3, 6, 9]
+    )
     with pytest.raises(ValueError, match="stride"):
         route_steps(documents, stride=0)
 
 
 def test_published_events_are_complete_json_in_progress_order(spark, tmp_path):
     requests = [(f"trip_{n}", "van", "1000", datetime(2025, 5, 5, 8, 0, 0, 9)) for n in range(20)]
-    trips = spark.createDataFrame(requests * 2, "trip_id string, vehicle_id string, route_id string, requested_at timestamp_ntz")
+    trips = spark.createDataFrame(
+        requests * 2,
+        "trip_id string, vehicle_id string, route_id string, requested_at timestamp_ntz",
+    )
     vehicles = spark.createDataFrame([("van", None, False)], INPUT_TABLES["vehicles"])
     topic = FolderTopic(str(tmp_path / "topic"))
     publish_routes(trips, vehicles, straight_routes(spark, 1000), topic)

@@ -123,7 +123,8 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     }
     geocoder = Geocoder.from_lake(spark, lake) if kind.needs_geocoder else None
     table = kind(spark, f"{lake.common}/live/{args.table}", geocoder)
-    table.start(*(sources[name]() for name in kind.sources), trigger=_trigger(args)).awaitTermination()
+    streams = [sources[name]() for name in kind.sources]
+    table.start(*streams, trigger=_trigger(args)).awaitTermination()
 
 
 def _common(spark: SparkSession, args: Arguments) -> None:
@@ -150,7 +151,9 @@ def _publish_routes(spark: SparkSession, args: Arguments) -> None:
     inputs, topic = Inputs(spark, args.inputs), topic_from_environment()
     if isinstance(topic, KafkaTopic):
         topic = replace(topic, producer=dict(pair.split("=", 1) for pair in args.producer))
-    documents = read_route_documents(spark, args.routes) if args.routes else inputs["route_documents"]
+    documents = (
+        read_route_documents(spark, args.routes) if args.routes else inputs["route_documents"]
+    )
     publish_routes(inputs["trips"], inputs["vehicles"], documents, topic, args.stride)
 
 
@@ -182,7 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(job: Callable, *parents: argparse.ArgumentParser) -> Callable:
         name = job.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=_summary(job), description=_summary(job), parents=parents)
+        added = commands.add_parser(
+            name, help=_summary(job), description=_summary(job), parents=parents
+        )
         added.set_defaults(job=job)
         return added.add_argument
 

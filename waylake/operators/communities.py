@@ -1,4 +1,4 @@
-"""Communities of high modularity, by a distributed form of the Louvain method (Blondel et al., 2008).
+"""Communities of high modularity, by a distributed Louvain method (Blondel et al., 2008).
 
 On each level, blocks of bounded size move their nodes between communities in parallel, and Spark
 collapses every community to a node of the next level. A node shares a block with its closest
@@ -17,7 +17,7 @@ from waylake.settings import BLOCK_ROWS
 
 
 def _move_nodes(arcs: pd.DataFrame, chance: float) -> dict:
-    """Move each node ``a`` of a block to the neighbouring community that gains most, until none gains.
+    """Move each node ``a`` to the neighbouring community that gains most, until no move gains.
 
     An arc gives both ends' ``home`` community and that community's ``mass``. A tie expected by
     chance is ``chance`` times the node's ``strength`` times the mass. Returns the new homes.
@@ -36,7 +36,9 @@ def _move_nodes(arcs: pd.DataFrame, chance: float) -> dict:
             ties = defaultdict(float, {home[node]: 1e-9 * own})
             for other, weight in neighbours[node]:
                 ties[home[other]] += weight
-            gains = {community: tie - chance * own * mass[community] for community, tie in ties.items()}
+            gains = {
+                community: tie - chance * own * mass[community] for community, tie in ties.items()
+            }
             best = max(gains, key=gains.get)
             moved |= best != home[node]
             home[node] = best
@@ -56,7 +58,8 @@ def _moves(arcs: DataFrame, chance: float, rename: bool) -> DataFrame:
             homes["new"] = homes.groupby("new")["node"].transform("first")
         return homes[homes["new"] != homes["node"].map(dict(zip(block["a"], block["home_a"])))]
 
-    return arcs.groupBy("block").applyInPandas(move, arcs.selectExpr("a AS node", "a AS new").schema)
+    schema = arcs.selectExpr("a AS node", "a AS new").schema
+    return arcs.groupBy("block").applyInPandas(move, schema)
 
 
 def _follow(rows: DataFrame, node: str, moves: DataFrame, column: str) -> DataFrame:
@@ -65,7 +68,7 @@ def _follow(rows: DataFrame, node: str, moves: DataFrame, column: str) -> DataFr
 
 
 def _with_homes(arcs: DataFrame, homes: DataFrame) -> DataFrame:
-    """Describe both ends of the arcs, from rows of ``node``, ``home``, ``mass`` and ``strength``."""
+    """Describe the arcs' ends, from rows of ``node``, ``home``, ``mass`` and ``strength``."""
     tails = homes.selectExpr("node AS a", "home AS home_a", "mass AS mass_a", "strength")
     heads = homes.selectExpr("node AS b", "home AS home_b", "mass AS mass_b")
     return arcs.where("a != b").join(tails, "a").join(heads, "b")
@@ -78,13 +81,15 @@ def _strengths(arcs: DataFrame) -> DataFrame:
 def _within_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
     """Keep the arcs whose ends fall into the same one of ``blocks``, which is added as ``block``.
 
-    A node's block follows from its tie that most exceeds chance. The strongest such tie of the whole
-    graph is always inside a block, so the levels end only when no merge anywhere would gain.
+    A node's block follows from its tie that most exceeds chance. The strongest such tie of the
+    whole graph is always inside a block, so the levels end only when no merge anywhere would gain.
     """
     if blocks == 1:
         return arcs.withColumn("block", F.lit(0))
     tie = "struct(weight / (mass_a * mass_b), least(a, b), greatest(a, b))"
-    chosen = materialize(arcs.groupBy("a").agg(F.expr(f"pmod(xxhash64(max({tie})), {blocks}) AS block")))
+    chosen = materialize(
+        arcs.groupBy("a").agg(F.expr(f"pmod(xxhash64(max({tie})), {blocks}) AS block"))
+    )
     return arcs.join(chosen, "a").join(chosen.toDF("b", "block"), ["b", "block"])
 
 

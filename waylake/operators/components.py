@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         links, measured = materialize_with(
-            links.distinct().join(parents, "high").join(parents.toDF("low", "above"), "low", "left"),
+            links.distinct()
+            .join(parents, "high")
+            .join(parents.toDF("low", "above"), "low", "left"),
             unsettled=F.expr("count_if(low != parent OR above IS NOT NULL)"),
         )
         if not measured["unsettled"]:

@@ -42,7 +42,10 @@ def with_face(rows: DataFrame, at: Point) -> DataFrame:
 
     return (
         rows.selectExpr(
-            "*", f"cos({lat}) * cos({lon}) AS _x", f"cos({lat}) * sin({lon}) AS _y", f"sin({lat}) AS _z"
+            "*",
+            f"cos({lat}) * cos({lon}) AS _x",
+            f"cos({lat}) * sin({lon}) AS _y",
+            f"sin({lat}) AS _z",
         )
         .selectExpr("*", "greatest(abs(_x), abs(_y), abs(_z)) AS _depth")
         .selectExpr(
@@ -74,9 +77,14 @@ def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _in_the_running(
-    cell: np.ndarray, centres: np.ndarray, half: float, targets: np.ndarray, count: int, lookout: tuple
+    cell: np.ndarray,
+    centres: np.ndarray,
+    half: float,
+    targets: np.ndarray,
+    count: int,
+    lookout: tuple,
 ) -> np.ndarray:
-    """Mask the pairs of a cell and a target, grouped by cell, whose target may be among its nearest.
+    """Mask the pairs of cell and target, grouped by cell, whose target may be among the nearest.
 
     The rivals are the ``count`` targets nearest to the lookout. A target is out if every corner of
     the cell is nearer to each rival than to it.
@@ -94,7 +102,9 @@ def _in_the_running(
     return kept
 
 
-def refine(cell: int, targets: np.ndarray, count: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
+def refine(
+    cell: int, targets: np.ndarray, count: int, levels: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Divide a cell by up to ``levels`` levels, given its candidates as unit vectors.
 
     Returns pairs, grouped by cell, of a finer cell and the index of a target that can be among the
@@ -116,16 +126,22 @@ def refine(cell: int, targets: np.ndarray, count: int, levels: int) -> tuple[np.
         pairs = [squares, np.column_stack([np.ones(len(row)), row, column]), members]
         for lookout in _LOOKOUTS:
             squares, centres, members = pairs
-            kept = _in_the_running(squares, centres, half, targets.take(members, axis=0), count, lookout)
+            kept = _in_the_running(
+                squares, centres, half, targets.take(members, axis=0), count, lookout
+            )
             pairs = [values.compress(kept, axis=0) for values in pairs]
         squares, centres, members = pairs
 
-        chord = np.linalg.norm(centres / np.linalg.norm(centres, axis=1)[:, None] - targets[members], axis=1)
+        chord = np.linalg.norm(
+            centres / np.linalg.norm(centres, axis=1)[:, None] - targets[members], axis=1
+        )
         by_cell = pd.DataFrame({"spot": spot[members], "chord": chord}).groupby(squares, sort=False)
         is_crowded = by_cell["spot"].transform("nunique") > count + SPARE_CANDIDATES
         is_nearby = by_cell["chord"].transform("min") < _NEARBY_WIDTHS * 2 * half
         goes_on = ((is_crowded & is_nearby).to_numpy() | (level < COARSEST)) & (level < last_level)
-        finished.append((level << LEVEL_BIT | face << _FACE_BIT | squares[~goes_on], members[~goes_on]))
+        finished.append(
+            (level << LEVEL_BIT | face << _FACE_BIT | squares[~goes_on], members[~goes_on])
+        )
         squares, members = squares[goes_on], members[goes_on]
     cells, members = map(np.concatenate, zip(*finished))
     return cells, members

@@ -1,7 +1,8 @@
 """Exact density clustering (DBSCAN) on the sphere, without pairing up the points of a crowd.
 
-Points are put in grid cells so small that any two in one cell are neighbours. A cell with enough
-points is then all core without a single comparison, and clusters are components of cells.
+Equal points are merged into weighted spots, and spots are put in grid cells so small that any two
+in one cell are neighbours. A cell with enough points is then all core without a single comparison,
+and clusters are components of cells.
 """
 
 import math
@@ -24,6 +25,11 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if name == "realm" else f"other_{name}" for name in rows.columns))
 
 
+def _pairs(many: DataFrame, few: DataFrame, radius_km: float) -> DataFrame:
+    """The rows of one realm within the radius; the columns of ``few`` get the prefix ``other_``."""
+    return radius_join(many, PLACE, _as_other(few), _OTHER, radius_km, ["realm"])
+
+
 def density_clusters(points: DataFrame, radius_km: float, min_points: int) -> DataFrame:
     """Give each point's ``id`` a ``kind`` (core, border or noise) and a ``cluster``.
 
@@ -36,47 +42,56 @@ def density_clusters(points: DataFrame, radius_km: float, min_points: int) -> Da
     spots = with_cell(spots, PLACE, 0.999 * radius_km / math.sqrt(2))
     spots = materialize(spots.withColumn("cell", F.concat_ws(" ", "cell", "realm")))
     if min_points <= 1:
-        return points.join(_name_clusters(spots, radius_km), _SPOT).select("id", "kind", "cluster")
+        labels = _label_core(spots, radius_km)
+    else:
+        labels = _label_core_and_border(spots, radius_km, min_points)
+    labelled = points.join(labels, _SPOT, "left")
+    return labelled.select("id", "kind", "cluster").fillna("noise", ["kind"])
 
-    # A spot has only a bounded number of thinly filled cells around it, so these pairs are linear.
-    thin_cells = spots.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
-    thin = spots.join(thin_cells, "cell").select(*_SPOT)
-    near = materialize(
-        radius_join(_as_other(spots.select(*_SPOT, "weight")), _OTHER, thin, PLACE, radius_km, ["realm"])
-    )
-    fringe = near.groupBy(*_SPOT).agg(F.sum("other_weight").alias("n")).where(F.col("n") < min_points)
-    core = materialize(_name_clusters(materialize(spots.join(fringe, _SPOT, "left_anti")), radius_km))
+
+def _label_core_and_border(spots: DataFrame, radius_km: float, min_points: int) -> DataFrame:
+    is_light = F.col("sum(weight)") < min_points
+    thin_cells = spots.groupBy("cell").sum("weight").where(is_light)
+    # A spot has only a bounded number of thin cells around it, so these pairs are linear in number.
+    doubtful = spots.join(thin_cells, "cell").select(*_SPOT)
+    near = materialize(_pairs(spots.select(*_SPOT, "weight"), doubtful, radius_km))
+    fringe = near.groupBy("realm", *_OTHER).sum("weight").where(is_light).select("realm", *_OTHER)
+
+    core = materialize(spots.join(fringe.toDF(*_SPOT), _SPOT, "left_anti"))
+    core = materialize(_label_core(core, radius_km))
     border = (
-        near.join(fringe, _SPOT, "left_semi")
-        .join(_as_other(core), ["realm", *_OTHER])
-        .groupBy(*_SPOT)
-        .agg(F.min("other_cluster").alias("cluster"), F.lit("border").alias("kind"))
+        near.join(fringe, fringe.columns, "left_semi")
+        .join(core, _SPOT)
+        .groupBy(*fringe.columns)
+        .agg(F.min("cluster"), F.lit("border"))
+    )
+    return core.unionByName(border.toDF(*_SPOT, "cluster", "kind"))
+
+
+def _describe_cells(core: DataFrame) -> DataFrame:
+    """Per cell: its centre, its least id, and as ``scouts`` its outermost spot on each side."""
+    spot, west_to_east = F.struct("lat", "lon"), F.struct("lon", "lat")
+    scouts = F.min(spot), F.max(spot), F.min_by(spot, west_to_east), F.max_by(spot, west_to_east)
+    lat, lon = centroid(PLACE)
+    return core.groupBy("realm", "cell").agg(
+        F.array_distinct(F.array(*scouts)).alias("scouts"),
+        F.count("*").alias("spots"),
+        F.min("first_id").alias("first_id"),
+        lat.alias("lat"),
+        lon.alias("lon"),
     )
-    labelled = points.join(core.unionByName(border), _SPOT, "left")
-    return labelled.select("id", "kind", "cluster").fillna("noise", ["kind"])
 
 
-def _name_clusters(core: DataFrame, radius_km: float) -> DataFrame:
+def _label_core(core: DataFrame, radius_km: float) -> DataFrame:
     """Label core spots with their cluster.
 
-    The four outermost spots of each cell find nearly all links between cells, at linear cost. The
-    few pairs of cells that are then still apart, yet might touch, are settled exactly.
+    The scouts find nearly all links between cells, at linear cost. The few pairs of cells that are
+    then still apart, yet might touch, are settled exactly.
     """
-    north_first, east_first = F.struct("lat", "lon"), F.struct("lon", "lat")
-    outermost = F.array(
-        *(pick(north_first, order) for pick in (F.min_by, F.max_by) for order in (north_first, east_first))
-    )
-    cells = materialize(
-        core.groupBy("realm", "cell").agg(
-            F.array_distinct(outermost).alias("scouts"),
-            F.count("*").alias("spots"),
-            F.min("first_id").alias("first_id"),
-            *(centre.alias(name) for name, centre in zip(PLACE, centroid(PLACE))),
-        )
-    )
-    scouts = _as_other(cells.select("realm", "cell", F.inline("scouts")))
-    links = radius_join(core, PLACE, scouts, _OTHER, radius_km, ["realm"]).where("cell != other_cell")
-    cells = with_component(cells, "cell", links.select("cell", "other_cell").distinct(), "part")
+    cells = materialize(_describe_cells(core))
+    scouted = _pairs(core, cells.select("realm", "cell", F.inline("scouts")), radius_km)
+    links = scouted.where("cell != other_cell").select("cell", "other_cell").distinct()
+    cells = with_component(cells, "cell", links, "part")
 
     hidden = _hidden_links(core, cells.where("spots > size(scouts)"), radius_km)
     if hidden is not None:
@@ -87,10 +102,10 @@ def _name_clusters(core: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _hidden_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame | None:
-    """Pairs of parts that touch only through spots inside ``cells``; ``None`` if there can be none."""
+    """Pairs of parts that touch only through inner spots; ``None`` if there can be no such pair."""
     centres = cells.select("realm", "cell", "part", *PLACE)
     apart, count = materialize_counted(
-        radius_join(centres, PLACE, _as_other(centres), _OTHER, 3 * radius_km, ["realm"])
+        _pairs(centres, centres, 3 * radius_km)
         .where("part != other_part")
         .withColumnsRenamed({"lat": "centre_lat", "lon": "centre_lon"})
         .drop("realm", "distance_km")
@@ -113,5 +128,9 @@ def _hidden_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFr
         ["cell", "other_cell"],
         BUCKET_ROWS.get(core.sparkSession),
     )
-    touching = ours.join(theirs, ["cell", "other_cell", "share"])
-    return touching.where(distance_km(PLACE, _OTHER) <= radius_km).select("part", "other_part").distinct()
+    return (
+        ours.join(theirs, ["cell", "other_cell", "share"])
+        .where(distance_km(PLACE, _OTHER) <= radius_km)
+        .select("part", "other_part")
+        .distinct()
+    )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return (
+        spark.range(1)
+        .select(F.from_json(F.lit("{}"), schema).alias("row"))
+        .select("row.*")
+        .limit(0)
+    )
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -6,19 +6,56 @@ side on those cells, and the best centres are then refined on all points with Ll
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.operators.frames import spread
 from waylake.scratch import materialize_counted
 
-Centre = tuple[float, float]
+Centres = list[tuple[float, float]]
 
 _MAX_CELLS = 3_000
 _LLOYD_STEPS = 3
+
+# The grids to choose from: cells are four to the power of one of these wide.
+_GRID_LEVELS = list(range(-12, 9))
+
 _MEANS = ("sum(y * weight) / sum(weight) AS y", "sum(x * weight) / sum(weight) AS x")
 
 
+def kmeans(points: DataFrame, k: int, restarts: int = 32) -> DataFrame:
+    """Place ``k`` centres among points with finite ``y`` and ``x``, or one per point if fewer.
+
+    One row per centre: ``cluster_no`` (from 1, by ``y`` then ``x``), ``y``, ``x``, its number of
+    ``points``, which is never zero, and the sum of their ``squared`` distances to it.
+    """
+    points, count = materialize_counted(points.groupBy("y", "x").agg(F.count("*").alias("weight")))
+    is_coarse = count > _MAX_CELLS
+    centres = _best_restart(_coarsen(points) if is_coarse else points, k, restarts)
+    if is_coarse:
+        centres = _refine(points, centres, k)
+    return (
+        _assign(points, centres)
+        .groupBy("cluster_no", F.col("centre_y").alias("y"), F.col("centre_x").alias("x"))
+        .agg(F.sum("weight").alias("points"), F.expr("sum(weight * squared) AS squared"))
+    )
+
+
+def _coarsen(points: DataFrame) -> DataFrame:
+    """Merge the points on the finest grid that leaves no more than about ``_MAX_CELLS`` cells."""
+    cell = F.expr("struct(floor(y / pow(4, level)), floor(x / pow(4, level)))")
+    (level,) = (
+        points.withColumn("level", F.explode(F.lit(_GRID_LEVELS)))
+        .groupBy("level")
+        .agg(F.approx_count_distinct(cell).alias("cells"))
+        .where(F.col("cells") <= _MAX_CELLS)
+        .agg(F.min("level"))
+        .first()
+    )
+    cells = points.withColumn("level", F.lit(level)).groupBy(cell.alias("cell"))
+    return cells.agg(*map(F.expr, _MEANS), F.sum("weight").alias("weight")).drop("cell")
+
+
 def _restart(cells: pd.DataFrame, k: int) -> pd.DataFrame:
     """One run of k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells, to convergence."""
     random = np.random.default_rng(cells["seed"].iloc[0])
@@ -38,64 +75,37 @@ def _restart(cells: pd.DataFrame, k: int) -> pd.DataFrame:
             centres[index] = np.average(points[owner == index], weights=weight[owner == index])
 
 
-def _coarsen(points: DataFrame) -> DataFrame:
-    """Merge the points on the finest grid that leaves no more than about ``_MAX_CELLS`` cells."""
-    cell = F.expr("struct(floor(y / pow(4, level)), floor(x / pow(4, level)))")
-    (level,) = (
-        points.withColumn("level", F.explode(F.lit(list(range(-12, 9)))))
-        .groupBy("level")
-        .agg(F.approx_count_distinct(cell).alias("cells"))
-        .where(F.col("cells") <= _MAX_CELLS)
-        .agg(F.min("level"))
-        .first()
-    )
-    cells = points.withColumn("level", F.lit(level)).groupBy(cell.alias("cell"))
-    return cells.agg(*map(F.expr, _MEANS), F.sum("weight").alias("weight")).drop("cell")
+def _best_restart(cells: DataFrame, k: int, restarts: int) -> Centres:
+    runs = spread(cells.withColumn("seed", F.explode(F.lit(list(range(restarts))))), "seed")
+    schema = "cost double, y array<double>, x array<double>"
+    outcomes = runs.groupBy("seed").applyInPandas(lambda run: _restart(run, k), schema)
+    best = outcomes.orderBy("cost", "y", "x").first()
+    return sorted(zip(best.y, best.x)) if best else [(0.0, 0.0)]
 
 
-def _nearest(centres: list[Centre]) -> Column:
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add each point's nearest centre and the ``squared`` distance to it; ties go to the first."""
     options = (
-        f"struct(pow(y - {y}D, 2) + pow(x - {x}D, 2) AS squared, {number} AS cluster_no)"
+        f"struct(pow(y - {y}D, 2) + pow(x - {x}D, 2) AS squared, {number} AS cluster_no,"
+        f" {y}D AS centre_y, {x}D AS centre_x)"
         for number, (y, x) in enumerate(centres, start=1)
     )
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    nearest = F.expr(f"array_min(array({', '.join(options)}))")
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
-def kmeans(points: DataFrame, k: int, restarts: int = 32) -> DataFrame:
-    """Place ``k`` centres among points with finite ``y`` and ``x``, or one per point if fewer.
-
-    One row per centre: ``cluster_no`` (from 1, by ``y`` then ``x``), ``y``, ``x``, its number of
-    ``points``, which is never zero, and the sum of their ``squared`` distances to it.
-    """
-    points, count = materialize_counted(points.groupBy("y", "x").agg(F.count("*").alias("weight")))
-    cells = points if count <= _MAX_CELLS else _coarsen(points)
-    runs = spread(cells.withColumn("seed", F.explode(F.lit(list(range(restarts))))), "seed")
-    best = (
-        runs.groupBy("seed")
-        .applyInPandas(lambda run: _restart(run, k), "cost double, y array<double>, x array<double>")
-        .orderBy("cost", "y", "x")
-        .first()
-    )
-    centres = sorted(zip(best.y, best.x)) if best else [(0.0, 0.0)]
-
-    def assigned() -> DataFrame:
-        return points.withColumn("nearest", _nearest(centres)).select("y", "x", "weight", "nearest.*")
-
-    steps_left = _LLOYD_STEPS if count > _MAX_CELLS else 0
-    while count:
-        worst = F.max(F.struct("squared", "y", "x")).alias("worst")
-        clusters = assigned().groupBy("cluster_no").agg(*map(F.expr, _MEANS), worst).collect()
+def _refine(points: DataFrame, centres: Centres, k: int) -> Centres:
+    """Take Lloyd's steps. A centre that is left without points moves to the worst served one."""
+    worst = F.max(F.struct("squared", "y", "x")).alias("worst")
+    steps_left = _LLOYD_STEPS
+    while True:
+        members = _assign(points, centres).groupBy("centre_y", "centre_x")
+        clusters = members.agg(*map(F.expr, _MEANS), worst).collect()
         farthest = max(row.worst for row in clusters)
-        if len(clusters) < min(k, count) and farthest.squared:
-            centres = sorted([*(centres[row.cluster_no - 1] for row in clusters), (farthest.y, farthest.x)])
+        if len(clusters) < k and farthest.squared:
+            in_use = [(row.centre_y, row.centre_x) for row in clusters]
+            centres = sorted([*in_use, (farthest.y, farthest.x)])
         elif steps_left:
             centres, steps_left = sorted((row.y, row.x) for row in clusters), steps_left - 1
         else:
-            break
-
-    ys, xs = (F.element_at(F.lit(list(axis)), F.col("cluster_no")) for axis in zip(*centres))
-    return (
-        assigned()
-        .groupBy("cluster_no", ys.alias("y"), xs.alias("x"))
-        .agg(F.sum("weight").alias("points"), F.expr("sum(weight * squared) AS squared"))
-    )
+            return centres

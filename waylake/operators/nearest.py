@@ -108,7 +108,9 @@ class NearestIndex:
             size += measured["size"] or 0
             if not measured["open"]:
                 break
-            pending = refined.where("is_open").select("cell", F.explode("candidates").alias("target"))
+            pending = refined.where("is_open").select(
+                "cell", F.explode("candidates").alias("target")
+            )
             shares = pending.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("shares"))
             pending = pending.join(shares, "cell")
 
@@ -125,11 +127,13 @@ class NearestIndex:
         return with_computed(self._measure(rows, at), **{name: target}).select(*rows.columns, name)
 
     def ranked(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
-        """Repeat each row for its nearest targets, adding ``nearness`` from 1 and ``distance_km``."""
+        """Repeat each row for its nearest targets, with ``nearness`` from 1 and ``distance_km``."""
         places = "transform(slice(_terms, 1, size(_candidates)), (term, i) -> struct(term, i))"
         return (
             self._measure(rows, at)
-            .selectExpr("*", f"posexplode(slice(sort_array({places}), 1, {self.count})) AS (_rank, _best)")
+            .selectExpr(
+                "*", f"posexplode(slice(sort_array({places}), 1, {self.count})) AS (_rank, _best)"
+            )
             .select(
                 *rows.columns,
                 F.expr("_rank + 1 AS nearness"),

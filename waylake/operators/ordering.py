@@ -124,10 +124,14 @@ class Ordering:
         """Add the least non-null values among the key's earlier rows."""
         return self._running(rows, values, F.min, F.least, -1)
 
-    def _neighbour(self, rows: DataFrame, values: _Values, shift: Callable, pick: Callable) -> DataFrame:
+    def _neighbour(
+        self, rows: DataFrame, values: _Values, shift: Callable, pick: Callable
+    ) -> DataFrame:
         window = self._within_slice()
         if not self.has_hot_keys:
-            return rows.withColumns({name: shift(value).over(window) for name, value in values.items()})
+            return rows.withColumns(
+                {name: shift(value).over(window) for name, value in values.items()}
+            )
         packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
         edge_row = pick(packed, F.struct(*self.order))
         rows = self._with_carry(rows, edge_row, shift("_summary").over(self._across_slices()))
@@ -140,7 +144,9 @@ class Ordering:
         def so_far(value: ColumnOrName, window: WindowSpec, end: int) -> Column:
             return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
-        local = {name: so_far(value, self._within_slice(), frame_end) for name, value in values.items()}
+        local = {
+            name: so_far(value, self._within_slice(), frame_end) for name, value in values.items()
+        }
         if not self.has_hot_keys:
             return rows.withColumns(local)
         across = self._across_slices()

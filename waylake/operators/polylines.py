@@ -19,7 +19,7 @@ _CELLS_PER_STEP = 250_000
 
 
 def _coordinates(vertices: pa.Array) -> np.ndarray:
-    """The vertices of all polylines in a list array, as a row of longitudes and one of latitudes."""
+    """The vertices of an array of polylines, as a row of longitudes and one of latitudes."""
     return vertices.flatten().flatten().to_numpy().reshape(-1, 2).T
 
 
@@ -38,14 +38,17 @@ def _douglas_peucker(line: np.ndarray, kept: np.ndarray, tolerance_km: float) ->
     following = np.searchsorted(anchors, undecided)
     left, right = anchors[following - 1], anchors[following]
     while len(undecided):
-        offset = np.nan_to_num(_segment_km(line[:, undecided], line[:, left], line[:, right]), nan=np.inf)
+        offset = np.nan_to_num(
+            _segment_km(line[:, undecided], line[:, left], line[:, right]), nan=np.inf
+        )
         opens_span = np.diff(left, prepend=-1) != 0
         starts, span = np.flatnonzero(opens_span), opens_span.cumsum() - 1
         worst = np.maximum.reduceat(offset, starts)[span]
         pivot = np.minimum.reduceat(np.where(offset == worst, undecided, len(kept)), starts)[span]
         splits = worst > tolerance_km
         kept[pivot[splits]] = True
-        left, right = np.where(undecided > pivot, pivot, left), np.where(undecided < pivot, pivot, right)
+        left = np.where(undecided > pivot, pivot, left)
+        right = np.where(undecided < pivot, pivot, right)
         remains = splits & (undecided != pivot)
         undecided, left, right = undecided[remains], left[remains], right[remains]
     return kept
@@ -63,7 +66,8 @@ def simplify(lines: DataFrame, tolerance_km: float) -> DataFrame:
             owner = np.repeat(np.arange(len(sizes)), sizes)
             number = np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]
             line = _coordinates(batch["vertices"])
-            kept = _douglas_peucker(line, (number == 0) | (number == sizes[owner] - 1), tolerance_km)
+            is_end = (number == 0) | (number == sizes[owner] - 1)
+            kept = _douglas_peucker(line, is_end, tolerance_km)
             result = batch.drop_columns(["vertices"]).take(owner[kept])
             for name, values in (("vertex_no", number), ("lon", line[0]), ("lat", line[1])):
                 result = result.append_column(name, pa.array(values[kept]))
@@ -103,7 +107,7 @@ def _offsets_km(points: np.ndarray, line: np.ndarray) -> np.ndarray:
 
 
 def with_offset(points: DataFrame, lines: DataFrame, on: str) -> DataFrame:
-    """Add ``offset_km``, from each ``latitude`` and ``longitude`` to the polyline with the same key.
+    """Add ``offset_km``, from each ``latitude`` and ``longitude`` to the polyline of its key.
 
     ``lines`` has one row of non-empty ``vertices`` per key; points without a line are left out.
     ``points`` is read twice. A line travels once per block of its points, not once per point.
@@ -120,4 +124,8 @@ def with_offset(points: DataFrame, lines: DataFrame, on: str) -> DataFrame:
     schema = StructType([*points.schema]).add("offset_km", "double")
     block_rows = BLOCK_ROWS.get(points.sparkSession)
     points, lines = share_out(points, lines.select(on, "vertices"), [on], block_rows)
-    return points.groupBy(on, "share").cogroup(lines.groupBy(on, "share")).applyInArrow(measure, schema)
+    return (
+        points.groupBy(on, "share")
+        .cogroup(lines.groupBy(on, "share"))
+        .applyInArrow(measure, schema)
+    )

@@ -19,7 +19,7 @@ _SLACK = 1e-9
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """Per set ``id``: its ``size``, and a ``partner`` with a Jaccard ``similarity`` of ``threshold``.
+    """Per set ``id``: its ``size``, and a ``partner`` whose Jaccard ``similarity`` suffices.
 
     ``members`` has one row per ``id`` and distinct ``item``. It is read several times, and one set
     must fit a task. Partner and similarity are null if no other set is similar enough.
@@ -45,7 +45,7 @@ def _bucket_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _prefix_pairs(seekers: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share an item early enough, with the rarest items first, to reach the threshold."""
+    """Pairs that share an item early enough, rarest items first, to reach the threshold."""
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     one_set = Window.partitionBy("id")
     prefixes = materialize(
@@ -64,7 +64,9 @@ def _prefix_pairs(seekers: DataFrame, members: DataFrame, threshold: float) -> D
     )
 
 
-def _best_partners(pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+def _best_partners(
+    pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
+) -> DataFrame:
     """Compute the exact similarity of candidate pairs, and keep each set's best sufficient one."""
     scored = (
         pairs.where("id != partner")
@@ -78,4 +80,5 @@ def _best_partners(pairs: DataFrame, members: DataFrame, sizes: DataFrame, thres
         .agg(F.expr("count(*) / (size + partner_size - count(*)) AS similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    return greatest_per(scored, ["id"], ["similarity", "partner"]).select("id", "partner", "similarity")
+    best = greatest_per(scored, ["id"], ["similarity", "partner"])
+    return best.select("id", "partner", "similarity")

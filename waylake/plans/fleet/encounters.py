@@ -20,7 +20,8 @@ def _contacts(fixes: DataFrame, radius_km: float, window_s: int) -> DataFrame:
     """
     side_km, slot_s = 4 * radius_km, 2 * window_s
     fix = F.struct("event_time", "trip_id", "vehicle_id", "progress_pct", "latitude", "longitude")
-    now, horizon = slot_of("event_time", slot_s), slot_of(F.col("event_time") + seconds(window_s), slot_s)
+    now = slot_of("event_time", slot_s)
+    horizon = slot_of(F.col("event_time") + seconds(window_s), slot_s)
     later = fixes.select(fix.alias("later"), now.alias("slot"))
     earlier = fixes.select(fix.alias("earlier"), F.explode(F.sequence(now, horizon)).alias("slot"))
     later, earlier = share_out(
@@ -47,12 +48,14 @@ def _contacts(fixes: DataFrame, radius_km: float, window_s: int) -> DataFrame:
 
 def _distinct_percents(column: str) -> str:
     """Count distinct values from 0 to 100 in two bit masks, which needs no second shuffle."""
-    halves = (f"bit_or(if({column} DIV 64 = {half}, shiftleft(1L, {column} % 64), 0))" for half in (0, 1))
+    halves = (
+        f"bit_or(if({column} DIV 64 = {half}, shiftleft(1L, {column} % 64), 0))" for half in (0, 1)
+    )
     return " + ".join(f"bit_count({mask})" for mask in halves)
 
 
 def encounters(fixes: DataFrame, radius_km: float = 0.1, window_s: int = 60) -> DataFrame:
-    """One row per pair of trips with stored fixes within ``radius_km`` and ``window_s`` of each other."""
+    """One row per pair of trips whose stored fixes come within ``radius_km`` and ``window_s``."""
     return (
         _contacts(fixes, radius_km, window_s)
         .groupBy(F.col("a.trip_id").alias("trip_a"), F.col("b.trip_id").alias("trip_b"))
@@ -68,7 +71,7 @@ def encounters(fixes: DataFrame, radius_km: float = 0.1, window_s: int = 60) ->
 
 
 def convoys(met: DataFrame, min_stages: int = 5) -> DataFrame:
-    """Group the trips that ``encounters`` link over at least ``min_stages`` percents of progress."""
+    """Group the trips that ``encounters`` link at ``min_stages`` or more percents of progress."""
     together = met.where(F.least("stages_a", "stages_b") >= min_stages)
     links = materialize(together.select("trip_a", "trip_b"))
     trips = (

@@ -20,7 +20,8 @@ def double_bookings(extents: DataFrame) -> DataFrame:
     """Per trip that overlaps others of its vehicle: how many, and the earliest started of them."""
     marks = f"""if(started_at = ended_at,
         array(struct(started_at AS time, {_WHOLE_TRIP} AS kind)),
-        array(struct(started_at AS time, {_START} AS kind), struct(ended_at AS time, {_END} AS kind)))"""
+        array(struct(started_at AS time, {_START} AS kind),
+              struct(ended_at AS time, {_END} AS kind)))"""
     events = extents.selectExpr("vehicle_id", "trip_id", "started_at", f"inline({marks})")
     opens, closes = F.col("kind") != _END, F.col("kind") != _START
     trip = F.struct("started_at", "trip_id")
@@ -28,12 +29,16 @@ def double_bookings(extents: DataFrame) -> DataFrame:
     # Sweeping backwards, each event learns about the starts and ends that come after it.
     sweep = Ordering.of(events, ["vehicle_id"], ["time", "kind", "trip_id"]).reversed()
     events = sweep.running_sum(events, starts=opens.cast("int"), ends=closes.cast("int"))
-    events = sweep.min_before(events, outlasting=F.when(closes, trip), following=F.when(opens, trip))
+    events = sweep.min_before(
+        events, outlasting=F.when(closes, trip), following=F.when(opens, trip)
+    )
 
     # A trip overlaps those that end after its start, less those that start after its end.
     ending_later = F.when(opens, F.col("ends") - 1).otherwise(0)
     starting_later = F.when(closes, F.col("starts") - opens.cast("int")).otherwise(0)
-    earliest_other = F.expr("if(outlasting.trip_id = trip_id, following.trip_id, outlasting.trip_id)")
+    earliest_other = F.expr(
+        "if(outlasting.trip_id = trip_id, following.trip_id, outlasting.trip_id)"
+    )
     return (
         events.groupBy("trip_id", "vehicle_id")
         .agg(
@@ -48,12 +53,13 @@ def turnarounds(extents: DataFrame) -> DataFrame:
     """Per trip, the idle time and empty distance since the same vehicle's previous trip."""
     finish = F.expr("struct(trip_id, ended_at, last_fix, arrived_at IS NOT NULL AS arrived)")
     order = Ordering.of(extents, ["vehicle_id"], ["started_at", "trip_id"])
+    reposition_km = distance_km(position_of("previous.last_fix"), position_of("first_fix"))
     return order.lag(extents, previous=finish).select(
         "trip_id",
         "vehicle_id",
         F.col("previous.trip_id").alias("previous_trip_id"),
         seconds_between("previous.ended_at", "started_at").alias("idle_s"),
-        distance_km(position_of("previous.last_fix"), position_of("first_fix")).alias("reposition_km"),
+        reposition_km.alias("reposition_km"),
         F.col("previous.arrived").alias("previous_arrived"),
     )
 
@@ -75,7 +81,11 @@ def hourly_concurrency(extents: DataFrame) -> DataFrame:
         .withColumn("hour_start", floor_time("time", HOUR))
         .withColumn("rise", F.sum(F.expr("started - ended")).over(within_hour) + F.col("ended"))
         .groupBy("hour_start")
-        .agg(*totals, F.max("rise").alias("rise"), F.expr("min_by(time, struct(-rise, time)) AS time"))
+        .agg(
+            *totals,
+            F.max("rise").alias("rise"),
+            F.expr("min_by(time, struct(-rise, time)) AS time"),
+        )
     )
     order = Ordering.of(hours, [], ["hour_start"])
     return order.running_sum(hours, active_after=F.expr("started - ended")).selectExpr(

@@ -13,7 +13,7 @@ from waylake.plans.trips.tracks import Tracks
 
 
 def model_history(fixes: DataFrame) -> DataFrame:
-    """A versioned dimension: one row per run of a vehicle's stored fixes that report the same model.
+    """A versioned dimension: one row per run of a vehicle's stored fixes with the same model.
 
     Case and padding do not start a version. ``valid_to`` is null in each vehicle's current one.
     """
@@ -50,7 +50,10 @@ def daily_usage(tracks: Tracks, vehicles: DataFrame, moving_kmh: float = 3) -> D
             F.expr(f"sum(if(plausible AND speed_kmh > {moving_kmh}, duration_s, 0)) AS moving_s"),
         )
         .groupBy("vehicle_id", "event_date")
-        .agg(F.count("*").alias("trip_count"), *(F.sum(n).alias(n) for n in ("fixes", "km", "moving_s")))
+        .agg(
+            F.count("*").alias("trip_count"),
+            *(F.sum(n).alias(n) for n in ("fixes", "km", "moving_s")),
+        )
     )
     return _with_registered_model(days, vehicles).select(
         "vehicle_id",

@@ -16,7 +16,7 @@ def payload_text() -> Column:
 
 
 def with_event(messages: DataFrame) -> DataFrame:
-    """Add ``event``, the six fields as text; the struct is null unless the value is a JSON object."""
+    """Add ``event``, the six fields as text; it is null unless the value is a JSON object."""
     schema = text_columns((*EVENT_FIELDS, _UNREAD))
     parsed = F.from_json(payload_text(), schema, {"columnNameOfCorruptRecord": _UNREAD})
     event = F.col("event")
@@ -47,7 +47,9 @@ def encode_messages(events: DataFrame) -> DataFrame:
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that are empty, malformed or incomplete, unchanged but for added diagnostics."""
     parts = {"key": "key", **{name: f"event.{name}" for name in EVENT_FIELDS}}
-    lacking = (F.expr(f"if(octet_length({part}) > 0, NULL, '{name}')") for name, part in parts.items())
+    lacking = (
+        F.expr(f"if(octet_length({part}) > 0, NULL, '{name}')") for name, part in parts.items()
+    )
     reason = (
         F.when(F.col("value_bytes") == 0, "empty")
         .when(F.col("event").isNull(), "malformed")

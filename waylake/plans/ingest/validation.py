@@ -23,7 +23,7 @@ FAULTS = {
 
 
 def inspect_rows(landing: DataFrame) -> DataFrame:
-    """Add typed ``lat``, ``lon``, ``event_time`` and ``progress_pct``, and a ``reason`` if invalid."""
+    """Add typed ``lat``, ``lon``, ``event_time`` and ``progress_pct``, and any ``reason``."""
     typed = with_computed(
         landing,
         lat=to_number("latitude"),

@@ -24,13 +24,14 @@ _MIN_PEERS = 50
 
 
 def trip_traits(tracks: Tracks, trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per trip with fixes, its ``TRAITS`` and its route's ``length_km``; null where unmeasurable."""
+    """Per trip with fixes, its ``TRAITS`` and its route's ``length_km``; null where unknown."""
     tracks, routes = tracks.stored(), materialize(routes)
-    moving, standing = "plausible AND speed_kmh > 3", "plausible AND speed_kmh <= 3"
+    moving = "plausible AND speed_kmh > 3"
+    moving_s = f"sum(if({moving}, duration_s, 0))"
     driving = (
-        f"try_divide(3600 * sum(if({moving}, km, 0)), sum(if({moving}, duration_s, 0))) AS moving_kmh",
+        f"try_divide(3600 * sum(if({moving}, km, 0)), {moving_s}) AS moving_kmh",
         "max(speed_kmh) FILTER (WHERE plausible) AS top_kmh",
-        f"try_divide(sum(if({standing}, duration_s, 0)), sum(if(plausible, duration_s, 0))) AS stopped_share",
+        f"1 - try_divide({moving_s}, sum(if(plausible, duration_s, 0))) AS stopped_share",
         "double(max(duration_s)) AS longest_silence_s",
         "try_divide(count(km) - count_if(plausible), count(km)) AS implausible_share",
     )
@@ -38,7 +39,12 @@ def trip_traits(tracks: Tracks, trips: DataFrame, routes: DataFrame) -> DataFram
         "trip_id", "off_route / fixes AS off_route_share"
     )
     lengths = routes.select("route_id", length_km().alias("length_km"))
-    planned = trips.select("trip_id", "route_id").distinct().join(lengths, "route_id").drop("route_id")
+    planned = (
+        trips.select("trip_id", "route_id")
+        .distinct()
+        .join(lengths, "route_id")
+        .drop("route_id")
+    )
     traits = tracks.steps().groupBy("trip_id").agg(*map(F.expr, driving))
     return traits.join(straying, "trip_id", "left").join(planned, "trip_id", "left")
 
@@ -50,14 +56,19 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     from that median to their 5th or 95th percentile. The score is the length of the vector of
     deviations: near 1 for an ordinary trip, and above 3 for one that is worth a look.
     """
-    traits = materialize(traits.withColumn("band", F.floor(F.log(3.0, F.greatest("length_km", F.lit(1))))))
+    traits = materialize(
+        traits.withColumn("band", F.floor(F.log(3.0, F.greatest("length_km", F.lit(1)))))
+    )
     values = traits.unpivot(["trip_id", "band"], list(TRAITS), "trait", "value").dropna()
     usual = F.percentile_approx("value", [0.05, 0.5, 0.95])
-    of_peers = values.groupBy("trait", "band").agg(F.when(F.count("*") >= _MIN_PEERS, usual).alias("peers"))
+    of_peers = values.groupBy("trait", "band").agg(
+        F.when(F.count("*") >= _MIN_PEERS, usual).alias("peers")
+    )
     of_fleet = values.groupBy("trait").agg(usual.alias("fleet"))
 
     low, median, high = (F.coalesce("peers", "fleet")[i] for i in range(3))
-    least_spread = F.create_map(*(F.lit(part) for trait in TRAITS.items() for part in trait))[F.col("trait")]
+    least_spreads = F.create_map(*(F.lit(part) for trait in TRAITS.items() for part in trait))
+    least_spread = least_spreads[F.col("trait")]
     spread = F.when(F.col("value") > median, high - median).otherwise(median - low)
     scores = (
         values.join(of_peers, ["trait", "band"])

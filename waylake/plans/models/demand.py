@@ -18,15 +18,23 @@ WEEK_HOURS = 168
 KM_PER_DEGREE_EAST = 85.18
 
 
-def forecast_week(trips: DataFrame, geocoder: Geocoder, start: datetime, history_weeks: int = 3) -> DataFrame:
-    """Forecast and actual requests per province and hour, for the week from the whole hour ``start``.
+def forecast_week(
+    trips: DataFrame, geocoder: Geocoder, start: datetime, history_weeks: int = 3
+) -> DataFrame:
+    """Forecast and actual requests per province and hour, for the week from the hour ``start``.
 
     Counts per province and hour are too sparse to extrapolate one by one. The forecast is the
     Poisson fit of three factors instead: the province, the hour of the day, and the kind of day.
     """
     first = slot_of(moment(start), HOUR)
-    requests = trips.select("trip_id", "requested_at", *(finite(name).alias(name) for name in START))
-    requests = requests.dropna().distinct().withColumn("hour", slot_of("requested_at", HOUR) - first)
+    requests = trips.select(
+        "trip_id", "requested_at", *(finite(name).alias(name) for name in START)
+    )
+    requests = (
+        requests.dropna()
+        .distinct()
+        .withColumn("hour", slot_of("requested_at", HOUR) - first)
+    )
     counts, learned = materialize_with(
         geocoder.locate(requests, START, province="province")
         .where(F.col("hour").between(-history_weeks * WEEK_HOURS, WEEK_HOURS - 1))
@@ -39,9 +47,12 @@ def forecast_week(trips: DataFrame, geocoder: Geocoder, start: datetime, history
     history = counts.where("hour < 0").withColumns(calendar)
 
     def share(factor: str) -> DataFrame:
-        return history.groupBy(factor).agg((F.sum("actual") / learned["total"]).alias(f"{factor}_share"))
+        return history.groupBy(factor).agg(
+            (F.sum("actual") / learned["total"]).alias(f"{factor}_share")
+        )
 
-    per_day = F.lit(learned["total"]) / (F.when(F.col("is_weekend"), 2).otherwise(5) * history_weeks)
+    days_of_its_kind = F.when(F.col("is_weekend"), 2).otherwise(5) * history_weeks
+    per_day = F.lit(learned["total"]) / days_of_its_kind
     forecast = per_day * F.expr("province_share * hour_of_day_share * is_weekend_share")
     return (
         share("province")
@@ -56,7 +67,7 @@ def forecast_week(trips: DataFrame, geocoder: Geocoder, start: datetime, history
 
 
 def place_depots(trips: DataFrame, depots: int = 12) -> DataFrame:
-    """Depots that minimise the squared distance from the trips' starts, each with what it serves."""
+    """Depots that minimise the squared distance from the trips' starts, with what each serves."""
     starts = trips.select("trip_id", *START).where(is_on_globe(START)).distinct()
     points = starts.selectExpr(
         f"start_lat * {KM_PER_DEGREE}D AS y", f"start_lon * {KM_PER_DEGREE_EAST}D AS x"

@@ -15,7 +15,7 @@ from waylake.scratch import materialize
 def predict_next_localities(
     tracks: Tracks, geocoder: Geocoder, cutoff: datetime, memory: int = 5
 ) -> DataFrame:
-    """Per visit of the trips started from ``cutoff`` on, the predicted and the actual next locality.
+    """Per visit of the trips started from ``cutoff`` on, the predicted and actual next locality.
 
     A history is a trip's last one to ``memory`` localities, and knows where the trip began. The
     prediction is what most often followed the longest such history that earlier trips share.
@@ -26,8 +26,12 @@ def predict_next_localities(
     for depth in range(1, memory):
         visits = tracks.order.lag(visits, **{f"back_{depth}": recent[-1]})
         recent.append(f"back_{depth}")
-    histories = F.array(*(F.xxhash64(F.lit(depth), *recent[: depth + 1]) for depth in range(memory)))
-    eras = tracks.extents().select("trip_id", (F.col("started_at") < moment(cutoff)).alias("is_past"))
+    histories = F.array(
+        *(F.xxhash64(F.lit(depth), *recent[: depth + 1]) for depth in range(memory))
+    )
+    eras = tracks.extents().select(
+        "trip_id", (F.col("started_at") < moment(cutoff)).alias("is_past")
+    )
     visit = ["trip_id", "visit_no", "locality", "actual_next"]
     visits = materialize(visits.select(*visit, histories.alias("histories")).join(eras, "trip_id"))
     visits = visits.select(*visit, "is_past", F.posexplode("histories").alias("depth", "history"))

@@ -23,16 +23,24 @@ def _bookings(inputs: Inputs) -> DataFrame:
     return trip_outcomes.booking_facts(inputs["trips"], inputs["vehicles"], routes)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Predict a trip's real duration when it is requested, improving on the routing service's plan."""
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Predict a trip's real duration at booking, improving on the routing service's plan."""
     inputs = Inputs(spark, data_dir)
-    return trip_outcomes.predict_durations(_bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff)
+    return trip_outcomes.predict_durations(
+        _bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff
+    )
 
 
-def remaining_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def remaining_time_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Predict the time left to arrival at every position of a running trip."""
     inputs = Inputs(spark, data_dir)
-    return trip_outcomes.predict_remaining_times(Tracks.from_inputs(inputs), _bookings(inputs), cutoff)
+    return trip_outcomes.predict_remaining_times(
+        Tracks.from_inputs(inputs), _bookings(inputs), cutoff
+    )
 
 
 def unfinished_trip_model(
@@ -40,16 +48,22 @@ def unfinished_trip_model(
 ) -> DataFrame:
     """Predict at booking which trips risk never reporting their arrival."""
     inputs = Inputs(spark, data_dir)
-    return trip_outcomes.predict_unfinished(_bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff)
+    return trip_outcomes.predict_unfinished(
+        _bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff
+    )
 
 
-def next_locality_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def next_locality_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Predict the next locality a vehicle will enter from where it has been."""
     inputs = Inputs(spark, data_dir)
     return predict_next_localities(Tracks.from_inputs(inputs), Geocoder.from_inputs(inputs), cutoff)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+) -> DataFrame:
     """Forecast a week of hourly trip requests per province, to position vehicles in advance."""
     inputs = Inputs(spark, data_dir)
     return demand.forecast_week(inputs["trips"], Geocoder.from_inputs(inputs), cutoff)

@@ -1,4 +1,4 @@
-"""How long a trip will take, how long it still has to go, and whether it will report its arrival."""
+"""How long a trip will take, how long it still has to go, and whether it will report arriving."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +14,7 @@ from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import FIX_KEY
 from waylake.scratch import materialize
 
-# Vehicle models are hashed into this many indicators, so new and unlisted ones need no special case.
+# Vehicle models are hashed into this many indicators, so new ones need no special case.
 _MODEL_BUCKETS = 128
 
 # Stand-ins for the length of an unknown route, and for a duration with nothing to learn from.
@@ -55,7 +55,7 @@ def _score_with_vehicle(rows: DataFrame, score: Column, effects: DataFrame) -> D
 
 @dataclass(frozen=True, eq=False)
 class DurationModel:
-    """The log of real over planned duration, from time of week, route, model and the vehicle's habits."""
+    """The log of real over planned duration, from time of week, route, model and vehicle."""
 
     overrun: Column
     vehicle_effects: DataFrame
@@ -72,7 +72,7 @@ class DurationModel:
         return cls(fitted, group_effects(examples, "vehicle_id", residual, F.lit(1), prior=3))
 
     def predict(self, bookings: DataFrame) -> DataFrame:
-        """``trip_id``, ``planned_seconds`` and ``predicted_seconds`` of the bookings with a plan."""
+        """``trip_id``, ``planned_seconds`` and ``predicted_seconds`` of bookings with a plan."""
         planned = bookings.where("planned_seconds > 0")
         scored = _score_with_vehicle(planned, self.overrun, self.vehicle_effects)
         predicted = F.col("planned_seconds") * F.exp(clip(F.col("score"), 3.0))
@@ -87,7 +87,7 @@ def predict_durations(bookings: DataFrame, extents: DataFrame, cutoff: datetime)
 
 
 def predict_unfinished(bookings: DataFrame, extents: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``risk`` that a trip requested from ``cutoff`` on never reports its arrival, and the truth."""
+    """The ``risk`` that a trip requested from ``cutoff`` on never arrives, and the truth."""
     outcomes = extents.selectExpr("trip_id", "arrived_at IS NULL AS unfinished")
     driven = materialize(bookings.join(outcomes, "trip_id"))
     is_past = F.col("requested_at") < moment(cutoff)
@@ -131,4 +131,6 @@ def predict_remaining_times(tracks: Tracks, bookings: DataFrame, cutoff: datetim
     misjudged = clip(F.log(left_s) - F.log(first_guess), 3.0)
     correction = fit_robust(examples, features, misjudged, _NOISE, passes=2)
     predicted = first_guess * F.exp(clip(correction, 3.0))
-    return fixes.where(~is_past).select(*FIX_KEY, "elapsed_s", predicted.alias("predicted_remaining_s"))
+    return fixes.where(~is_past).select(
+        *FIX_KEY, "elapsed_s", predicted.alias("predicted_remaining_s")
+    )

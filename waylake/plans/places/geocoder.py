@@ -33,7 +33,10 @@ class Geocoder:
 
     @classmethod
     def of(
-        cls, gazetteer: DataFrame, tie_break: Sequence[str] = FILE_ORDER, unknown: str = UNKNOWN_PLACE
+        cls,
+        gazetteer: DataFrame,
+        tie_break: Sequence[str] = FILE_ORDER,
+        unknown: str = UNKNOWN_PLACE,
     ) -> "Geocoder":
         """The exact geocoder: no distance limit, and no check that coordinates are in range."""
         return cls(NearestIndex.build(gazetteer, tie_break), unknown)

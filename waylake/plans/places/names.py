@@ -15,7 +15,9 @@ MAX_EDITS = 2
 SAME_TOWN_KM = 2.0
 
 
-def match_destinations(trips: DataFrame, places: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def match_destinations(
+    trips: DataFrame, places: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Per trip, the place its typed destination most likely means; nulls if none is close.
 
     The fewest edits win, then the place nearest the requested end, then the first in the dump.
@@ -23,7 +25,9 @@ def match_destinations(trips: DataFrame, places: DataFrame, max_edits: int = MAX
     """
     request = F.struct(fold_name("dest_name").alias("typed"), *(finite(c).alias(c) for c in END))
     requests = materialize(
-        trips.select("trip_id", "dest_name", *END).distinct().select("trip_id", request.alias("request"))
+        trips.select("trip_id", "dest_name", *END)
+        .distinct()
+        .select("trip_id", request.alias("request"))
     )
     named = materialize(
         located(places.where("name IS NOT NULL")).select(
@@ -43,7 +47,9 @@ def match_destinations(trips: DataFrame, places: DataFrame, max_edits: int = MAX
         .withColumn("km", distance_km(END, PLACE))
     )
     chosen = least_per(candidates, ["request"], ["km", "line_no", "place_name", "edits"])
-    return requests.join(chosen, "request", "left").select("trip_id", "line_no", "place_name", "edits")
+    return requests.join(chosen, "request", "left").select(
+        "trip_id", "line_no", "place_name", "edits"
+    )
 
 
 def duplicate_localities(places: DataFrame, within_km: float = SAME_TOWN_KM) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Gazetteer and geocoding jobs over a folder of input tables. Those that write use a temporary lake."""
+"""Gazetteer and geocoding jobs over a folder of input tables, writing to a temporary lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +86,9 @@ def approx_nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each fix with a locality at most 500 metres farther away than its nearest."""
     inputs = Inputs(spark, data_dir)
     geocoder = Geocoder.approximate(gazetteer_of(inputs), slack_km=0.5)
-    fixes = geocoder.locate(fixes_of(inputs["landing_positions"]), line_no="line_no", locality="label")
+    fixes = geocoder.locate(
+        fixes_of(inputs["landing_positions"]), line_no="line_no", locality="label"
+    )
     return fixes.select("trip_id", "progress_pct", "event_time", "line_no", "locality")
 
 

@@ -40,7 +40,9 @@ class VersionedGazetteer:
     rules: GazetteerRules
 
     @classmethod
-    def in_lake(cls, spark: SparkSession, lake: Lake, rules: GazetteerRules) -> "VersionedGazetteer":
+    def in_lake(
+        cls, spark: SparkSession, lake: Lake, rules: GazetteerRules
+    ) -> "VersionedGazetteer":
         return cls(KeyedTable(spark, f"{lake.static}/places", _SCHEMA, ("geonameid",)), rules)
 
     def reset(self, place_lines: DataFrame) -> None:
@@ -77,7 +79,9 @@ class VersionedGazetteer:
         return self.localities().withColumn("is_addition", F.isnull("first_line"))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        versions = versions.where("geonameid IS NOT NULL").withColumn("version", F.struct(*_VERSION))
+        versions = versions.where("geonameid IS NOT NULL").withColumn(
+            "version", F.struct(*_VERSION)
+        )
         winners = materialize(greatest_per(versions, ["geonameid"], ["version", *_CONTENT]))
         localities = self.rules.localities(winners, "geonameid").select(
             "geonameid", F.struct(*LOCALITY_VALUES).alias("locality")

@@ -9,10 +9,8 @@ Spark finds the candidates by a spatial join and cuts the tracks into short wind
 Each region's windows are decoded together with only the roads that they can need.
 """
 
-import heapq
 import itertools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.geo import PLACE, POSITION, distance_km, position_of
+from waylake.operators import viterbi
 from waylake.operators.local_graph import LocalGraph, as_points
 from waylake.operators.proximity import radius_join, with_cell, with_cells_in_reach
 from waylake.operators.skew import share_out
@@ -28,163 +27,114 @@ from waylake.plans.trips.episodes import with_spike_flag
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import FIX_KEY, TRACK_ORDER
 from waylake.scratch import materialize
-from waylake.settings import BUCKET_ROWS
+from waylake.settings import BLOCK_ROWS
 
 # A fix's candidates lie within this distance, and at most this much farther than its nearest.
 SNAP_KM, CANDIDATE_MARGIN_KM = 0.15, 0.05
 
-# A fix this far from its road point costs as much as driving this far.
-NOISE_KM = 0.03
-
-# A single fix is passed over as an outlier if that saves more than this much driving.
-OUTLIER_KM = 1.0
-
-# No path is claimed between fixes farther apart than this, or by a way this much longer than direct.
-MAX_BRIDGE_KM = 200.0
-DETOUR_FACTOR, DETOUR_KM = 3.0, 2.0
-
-# Consecutive fixes that may be passed over because no road leads to them.
-_MAX_SKIPPED = 3
-
+# The sides of a region and of the cells in which roads are sent to it, and a window's most fixes.
 _REGION_KM, _ROAD_CELL_KM, _WINDOW_FIXES = 100.0, 5.0, 256
 
-# Per road point, its least cost so far and the trail that reached it. A trail is a chain of the
-# earlier trail, a fix, that fix's offset, and the points driven to reach it.
-_Frontier = dict[int, tuple[float, tuple]]
-
-
-def _advance(roads: LocalGraph, frontier: _Frontier, fix: int, goals: dict, direct_km: float) -> _Frontier:
-    """One step of Viterbi's algorithm, as a single search from all points of the frontier."""
-    queue = sorted((cost, node, -1) for node, (cost, _) in frontier.items())
-    limit = queue[0][0] + DETOUR_FACTOR * direct_km + DETOUR_KM
-    came_from, reached = {}, {}
-    while queue and queue[0][0] <= limit:
-        cost, node, parent = heapq.heappop(queue)
-        if node in came_from:
-            continue
-        came_from[node] = parent
-        if node in goals:
-            way, origin = [], node
-            while came_from[origin] >= 0:
-                way.append(origin)
-                origin = came_from[origin]
-            total = cost + goals[node] ** 2 / NOISE_KM
-            reached[node] = total, (frontier[origin][1], fix, goals[node], way[::-1])
-            limit = min(limit, total + OUTLIER_KM) if len(reached) < len(goals) else -1
-        for onward, km in roads.arcs(node):
-            if onward not in came_from:
-                heapq.heappush(queue, (cost + km, onward, node))
-    return reached
-
-
-def _decode(roads: LocalGraph, goals: list[dict], legs_km: list[float]) -> Iterator[tuple]:
-    """Match consecutive fixes, each given as the offsets of its candidate points.
-
-    Yields each matched fix's index, whether it opens a path, its offset, and the way to it.
-    """
-    start = 0
-    while start < len(goals):
-        frontier = {n: (km**2 / NOISE_KM, (None, start, km, [n])) for n, km in goals[start].items()}
-        last, direct_km, passed_over = start, 0.0, {}
-        for fix in range(start + 1, len(goals)):
-            direct_km += legs_km[fix]
-            if fix - last > _MAX_SKIPPED + 1 or direct_km > MAX_BRIDGE_KM:
-                break
-            if reached := _advance(roads, passed_over | frontier, fix, goals[fix], direct_km):
-                passed_over = {n: (cost + OUTLIER_KM, trail) for n, (cost, trail) in frontier.items()}
-                frontier, last, direct_km = reached, fix, 0.0
-        trail = min(frontier.values(), key=lambda state: state[0])[1]
-        while trail:
-            trail, fix, offset_km, way = trail
-            yield fix, trail is None, offset_km, way
-        start = last + 1
-
-
-def _decode_region(windows: pa.Table, edges: pa.Table) -> pa.Table:
-    """Match a region's windows. Their end fixes keep the nearest point, so that windows join up."""
-    listed = windows["fixes"].combine_chunks()
-    fixes = listed.flatten()
-    options = fixes.field("options").flatten()
-    roads = LocalGraph(edges, as_points(options.field("lon"), options.field("lat")))
-    offsets_km, bounds = options.field("distance_km").to_numpy(), fixes.field("options").offsets.to_numpy()
-    legs_km, is_entry = fixes.field("leg_km").to_numpy(), np.asarray(fixes.field("is_entry"))
-
-    matches = []
-    for first, end in itertools.pairwise(listed.offsets.to_pylist()):
-        spans = [slice(*span) for span in itertools.pairwise(bounds[first : end + 1])]
-        spans[0], spans[-1] = (slice(spans[i].start, spans[i].start + 1) for i in (0, -1))
-        goals = [dict(zip(roads.nodes[span].tolist(), offsets_km[span].tolist())) for span in spans]
-        decoded = _decode(roads, goals, legs_km[first:end].tolist())
-        matches += [(first + fix, *match) for fix, *match in decoded if not is_entry[first + fix]]
-
-    rows, opens_path, offset_km, ways = zip(*matches) if matches else [()] * 4
-    points = roads.points[np.fromiter(itertools.chain.from_iterable(ways), int)]
-    way_bounds = np.cumsum([0, *map(len, ways)], dtype=np.int32)
-    matched = pa.Table.from_struct_array(fixes.take(np.array(rows, int))).select(list(TRACK_ORDER))
-    return pa.table(
-        {
-            "trip_id": windows["trip_id"].take(listed.value_parent_indices().take(np.array(rows, int))),
-            **dict(zip(TRACK_ORDER, matched.columns)),
-            "opens_path": np.array(opens_path, bool),
-            "offset_km": np.array(offset_km, float),
-            "lons": pa.ListArray.from_arrays(way_bounds, points.real),
-            "lats": pa.ListArray.from_arrays(way_bounds, points.imag),
-        }
-    )
+_STRETCHES = """trip_id string, progress_pct int, event_time timestamp_ntz, opens_path boolean,
+    offset_km double, lons array<double>, lats array<double>"""
 
 
-def _windows(tracks: Tracks, points: DataFrame) -> DataFrame:
-    """Runs of a trip's snappable ``fixes`` in one ``region``, each led by the fix before, if any.
+def _snapped_fixes(tracks: Tracks, points: DataFrame) -> DataFrame:
+    """The fixes that say something about the path, with their ``options``, nearest first.
 
-    A standing vehicle's fixes add nothing to its path, so only the first in each small cell is used.
+    A standing vehicle adds nothing to its path, so only its first fix in a small cell is used.
     """
-    fixes = with_cell(with_spike_flag(tracks), POSITION, NOISE_KM, "spot")
-    fixes = with_cell(fixes, position_of("before"), NOISE_KM, "last_spot")
-    believed = fixes.where("NOT is_spike AND spot IS DISTINCT FROM last_spot").select(*FIX_KEY, *POSITION)
+    fixes = with_cell(with_spike_flag(tracks), POSITION, viterbi.NOISE_KM, "spot")
+    fixes = with_cell(fixes, position_of("before"), viterbi.NOISE_KM, "last_spot")
+    telling = fixes.where("NOT is_spike AND spot IS DISTINCT FROM last_spot")
     options = f"filter(near, p -> p.distance_km <= near[0].distance_km + {CANDIDATE_MARGIN_KM})"
-    snapped = (
-        radius_join(believed, POSITION, points, PLACE, SNAP_KM)
-        .groupBy(*believed.columns)
+    return (
+        radius_join(telling, POSITION, points, PLACE, SNAP_KM)
+        .groupBy(*FIX_KEY, *POSITION)
         .agg(F.expr("sort_array(collect_list(struct(distance_km, lon, lat))) AS near"))
-        .selectExpr(*believed.columns, f"{options} AS options")
+        .selectExpr(*FIX_KEY, *POSITION, f"{options} AS options")
     )
 
+
+def _windows(tracks: Tracks, points: DataFrame) -> DataFrame:
+    """Runs of a trip's snapped ``fixes`` in one ``region``, each led by the fix before, if any."""
+
     def described(leg_km: Column, is_entry: bool) -> Column:
         extras = leg_km.alias("leg_km"), F.lit(is_entry).alias("is_entry")
         return F.struct(*TRACK_ORDER, *POSITION, "region", "options", *extras)
 
-    fixes = with_cell(snapped, POSITION, _REGION_KM, "region")
+    fixes = with_cell(_snapped_fixes(tracks, points), POSITION, _REGION_KM, "region")
     fixes = tracks.order.lag(fixes, previous=described(F.lit(0.0), is_entry=True))
     enters = F.expr("int(region IS DISTINCT FROM previous.region)")
     fixes = tracks.order.running_sum(fixes, fix_no=F.lit(1), passage_no=enters)
-    fix = described(F.coalesce(distance_km(position_of("previous"), POSITION), F.lit(0.0)), is_entry=False)
+
+    leg_km = F.coalesce(distance_km(position_of("previous"), POSITION), F.lit(0.0))
     entry = F.array_compact(F.array(F.min_by("previous", "fix_no")))
+    own = F.sort_array(F.collect_list(described(leg_km, is_entry=False)))
     return (
         fixes.groupBy("trip_id", "region", "passage_no", F.expr(f"fix_no DIV {_WINDOW_FIXES}"))
-        .agg(F.concat(entry, F.sort_array(F.collect_list(fix))).alias("fixes"))
+        .agg(F.concat(entry, own).alias("fixes"))
         .select("trip_id", "region", "fixes")
     )
 
 
 def _roads_by_region(windows: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges around each region's fixes, out to somewhat beyond the fix before."""
-    reach_km = f"if(leg_km > {MAX_BRIDGE_KM}, 0, 1.2 * leg_km) + {DETOUR_KM}"
-    fixes = with_cell(windows.select(F.inline("fixes")).where("NOT is_entry"), POSITION, _ROAD_CELL_KM)
-    farthest = fixes.groupBy("region", "cell").agg(
-        F.expr(f"max({reach_km}) + {_ROAD_CELL_KM * math.sqrt(2)}D AS reach_km"),
-        F.min(F.struct(*POSITION)).alias("spot"),
+    bridged_km = F.when(F.col("leg_km") <= viterbi.MAX_BRIDGE_KM, F.col("leg_km")).otherwise(0)
+    reach_km = 1.2 * F.max(bridged_km) + viterbi.DETOUR_KM + _ROAD_CELL_KM * math.sqrt(2)
+    fixes = windows.select(F.inline("fixes")).where("NOT is_entry")
+    visited = (
+        with_cell(fixes, POSITION, _ROAD_CELL_KM, "home")
+        .groupBy("region", "home")
+        .agg(reach_km.alias("reach_km"), F.min(F.struct(*POSITION)).alias("spot"))
     )
-    needed = with_cells_in_reach(farthest.drop("cell"), position_of("spot"), _ROAD_CELL_KM, "reach_km")
+    needed = with_cells_in_reach(visited, position_of("spot"), _ROAD_CELL_KM, "reach_km")
     edges = with_cell(edges, ("from_lat", "from_lon"), _ROAD_CELL_KM)
     return edges.join(needed.select("region", "cell").distinct(), "cell").drop("cell")
 
 
+def _decode_region(windows: pa.Table, edges: pa.Table) -> pa.Table:
+    """One row per matched fix of a region's windows, with the road points that lead up to it."""
+    listed = windows["fixes"].combine_chunks()
+    fixes = listed.flatten()
+    options = fixes.field("options").flatten()
+    option_bounds = fixes.field("options").offsets.to_pylist()
+    roads = LocalGraph(edges, as_points(options.field("lon"), options.field("lat")))
+    choices = list(zip(roads.nodes.tolist(), options.field("distance_km").to_numpy().tolist()))
+    legs_km, is_entry = fixes.field("leg_km").to_pylist(), fixes.field("is_entry").to_pylist()
+
+    matches = {}
+    for first, end in itertools.pairwise(listed.offsets.to_pylist()):
+        goals = [dict(choices[a:b]) for a, b in itertools.pairwise(option_bounds[first : end + 1])]
+        # A window's first and last fix keep their nearest point, so that windows join up.
+        for fix in (first, end - 1):
+            goals[fix - first] = dict([choices[option_bounds[fix]]])
+        for match in viterbi.decode(roads, goals, legs_km[first:end]):
+            if not is_entry[first + match.observation]:
+                matches[first + match.observation] = match
+
+    rows, ways = np.fromiter(matches, int), [match.way for match in matches.values()]
+    points = roads.points[np.fromiter(itertools.chain.from_iterable(ways), int)]
+    way_bounds = np.cumsum([0, *map(len, ways)], dtype=np.int32)
+    return pa.table(
+        {
+            "trip_id": windows["trip_id"].take(listed.value_parent_indices().take(rows)),
+            **{name: fixes.field(name).take(rows) for name in TRACK_ORDER},
+            "opens_path": np.array([match.earlier is None for match in matches.values()], bool),
+            "offset_km": np.array([match.offset_km for match in matches.values()], float),
+            "lons": pa.ListArray.from_arrays(way_bounds, points.real),
+            "lats": pa.ListArray.from_arrays(way_bounds, points.imag),
+        }
+    )
+
+
 def match_tracks(tracks: Tracks, routes: DataFrame) -> DataFrame:
     """One row per road point on each trip's way, numbered by ``point_no`` from 1.
 
-    Consecutive points of one ``path_no`` are joined by a road; a trip starts another path only where
-    no believable way leads on. ``progress_pct`` and ``event_time`` name the fix that the point leads
-    up to, and ``offset_km`` is that fix's distance from the point it is matched to, else null.
+    Consecutive points of one ``path_no`` are joined by a road; a trip starts another path only
+    where no believable way leads on. ``progress_pct`` and ``event_time`` name the fix that the
+    point leads up to. ``offset_km`` is that fix's distance from the point it is matched to, and
+    null at the points in between.
     """
     routes = materialize(routes)
     windows = materialize(_windows(tracks, road_points(routes)))
@@ -192,17 +142,13 @@ def match_tracks(tracks: Tracks, routes: DataFrame) -> DataFrame:
         windows,
         materialize(_roads_by_region(windows, road_edges(routes))),
         ["region"],
-        BUCKET_ROWS.get(routes.sparkSession) // 4 + 1,
+        BLOCK_ROWS.get(routes.sparkSession) // _WINDOW_FIXES + 1,
     )
-    schema = """trip_id string, progress_pct int, event_time timestamp_ntz, opens_path boolean,
-        offset_km double, lons array<double>, lats array<double>"""
     groups = windows.groupBy("region", "share").cogroup(edges.groupBy("region", "share"))
+    stretches = groups.applyInArrow(_decode_region, _STRETCHES).withColumn("length", F.size("lons"))
     stretches = tracks.order.running_sum(
-        groups.applyInArrow(_decode_region, schema),
-        path_no=F.col("opens_path").cast("int"),
-        points=F.size("lons"),
+        stretches, path_no=F.col("opens_path").cast("int"), points="length"
     )
-    stretches = stretches.withColumn("length", F.size("lons"))
     return stretches.select("*", F.posexplode(F.arrays_zip("lons", "lats"))).selectExpr(
         "trip_id",
         "path_no",

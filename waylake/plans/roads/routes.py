@@ -38,15 +38,17 @@ def _first_route(documents: DataFrame) -> DataFrame:
     first = F.get("typed.routes", 0)
     declared = route(first["geometry"]["coordinates"], first["duration"])
     salvaged = route(
-        F.from_json(member("geometry.coordinates"), _VERTICES), member("duration").try_cast("double")
+        F.from_json(member("geometry.coordinates"), _VERTICES),
+        member("duration").try_cast("double"),
     )
-    chosen = F.when(F.isnotnull("untyped"), salvaged).when(F.isnotnull("typed") & ~is_misfit, declared)
+    fits = F.isnotnull("typed") & ~is_misfit
+    chosen = F.when(fits, declared).when(F.isnotnull("untyped"), salvaged)
     parsed = with_computed(documents, typed=typed).withColumn("untyped", untyped)
     return with_computed(parsed, route=chosen)
 
 
 def read_routes(documents: DataFrame) -> DataFrame:
-    """One row per document: its ``status``, and for a usable one ``vertices`` and ``planned_seconds``.
+    """Per document its ``status``, and for a usable one ``vertices`` and ``planned_seconds``.
 
     A route is usable if its first entry has a non-empty list of pairs of numbers, longitude first.
     The other statuses are unreadable (no JSON object) and no_geometry.
@@ -70,7 +72,8 @@ def usable_routes(documents: DataFrame) -> DataFrame:
 
 def length_km() -> Column:
     """The great-circle length of ``vertices``."""
-    step = km_sql(haversine_sql(*((f"get(p.{end}, 1)", f"get(p.{end}, 0)") for end in ("start", "end"))))
+    start, end = ("get(p.start, 1)", "get(p.start, 0)"), ("get(p.end, 1)", "get(p.end, 0)")
+    step = km_sql(haversine_sql(start, end))
     return F.expr(f"aggregate({VERTEX_PAIRS}, 0D, (total, p) -> total + {step})")
 
 

@@ -21,7 +21,9 @@ def origin_destination_matrix(extents: DataFrame, geocoder: Geocoder) -> DataFra
     arrived = geocoder.locate(arrived, position_of("first_fix"), origin="label")
     arrived = geocoder.locate(arrived, position_of("last_fix"), destination="label")
     trips = materialize(
-        arrived.select(*pair, "vehicle_id", seconds_between("started_at", "arrived_at").alias("seconds"))
+        arrived.select(
+            *pair, "vehicle_id", seconds_between("started_at", "arrived_at").alias("seconds")
+        )
     )
     counts = trips.groupBy(*pair).agg(
         F.count("*").alias("trip_count"), F.count_distinct("vehicle_id").alias("vehicle_count")
@@ -39,7 +41,7 @@ def origin_destination_matrix(extents: DataFrame, geocoder: Geocoder) -> DataFra
 def frequent_corridors(
     tracks: Tracks, geocoder: Geocoder, max_stages: int = 4, min_trips: int = 3
 ) -> DataFrame:
-    """The sequences of two or more consecutive localities that at least ``min_trips`` trips share."""
+    """The sequences of two or more consecutive localities that ``min_trips`` trips share."""
     stages = [f"stage_{number}" for number in range(1, max_stages + 1)]
     visits = locality_visits(tracks, geocoder).withColumnRenamed("locality", stages[0])
     for stage, following in zip(stages, stages[1:]):
@@ -57,7 +59,7 @@ def frequent_corridors(
 
 
 def locality_graph(tracks: Tracks, geocoder: Geocoder) -> tuple[DataFrame, DataFrame]:
-    """Every visited locality as a ``node``, and the moves from ``source`` to ``target`` as ``weight``.
+    """Each visited locality as a ``node``, and the moves as ``source``, ``target`` and ``weight``.
 
     Both are stored, and their size depends on the gazetteer rather than on the traffic.
     """
@@ -97,7 +99,9 @@ def mobility_zones(nodes: DataFrame, moves: DataFrame, resolution: float = 1.0)
     traffic = (
         moves.join(zones.toDF("source", "from_zone"), "source")
         .join(zones.toDF("target", "to_zone"), "target")
-        .selectExpr("explode(array(source, target)) AS locality", "from_zone = to_zone AS inside", "weight")
+        .selectExpr(
+            "explode(array(source, target)) AS locality", "from_zone = to_zone AS inside", "weight"
+        )
         .groupBy("locality")
         .agg(
             F.expr("sum(if(inside, weight, 0)) AS moves_inside"),

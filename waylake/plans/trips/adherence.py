@@ -26,8 +26,10 @@ def known_durations(extents: DataFrame) -> DataFrame:
     return extents.select("trip_id", duration).where(F.col("duration_s") >= MIN_DURATION_S)
 
 
-def reconcile(trips: DataFrame, vehicles: DataFrame, routes: DataFrame, reports: DataFrame) -> DataFrame:
-    """One ``verdict`` per trip that was booked or heard from: the first thing wrong with it, or ok."""
+def reconcile(
+    trips: DataFrame, vehicles: DataFrame, routes: DataFrame, reports: DataFrame
+) -> DataFrame:
+    """One ``verdict`` per trip that was booked or heard from: its first fault, or ok."""
     heard = (
         reports.groupBy("trip_id", "vehicle_id")
         .count()
@@ -90,7 +92,7 @@ def missing_events(scheduled: DataFrame, reports: DataFrame) -> DataFrame:
 def route_deviation(
     fixes: DataFrame, trips: DataFrame, routes: DataFrame, off_route_km: float = 0.1
 ) -> DataFrame:
-    """Per trip with fixes and one of the usable ``routes``, how far its fixes lie from that route."""
+    """Per trip with fixes and one of the usable ``routes``, how far its fixes lie from it."""
     booked = trips.select("trip_id", "route_id").dropna().distinct()
     points = materialize(fixes.select("trip_id", "progress_pct", *POSITION).join(booked, "trip_id"))
     is_off = F.col("offset_km") > off_route_km

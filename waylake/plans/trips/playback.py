@@ -27,7 +27,13 @@ def minute_positions(tracks: Tracks, max_silence_s: int = 600) -> DataFrame:
         .where(f"plausible AND duration_s <= {max_silence_s}")
         .withColumn("minute", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("minute_at", slot_start("minute", MINUTE))
-        .select("trip_id", "leg_no", "minute_at", *map(interpolated, POSITION), observed.alias("observed"))
+        .select(
+            "trip_id",
+            "leg_no",
+            "minute_at",
+            *map(interpolated, POSITION),
+            observed.alias("observed"),
+        )
     )
 
 

@@ -37,7 +37,9 @@ def locality_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which trips came within 500 metres of which airfields and stations, and when."""
     inputs = Inputs(spark, data_dir)
-    return episodes.site_visits(Tracks.from_inputs(inputs).fixes, split_places(inputs["place_lines"]))
+    return episodes.site_visits(
+        Tracks.from_inputs(inputs).fixes, split_places(inputs["place_lines"])
+    )
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,9 @@ def trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check bookings against reports and registers, to expose silent and misassigned trips."""
     inputs = Inputs(spark, data_dir)
     reports = adherence.all_reports(inputs["landing_positions"], inputs["position_messages"])
-    return adherence.reconcile(inputs["trips"], inputs["vehicles"], inputs["route_documents"], reports)
+    return adherence.reconcile(
+        inputs["trips"], inputs["vehicles"], inputs["route_documents"], reports
+    )
 
 
 def missing_route_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided. Each can be overridden in the Spark configuration."""
+"""Size limits that decide how work is divided. The Spark configuration can override each."""
 
 from dataclasses import dataclass
 

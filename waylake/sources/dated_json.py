@@ -10,7 +10,7 @@ _FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def export_json(records: DataFrame, lake: Lake, layer: str, name: str) -> None:
-    """Append records to the folders of their ``ingest_date``, leaving earlier exports as they are."""
+    """Append records to the folders of their ``ingest_date``, leaving earlier exports alone."""
     if "name" in records.columns:
         raise ValueError("the column 'name' is taken by the data set's name; rename it first")
     (
@@ -22,7 +22,9 @@ def export_json(records: DataFrame, lake: Lake, layer: str, name: str) -> None:
     )
 
 
-def read_json_export(spark: SparkSession, lake: Lake, layer: str, name: str, schema: str) -> DataFrame:
+def read_json_export(
+    spark: SparkSession, lake: Lake, layer: str, name: str, schema: str
+) -> DataFrame:
     """Read one data set back with a declared schema, plus ``ingest_date`` and ``name``."""
     data = f"{lake.layer(layer)}/data"
     # The pattern keeps Spark from taking the log of a stream in the same folder for the file list.

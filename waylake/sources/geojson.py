@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 
 def write_line_features(lines: DataFrame, path: str) -> None:
-    """Write ``coordinates`` (pairs of longitude and latitude) with the other columns as properties."""
+    """Write ``coordinates`` (longitude first) with the other columns as properties."""
     properties = [name for name in lines.columns if name != "coordinates"]
     lines.select(
         F.lit("Feature").alias("type"),

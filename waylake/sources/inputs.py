@@ -26,7 +26,8 @@ class Inputs:
         if name == "route_documents":
             size, cores = total_bytes(self.spark, path), self.spark.sparkContext.defaultParallelism
             if _DOCUMENT_BYTES_PER_TASK < size < cores * _SPLIT_BYTES:
-                return rows.repartition(min(cores, size // _DOCUMENT_BYTES_PER_TASK + 1), "route_id")
+                tasks = min(cores, size // _DOCUMENT_BYTES_PER_TASK + 1)
+                return rows.repartition(tasks, "route_id")
         return rows
 
     def stream(self, name: str) -> DataFrame:

@@ -19,7 +19,9 @@ from waylake.scratch import materialize
 DUMP_MEMBER = "ES.txt"
 
 _LINES_PER_BATCH = 10_000
-_LINE_FIELDS = pa.schema([("member_line", pa.int64()), ("line", pa.string()), ("problem", pa.string())])
+_LINE_FIELDS = pa.schema(
+    [("member_line", pa.int64()), ("line", pa.string()), ("problem", pa.string())]
+)
 
 # What the standard library raises for a damaged, encrypted or wrongly encoded archive.
 _DAMAGE = (
@@ -35,7 +37,9 @@ _DAMAGE = (
 
 
 def _member_text(content: bytes, member: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(zipfile.ZipFile(io.BytesIO(content)).open(member), "utf-8", newline="\n")
+    return io.TextIOWrapper(
+        zipfile.ZipFile(io.BytesIO(content)).open(member), "utf-8", newline="\n"
+    )
 
 
 def _find_problem(content: bytes | None, member: str) -> str | None:

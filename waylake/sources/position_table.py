@@ -60,7 +60,9 @@ class PositionTable:
     @property
     def _schema(self) -> str:
         # A stream that starts on an empty folder misaligns columns unless the partition is last.
-        return text_columns(sorted((*self.columns, _OVERFLOW_ID), key=lambda name: name == PARTITION))
+        return text_columns(
+            sorted((*self.columns, _OVERFLOW_ID), key=lambda name: name == PARTITION)
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch of rows. Use this only on tables that no stream writes."""
@@ -89,7 +91,7 @@ class PositionTable:
         return _as_read(reader.parquet(self.data)).select(*self.columns)
 
     def read(self, *vehicles: str) -> DataFrame:
-        """The table's current rows; if ``vehicles`` are named, only theirs, from only their folders."""
+        """The table's current rows; if ``vehicles`` are named, only their folders are read."""
         if not vehicles:
             return self.read_with_files().drop("file")
         rows = _as_read(self._stored_rows().where(F.col(PARTITION).isin(*vehicles, _OVERFLOW)))
@@ -106,12 +108,14 @@ class PositionTable:
         return functools.reduce(DataFrame.unionByName, scans)
 
     def rewrite(self, files: DataFrame, rows: DataFrame) -> None:
-        """Atomically replace the files named in ``files.file`` by ``rows``, as they are partitioned.
+        """Atomically replace the files named in ``files.file`` by ``rows``, as partitioned.
 
         Run one rewrite of a table at a time.
         """
         folder = f"{self.root}/rewrites/{len(self._rewrites()):06d}-{uuid.uuid4().hex}"
-        _as_stored(rows.select(*self.columns)).write.parquet(f"{folder}/data", partitionBy=PARTITION)
+        _as_stored(rows.select(*self.columns)).write.parquet(
+            f"{folder}/data", partitionBy=PARTITION
+        )
         files.select("file").write.options(**MARK_FINISHED).parquet(f"{folder}/replaced")
 
     def _rewrites(self) -> list[str]:
@@ -133,6 +137,10 @@ class PositionTable:
             if not live:
                 return empty_frame(self.spark, f"{self._schema}, file string")
             if len(live) < len(uris):
-                rows = self.spark.read.schema(self._schema).option("basePath", folder).parquet(*live)
+                rows = (
+                    self.spark.read.schema(self._schema)
+                    .option("basePath", folder)
+                    .parquet(*live)
+                )
         file = F.substring_index("_metadata.file_path", "/", -2)
         return rows.select("*", file.alias("file"))

@@ -27,7 +27,9 @@ class DistinctReports(LiveTable):
         return self._history("table", self.schema, *self.key)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return valid_messages(messages).select(*FIX_COLUMNS, slot_of("event_time", DAY).alias("day"))
+        return valid_messages(messages).select(
+            *FIX_COLUMNS, slot_of("event_time", DAY).alias("day")
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         reports = materialize(batch.distinct())
@@ -93,7 +95,9 @@ class VehicleSessions(LiveTable):
     def apply(self, batch: DataFrame, number: int) -> None:
         # Reports in one slot no longer than the gap always share a session, so they can be merged.
         spans = materialize(
-            batch.groupBy("vehicle_id", "trip_id", slot_of("event_time", self.max_gap_s).alias("slot"))
+            batch.groupBy(
+                "vehicle_id", "trip_id", slot_of("event_time", self.max_gap_s).alias("slot")
+            )
             .agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("ended_at"),
@@ -108,7 +112,9 @@ class VehicleSessions(LiveTable):
         in_reach = F.expr("vehicle_id = vehicle AND ended_at >= earliest AND started_at <= latest")
         reach = reach.withColumnRenamed("vehicle_id", "vehicle")
         reopened = materialize(self.table.read(before=number).join(reach, in_reach, "left_semi"))
-        pieces = spans.withColumn("is_new", F.lit(True)).unionByName(reopened, allowMissingColumns=True)
+        pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
+            reopened, allowMissingColumns=True
+        )
         self.table.replace(number, reopened, self._merge(pieces))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
@@ -122,7 +128,8 @@ class VehicleSessions(LiveTable):
             .groupBy("vehicle_id", F.col("opened_at").alias("started_at"), "trip_id")
             .agg(F.max("ended_at").alias("last_at"), F.sum("reports").alias("reports"))
         )
-        return trips.join(trips.groupBy(*self.key).agg(F.max("last_at").alias("ended_at")), list(self.key))
+        ends = trips.groupBy(*self.key).agg(F.max("last_at").alias("ended_at"))
+        return trips.join(ends, list(self.key))
 
     def read(self) -> DataFrame:
         return (

@@ -79,7 +79,7 @@ class LiveAggregate(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if number < self.table.next_load():
-            # The rows are stored already, but Spark commits its state only if the batch is computed.
+            # A replay has nothing to store, but Spark commits its state only if the batch runs.
             batch.write.format("noop").mode("append").save()
         else:
             self.table.write(number, batch)

@@ -107,5 +107,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_province_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report when trips pass from one province into another, corrected by late reports."""
     inputs = Inputs(spark, data_dir)
-    live = ProvinceCrossings(spark, scratch_folder(spark, "crossings"), Geocoder.from_inputs(inputs))
+    live = ProvinceCrossings(
+        spark, scratch_folder(spark, "crossings"), Geocoder.from_inputs(inputs)
+    )
     return live.catch_up(inputs.stream("landing_positions"))

@@ -20,7 +20,9 @@ class LatestPositions(LiveAggregate):
     needs_geocoder = True
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        report = F.struct("event_time", "progress_pct", *ARRIVAL_ORDER, "trip_id", "model", *POSITION)
+        report = F.struct(
+            "event_time", "progress_pct", *ARRIVAL_ORDER, "trip_id", "model", *POSITION
+        )
         latest = valid_messages(messages).groupBy("vehicle_id").agg(F.max(report).alias("report"))
         return latest.selectExpr("vehicle_id", "report.*", "report.progress_pct < 100 AS busy")
 
@@ -41,7 +43,8 @@ class TripStatus(LiveAggregate):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         at_same_pace = F.try_divide(
-            seconds_between("first_at", "last_at") * F.expr("100 - max_pct"), F.expr("max_pct - min_pct")
+            seconds_between("first_at", "last_at") * F.expr("100 - max_pct"),
+            F.expr("max_pct - min_pct"),
         )
         return (
             inspect_rows(parse_messages(messages, "broker_time"))

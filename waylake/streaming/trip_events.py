@@ -8,7 +8,12 @@ from waylake.functions.geo import END, POSITION, distance_km, is_on_globe
 from waylake.operators.frames import least_per
 from waylake.operators.ordering import Ordering
 from waylake.plans.ingest.messages import parse_messages
-from waylake.plans.ingest.validation import inspect_rows, merge_repeats, valid_messages, valid_reports
+from waylake.plans.ingest.validation import (
+    inspect_rows,
+    merge_repeats,
+    valid_messages,
+    valid_reports,
+)
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import ARRIVAL_ORDER, FIXES
 from waylake.scratch import materialize
@@ -79,10 +84,14 @@ class SilenceAlerts(LiveTable):
         touched = batch.unionByName(aged).select("trip_id").dropna()
         heard = self.heard.read(matching=touched).where("trip_id IS NOT NULL")
         order = Ordering.of(heard, ["trip_id"], ARRIVAL_ORDER)
-        heard = order.lead(order.running_max(heard, max_pct="progress_pct"), resumed_at="broker_time")
+        heard = order.lead(
+            order.running_max(heard, max_pct="progress_pct"), resumed_at="broker_time"
+        )
         too_old = F.coalesce(F.col("resumed_at") - seconds(self.patience_s), deadline)
         silences = heard.where((F.col("max_pct") < 100) & (F.col("broker_time") < too_old))
-        self.table.replace(number, touched, silences.withColumnRenamed("broker_time", "silent_from"))
+        self.table.replace(
+            number, touched, silences.withColumnRenamed("broker_time", "silent_from")
+        )
 
     def _deadline(self, before: int) -> Column:
         """The time before which a last message was too old, ahead of that batch; null at first."""
@@ -117,7 +126,9 @@ class DestinationArrivals(LiveTable):
         return self._history("unclaimed", f"{FIXES}, {_ARRIVAL}", "trip_id")
 
     def prepare(self, trips: DataFrame, messages: DataFrame) -> DataFrame:
-        return trips.select(*self._REQUEST).unionByName(valid_messages(messages), allowMissingColumns=True)
+        return trips.select(*self._REQUEST).unionByName(
+            valid_messages(messages), allowMissingColumns=True
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
