@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from waylake.operators.ordering import Ordering
 from waylake.operators.quantiles import quantile, ranked_values
-from waylake.operators.skew import share_out
+from waylake.operators.skew import attach, share_out
 from waylake.settings import SLICE_ROWS
 
 
@@ -86,3 +86,24 @@ def test_sharing_out_keeps_unlike_pairs_and_spares_most_alike_ones(spark):
     assert_same_rows(*(side.where("kind != other_kind").collect() for side in (pairs, every_pair)))
     assert divided.groupBy("key", "share").count().agg(F.max("count")).first()[0] < 100
     assert pairs.count() < every_pair.count() / 5
+
+
+def test_attaching_an_aggregate_lets_spark_split_the_hot_key(session_with, capsys):
+    spark = session_with(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 9 > 0, -1, id) AS key")
+    sizes = rows.groupBy("key").count()
+
+    def is_split(joined) -> bool:
+        joined.collect()
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    assert is_split(attach(rows, sizes, "key"))
+    assert not is_split(rows.join(sizes, "key"))

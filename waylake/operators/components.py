@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waylake.operators.skew import attach
 from waylake.scratch import materialize, materialize_with
 
 
@@ -38,10 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(edges.mapInPandas(_combine, edges.schema))
     while True:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
+        links = attach(links.distinct(), parents, "high")
         links, measured = materialize_with(
-            links.distinct()
-            .join(parents, "high")
-            .join(parents.toDF("low", "above"), "low", "left"),
+            attach(links, parents.toDF("low", "above"), "low", "left"),
             unsettled=F.expr("count_if(low != parent OR above IS NOT NULL)"),
         )
         if not measured["unsettled"]:
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lifted = links.selectExpr("high", "coalesce(above, low) AS low")
         # Small star: a node and its lesser neighbours all link to the least of them.
         least = lifted.groupBy("high").agg(F.min("low").alias("least"))
-        links = lifted.join(least, "high").selectExpr(
+        links = attach(lifted, least, "high").selectExpr(
             "if(low = least, high, low) AS high", "least AS low"
         )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waylake.functions.geo import PLACE, centroid, distance_km
 from waylake.operators.components import with_component
 from waylake.operators.proximity import radius_join, with_cell
-from waylake.operators.skew import share_out
+from waylake.operators.skew import attach, share_out
 from waylake.scratch import materialize, materialize_counted
 from waylake.settings import BUCKET_ROWS
 
@@ -53,7 +53,7 @@ def _label_core_and_border(spots: DataFrame, radius_km: float, min_points: int)
     is_light = F.col("sum(weight)") < min_points
     thin_cells = spots.groupBy("cell").sum("weight").where(is_light)
     # A spot has only a bounded number of thin cells around it, so these pairs are linear in number.
-    doubtful = spots.join(thin_cells, "cell").select(*_SPOT)
+    doubtful = attach(spots, thin_cells, "cell").select(*_SPOT)
     near = materialize(_pairs(spots.select(*_SPOT, "weight"), doubtful, radius_km))
     fringe = near.groupBy("realm", *_OTHER).sum("weight").where(is_light).select("realm", *_OTHER)
 
@@ -97,7 +97,7 @@ def _label_core(core: DataFrame, radius_km: float) -> DataFrame:
     if hidden is not None:
         cells = with_component(cells, "part", hidden, "whole").withColumn("part", F.col("whole"))
     names = cells.groupBy("part").agg(F.min("first_id").alias("cluster"))
-    named_cells = cells.join(names, "part").select("cell", "cluster")
+    named_cells = attach(cells, names, "part").select("cell", "cluster")
     return core.join(named_cells, "cell").select(*_SPOT, "cluster", F.lit("core").alias("kind"))
 
 
@@ -118,7 +118,7 @@ def _hidden_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFr
         F.max(distance_km(PLACE, ("centre_lat", "centre_lon"))).alias("circle_km")
     )
     facing = materialize(
-        members.join(circles, "other_cell")
+        attach(members, circles, "other_cell")
         .where(distance_km(PLACE, _OTHER) <= F.col("circle_km") + radius_km * (1 + 1e-6))
         .select("cell", "other_cell", "part", *PLACE)
     )

@@ -21,6 +21,7 @@ from waylake.functions.text import finite
 from waylake.operators import cube_grid
 from waylake.operators.cube_grid import COARSEST, FINEST, LEVEL_BIT
 from waylake.operators.frames import with_computed
+from waylake.operators.skew import attach
 from waylake.scratch import materialize, materialize_counted, materialize_with
 from waylake.settings import BLOCK_ROWS, BROADCAST_BYTES
 
@@ -112,7 +113,7 @@ class NearestIndex:
                 "cell", F.explode("candidates").alias("target")
             )
             shares = pending.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("shares"))
-            pending = pending.join(shares, "cell")
+            pending = attach(pending, shares, "cell")
 
         cells = functools.reduce(DataFrame.union, closed)
         if len(closed) > 1:

@@ -124,6 +124,16 @@ class Ordering:
         """Add the least non-null values among the key's earlier rows."""
         return self._running(rows, values, F.min, F.least, -1)
 
+    def total(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
+        """Add the sum over all of the key's rows."""
+        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+        local = F.sum(value).over(self._within_slice().rowsBetween(*whole))
+        if not self.has_hot_keys:
+            return rows.withColumn(name, local)
+        of_slices = F.sum("_summary").over(self._across_slices().rowsBetween(*whole))
+        rows = self._with_carry(rows, F.sum(value), of_slices)
+        return rows.withColumn(name, F.coalesce("_carry", local)).drop("_carry")
+
     def _neighbour(
         self, rows: DataFrame, values: _Values, shift: Callable, pick: Callable
     ) -> DataFrame:

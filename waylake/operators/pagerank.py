@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waylake.operators.skew import attach
 from waylake.scratch import materialize_counted, materialize_with
 from waylake.settings import BLOCK_ROWS
 
@@ -39,7 +40,7 @@ def pagerank(
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares, edge_count = materialize_counted(
-        edges.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
+        attach(edges, totals, "source").selectExpr("source", "target", "weight / total AS share")
     )
     ranks, node_count = materialize_counted(nodes.selectExpr("node", "0D AS rank", "0D AS change"))
     blocks = (edge_count + node_count) // (_EDGES_PER_ROW * BLOCK_ROWS.get(nodes.sparkSession)) + 1

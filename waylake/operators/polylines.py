@@ -14,10 +14,17 @@ from waylake.functions.geo import KM_PER_DEGREE
 from waylake.operators.skew import share_out
 from waylake.settings import BLOCK_ROWS
 
-# Array elements per step when points are compared with a line; it bounds a task's memory.
+# Array elements per step of a computation; it bounds a task's memory.
 _CELLS_PER_STEP = 250_000
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of polylines so that each holds about a step's worth of vertices."""
+    for batch in batches:
+        steps = len(batch["vertices"].values) // _CELLS_PER_STEP + 1
+        yield from pa.Table.from_batches([batch]).to_batches(len(batch) // steps + 1)
+
+
 def _coordinates(vertices: pa.Array) -> np.ndarray:
     """The vertices of an array of polylines, as a row of longitudes and one of latitudes."""
     return vertices.flatten().flatten().to_numpy().reshape(-1, 2).T
@@ -61,7 +68,7 @@ def simplify(lines: DataFrame, tolerance_km: float) -> DataFrame:
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_steps(batches):
             sizes = batch["vertices"].value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(sizes)), sizes)
             number = np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]

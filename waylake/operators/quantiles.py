@@ -14,13 +14,12 @@ def ranked_values(rows: DataFrame, by: Sequence[str], value: str, *tallies: Colu
 
     ``copies`` counts the value's rows, ``last_rank`` is the place of the last of them, from 1, and
     ``group_size`` counts the group's rows. ``tallies`` are further aggregates of the value's rows.
-    Group the result by ``by`` and aggregate with ``value_at`` or ``quantile``. Keys and values
-    must not be null.
+    Group the result by ``by`` and aggregate with ``value_at`` or ``quantile``. Values must
+    not be null.
     """
     counted = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("copies"), *tallies))
-    sizes = counted.groupBy(*by).agg(F.sum("copies").alias("group_size"))
-    ranked = Ordering.of(counted, by, [value]).running_sum(counted, last_rank="copies")
-    return ranked.join(sizes, list(by))
+    order = Ordering.of(counted, by, [value])
+    return order.total(order.running_sum(counted, last_rank="copies"), "group_size", "copies")
 
 
 def value_at(value: str, rank: Column) -> Column:

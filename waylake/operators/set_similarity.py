@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.operators.frames import greatest_per
+from waylake.operators.skew import attach
 from waylake.scratch import materialize
 
 _BANDS, _HASHES_PER_BAND = 4, 6
@@ -41,7 +42,7 @@ def _minhash_bucket(band: int) -> Column:
 def _bucket_pairs(sets: DataFrame) -> DataFrame:
     entries = sets.select("id", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.array(F.min("id"), F.max("id")).alias("ends"))
-    return entries.join(ends, "bucket").select("id", F.explode("ends").alias("partner"))
+    return attach(entries, ends, "bucket").select("id", F.explode("ends").alias("partner"))
 
 
 def _prefix_pairs(seekers: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -49,7 +50,7 @@ def _prefix_pairs(seekers: DataFrame, members: DataFrame, threshold: float) -> D
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     one_set = Window.partitionBy("id")
     prefixes = materialize(
-        members.join(frequencies, "item")
+        attach(members, frequencies, "item")
         .withColumn("size", F.count("*").over(one_set))
         .withColumn("rest", F.row_number().over(one_set.orderBy(F.desc("frequency"), "item")))
         .where(f"frequency > 1 AND rest >= {threshold - _SLACK} * size")

@@ -1,7 +1,8 @@
-"""Salting for steps whose work, rather than whose input, piles up on a few keys.
+"""Joins in which one key may hold much of the input, or much of the work.
 
-Adaptive execution splits a join's partitions by their bytes. That misses a bucket of modest size
-whose rows all have to be compared, and it does not apply to grouped Python functions at all.
+Adaptive execution splits a join's partitions by their bytes, which suits lookups. It misses a
+bucket of modest size whose rows all have to be compared, and it does not apply to grouped Python
+functions at all, so those are salted.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,17 @@ from waylake.scratch import materialize_counted
 _SAMPLES_PER_SHARE = 20
 
 
+def attach(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate back to rows whose key may be hot.
+
+    Spark splits a hot partition only if both sides come straight out of a shuffle, and an aggregate
+    by the join key needs none. Rebalancing the aggregate, which is the small side, gives it one.
+    """
+    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
 def share_out(
     divided: DataFrame,
     repeated: DataFrame,

@@ -7,7 +7,7 @@ from waylake.functions.clock import seconds, slot_of
 from waylake.functions.geo import distance_km, position_of
 from waylake.operators.components import with_component
 from waylake.operators.proximity import with_cell, with_cells_in_reach
-from waylake.operators.skew import share_out
+from waylake.operators.skew import attach, share_out
 from waylake.scratch import materialize
 from waylake.settings import BUCKET_ROWS
 
@@ -81,4 +81,4 @@ def convoys(met: DataFrame, min_stages: int = 5) -> DataFrame:
     )
     members = with_component(trips, "trip_id", links, "convoy_id")
     sizes = members.groupBy("convoy_id").agg(F.count("*").alias("convoy_size"))
-    return members.join(sizes, "convoy_id").select("trip_id", *sizes.columns, "companions")
+    return attach(members, sizes, "convoy_id").select("trip_id", *sizes.columns, "companions")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.clock import moment
+from waylake.operators.skew import attach
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.trips.episodes import locality_visits
 from waylake.plans.trips.tracks import Tracks
@@ -33,7 +34,8 @@ def predict_next_localities(
         "trip_id", (F.col("started_at") < moment(cutoff)).alias("is_past")
     )
     visit = ["trip_id", "visit_no", "locality", "actual_next"]
-    visits = materialize(visits.select(*visit, histories.alias("histories")).join(eras, "trip_id"))
+    visits = visits.select(*visit, histories.alias("histories"))
+    visits = materialize(attach(visits, eras, "trip_id"))
     visits = visits.select(*visit, "is_past", F.posexplode("histories").alias("depth", "history"))
 
     habits = (
@@ -44,8 +46,7 @@ def predict_next_localities(
         .agg(F.expr("min_by(actual_next, struct(-count, actual_next)) AS usual_next"))
     )
     return (
-        visits.where("NOT is_past")
-        .join(habits, ["locality", "history"], "left")
+        attach(visits.where("NOT is_past"), habits, ["locality", "history"], "left")
         .groupBy(*visit)
         .agg(F.expr("max_by(usual_next, if(usual_next IS NULL, NULL, depth)) AS predicted_next"))
     )

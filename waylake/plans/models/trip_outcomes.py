@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waylake.functions.clock import day_of_week, is_rush_hour, moment, seconds_between
 from waylake.operators.regression import clip, fit_logistic, fit_robust, group_effects, one_hot
+from waylake.operators.skew import attach
 from waylake.plans.roads.routes import length_km
 from waylake.plans.trips.adherence import known_durations
 from waylake.plans.trips.tracks import Tracks
@@ -49,7 +50,7 @@ def _booking_features(*more: Column) -> Column:
 
 
 def _score_with_vehicle(rows: DataFrame, score: Column, effects: DataFrame) -> DataFrame:
-    rows = rows.join(effects, "vehicle_id", "left")
+    rows = attach(rows, effects, "vehicle_id", "left")
     return rows.withColumn("score", score + F.coalesce("effect", F.lit(0.0)))
 
 

@@ -8,6 +8,7 @@ from waylake.functions.text import finite, fold_name
 from waylake.operators.density import density_clusters
 from waylake.operators.edit_distance import edit_distance_join
 from waylake.operators.frames import least_per
+from waylake.operators.skew import attach
 from waylake.plans.places.gazetteer import is_populated, located
 from waylake.scratch import materialize
 
@@ -47,9 +48,8 @@ def match_destinations(
         .withColumn("km", distance_km(END, PLACE))
     )
     chosen = least_per(candidates, ["request"], ["km", "line_no", "place_name", "edits"])
-    return requests.join(chosen, "request", "left").select(
-        "trip_id", "line_no", "place_name", "edits"
-    )
+    matched = attach(requests, chosen, "request", "left")
+    return matched.select("trip_id", "line_no", "place_name", "edits")
 
 
 def duplicate_localities(places: DataFrame, within_km: float = SAME_TOWN_KM) -> DataFrame:
@@ -64,4 +64,4 @@ def duplicate_localities(places: DataFrame, within_km: float = SAME_TOWN_KM) ->
         F.col("id").alias("line_no"), F.coalesce("cluster", "id").alias("keep_line_no")
     )
     sizes = members.groupBy("keep_line_no").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "keep_line_no").select("line_no", "keep_line_no", "group_size")
+    return attach(members, sizes, "keep_line_no").select("line_no", "keep_line_no", "group_size")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waylake.functions.clock import DAY, MINUTE, floor_time, seconds, slot_of
 from waylake.operators.ordering import Ordering
+from waylake.operators.skew import attach
 from waylake.plans.ingest.validation import valid_messages, valid_reports
 from waylake.schemas import FIX_COLUMNS, FIXES
 from waylake.scratch import materialize
@@ -129,7 +130,7 @@ class VehicleSessions(LiveTable):
             .agg(F.max("ended_at").alias("last_at"), F.sum("reports").alias("reports"))
         )
         ends = trips.groupBy(*self.key).agg(F.max("last_at").alias("ended_at"))
-        return trips.join(ends, list(self.key))
+        return attach(trips, ends, self.key)
 
     def read(self) -> DataFrame:
         return (
