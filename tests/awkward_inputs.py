@@ -259,9 +259,9 @@ def _places(rng: random.Random, first_id: int, count: int) -> list[str]:
     ]
 
 
-def write_awkward_inputs(folder: Path) -> str:
+def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
     """Write the tables into ``folder`` and return its path."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     routes = _roads(rng)
     spellings = [
         "Alba",

@@ -73,6 +73,14 @@ def test_time_arithmetic_ignores_the_session_zone(session_with):
     assert tuple(row.first()) == expected
 
 
+def test_a_fraction_of_a_second_before_1970_stays_in_its_slot(spark):
+    time = clock.moment(datetime(1969, 12, 31, 23, 59, 59, 999999))
+    assert (
+        spark.range(1).select(clock.floor_time(time, clock.DAY)).first()[0]
+        == datetime(1969, 12, 31)
+    )
+
+
 @pytest.mark.parametrize(
     ("a", "b", "distance", "bearing"),
     [

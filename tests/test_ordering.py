@@ -78,13 +78,11 @@ def test_sharing_out_keeps_unlike_pairs_and_spares_most_alike_ones(spark):
         "id", "if(id < 1000, -1, id % 100) AS key", "if(id % 20 > 0, 0, id) AS kind"
     )
     right = left.toDF("other_id", "key", "other_kind")
-    divided, repeated = share_out(left, right, ["key"], 50, unlike=("kind", "other_kind"))
-    pairs, every_pair = divided.join(
-        repeated, ["key", "share"]
-    ).drop("share"), left.join(right, "key")
+    shares = share_out(left, right, ["key"], 50, unlike=("kind", "other_kind"))
+    pairs, every_pair = shares.join(), left.join(right, "key")
 
     assert_same_rows(*(side.where("kind != other_kind").collect() for side in (pairs, every_pair)))
-    assert divided.groupBy("key", "share").count().agg(F.max("count")).first()[0] < 100
+    assert shares.divided.groupBy(*shares.keys).count().agg(F.max("count")).first()[0] < 100
     assert pairs.count() < every_pair.count() / 5
 
 

@@ -8,7 +8,10 @@ from waylake.catalog import all_queries
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(session_with, sample_dir, capsys):
+    """Plans as they are when no table is small enough for Spark to broadcast it unasked."""
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1})
+
     def explain(name: str) -> str:
         all_queries()[name](spark, sample_dir).explain()
         return capsys.readouterr().out
@@ -41,5 +44,10 @@ def test_documents_are_parsed_once_and_not_shuffled(plan_of, name):
     assert (plan.count("from_json(StructField"), shuffles(plan)) == (1, 0)
 
 
+@pytest.mark.parametrize("name", ["vehicle_encounters", "route_deviation"])
+def test_each_side_of_a_bucketed_join_is_shuffled_once_and_the_result_once(plan_of, name):
+    assert shuffles(plan_of(name)) == 3
+
+
 def test_offset_gaps_read_no_payloads(plan_of):
     assert "value" not in plan_of("topic_offset_gaps")

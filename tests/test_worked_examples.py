@@ -8,6 +8,8 @@ import pytest
 from tests.awkward_inputs import place_line
 from tests.comparing import assert_same_rows
 from waylake.plans.ingest.messages import parse_messages
+from waylake.plans.ingest.repair import repaired_rows
+from waylake.plans.ingest.validation import rejected_rows
 from waylake.plans.places.gazetteer import GazetteerRules, publish_gazetteer, region_table
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.events import publish_routes, route_steps
@@ -135,3 +137,16 @@ def test_published_events_are_complete_json_in_progress_order(spark, tmp_path):
         "data_timestamp": "2025-05-05 08:00:00",
         "progress": "100%",
     }
+
+
+def test_only_unambiguous_misspellings_are_repaired(spark):
+    time = "2025-05-05 08:00:00"
+    mendable = [("40,5", "-3.5d", time, "45%"), ("40.5", "-3.5", "2025-05-05T08:00:00Z", "45.9%")]
+    mendable += [("40.5", "-3.5", time, "45")]
+    others = [("1,234,5", "1", time, "5%"), ("140,5", "1", time, "5%"), ("1", "1", time, "0.45")]
+    others += [("1", "1", "2025-05-05T08:00:00+02:00", "5%"), ("1", "1", time, "5%")]
+    rows = [("trip", "van", None, *fields) for fields in mendable + others]
+    landing = spark.createDataFrame(rows, INPUT_TABLES["landing_positions"])
+    mended = ("trip", "van", None, "40.5", "-3.5", time, "45%")
+    expected = [(*mended, reason) for reason in ("bad_coordinate", "bad_time", "bad_progress")]
+    assert_same_rows(repaired_rows(rejected_rows(landing)).collect(), expected)

@@ -166,8 +166,10 @@ def _export_json(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a report or model on a folder of input tables."""
-    options = {"cutoff": args.cutoff} if args.cutoff else {}
-    result = all_queries()[args.name](spark, args.inputs, **options)
+    query, options = all_queries()[args.name], {"cutoff": args.cutoff} if args.cutoff else {}
+    if options and "cutoff" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} learns nothing, so it takes no --cutoff")
+    result = query(spark, args.inputs, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

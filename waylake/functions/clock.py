@@ -16,7 +16,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _TRACKER_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_EPOCH = datetime(1970, 1, 1)
 
 
 def moment(time: datetime) -> Column:
@@ -51,13 +50,13 @@ def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def slot_of(time: ColumnOrName, length_s: int) -> Column:
-    """The number of the slot of ``length_s`` seconds that holds the time, counted from 1970."""
-    return F.floor(seconds_between(moment(_EPOCH), time) / length_s)
+    """The number of the slot of ``length_s`` seconds that holds the time, from year 1 on."""
+    return F.floor(seconds_between(moment(datetime.min), time) / length_s)
 
 
 def slot_start(slot: ColumnOrName, length_s: int) -> Column:
     """The time at which a slot numbered by ``slot_of`` begins."""
-    return moment(_EPOCH) + as_column(slot) * seconds(length_s)
+    return moment(datetime.min) + as_column(slot) * seconds(length_s)
 
 
 def floor_time(time: ColumnOrName, length_s: int) -> Column:

@@ -122,14 +122,14 @@ def _hidden_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFr
         .where(distance_km(PLACE, _OTHER) <= F.col("circle_km") + radius_km * (1 + 1e-6))
         .select("cell", "other_cell", "part", *PLACE)
     )
-    ours, theirs = share_out(
+    shares = share_out(
         facing.where("cell < other_cell"),
         facing.where("cell > other_cell").toDF("other_cell", "cell", "other_part", *_OTHER),
         ["cell", "other_cell"],
         BUCKET_ROWS.get(core.sparkSession),
     )
     return (
-        ours.join(theirs, ["cell", "other_cell", "share"])
+        shares.join()
         .where(distance_km(PLACE, _OTHER) <= radius_km)
         .select("part", "other_part")
         .distinct()

@@ -119,9 +119,10 @@ def with_offset(points: DataFrame, lines: DataFrame, on: str) -> DataFrame:
     ``lines`` has one row of non-empty ``vertices`` per key; points without a line are left out.
     ``points`` is read twice. A line travels once per block of its points, not once per point.
     """
+    columns = points.columns
 
     def measure(group: pa.Table, line: pa.Table) -> pa.Table:
-        group = group.drop_columns(["share"])
+        group = group.select(columns)
         if not (len(group) and len(line)):
             return group.slice(0, 0).append_column("offset_km", pa.array([], pa.float64()))
         where = np.array([group["longitude"].to_numpy(), group["latitude"].to_numpy()])
@@ -130,9 +131,5 @@ def with_offset(points: DataFrame, lines: DataFrame, on: str) -> DataFrame:
 
     schema = StructType([*points.schema]).add("offset_km", "double")
     block_rows = BLOCK_ROWS.get(points.sparkSession)
-    points, lines = share_out(points, lines.select(on, "vertices"), [on], block_rows)
-    return (
-        points.groupBy(on, "share")
-        .cogroup(lines.groupBy(on, "share"))
-        .applyInArrow(measure, schema)
-    )
+    shares = share_out(points, lines.select(on, "vertices"), [on], block_rows)
+    return shares.cogroup().applyInArrow(measure, schema)

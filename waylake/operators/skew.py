@@ -6,8 +6,9 @@ functions at all, so those are salted.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from waylake.operators.frames import spread
@@ -28,14 +29,46 @@ def attach(
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+@dataclass(frozen=True, eq=False)
+class Shares:
+    """Two sides that are partitioned alike by ``keys``, none of whose values is crowded."""
+
+    divided: DataFrame
+    repeated: DataFrame
+    keys: list[str]
+
+    def join(self) -> DataFrame:
+        return self.divided.join(self.repeated, self.keys).drop("_share")
+
+    def cogroup(self) -> PandasCogroupedOps:
+        return self.divided.groupBy(*self.keys).cogroup(self.repeated.groupBy(*self.keys))
+
+
+def _crowded_keys(rows: DataFrame, keys: list[str], kind: Column, share_rows: int) -> DataFrame:
+    """The keys that need several shares: how many for their most common kind, and for the rest."""
+    rate = min(1.0, _SAMPLES_PER_SHARE / share_rows)
+    return (
+        rows.sample(rate, seed=0)
+        .groupBy(*keys, kind.alias("_kind"))
+        .agg((F.count("*") / (rate * share_rows)).alias("shares"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("max_by(_kind, struct(shares, _kind)) AS _main"),
+            F.expr("ceil(max(shares)) AS _main_shares"),
+            F.expr("floor(sum(shares) - max(shares)) + 1 AS _other_shares"),
+        )
+        .where("_main_shares + _other_shares > 2")
+    )
+
+
 def share_out(
     divided: DataFrame,
     repeated: DataFrame,
     on: Sequence[str],
     share_rows: int,
     unlike: tuple[str, str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``share`` to both sides of a join, and partition them by ``on`` and ``share``.
+) -> Shares:
+    """Prepare two sides to meet on a key, with each crowded key spread over many tasks.
 
     Each key's rows in ``divided``, which should be distinct and cheap to read twice, are dealt into
     shares of about ``share_rows``. The key's rows in ``repeated`` go to every one of its shares.
@@ -44,30 +77,17 @@ def share_out(
     value then gets shares of its own, which rows with that same value do not visit.
     """
     keys = list(on)
-    kinds = [F.col(name) for name in unlike] if unlike else [F.lit(0), F.lit(1)]
-    rate = min(1.0, _SAMPLES_PER_SHARE / share_rows)
-    crowded, count = materialize_counted(
-        divided.sample(rate, seed=0)
-        .groupBy(*keys, kinds[0].alias("_kind"))
-        .agg((F.count("*") / (rate * share_rows)).alias("shares"))
-        .groupBy(*keys)
-        .agg(
-            F.max_by("_kind", "shares").alias("_main"),
-            F.expr("ceil(max(shares)) AS _main_shares"),
-            F.expr("floor(sum(shares) - max(shares)) + 1 AS _other_shares"),
-        )
-        .where("_main_shares + _other_shares > 2")
-    )
+    kind, visitor_kind = map(F.col, unlike) if unlike else (F.lit(0), F.lit(1))
+    crowded, count = materialize_counted(_crowded_keys(divided, keys, kind, share_rows))
     if count:
         lot, others = F.xxhash64(*divided.columns), F.coalesce("_other_shares", F.lit(1))
-        dealt = F.when(kinds[0] == F.col("_main"), others + F.pmod(lot, "_main_shares"))
-        visited = others + F.when(kinds[1] != F.col("_main"), F.col("_main_shares")).otherwise(0)
+        dealt = F.when(kind == F.col("_main"), others + F.pmod(lot, "_main_shares"))
+        mains = F.when(visitor_kind != F.col("_main"), F.col("_main_shares")).otherwise(0)
         divided = divided.join(crowded, keys, "left").select(
-            *divided.columns, dealt.otherwise(F.pmod(lot, others)).alias("share")
+            *divided.columns, dealt.otherwise(F.pmod(lot, others)).alias("_share")
         )
         repeated = repeated.join(crowded, keys, "left").select(
-            *repeated.columns, F.explode(F.sequence(F.lit(0), visited - 1)).alias("share")
+            *repeated.columns, F.explode(F.sequence(F.lit(0), others + mains - 1)).alias("_share")
         )
-    else:
-        divided, repeated = (side.withColumn("share", F.lit(0)) for side in (divided, repeated))
-    return spread(divided, *keys, "share"), spread(repeated, *keys, "share")
+        keys.append("_share")
+    return Shares(spread(divided, *keys), spread(repeated, *keys), keys)

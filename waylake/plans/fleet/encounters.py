@@ -24,7 +24,7 @@ def _contacts(fixes: DataFrame, radius_km: float, window_s: int) -> DataFrame:
     horizon = slot_of(F.col("event_time") + seconds(window_s), slot_s)
     later = fixes.select(fix.alias("later"), now.alias("slot"))
     earlier = fixes.select(fix.alias("earlier"), F.explode(F.sequence(now, horizon)).alias("slot"))
-    later, earlier = share_out(
+    shares = share_out(
         with_cell(later, position_of("later"), side_km),
         with_cells_in_reach(earlier, position_of("earlier"), side_km, radius_km),
         ["cell", "slot"],
@@ -32,7 +32,7 @@ def _contacts(fixes: DataFrame, radius_km: float, window_s: int) -> DataFrame:
         unlike=("later.vehicle_id", "earlier.vehicle_id"),
     )
     return (
-        later.join(earlier, ["cell", "slot", "share"])
+        shares.join()
         .where("earlier.vehicle_id != later.vehicle_id AND earlier.trip_id != later.trip_id")
         .where("earlier < later")
         .where(F.col("later.event_time") <= F.col("earlier.event_time") + seconds(window_s))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waylake.plans.fleet import dispatch, schedule, vehicles
 from waylake.plans.fleet.encounters import convoys, encounters
 from waylake.plans.ingest.common_layer import CommonLayer
-from waylake.plans.ingest.validation import fixes_of
+from waylake.plans.ingest.validation import all_reports, fixes_of
 from waylake.plans.trips.tracks import Tracks
 from waylake.scratch import materialize
 from waylake.sources.inputs import Inputs
@@ -27,6 +27,13 @@ def vehicle_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.publish("vehicle_models", versions, "vehicle_id", "version_no")
 
 
+def vehicle_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the fleet register's models and busy flags against each vehicle's latest report."""
+    inputs = Inputs(spark, data_dir)
+    reports = all_reports(inputs["landing_positions"], inputs["position_messages"])
+    return vehicles.register_audit(reports, inputs["vehicles"])
+
+
 def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each vehicle's daily trips, distance and driving time, with running totals."""
     inputs = Inputs(spark, data_dir)

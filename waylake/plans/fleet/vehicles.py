@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waylake.functions.clock import DAY, seconds, seconds_between, slot_of, slot_start
 from waylake.functions.geo import POSITION
+from waylake.operators.frames import greatest_per
 from waylake.operators.ordering import Ordering
 from waylake.plans.trips.tracks import Tracks
 
@@ -87,7 +88,7 @@ def daily_snapshot(fixes: DataFrame, vehicles: DataFrame, trips: DataFrame) -> D
         .withColumn("fix", F.max("fix").over(Window.partitionBy("vehicle_id").orderBy("day")))
         .where("is_wanted")
         .select(
-            F.date_from_unix_date("day").alias("snapshot_date"),
+            slot_start("day", DAY).cast("date").alias("snapshot_date"),
             "vehicle_id",
             "fix.trip_id",
             "fix.progress_pct",
@@ -121,3 +122,22 @@ def speed_quantiles(legs: DataFrame, vehicles: DataFrame, rank_error: float = 0.
         .withColumns({f"p{pct}_kmh": F.col("speeds")[i] for i, pct in enumerate(percents)})
         .drop("speeds")
     )
+
+
+def register_audit(reports: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per registered or reporting vehicle, whether the register agrees with its latest report."""
+    latest = greatest_per(reports, ["vehicle_id"], ["event_time", "progress_pct", "model"])
+    register = vehicles.withColumnRenamed("model", "registered_model")
+    return register.join(latest, "vehicle_id", "full").selectExpr(
+        "vehicle_id",
+        "registered_model",
+        "model AS reported_model",
+        "event_time AS last_seen_at",
+        """CASE WHEN busy IS NULL THEN 'unregistered'
+                WHEN event_time IS NULL THEN 'never_heard'
+                WHEN lower(trim(model)) IS DISTINCT FROM lower(trim(registered_model))
+                     AND model IS NOT NULL THEN 'wrong_model'
+                WHEN busy != (progress_pct < 100) THEN 'stale_state'
+                ELSE 'ok'
+           END AS verdict""",
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waylake.functions.geo import POSITION
 from waylake.functions.text import non_empty
 from waylake.operators.frames import with_computed
 from waylake.schemas import EVENT_FIELDS, LANDING_COLUMNS, text_columns
@@ -44,6 +45,13 @@ def encode_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def decode_events(messages: DataFrame) -> DataFrame:
+    """The inverse of ``encode_messages``, for events whose coordinates were sent as numbers."""
+    fields = (f"{name} {'double' if name in POSITION else 'string'}" for name in EVENT_FIELDS)
+    decoded = with_computed(messages, event=F.from_json(payload_text(), ", ".join(fields)))
+    return decoded.select(F.col("key").cast("string"), "event.*")
+
+
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that are empty, malformed or incomplete, unchanged but for added diagnostics."""
     parts = {"key": "key", **{name: f"event.{name}" for name in EVENT_FIELDS}}

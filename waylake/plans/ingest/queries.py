@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from waylake.plans.ingest import compaction, connectivity, topic_audit
 from waylake.plans.ingest.common_layer import CommonLayer, compare_fixes
 from waylake.plans.ingest.messages import parse_messages
+from waylake.plans.ingest.repair import repaired_rows
 from waylake.plans.ingest.replay import loads_by_arrival, loads_by_hash
+from waylake.plans.ingest.validation import rejected_rows
 from waylake.schemas import INPUT_TABLES
 from waylake.scratch import scratch_folder
 from waylake.sources.dated_json import export_json, read_json_export
@@ -37,6 +39,11 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.quarantine.read()
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected landing rows that are merely misspelt, ready for replay."""
+    return repaired_rows(rejected_rows(Inputs(spark, data_dir)["landing_positions"]))
+
+
 def common_incremental_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Merge the topic into the stored fixes load by load, and say what happened to each fix."""
     inputs = Inputs(spark, data_dir)

@@ -138,14 +138,14 @@ def match_tracks(tracks: Tracks, routes: DataFrame) -> DataFrame:
     """
     routes = materialize(routes)
     windows = materialize(_windows(tracks, road_points(routes)))
-    windows, edges = share_out(
+    shares = share_out(
         windows,
         materialize(_roads_by_region(windows, road_edges(routes))),
         ["region"],
         BLOCK_ROWS.get(routes.sparkSession) // _WINDOW_FIXES + 1,
     )
-    groups = windows.groupBy("region", "share").cogroup(edges.groupBy("region", "share"))
-    stretches = groups.applyInArrow(_decode_region, _STRETCHES).withColumn("length", F.size("lons"))
+    stretches = shares.cogroup().applyInArrow(_decode_region, _STRETCHES)
+    stretches = stretches.withColumn("length", F.size("lons"))
     stretches = tracks.order.running_sum(
         stretches, path_no=F.col("opens_path").cast("int"), points="length"
     )

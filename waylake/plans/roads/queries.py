@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.functions.geo import POSITION
 from waylake.operators.polylines import simplify
-from waylake.plans.ingest.messages import with_event
+from waylake.plans.ingest.messages import decode_events
 from waylake.plans.places.gazetteer import split_places
 from waylake.plans.roads import network
 from waylake.plans.roads.events import STRIDE, publish_routes, route_steps
 from waylake.plans.roads.map_matching import match_tracks
 from waylake.plans.roads.routes import route_profiles, usable_routes
 from waylake.plans.trips.tracks import Tracks
-from waylake.schemas import LANDING_COLUMNS
 from waylake.scratch import scratch_folder
 from waylake.sources.inputs import Inputs
 from waylake.sources.topic import FolderTopic
@@ -37,12 +35,7 @@ def routes_to_messages(spark: SparkSession, data_dir: str, stride: int = STRIDE)
     """Publish every trip's route as progress events to a recorded topic, and decode them again."""
     inputs, topic = Inputs(spark, data_dir), FolderTopic(scratch_folder(spark, "topic"))
     publish_routes(inputs["trips"], inputs["vehicles"], inputs["route_documents"], topic, stride)
-    return (
-        with_event(topic.read(spark))
-        .select(F.col("key").cast("string"), "event.*")
-        .withColumns({name: F.col(name).cast("double") for name in POSITION})
-        .select(*LANDING_COLUMNS)
-    )
+    return decode_events(topic.read(spark))
 
 
 def route_simplify(spark: SparkSession, data_dir: str) -> DataFrame:

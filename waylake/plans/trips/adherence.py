@@ -7,19 +7,12 @@ from waylake.functions.clock import day_of_week, seconds_between
 from waylake.functions.geo import POSITION
 from waylake.operators.polylines import with_offset
 from waylake.operators.quantiles import quantile, ranked_values
-from waylake.plans.ingest.messages import parse_messages
-from waylake.plans.ingest.validation import valid_reports
 from waylake.scratch import materialize
 
 # A trip that arrives sooner than this was stamped by a broken clock, and has no known duration.
 MIN_DURATION_S = 60
 
 
-def all_reports(landing: DataFrame, messages: DataFrame) -> DataFrame:
-    """The valid reports that have landed or are still in the topic, copies included."""
-    return valid_reports(landing.unionByName(parse_messages(messages)))
-
-
 def known_durations(extents: DataFrame) -> DataFrame:
     """``trip_id`` and ``duration_s``, from start to arrival, of the trips that have one."""
     duration = seconds_between("started_at", "arrived_at").alias("duration_s")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waylake.plans.ingest.common_layer import CommonLayer
+from waylake.plans.ingest.validation import all_reports
 from waylake.plans.places.gazetteer import split_places
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.events import scheduled_trips
@@ -57,6 +58,11 @@ def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.position_spikes(Tracks.from_inputs(Inputs(spark, data_dir)))
 
 
+def trip_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trip ids that were used again for a later journey."""
+    return episodes.restarts(Tracks.from_inputs(Inputs(spark, data_dir)).stored().fixes)
+
+
 def track_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample tracks to whole minutes, so that trips can be replayed on one clock."""
     return playback.minute_positions(Tracks.from_inputs(Inputs(spark, data_dir)))
@@ -73,7 +79,7 @@ def trip_track_export(spark: SparkSession, data_dir: str, output: str | None = N
 def trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check bookings against reports and registers, to expose silent and misassigned trips."""
     inputs = Inputs(spark, data_dir)
-    reports = adherence.all_reports(inputs["landing_positions"], inputs["position_messages"])
+    reports = all_reports(inputs["landing_positions"], inputs["position_messages"])
     return adherence.reconcile(
         inputs["trips"], inputs["vehicles"], inputs["route_documents"], reports
     )
@@ -83,7 +89,7 @@ def missing_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure loss from end to end: the progress events each trip owed against those heard."""
     inputs = Inputs(spark, data_dir)
     scheduled = scheduled_trips(inputs["trips"], inputs["vehicles"], inputs["route_documents"])
-    reports = adherence.all_reports(inputs["landing_positions"], inputs["position_messages"])
+    reports = all_reports(inputs["landing_positions"], inputs["position_messages"])
     return adherence.missing_events(scheduled, reports)
 
 

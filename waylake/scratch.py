@@ -16,8 +16,7 @@ from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from waylake.files import remove_folder
 
@@ -70,13 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate the aggregates in ``metrics`` during the same pass."""
-    observation = Observation()
+    """Materialize ``rows``, and return with them the values of the aggregates in ``metrics``."""
+    stored = materialize(rows)
     named = (metric.alias(name) for name, metric in metrics.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them during the same pass."""
-    stored, measured = materialize_with(rows, count=F.count("*"))
-    return stored, measured["count"]
+    """Materialize ``rows``, and return them with their number."""
+    stored = materialize(rows)
+    return stored, stored.count()
