@@ -2,7 +2,7 @@
 
 The method is that of Kiveris and others, "Connected Components in MapReduce and Beyond" (2014).
 It needs a number of passes that is about logarithmic in the size of a component, however long its
-chains are, and only minima and joins, so no task ever holds a node's neighbours.
+chains are, and only minima and joins, so no task has to hold all of a node's neighbours.
 """
 
 from collections.abc import Iterator

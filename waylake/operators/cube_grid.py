@@ -6,6 +6,8 @@ are great circles, so a cell lies on one side of a plane exactly if its corners
 are about 600 km wide, and those of level 9 about 40 metres.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,30 +78,63 @@ def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", a, b)
 
 
-def _in_the_running(
-    cell: np.ndarray,
-    centres: np.ndarray,
-    half: float,
-    targets: np.ndarray,
-    count: int,
-    lookout: tuple,
-) -> np.ndarray:
-    """Mask the pairs of cell and target, grouped by cell, whose target may be among the nearest.
+@dataclass(frozen=True)
+class _Candidates:
+    """Pairs of a square on one face and a target that may be nearest in it, grouped by square.
 
-    The rivals are the ``count`` targets nearest to the lookout. A target is out if every corner of
-    the cell is nearer to each rival than to it.
+    ``centres`` and ``vectors`` locate each pair's square and target, with the face's axis first.
     """
-    is_first = np.diff(cell, prepend=-1) != 0
-    starts, group = np.flatnonzero(is_first), is_first.cumsum() - 1
-    closeness = _dot(centres + half * np.array([0, *lookout]), targets)
-    kept = np.zeros(len(cell), dtype=bool)
-    for _ in range(count):
-        is_best = closeness == np.maximum.reduceat(closeness, starts)[group]
-        rivals = np.maximum.reduceat(is_best * np.arange(len(cell)), starts)
-        closeness[rivals] = -np.inf
-        gap = targets[rivals].take(group, axis=0) - targets
-        kept |= _dot(centres, gap) <= half * 1.0001 * (abs(gap[:, 1]) + abs(gap[:, 2])) + _ROUNDING
-    return kept
+
+    level: int
+    squares: np.ndarray
+    centres: np.ndarray
+    members: np.ndarray
+    vectors: np.ndarray
+
+    @property
+    def half_side(self) -> float:
+        return 0.25**self.level
+
+    def where(self, mask: np.ndarray) -> "_Candidates":
+        columns = (self.squares, self.centres, self.members, self.vectors)
+        return _Candidates(self.level, *(values.compress(mask, axis=0) for values in columns))
+
+    def divided(self) -> "_Candidates":
+        """Each square's sixteen children, with all of its candidates."""
+        offsets = (np.arange(4)[:, None] << _ROW_BIT | np.arange(4)).reshape(16, 1)
+        squares = (4 * self.squares + offsets).ravel()
+        steps = np.column_stack(np.divmod(squares, 1 << _ROW_BIT))
+        centres = np.insert((2 * steps + 1) * self.half_side / 4 - 1, 0, 1, axis=1)
+        members, vectors = np.tile(self.members, 16), np.tile(self.vectors, (16, 1))
+        return _Candidates(self.level + 1, squares, centres, members, vectors)
+
+    def pruned(self, count: int, lookout: tuple[int, int]) -> "_Candidates":
+        """Without the targets that, at every corner of their square, are farther than all rivals.
+
+        A square's rivals are the ``count`` candidates nearest to the lookout.
+        """
+        is_first = np.diff(self.squares, prepend=-1) != 0
+        starts, square = np.flatnonzero(is_first), is_first.cumsum() - 1
+        closeness = _dot(self.centres + self.half_side * np.array([0, *lookout]), self.vectors)
+        kept = np.zeros(len(square), dtype=bool)
+        for _ in range(count):
+            is_best = closeness == np.maximum.reduceat(closeness, starts)[square]
+            rivals = np.maximum.reduceat(is_best * np.arange(len(square)), starts)
+            closeness[rivals] = -np.inf
+            gap = self.vectors[rivals].take(square, axis=0) - self.vectors
+            corner_gain = self.half_side * 1.0001 * (abs(gap[:, 1]) + abs(gap[:, 2]))
+            kept |= _dot(self.centres, gap) <= corner_gain + _ROUNDING
+        return self.where(kept)
+
+    def worth_dividing(self, count: int, spot_of: np.ndarray) -> np.ndarray:
+        """Mask the pairs whose square has candidates on many spots, and one of them nearby."""
+        directions = self.centres / np.linalg.norm(self.centres, axis=1, keepdims=True)
+        chords = np.linalg.norm(directions - self.vectors, axis=1)
+        pairs = pd.DataFrame({"spot": spot_of[self.members], "chord": chords})
+        by_square = pairs.groupby(self.squares, sort=False)
+        is_crowded = by_square["spot"].transform("nunique") > count + SPARE_CANDIDATES
+        is_nearby = by_square["chord"].transform("min") < _NEARBY_WIDTHS * 2 * self.half_side
+        return (is_crowded & is_nearby).to_numpy() | (self.level < COARSEST)
 
 
 def refine(
@@ -112,36 +147,19 @@ def refine(
     """
     level, face = cell >> LEVEL_BIT, cell >> _FACE_BIT & 7
     last_level = min(level + levels, FINEST)
-    targets = np.roll(targets, -face, axis=1) * [-1 if face > 2 else 1, 1, 1]
+    vectors = np.roll(targets, -face, axis=1) * [-1 if face > 2 else 1, 1, 1]
     # No division separates targets that coincide, like longitudes 0 and 360, so they count once.
-    spot = np.unique(np.rint(targets * 1e6).astype(np.int64), axis=0, return_inverse=True)[1]
-    offsets = (np.arange(4)[:, None] << _ROW_BIT | np.arange(4)).reshape(16, 1)
-
-    squares, members = np.full(len(spot), cell % (1 << _FACE_BIT)), np.arange(len(spot))
-    finished = []
-    while len(squares):
-        level, half = level + 1, 0.25 ** (level + 1)
-        squares, members = (4 * squares + offsets).ravel(), np.tile(members, 16)
-        row, column = ((2 * step + 1) * half - 1 for step in np.divmod(squares, 1 << _ROW_BIT))
-        pairs = [squares, np.column_stack([np.ones(len(row)), row, column]), members]
+    spot_of = np.unique(np.rint(vectors * 1e6).astype(np.int64), axis=0, return_inverse=True)[1]
+
+    squares = np.full(len(vectors), cell % (1 << _FACE_BIT))
+    pairs = _Candidates(level, squares, np.zeros_like(vectors), np.arange(len(vectors)), vectors)
+    cells, members = [], []
+    while len(pairs.squares):
+        pairs = pairs.divided()
         for lookout in _LOOKOUTS:
-            squares, centres, members = pairs
-            kept = _in_the_running(
-                squares, centres, half, targets.take(members, axis=0), count, lookout
-            )
-            pairs = [values.compress(kept, axis=0) for values in pairs]
-        squares, centres, members = pairs
-
-        chord = np.linalg.norm(
-            centres / np.linalg.norm(centres, axis=1)[:, None] - targets[members], axis=1
-        )
-        by_cell = pd.DataFrame({"spot": spot[members], "chord": chord}).groupby(squares, sort=False)
-        is_crowded = by_cell["spot"].transform("nunique") > count + SPARE_CANDIDATES
-        is_nearby = by_cell["chord"].transform("min") < _NEARBY_WIDTHS * 2 * half
-        goes_on = ((is_crowded & is_nearby).to_numpy() | (level < COARSEST)) & (level < last_level)
-        finished.append(
-            (level << LEVEL_BIT | face << _FACE_BIT | squares[~goes_on], members[~goes_on])
-        )
-        squares, members = squares[goes_on], members[goes_on]
-    cells, members = map(np.concatenate, zip(*finished))
-    return cells, members
+            pairs = pairs.pruned(count, lookout)
+        goes_on = pairs.worth_dividing(count, spot_of) & (pairs.level < last_level)
+        cells.append(pairs.level << LEVEL_BIT | face << _FACE_BIT | pairs.squares[~goes_on])
+        members.append(pairs.members[~goes_on])
+        pairs = pairs.where(goes_on)
+    return np.concatenate(cells), np.concatenate(members)

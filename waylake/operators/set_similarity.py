@@ -6,7 +6,7 @@ filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicat
 so a partner is found whenever there is one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.operators.frames import greatest_per
@@ -15,23 +15,34 @@ from waylake.scratch import materialize
 
 _BANDS, _HASHES_PER_BAND = 4, 6
 
-# Keeps rounding from tightening a bound that is exact in real numbers.
+# Keeps floating-point error from tightening a bound that is exact in real numbers.
 _SLACK = 1e-9
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Per set ``id``: its ``size``, and a ``partner`` whose Jaccard ``similarity`` suffices.
 
-    ``members`` has one row per ``id`` and distinct ``item``. It is read several times, and one set
-    must fit a task. Partner and similarity are null if no other set is similar enough.
+    ``members`` has rows of ``id`` and ``item``, which may repeat. It is read twice, and one set
+    must fit a row. Partner and similarity are null if no other set reaches the threshold.
     """
+    sets = materialize(_as_arrays(members))
+    quick = materialize(_best_partners(_bucket_pairs(sets), sets, threshold))
+    alone = sets.join(quick, "id", "left_anti")
+    thorough = _best_partners(_prefix_pairs(alone, sets, threshold), sets, threshold)
+    return sets.select("id", "size").join(quick.unionByName(thorough), "id", "left")
+
+
+def _as_arrays(members: DataFrame) -> DataFrame:
+    """One row per set: its ``size``, ``buckets``, and its ``items`` as numbers, rarest first."""
+    numbered = members.groupBy("item").count().withColumn("no", F.monotonically_increasing_id())
     buckets = F.array(*map(_minhash_bucket, range(_BANDS))).alias("buckets")
-    sets = materialize(members.groupBy("id").agg(F.count("*").alias("size"), buckets))
-    sizes = sets.select("id", "size")
-    quick = materialize(_best_partners(_bucket_pairs(sets), members, sizes, threshold))
-    alone = sizes.join(quick, "id", "left_anti")
-    thorough = _best_partners(_prefix_pairs(alone, members, threshold), members, sizes, threshold)
-    return sizes.join(quick.unionByName(thorough), "id", "left")
+    return (
+        members.join(materialize(numbered), "item")
+        .groupBy("id")
+        .agg(F.expr("array_distinct(sort_array(collect_list(struct(count, no))).no) AS items"))
+        .withColumn("size", F.size("items").cast("long"))
+        .join(members.groupBy("id").agg(buckets), "id")
+    )
 
 
 def _minhash_bucket(band: int) -> Column:
@@ -45,41 +56,33 @@ def _bucket_pairs(sets: DataFrame) -> DataFrame:
     return attach(entries, ends, "bucket").select("id", F.explode("ends").alias("partner"))
 
 
-def _prefix_pairs(seekers: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share an item early enough, rarest items first, to reach the threshold."""
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    one_set = Window.partitionBy("id")
-    prefixes = materialize(
-        attach(members, frequencies, "item")
-        .withColumn("size", F.count("*").over(one_set))
-        .withColumn("rest", F.row_number().over(one_set.orderBy(F.desc("frequency"), "item")))
-        .where(f"frequency > 1 AND rest >= {threshold - _SLACK} * size")
-        .select("item", "id", "size", "rest")
-    )
-    needed = f"{threshold / (1 + threshold) - _SLACK} * (size + partner_size)"
+def _prefix_pairs(seekers: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share an item early enough for the ``rest`` to reach the threshold."""
+
+    def prefixes(rows: DataFrame) -> DataFrame:
+        length = f"size - ceil({threshold - _SLACK} * size) + 1"
+        early = rows.selectExpr("id", "size", f"posexplode(slice(items, 1, int({length})))")
+        return early.selectExpr("col AS item", "id", "size", "size - pos AS rest")
+
+    needed = f"{threshold / (1 + threshold) - _SLACK}D * (size + partner_size)"
     return (
-        prefixes.join(seekers.select("id"), "id", "left_semi")
-        .join(prefixes.toDF("item", "partner", "partner_size", "partner_rest"), "item")
+        prefixes(seekers)
+        .join(prefixes(sets).toDF("item", "partner", "partner_size", "partner_rest"), "item")
         .where(f"least(rest, partner_rest) >= {needed}")
         .select("id", "partner")
     )
 
 
-def _best_partners(
-    pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
-) -> DataFrame:
+def _best_partners(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compute the exact similarity of candidate pairs, and keep each set's best sufficient one."""
+    contents = sets.select("id", "size", "items")
     scored = (
         pairs.where("id != partner")
         .distinct()
-        .join(sizes, "id")
-        .join(sizes.toDF("partner", "partner_size"), "partner")
-        .where(F.expr("least(size, partner_size) / greatest(size, partner_size)") >= threshold)
-        .join(members, "id")
-        .join(members.withColumnRenamed("id", "partner"), ["partner", "item"], "left_semi")
-        .groupBy("id", "partner", "size", "partner_size")
-        .agg(F.expr("count(*) / (size + partner_size - count(*)) AS similarity"))
-        .where(F.col("similarity") >= threshold)
+        .join(contents.toDF("partner", "partner_size", "partner_items"), "partner")
+        .join(contents, "id")
+        .withColumn("shared", F.size(F.array_intersect("items", "partner_items")))
+        .withColumn("similarity", F.expr("shared / (size + partner_size - shared)"))
     )
     best = greatest_per(scored, ["id"], ["similarity", "partner"])
-    return best.select("id", "partner", "similarity")
+    return best.where(F.col("similarity") >= threshold).select("id", "partner", "similarity")

@@ -102,7 +102,8 @@ class AppendTable:
             span *= self.merge_every
         if span > 1:
             recent = [part for part in self._live_parts() if part.last > load - span]
-            self._store(recent[0].first, load, self._combine(recent))
+            # Each file gets a range of keys, so that a read by key can skip the others.
+            self._store(recent[0].first, load, self._combine(recent).repartitionByRange(*self.key))
 
     def _store(self, first: int, last: int, rows: DataFrame) -> None:
         stored = empty_frame(self.spark, self._stored_schema).schema
