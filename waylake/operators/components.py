@@ -16,15 +16,21 @@ from waylake.operators.skew import attach
 from waylake.scratch import materialize, materialize_with
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and the edges in one task: the least node connected to each."""
+    root = np.arange(nodes)
+    while np.ptp(roots := root[ends], axis=1).any():
+        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A combiner: replace each batch of edges by stars that connect the same nodes."""
     for edges in batches:
         codes, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
-        ends, root = codes.reshape(-1, 2), np.arange(len(nodes))
-        while np.ptp(roots := root[ends], axis=1).any():
-            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        root = least_connected(codes.reshape(-1, 2), len(nodes))
         is_leaf = root != np.arange(len(nodes))
         yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
