@@ -26,20 +26,22 @@ class UnigramCounter:
 
     def __init__(self, piece_scores: Mapping[str, float]):
         unknown = min(piece_scores.values()) - _UNKNOWN_PENALTY
-        scores = {bytes([byte]): 0.0 if byte >> 6 == 0b10 else unknown for byte in range(256)}
+        pieces = {bytes([byte]): (0.0 if byte >> 6 == 0b10 else unknown, 1) for byte in range(256)}
+        pieces[b" "] = unknown, len(SPACE_MARK.encode())
         for piece, score in piece_scores.items():
-            scores[piece.replace(SPACE_MARK, " ").encode()] = score
-        self._matcher = PieceMatcher(list(scores))
-        self._scores = np.array(list(scores.values()))
+            pieces[piece.replace(SPACE_MARK, " ").encode()] = score, 1
+        self._matcher = PieceMatcher(list(pieces))
+        self._scores, self._tokens = map(np.array, zip(*pieces.values()))
 
     def _best_counts(self, lattice: Lattice) -> np.ndarray:
         best, counts = np.zeros(lattice.size), np.zeros(lattice.size, np.int64)
         for nodes, edges, groups in lattice.levels():
-            start = lattice.start[edges]
-            offered = best[start] + self._scores[lattice.piece[edges]]
+            start, piece = lattice.start[edges], lattice.piece[edges]
+            offered = best[start] + self._scores[piece]
             best[nodes] = np.maximum.reduceat(offered, groups)
-            tied = np.where(offered == best[lattice.end[edges]], start, lattice.size)
-            counts[nodes] = counts[np.minimum.reduceat(tied, groups)] + 1
+            tied = np.where(offered == best[lattice.end[edges]], np.arange(len(start)), len(start))
+            winner = np.minimum.reduceat(tied, groups)
+            counts[nodes] = counts[start[winner]] + self._tokens[piece[winner]]
         return counts[lattice.final]
 
     def count(self, texts: pa.Array) -> np.ndarray:
