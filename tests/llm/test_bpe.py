@@ -83,9 +83,10 @@ def test_a_character_is_emitted_with_the_token_that_completes_it(tokenizer, rank
 
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, tokenizer, public_bpe):
-    encoded = encode_documents(odd_docs, tokenizer)
-    found = encoded.withColumn("decoded", tokenizer.decode("token_ids")).collect()
-    assert len(found) == len(odd_rows())
+    in_one_pass = encode_documents(odd_docs, tokenizer, decode=True)
+    in_two = encode_documents(odd_docs, tokenizer).withColumn("decoded", tokenizer.decode("token_ids"))
+    found = in_one_pass.unionByName(in_two).collect()
+    assert len(found) == 2 * len(odd_rows())
     assert_clashing_columns_kept(found, "n_tokens")
     for row in found:
         assert row.token_ids == public_bpe.encode_ordinary(row.text or "")

@@ -33,11 +33,7 @@ class ByteLevelBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            transducer = Transducer(merges)
-            for texts in portions(batches, _BATCH_SIZE):
-                matches = splitter.split(texts)
-                ids, ends = gather_runs(*transducer.encode(matches.distinct), matches.ids)
-                yield pa.ListArray.from_arrays(ends[matches.offsets].astype(np.int32), ids)
+            return _encoded(batches, splitter, merges)
 
         return bpe_encode(text_or_empty(text))
 
@@ -50,17 +46,40 @@ class ByteLevelBpe:
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in batches:
-                for span in spans(rows.value_lengths().to_numpy(), _BATCH_SIZE):
-                    yield pa.array([decoder.whole(row.values) for row in rows[span]], pa.string())
+            return (texts for rows in batches for texts in decoder.texts(rows))
 
         return bpe_decode(F.coalesce(ids, F.array()))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``token_ids`` and their ``decoded`` text.
+
+        It equals ``encode`` followed by ``decode``, but takes one Python worker instead of two.
+        """
+        merges, splitter, decoder = self._merges, PatternSplitter(), self._decoder
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _encoded(batches, splitter, merges):
+                decoded = pa.concat_arrays(decoder.texts(ids))
+                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return bpe_round_trip(text_or_empty(text))
+
     def decode_stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """Decode ids as they arrive: yield the characters that each chunk completes, then the rest."""
         return self._decoder.stream(np.fromiter(chunk, np.int64) for chunk in chunks)
 
 
+def _encoded(
+    batches: Iterator[pa.Array], splitter: PatternSplitter, merges: Merges
+) -> Iterator[pa.ListArray]:
+    transducer = Transducer(merges)
+    for texts in portions(batches, _BATCH_SIZE):
+        matches = splitter.split(texts)
+        ids, ends = gather_runs(*transducer.encode(matches.distinct), matches.ids)
+        yield pa.ListArray.from_arrays(ends[matches.offsets].astype(np.int32), ids)
+
+
 class _Decoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         token_of, unknown = {rank: token for token, rank in ranks.items()}, "�".encode()
@@ -75,13 +94,27 @@ class _Decoder:
             yield utf8.feed(raw_bytes(self._spellings.take(known))[0].tobytes())
         yield utf8.finish()
 
-    def whole(self, ids: pa.Array) -> str:
+    def texts(self, rows: pa.ListArray) -> Iterator[pa.Array]:
+        for span in spans(rows.value_lengths().to_numpy(), _BATCH_SIZE):
+            yield pa.array([self._text(row.values) for row in rows[span]], pa.string())
+
+    def _text(self, ids: pa.Array) -> str:
         values = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
         chunks = (values[at : at + _BATCH_SIZE] for at in range(0, len(values), _BATCH_SIZE))
         return "".join(self.stream(chunks))
 
 
-def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids`` and their number, ``n_tokens``, to every row, repeated ones included."""
-    rows = with_computed(packed(docs, text=F.col(text_col)), ids=tokenizer.encode("text"))
-    return unpacked(rows, token_ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
+def encode_documents(
+    docs: DataFrame, tokenizer: ByteLevelBpe, decode: bool = False, text_col: str = "text"
+) -> DataFrame:
+    """Add ``token_ids`` and their number, ``n_tokens``, to every row, repeated ones included.
+
+    With ``decode``, also add the text that the ids give back as ``decoded``.
+    """
+    if decode:
+        result = tokenizer.round_trip("text")
+    else:
+        result = F.struct(tokenizer.encode("text").alias("token_ids"))
+    rows = with_computed(packed(docs, text=F.col(text_col)), result=result)
+    added = {name: F.col("result")[name] for name in rows.schema["result"].dataType.names}
+    return unpacked(rows, **added, n_tokens=F.size("result.token_ids").cast("long"))

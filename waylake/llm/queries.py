@@ -59,14 +59,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again, and digest both results."""
-    tokenizer = presets.byte_level_tokenizer()
-    encoded = encode_documents(read_documents(spark, folder).select("doc_id", "text"), tokenizer)
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    encoded = encode_documents(docs, presets.byte_level_tokenizer(), decode=True)
     numerals = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(numerals, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
