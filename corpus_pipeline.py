@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids`` and ``n_tokens``, and check their ``round_trip``."""
-    tokenizer = presets.byte_level_tokenizer()
-    round_trip = tokenizer.decode("token_ids") == text_or_empty("text")
-    return encode_documents(docs, tokenizer).withColumn("round_trip", round_trip).drop("text")
+    encoded = encode_documents(docs, presets.byte_level_tokenizer(), decode=True)
+    round_trip = encoded["decoded"] == text_or_empty("text")
+    return encoded.withColumn("round_trip", round_trip).drop("text", "decoded")
 
 
 STAGES = [
