@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.operators.skew import attach
-from waylake.scratch import materialize, materialize_with
+from waylake.scratch import materialize, materialize_with, release
 
 
 def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     row of its own, so join on the left and default to the node itself, as ``with_component`` does.
     """
     edges = edges.toDF("high", "low")
-    links = materialize(edges.mapInPandas(_combine, edges.schema))
+    links = stored = materialize(edges.mapInPandas(_combine, edges.schema))
     while True:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         links = attach(links.distinct(), parents, "high")
@@ -50,6 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             attach(links, parents.toDF("low", "above"), "low", "left"),
             unsettled=F.expr("count_if(low != parent OR above IS NOT NULL)"),
         )
+        release(stored)
+        stored = links
         if not measured["unsettled"]:
             return links.selectExpr("high AS node", "low AS component")
         # Large star: a node's greater neighbours move to its least neighbour.

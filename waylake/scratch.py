@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ from waylake.files import remove_folder
 # What the innermost ``scratch_scope`` of this thread has to clean up, if there is one.
 _scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# The folder behind each frame that ``materialize`` has returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -65,7 +69,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     if cleanup := _scope.get():
         cleanup.callback(remove_folder, spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame | None) -> None:
+    """Remove the tables behind frames that ``materialize`` returned, and ignore all others.
+
+    A loop calls this on a pass's tables once the next pass is stored.
+    """
+    for frame in frames:
+        if frame in _folders:
+            remove_folder(frame.sparkSession, _folders.pop(frame))
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
