@@ -150,3 +150,20 @@ def test_only_unambiguous_misspellings_are_repaired(spark):
     mended = ("trip", "van", None, "40.5", "-3.5", time, "45%")
     expected = [(*mended, reason) for reason in ("bad_coordinate", "bad_time", "bad_progress")]
     assert_same_rows(repaired_rows(rejected_rows(landing)).collect(), expected)
+
+
+def test_the_geocoder_takes_any_two_columns_and_leaves_the_others_alone(spark):
+    towns = [(1, "North", "A", "R", 41.0, -3.0), (2, "South", "B", "R", 39.0, -3.0)]
+    geocoder = Geocoder.of(spark.createDataFrame(towns, GAZETTEER))
+    texts = ["41", " 3.9e1\t", "40,1", "NaN", "-Infinity", "1e999", "40.1d", "", None]
+    names = ["gps.lat", "odd `lon`", "_x", "gps.id", "_lat", "_candidates", "_locality", "cell"]
+    rows = [(text, "-3", *range(6)) for text in texts]
+    located = geocoder.locate(spark.createDataFrame(rows, names), tuple(names[:2]), at="label")
+    labels = ["North, A", "South, B", *["Desconocido"] * 7]
+    assert located.columns == [*names, "at"]
+    assert_same_rows(located.collect(), [(*row, label) for row, label in zip(rows, labels)])
+
+    typed = spark.sql("SELECT struct(41 AS lat) AS gps, -3.0BD AS lon, array(1) AS list")
+    wanted = {"town": "name", "km": "distance_km"}
+    assert geocoder.locate(typed, ("gps.lat", "lon"), **wanted).first()[-2:] == ("North", 0)
+    assert geocoder.locate(typed, ("list", "lon"), **wanted).first()[-2:] == ("Desconocido", None)

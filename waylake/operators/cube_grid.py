@@ -6,7 +6,7 @@ are great circles, so a cell lies on one side of a plane exactly if its corners
 are about 600 km wide, and those of level 9 about 40 metres.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,9 @@ COARSEST, FINEST = 2, 9
 LEVEL_BIT, _FACE_BIT, _ROW_BIT = 44, 40, 20
 FACES = [face << _FACE_BIT for face in range(6)]
 
-# A cell is divided while it has this many candidates more than a lookup returns, and lies within
-# this many of its own widths of one. Without the second rule, targets strung along a line would
-# have their narrow territories resolved all around the globe.
-SPARE_CANDIDATES = 15
+# A cell is divided while it has too many candidates and lies within this many of its own widths of
+# one. Without that limit, targets strung along a line would have their narrow territories resolved
+# all around the globe.
 _NEARBY_WIDTHS = 3
 
 # Where a cell looks for rivals: at its centre and its corners.
@@ -34,37 +33,48 @@ _LOOKOUTS = ((0, 0), (1, 1), (1, -1), (-1, 1), (-1, -1))
 _ROUNDING = 1e-14
 
 
-def with_face(rows: DataFrame, at: Point) -> DataFrame:
-    """Add the ``_face`` that a finite point falls on, and its finest ``_row`` and ``_column``."""
+def spare_candidates(is_exact: bool) -> int:
+    """How many candidates more than a lookup returns are too few to divide a cell for."""
+    return 15 if is_exact else 3
+
+
+def direction(at: Point) -> Column:
+    """A finite point as a struct of ``x``, ``y`` and ``z`` on the unit sphere."""
     lat, lon = (f"radians({degrees})" for degrees in at)
-    steps = f"{(4**FINEST - 1e-7) / 2}D"
-
-    def by_axis(x: str, y: str, z: str) -> str:
-        return f"CASE _depth WHEN abs(_x) THEN {x} WHEN abs(_y) THEN {y} ELSE {z} END"
-
-    return (
-        rows.selectExpr(
-            "*",
-            f"cos({lat}) * cos({lon}) AS _x",
-            f"cos({lat}) * sin({lon}) AS _y",
-            f"sin({lat}) AS _z",
-        )
-        .selectExpr("*", "greatest(abs(_x), abs(_y), abs(_z)) AS _depth")
-        .selectExpr(
-            "*",
-            by_axis("if(_x < 0, 3L, 0)", "if(_y < 0, 4, 1)", "if(_z < 0, 5, 2)") + " AS _face",
-            f"floor(({by_axis('_y', '_z', '_x')} / _depth + 1) * {steps}) AS _row",
-            f"floor(({by_axis('_z', '_x', '_y')} / _depth + 1) * {steps}) AS _column",
-        )
-    )
+    x, y = f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})"
+    return F.expr(f"struct({x} AS x, {y} AS y, sin({lat}) AS z)")
+
+
+def finest_square(unit: str) -> Column:
+    """A struct of the ``face`` that a ``direction`` falls on, and its finest ``row`` and ``col``."""
+    x, y, z = (f"{unit}.{axis}" for axis in "xyz")
+    depth, steps = f"greatest(abs({x}), abs({y}), abs({z}))", f"{(4**FINEST - 1e-7) / 2}D"
+
+    def by_axis(on_x: str, on_y: str, on_z: str) -> str:
+        return f"CASE {depth} WHEN abs({x}) THEN {on_x} WHEN abs({y}) THEN {on_y} ELSE {on_z} END"
 
+    face = by_axis(f"if({x} < 0, 3L, 0)", f"if({y} < 0, 4, 1)", f"if({z} < 0, 5, 2)")
+    row = f"floor(({by_axis(y, z, x)} / {depth} + 1) * {steps})"
+    col = f"floor(({by_axis(z, x, y)} / {depth} + 1) * {steps})"
+    return F.expr(f"struct({face} AS face, {row} AS row, {col} AS col)")
 
-def cell_at(level: int) -> Column:
-    """The id of the cell of that level, for rows that went through ``with_face``."""
+
+def cell_at(square: str, level: int) -> Column:
+    """The id of the cell of that level which holds a ``finest_square``."""
     shift = 2 * (FINEST - level)
     return F.expr(
-        f"{level << LEVEL_BIT} | shiftleft(_face, {_FACE_BIT})"
-        f" | shiftleft(shiftright(_row, {shift}), {_ROW_BIT}) | shiftright(_column, {shift})"
+        f"{level << LEVEL_BIT} | shiftleft({square}.face, {_FACE_BIT})"
+        f" | shiftleft(shiftright({square}.row, {shift}), {_ROW_BIT})"
+        f" | shiftright({square}.col, {shift})"
+    )
+
+
+def parent_of(cell: str) -> Column:
+    """The id of the cell that was divided to make this one."""
+    row, col = f"shiftright({cell} % {1 << _FACE_BIT}, {_ROW_BIT})", f"{cell} % {1 << _ROW_BIT}"
+    return F.expr(
+        f"shiftleft(shiftright({cell}, {_FACE_BIT}), {_FACE_BIT}) - {1 << LEVEL_BIT}"
+        f" + shiftleft({row} DIV 4, {_ROW_BIT}) + {col} DIV 4"
     )
 
 
@@ -83,6 +93,7 @@ class _Candidates:
     """Pairs of a square on one face and a target that may be nearest in it, grouped by square.
 
     ``centres`` and ``vectors`` locate each pair's square and target, with the face's axis first.
+    ``debts`` holds the angle by which a target may be farther than those that it stands in for.
     """
 
     level: int
@@ -90,13 +101,14 @@ class _Candidates:
     centres: np.ndarray
     members: np.ndarray
     vectors: np.ndarray
+    debts: np.ndarray
 
     @property
     def half_side(self) -> float:
         return 0.25**self.level
 
     def where(self, mask: np.ndarray) -> "_Candidates":
-        columns = (self.squares, self.centres, self.members, self.vectors)
+        columns = (self.squares, self.centres, self.members, self.vectors, self.debts)
         return _Candidates(self.level, *(values.compress(mask, axis=0) for values in columns))
 
     def divided(self) -> "_Candidates":
@@ -106,44 +118,63 @@ class _Candidates:
         steps = np.column_stack(np.divmod(squares, 1 << _ROW_BIT))
         centres = np.insert((2 * steps + 1) * self.half_side / 4 - 1, 0, 1, axis=1)
         members, vectors = np.tile(self.members, 16), np.tile(self.vectors, (16, 1))
-        return _Candidates(self.level + 1, squares, centres, members, vectors)
+        debts = np.tile(self.debts, 16)
+        return _Candidates(self.level + 1, squares, centres, members, vectors, debts)
 
-    def pruned(self, count: int, lookout: tuple[int, int]) -> "_Candidates":
-        """Without the targets that, at every corner of their square, are farther than all rivals.
+    def pruned(self, count: int, lookout: tuple[int, int], slack: float) -> "_Candidates":
+        """Without the targets that nowhere in their square beat a rival by more than ``slack``.
 
-        A square's rivals are the ``count`` candidates nearest to the lookout.
+        A square's rivals are the ``count`` candidates nearest to the lookout. They take on the debts
+        of the dropped targets, so that errors cannot add up to more than the slack.
         """
         is_first = np.diff(self.squares, prepend=-1) != 0
         starts, square = np.flatnonzero(is_first), is_first.cumsum() - 1
         closeness = _dot(self.centres + self.half_side * np.array([0, *lookout]), self.vectors)
-        kept = np.zeros(len(square), dtype=bool)
+        kept, debts = np.zeros(len(square), dtype=bool), self.debts.copy()
         for _ in range(count):
             is_best = closeness == np.maximum.reduceat(closeness, starts)[square]
             rivals = np.maximum.reduceat(is_best * np.arange(len(square)), starts)
             closeness[rivals] = -np.inf
             gap = self.vectors[rivals].take(square, axis=0) - self.vectors
             corner_gain = self.half_side * 1.0001 * (abs(gap[:, 1]) + abs(gap[:, 2]))
-            kept |= _dot(self.centres, gap) <= corner_gain + _ROUNDING
-        return self.where(kept)
+            lead = corner_gain + _ROUNDING - _dot(self.centres, gap)
+            if not slack:
+                kept |= lead >= 0
+                continue
+            owed = self.debts + self._greatest_saving(lead, np.linalg.norm(gap, axis=1))
+            kept |= owed > slack
+            debts[rivals] = np.maximum.reduceat(np.where(kept, 0, owed), starts)
+            kept[rivals] = True
+        return replace(self, debts=debts).where(kept)
+
+    def _greatest_saving(self, lead: np.ndarray, chord: np.ndarray) -> np.ndarray:
+        """The most angle by which a target can be nearer than its rival to a point in the square.
+
+        That is twice the way from their bisector to the point, and never more than they lie apart.
+        """
+        least_norm = np.maximum(np.linalg.norm(self.centres, axis=1) - 2 * self.half_side, 1)
+        beyond_bisector = np.maximum(lead, 0) / np.maximum(chord * least_norm, _ROUNDING)
+        return 2 * np.arcsin(np.minimum(beyond_bisector, chord / 2).clip(max=1))
 
-    def worth_dividing(self, count: int, spot_of: np.ndarray) -> np.ndarray:
+    def worth_dividing(self, most: int, spot_of: np.ndarray) -> np.ndarray:
         """Mask the pairs whose square has candidates on many spots, and one of them nearby."""
         directions = self.centres / np.linalg.norm(self.centres, axis=1, keepdims=True)
         chords = np.linalg.norm(directions - self.vectors, axis=1)
         pairs = pd.DataFrame({"spot": spot_of[self.members], "chord": chords})
         by_square = pairs.groupby(self.squares, sort=False)
-        is_crowded = by_square["spot"].transform("nunique") > count + SPARE_CANDIDATES
+        is_crowded = by_square["spot"].transform("nunique") > most
         is_nearby = by_square["chord"].transform("min") < _NEARBY_WIDTHS * 2 * self.half_side
         return (is_crowded & is_nearby).to_numpy() | (self.level < COARSEST)
 
 
 def refine(
-    cell: int, targets: np.ndarray, count: int, levels: int
+    cell: int, targets: np.ndarray, count: int, levels: int, slack: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Divide a cell by up to ``levels`` levels, given its candidates as unit vectors.
 
     Returns pairs, grouped by cell, of a finer cell and the index of a target that can be among the
-    ``count`` nearest to some point in it. Together these cells cover the given one.
+    ``count`` nearest to some point in it. Together these cells cover the given one. With a
+    ``slack``, which is an angle, each point is only promised a target within that of its nearest.
     """
     level, face = cell >> LEVEL_BIT, cell >> _FACE_BIT & 7
     last_level = min(level + levels, FINEST)
@@ -152,13 +183,14 @@ def refine(
     spot_of = np.unique(np.rint(vectors * 1e6).astype(np.int64), axis=0, return_inverse=True)[1]
 
     squares = np.full(len(vectors), cell % (1 << _FACE_BIT))
-    pairs = _Candidates(level, squares, np.zeros_like(vectors), np.arange(len(vectors)), vectors)
-    cells, members = [], []
+    numbers, debts = np.arange(len(vectors)), np.zeros(len(vectors))
+    pairs = _Candidates(level, squares, np.zeros_like(vectors), numbers, vectors, debts)
+    cells, members, most = [], [], count + spare_candidates(is_exact=not slack)
     while len(pairs.squares):
         pairs = pairs.divided()
         for lookout in _LOOKOUTS:
-            pairs = pairs.pruned(count, lookout)
-        goes_on = pairs.worth_dividing(count, spot_of) & (pairs.level < last_level)
+            pairs = pairs.pruned(count, lookout, slack)
+        goes_on = pairs.worth_dividing(most, spot_of) & (pairs.level < last_level)
         cells.append(pairs.level << LEVEL_BIT | face << _FACE_BIT | pairs.squares[~goes_on])
         members.append(pairs.members[~goes_on])
         pairs = pairs.where(goes_on)

@@ -3,10 +3,11 @@
 The index divides the globe into cells, finer where targets are dense, and stores with each cell the
 few targets that can be nearest to some point in it. A lookup is then a stateless join on the cell
 and a minimum over a short array, all in the JVM. While the index is small enough to broadcast, the
-rows being looked up are not shuffled at all.
+rows being looked up are not shuffled at all, and beyond that once.
 """
 
 import functools
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
-from waylake.functions.geo import Point, haversine_sql, km_sql
-from waylake.functions.text import finite
+from waylake.functions.geo import EARTH_RADIUS_KM, PLACE, Point, distance_km, haversine_sql
+from waylake.functions.text import finite, to_number
 from waylake.operators import cube_grid
 from waylake.operators.cube_grid import COARSEST, FINEST, LEVEL_BIT
 from waylake.operators.frames import with_computed
@@ -28,8 +29,11 @@ from waylake.settings import BLOCK_ROWS, BROADCAST_BYTES
 # Refining holds each target many times over, so its blocks are this much smaller than usual.
 _BLOCK_DIVISOR = 5
 
+# What a bare cell id takes in a broadcast hash table.
+_ID_BYTES = 64
 
-def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
+
+def _refine(block: pa.Table, count: int, tie_break: Sequence[str], slack_km: float) -> pa.Table:
     """Turn one block of a cell's candidates into finer cells with fewer candidates each.
 
     A block that holds all of its cell's candidates is refined to the end. One that holds only a
@@ -42,7 +46,8 @@ def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
     targets = targets.filter(pa.array(copy_no < count))
     vectors = cube_grid.unit_vectors(targets["lat"].to_numpy(), targets["lon"].to_numpy())
 
-    cells, members = cube_grid.refine(cell, vectors, count, levels=FINEST if is_whole else 1)
+    levels, slack = (FINEST, slack_km / EARTH_RADIUS_KM) if is_whole else (1, 0.0)
+    cells, members = cube_grid.refine(cell, vectors, count, levels, slack)
     offsets = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
     cells, listed = cells[offsets[:-1]], targets.take(members).to_struct_array().combine_chunks()
     # Spark's rows take a word for each field and two more, on top of the values themselves.
@@ -57,35 +62,61 @@ def _refine(block: pa.Table, count: int, tie_break: Sequence[str]) -> pa.Table:
     )
 
 
-def _terms(point: Point, usual_size: int) -> Column:
-    """The haversine from a point to each of ``_candidates``, padded with nulls.
+def _coordinate(rows: DataFrame, name: str) -> Column:
+    """A column or struct field of any type as a finite double, or else null."""
+    column = F.col("`" + name.replace("`", "``") + "`" if name in rows.columns else name)
+    if isinstance(rows.select(column).schema[0].dataType, NumericType):
+        return finite(column.cast("double"))
+    return to_number(column.cast("string"))
 
-    Spark compiles expressions but interprets lambdas, so lists of the usual size are spelt out.
-    """
 
-    def term(target: str) -> str:
-        return haversine_sql(point, (f"{target}.lat", f"{target}.lon"))
+def _point_of(struct: str) -> Point:
+    return f"{struct}.lat", f"{struct}.lon"
+
+
+class _Working:
+    """The names of one lookup's working columns, unlike any that the rows can have."""
+
+    def __init__(self) -> None:
+        tag = uuid.uuid4().hex[:12]
+        self.names = [f"_{name}_{tag}" for name in ("at", "unit", "square", "candidates", "terms")]
+        self.at, self.unit, self.square, self.candidates, self.terms = self.names
 
-    spelt_out = ", ".join(term(f"get(_candidates, {i})") for i in range(usual_size))
-    looped = f"transform(_candidates, target -> {term('target')})"
-    return F.expr(f"if(size(_candidates) <= {usual_size}, array({spelt_out}), {looped})")
+    def another(self) -> str:
+        self.names.append(f"{self.at}_{len(self.names)}")
+        return self.names[-1]
 
 
 @dataclass(frozen=True, eq=False)
 class NearestIndex:
-    """A stored snapshot of targets, arranged for finding the ``count`` nearest to any point."""
+    """A stored snapshot of targets, arranged for finding the ``count`` nearest to any point.
+
+    An index too large to broadcast also has the bare ids of the cells that were ``divided``.
+    """
 
     cells: DataFrame
+    divided: DataFrame | None
     levels: tuple[int, ...]
     count: int
+    is_exact: bool
 
     @classmethod
-    def build(cls, targets: DataFrame, tie_break: Sequence[str], count: int = 1) -> "NearestIndex":
+    def build(
+        cls, targets: DataFrame, tie_break: Sequence[str], count: int = 1, slack_km: float = 0.0
+    ) -> "NearestIndex":
         """Index rows with finite ``lat`` and ``lon``; ``tie_break`` orders equally near ones.
 
+        With ``slack_km``, a lookup may return a target that much farther away than the nearest. Cells
+        are then divided down to a few candidates, which are compared without trigonometry.
+
         No task sees more than a block of targets. Small sets are done in one pass, and larger ones
         take another for each level of cells that still has more than a block of candidates.
         """
+        if slack_km and count > 1:
+            raise ValueError("an index with slack finds only one target")
+        if slack_km:
+            targets = targets.withColumn("unit", cube_grid.direction(PLACE))
+            targets = targets.select("*", "unit.*").drop("unit")
         spark = targets.sparkSession
         block_rows = max(1, BLOCK_ROWS.get(spark) // _BLOCK_DIVISOR)
         pending, total = materialize_counted(targets.select(F.struct("*").alias("target")))
@@ -99,7 +130,7 @@ class NearestIndex:
             refined, measured = materialize_with(
                 pending.withColumn("share", F.pmod(F.xxhash64("target"), "shares"))
                 .groupBy("cell", "share")
-                .applyInArrow(lambda block: _refine(block, count, tie_break), schema),
+                .applyInArrow(lambda block: _refine(block, count, tie_break, slack_km), schema),
                 open=F.count_if("is_open"),
                 size=F.expr("sum(if(is_open, 0, bytes))"),
                 levels=F.expr(f"collect_set(if(is_open, NULL, shiftright(cell, {LEVEL_BIT})))"),
@@ -118,40 +149,89 @@ class NearestIndex:
         cells = functools.reduce(DataFrame.union, closed)
         if len(closed) > 1:
             cells = materialize(cells)
-        if size <= BROADCAST_BYTES.get(spark):
-            cells = F.broadcast(cells)
-        return cls(cells, tuple(sorted(levels or {COARSEST})), count)
-
-    def nearest(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
-        """Add the nearest target as a struct; null without targets or finite coordinates."""
-        target = F.expr("get(_candidates, int(array_position(_terms, array_min(_terms))) - 1)")
-        return with_computed(self._measure(rows, at), **{name: target}).select(*rows.columns, name)
+        levels, limit = tuple(sorted(levels or {COARSEST})), BROADCAST_BYTES.get(spark)
+        if size <= limit:
+            return cls(F.broadcast(cells), None, levels, count, not slack_km)
+        parents = cells.select(cube_grid.parent_of("cell").alias("cell")).distinct()
+        divided, total = materialize_counted(parents)
+        divided = F.broadcast(divided) if total * _ID_BYTES <= limit else divided
+        return cls(cells, divided, levels, count, not slack_km)
+
+    def nearest(self, rows: DataFrame, at: Point, name: str, km: str | None = None) -> DataFrame:
+        """Add the nearest target as a struct, and the distance to it if ``km`` names a column.
+
+        ``at`` names any two columns or struct fields, of numbers or of text. The struct is null
+        without targets or finite coordinates. All other columns stay as they are.
+        """
+        rows, work = self._measure(rows, at)
+        best = f"int(array_position({work.terms}, array_min({work.terms}))) - 1"
+        target = work.another()
+        rows = with_computed(rows, **{target: F.expr(f"get({work.candidates}, {best})")})
+        found = {km: distance_km(_point_of(work.at), _point_of(target))} if km else {}
+        return rows.withColumns({name: F.col(target), **found}).drop(*work.names)
 
     def ranked(self, rows: DataFrame, at: Point, name: str) -> DataFrame:
         """Repeat each row for its nearest targets, with ``nearness`` from 1 and ``distance_km``."""
-        places = "transform(slice(_terms, 1, size(_candidates)), (term, i) -> struct(term, i))"
+        rows, work = self._measure(rows, at)
+        terms = f"slice({work.terms}, 1, size({work.candidates}))"
+        places = f"sort_array(transform({terms}, (term, i) -> struct(term, i)))"
+        rank, best, target = work.another(), work.another(), work.another()
+        found = {
+            "nearness": F.col(rank) + 1,
+            name: F.col(target),
+            "distance_km": distance_km(_point_of(work.at), _point_of(target)),
+        }
         return (
-            self._measure(rows, at)
-            .selectExpr(
-                "*", f"posexplode(slice(sort_array({places}), 1, {self.count})) AS (_rank, _best)"
-            )
-            .select(
-                *rows.columns,
-                F.expr("_rank + 1 AS nearness"),
-                F.expr("get(_candidates, _best.i)").alias(name),
-                F.expr(km_sql("_best.term")).alias("distance_km"),
-            )
+            rows.selectExpr("*", f"posexplode(slice({places}, 1, {self.count})) AS ({rank}, {best})")
+            .withColumn(target, F.expr(f"get({work.candidates}, {best}.i)"))
+            .withColumns(found)
+            .drop(*work.names)
         )
 
-    def _measure(self, rows: DataFrame, at: Point) -> DataFrame:
-        """Add the ``_candidates`` of each row's cell and their haversine ``_terms``.
-
-        A point's cell is on exactly one level. The joins for all levels share one broadcast.
-        """
-        point = ("_lat", "_lon")
-        rows = cube_grid.with_face(rows.withColumns(dict(zip(point, map(finite, at)))), point)
+    def _measure(self, rows: DataFrame, at: Point) -> tuple[DataFrame, _Working]:
+        """Add the candidates of each row's cell, and terms that order them by their distance."""
+        work = _Working()
+        point = F.struct(*(_coordinate(rows, name).alias(axis) for name, axis in zip(at, PLACE)))
+        rows = with_computed(rows, **{work.at: point})
+        rows = with_computed(rows, **{work.unit: cube_grid.direction(_point_of(work.at))})
+        rows = with_computed(rows, **{work.square: cube_grid.finest_square(work.unit)})
+        rows = self._by_level(rows, work) if self.divided is None else self._by_own_cell(rows, work)
+        return rows.withColumn(work.terms, self._terms(work)), work
+
+    def _by_level(self, rows: DataFrame, work: _Working) -> DataFrame:
+        """A point's cell is on exactly one level. The joins for all levels share one broadcast."""
+        found = []
         for level in self.levels:
-            cells = self.cells.toDF(f"_cell_{level}", f"_found_{level}")
-            rows = rows.join(cells, cube_grid.cell_at(level) == F.col(f"_cell_{level}"), "left")
-        rows = rows.withColumn("_candidates", F.coalesce(*(f"_found_{n}" for n in self.levels)))
-        return rows.withColumn("_terms", _terms(point, self.count + cube_grid.SPARE_CANDIDATES))
+            cell, candidates = work.another(), work.another()
+            on = cube_grid.cell_at(work.square, level) == F.col(cell)
+            rows = rows.join(self.cells.toDF(cell, candidates), on, "left")
+            found.append(candidates)
+        return rows.withColumn(work.candidates, F.coalesce(*found))
+
+    def _by_own_cell(self, rows: DataFrame, work: _Working) -> DataFrame:
+        """A point's cell is the finest whose parent was divided. Only that is looked up."""
+        own = cube_grid.cell_at(work.square, self.levels[0])
+        for level in self.levels[1:]:
+            parent = work.another()
+            on = cube_grid.cell_at(work.square, level - 1) == F.col(parent)
+            rows = rows.join(self.divided.toDF(parent), on, "left")
+            own = F.when(F.isnull(parent), own).otherwise(cube_grid.cell_at(work.square, level))
+        cell = work.another()
+        return rows.join(self.cells.toDF(cell, work.candidates), own == F.col(cell), "left")
+
+    def _terms(self, work: _Working) -> Column:
+        """The haversine, or with slack the squared chord, to each candidate, padded with nulls.
+
+        Spark compiles expressions but interprets lambdas, so lists of the usual size are spelt out.
+        """
+
+        def term(target: str) -> str:
+            if self.is_exact:
+                return haversine_sql(_point_of(work.at), _point_of(target))
+            gaps = (f"({work.unit}.{axis} - {target}.{axis})" for axis in "xyz")
+            return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+        usual = self.count + cube_grid.spare_candidates(self.is_exact)
+        spelt_out = ", ".join(term(f"get({work.candidates}, {i})") for i in range(usual))
+        looped = f"transform({work.candidates}, target -> {term('target')})"
+        return F.expr(f"if(size({work.candidates}) <= {usual}, array({spelt_out}), {looped})")

@@ -1,17 +1,15 @@
 """Reverse geocoding: naming the locality nearest to any pair of coordinate columns."""
 
-import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.functions.geo import END, PLACE, POSITION, START, Point, distance_km
-from waylake.functions.text import finite, to_number
-from waylake.operators.frames import least_per, with_computed
+from waylake.functions.geo import END, POSITION, START, Point, distance_km
+from waylake.functions.text import finite
 from waylake.operators.nearest import NearestIndex
-from waylake.operators.proximity import with_cell
 from waylake.plans.places.gazetteer import gazetteer_of, read_gazetteer
 from waylake.schemas import FIX_KEY, LABEL, STAGING_COLUMNS
 from waylake.sources.inputs import Inputs
@@ -51,31 +49,29 @@ class Geocoder:
 
     @classmethod
     def approximate(cls, gazetteer: DataFrame, slack_km: float) -> "Geocoder":
-        """A geocoder whose answer is at most ``slack_km`` farther away than the nearest locality.
+        """A cheaper geocoder, whose answer is at most ``slack_km`` farther than the nearest."""
+        return cls(NearestIndex.build(gazetteer, FILE_ORDER, slack_km=0.999 * slack_km))
 
-        One locality stands in for all that share a grid cell of that diameter, which bounds the
-        depth and size of the index however dense the gazetteer is.
-        """
-        cells = with_cell(gazetteer, PLACE, 0.999 * slack_km / math.sqrt(2))
-        columns = [*FILE_ORDER, *(name for name in gazetteer.columns if name not in FILE_ORDER)]
-        return cls.of(least_per(cells, ["cell"], columns).drop("cell"))
-
-    def locate(self, rows: DataFrame, at: Point = POSITION, **wanted: str) -> DataFrame:
+    def locate(self, rows: DataFrame, at: Point = POSITION, /, **wanted: str) -> DataFrame:
         """Add one column per keyword, holding that attribute of the locality nearest to ``at``.
 
-        The attributes are ``label`` ("name, province"), ``name``, ``province``, ``comunidad`` and
-        ``line_no``, as in ``locate(fixes, town="label", region="comunidad")``.
+        ``at`` names any two columns or struct fields, latitude first. They may hold numbers or text,
+        and whatever is not a finite decimal numeral counts as missing. The attributes are ``label``
+        ("name, province"), ``name``, ``province``, ``comunidad``, ``line_no`` and ``distance_km``, as
+        in ``locate(fixes, town="label", region="comunidad")``. Other columns stay as they are.
         """
-        columns = {name: self._attribute(attribute) for name, attribute in wanted.items()}
-        return self.index.nearest(rows, at, "_locality").withColumns(columns).drop("_locality")
-
-    def label_text(self, rows: DataFrame, name: str = LABEL) -> DataFrame:
-        """Add the label of rows whose ``latitude`` and ``longitude`` are still text."""
-        typed = with_computed(rows, _north=to_number("latitude"), _east=to_number("longitude"))
-        return self.locate(typed, ("_north", "_east"), **{name: "label"}).drop("_north", "_east")
-
-    def _attribute(self, attribute: str) -> Column:
-        locality = F.col("_locality")
+        found, km = (f"_{part}_{uuid.uuid4().hex}" for part in ("locality", "km"))
+        columns = {
+            name: F.col(km) if which == "distance_km" else self._attribute(F.col(found), which)
+            for name, which in wanted.items()
+        }
+        return self.index.nearest(rows, at, found, km).withColumns(columns).drop(found, km)
+
+    def label_text(self, rows: DataFrame, name: str = LABEL, at: Point = POSITION) -> DataFrame:
+        """Add just the label, by default under the name that it has in staging."""
+        return self.locate(rows, at, **{name: "label"})
+
+    def _attribute(self, locality: Column, attribute: str) -> Column:
         if attribute == "line_no":
             return locality["line_no"]
         name = F.coalesce(locality["name"], F.lit(""))

@@ -22,13 +22,14 @@ def match_destinations(
     """Per trip, the place its typed destination most likely means; nulls if none is close.
 
     The fewest edits win, then the place nearest the requested end, then the first in the dump.
-    Each distinct spelling is matched once, however many trips use it.
+    Each distinct spelling is folded and matched once, however many trips use it.
     """
-    request = F.struct(fold_name("dest_name").alias("typed"), *(finite(c).alias(c) for c in END))
+    # A missing name matches nothing, just as an empty one does.
+    trips = trips.select("trip_id", "dest_name", *END).fillna("", ["dest_name"])
+    folded = trips.select("dest_name").distinct().withColumn("typed", fold_name("dest_name"))
+    request = F.struct("typed", *(finite(name).alias(name) for name in END))
     requests = materialize(
-        trips.select("trip_id", "dest_name", *END)
-        .distinct()
-        .select("trip_id", request.alias("request"))
+        attach(trips.distinct(), folded, "dest_name").select("trip_id", request.alias("request"))
     )
     named = materialize(
         located(places.where("name IS NOT NULL")).select(
