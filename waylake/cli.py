@@ -1,4 +1,4 @@
-"""Run the lake's jobs. The lake, the topic and credentials come from the environment."""
+"""Run the lake's jobs. The lake, the topic and credentials come from the environment or .env."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from waylake.catalog import all_queries
+from waylake.env_file import load_env_file
 from waylake.plans.ingest.common_layer import CommonLayer
 from waylake.plans.ingest.compaction import FILE_ROWS, compact
 from waylake.plans.places.build_job import run_gazetteer_job
@@ -183,6 +184,7 @@ def _summary(function: Callable) -> str:
 def build_parser() -> argparse.ArgumentParser:
     """The command line. Each job leaves its function in the parsed arguments as ``job``."""
     parser = argparse.ArgumentParser(prog="waylake", description=__doc__)
+    parser.add_argument("--env-file", help="a file of settings (default: .env, if there is one)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, *parents: argparse.ArgumentParser) -> Callable:
@@ -245,6 +247,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30} {_summary(query)}")
         return
+    if args.env_file or os.path.isfile(".env"):
+        load_env_file(args.env_file or ".env")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waylake").setLevel(logging.INFO)
     spark = build_session(os.environ.get("SPARK_APP_NAME", "waylake"))

@@ -17,10 +17,10 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
-def total_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is such a file or folder."""
     system, path = _locate(spark, uri)
-    return system.getContentSummary(path).getLength()
+    return system.exists(path)
 
 
 def remove_folder(spark: SparkSession, uri: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waylake.functions import ColumnOrName, as_column
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -49,6 +50,17 @@ def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor((as_column(end) - as_column(start)).cast("decimal(20,6)") * 1000).cast("long")
 
 
+def to_micros(time: ColumnOrName) -> Column:
+    """The microseconds from year 1 to the time. Unlike pandas timestamps, they cover every year."""
+    elapsed = (as_column(time) - moment(datetime.min)).cast("decimal(20,6)")
+    return (elapsed * MICROS).cast("long")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of ``to_micros``."""
+    return moment(datetime.min) + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def slot_of(time: ColumnOrName, length_s: int) -> Column:
     """The number of the slot of ``length_s`` seconds that holds the time, from year 1 on."""
     return F.floor(seconds_between(moment(datetime.min), time) / length_s)

@@ -1,13 +1,18 @@
 """End-to-end checks that the topic and the lake's storage can be written and read."""
 
-import functools
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waylake.schemas import MESSAGES
-from waylake.scratch import scratch_folder
+from waylake.files import make_folder, remove_folder
+from waylake.functions.text import non_empty
+from waylake.plans.ingest.common_layer import CommonLayer
+from waylake.plans.ingest.validation import fixes_of
+from waylake.plans.places.geocoder import UNKNOWN_PLACE
+from waylake.schemas import LABEL, MESSAGES
+from waylake.scratch import materialize, scratch_folder
 from waylake.sources.lake import LAYERS, Lake
 from waylake.sources.topic import Topic
 from waylake.sources.triggers import CATCH_UP
@@ -23,25 +28,47 @@ def transfer_through(topic: Topic, messages: DataFrame) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(f"{folder}/data")
 
 
+def _agreement(lake: Lake, layer: str, sent: DataFrame, received: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64(*sent.columns).cast("decimal(38)"))
+    summary = F.struct(F.count("*").alias("row_count"), checksum.alias("checksum"))
+    scheme, colon, _ = lake.layer(layer).partition(":")
+    return received.agg(summary.alias("received")).select(
+        F.lit(layer).alias("layer"),
+        F.lit(scheme if colon else "default").alias("scheme"),
+        "received.row_count",
+        (F.col("received") == sent.agg(summary).scalar()).alias("intact"),
+    )
+
+
+def _pass_through(trial: Lake, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    landing, staging = trial.landing_table(spark), trial.staging_table(spark)
+    common = CommonLayer(spark, trial)
+
+    rows = rows.withColumn("vehicle_id", non_empty("vehicle_id"))
+    landing.append(rows)
+    landed = landing.read()
+    unlabelled = landed.withColumnRenamed("key", "trip_id").withColumn(LABEL, F.lit(UNKNOWN_PLACE))
+    staging.append(unlabelled)
+    common.store_fixes(landed)
+    return (
+        _agreement(trial, "landing", rows, landed)
+        .union(_agreement(trial, "staging", unlabelled, staging.read()))
+        .union(_agreement(trial, "common", fixes_of(landed), common.fixes()))
+    )
+
+
 def check_layers(lake: Lake, rows: DataFrame) -> DataFrame:
-    """Pass rows through a new folder under ``access_checks`` of each layer in turn.
+    """Pass landing rows through a trial copy of each layer's table, by its own writer and reader.
 
     Returns per ``layer`` its URI ``scheme``, the ``row_count`` read back, and whether the rows are
-    ``intact`` by count and checksum. The layers' own tables are not touched.
+    ``intact`` by count and checksum. The copies lie in a new folder under ``access_checks`` of each
+    layer, and are removed again; the lake's own tables are not touched.
     """
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
-    fingerprint = F.struct(F.count("*").alias("row_count"), checksum.alias("checksum"))
-    sent, check, results = rows.agg(fingerprint).scalar(), uuid.uuid4().hex, []
-    for layer in LAYERS:
-        folder = f"{lake.layer(layer)}/access_checks/{check}"
-        rows.write.parquet(folder)
-        rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-        results.append(
-            rows.agg(fingerprint.alias("received")).select(
-                F.lit(layer).alias("layer"),
-                F.lit(folder.partition(":")[0] if ":" in folder else "default").alias("scheme"),
-                "received.row_count",
-                (F.col("received") == sent).alias("intact"),
-            )
-        )
-    return functools.reduce(DataFrame.union, results)
+    name = f"access_checks/{uuid.uuid4().hex}"
+    trial = Lake(*(f"{lake.layer(layer)}/{name}" for layer in LAYERS))
+    with contextlib.ExitStack() as cleanup:
+        for folder in map(trial.layer, LAYERS):
+            make_folder(rows.sparkSession, folder)
+            cleanup.callback(remove_folder, rows.sparkSession, folder)
+        return materialize(_pass_through(trial, rows))

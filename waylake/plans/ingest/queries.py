@@ -16,7 +16,7 @@ from waylake.scratch import scratch_folder
 from waylake.sources.dated_json import export_json, read_json_export
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake, sign_in
-from waylake.sources.topic import FolderTopic, topic_from_environment
+from waylake.sources.topic import FolderTopic, transfer_topic
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_topic_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the recorded messages to the topic, and consume it again from the earliest offset.
+    """Publish the recorded messages to a topic, and consume it again from the earliest offset.
 
-    The topic is the live one if ``KAFKA_BOOTSTRAP_SERVERS`` is set. Otherwise this is a dry run
-    through a folder, and the ``transport`` column says so.
+    If ``KAFKA_BOOTSTRAP_SERVERS`` is set, that is a live topic apart from the lake's. Otherwise this
+    is a dry run through a folder, and the ``transport`` column says so.
     """
-    is_live = os.environ.get("KAFKA_BOOTSTRAP_SERVERS")
-    topic = topic_from_environment() if is_live else FolderTopic(scratch_folder(spark, "topic"))
+    topic = transfer_topic() or FolderTopic(scratch_folder(spark, "topic"))
     consumed = connectivity.transfer_through(topic, Inputs(spark, data_dir)["position_messages"])
     return consumed.withColumn("transport", F.lit(type(topic).__name__))
 
@@ -121,7 +120,7 @@ def cloud_lake_access(spark: SparkSession, data_dir: str) -> DataFrame:
     The lake is the one in cloud storage if ``STORAGE_ACCOUNT_NAME`` is set. Otherwise this is a dry
     run on a temporary lake, and the ``scheme`` column says so.
     """
-    account = os.environ.get("STORAGE_ACCOUNT_NAME")
+    account, container = map(os.environ.get, ("STORAGE_ACCOUNT_NAME", "STORAGE_CONTAINER"))
     sign_in(spark)
-    lake = Lake.in_azure(account) if account else Lake.temporary(spark)
+    lake = Lake.in_azure(account, container) if account else Lake.temporary(spark)
     return connectivity.check_layers(lake, Inputs(spark, data_dir)["landing_positions"])

@@ -8,6 +8,7 @@ from waylake.functions.text import to_number, to_percent
 from waylake.operators.frames import least_per, with_computed
 from waylake.plans.ingest.messages import parse_messages
 from waylake.schemas import ARRIVAL_ORDER, EVENT_FIELDS, FIX_COLUMNS, FIX_KEY
+from waylake.sources.inputs import Inputs
 
 # Reasons to reject a row, with their conditions. The first that applies is reported.
 FAULTS = {
@@ -75,3 +76,8 @@ def merge_repeats(reports: DataFrame) -> DataFrame:
 def fixes_of(landing: DataFrame) -> DataFrame:
     """The fixes of landing rows: valid, typed and without repeats."""
     return merge_repeats(valid_reports(landing))
+
+
+def fixes_in(inputs: Inputs) -> DataFrame:
+    """The fixes of a folder of input tables."""
+    return fixes_of(inputs["landing_positions"])

@@ -112,19 +112,17 @@ def compare_localities(before: DataFrame, after: DataFrame) -> DataFrame:
 def relabel(staging: PositionTable, geocoder: Geocoder) -> DataFrame:
     """Correct the stored labels, and return how many rows and vehicles moved between which.
 
-    Only files that hold a wrong label are rewritten, so a second run writes nothing.
+    The corrected rows become the table's next generation. If no label is wrong, nothing is written.
     """
-    rows = staging.read_with_files()
+    snapshot = staging.snapshot()
+    rows = geocoder.label_text(snapshot.rows.withColumnRenamed(LABEL, "old_label"))
     moves, count = materialize_counted(
-        geocoder.label_text(rows.withColumnRenamed(LABEL, "old_label"), "new_label")
-        .where("old_label IS DISTINCT FROM new_label")
-        .groupBy("file", "vehicle_id", "old_label", "new_label")
+        rows.where(f"old_label IS DISTINCT FROM {LABEL}")
+        .groupBy("vehicle_id", "old_label", F.col(LABEL).alias("new_label"))
         .agg(F.count("*").alias("row_count"))
     )
     if count:
-        stale = moves.select("file").distinct()
-        corrected = geocoder.label_text(rows.join(stale, "file", "left_semi").drop("file", LABEL))
-        staging.rewrite(stale, corrected.hint("rebalance", "vehicle_id"))
+        snapshot.replace(rows.select(*staging.columns).hint("rebalance", "vehicle_id"))
     return moves.groupBy("old_label", "new_label").agg(
         F.sum("row_count").alias("row_count"), F.count_distinct("vehicle_id").alias("vehicle_count")
     )

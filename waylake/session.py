@@ -10,6 +10,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation its ready partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The live tables never forget a key, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column takes longer than running a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,5 +25,8 @@ BLOCK_ROWS = Limit("spark.waylake.blockRows", 100_000)
 # Rows of one bucket that a task may compare with the other side of a many-to-many join.
 BUCKET_ROWS = Limit("spark.waylake.bucketRows", 2_000)
 
-# Largest spatial index, in bytes, that is sent to every executor instead of being shuffled.
+# Largest index or list of keys, in bytes, that is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = Limit("spark.waylake.broadcastBytes", 64 * 1024 * 1024)
+
+# Most bytes of files in one batch of a stream, so that a backlog is worked off in portions.
+BATCH_BYTES = Limit("spark.waylake.batchBytes", 4 * 1024**3)

@@ -4,13 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waylake.files import total_bytes
 from waylake.schemas import INPUT_TABLES
-
-# Spark gives a task at least 4 MB of a file. Route documents compress so well that this much takes
-# seconds to parse, so a table too small to occupy every core is dealt out in smaller portions.
-_SPLIT_BYTES = 4 << 20
-_DOCUMENT_BYTES_PER_TASK = 256 << 10
+from waylake.sources.triggers import file_stream
 
 
 @dataclass(frozen=True)
@@ -21,17 +16,10 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
-        if name == "route_documents":
-            size, cores = total_bytes(self.spark, path), self.spark.sparkContext.defaultParallelism
-            if _DOCUMENT_BYTES_PER_TASK < size < cores * _SPLIT_BYTES:
-                tasks = min(cores, size // _DOCUMENT_BYTES_PER_TASK + 1)
-                return rows.repartition(tasks, "route_id")
-        return rows
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(pattern)
+        return file_stream(self.spark, INPUT_TABLES[name]).parquet(pattern)

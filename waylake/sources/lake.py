@@ -12,7 +12,7 @@ from waylake.sources.position_table import PositionTable
 
 LAYERS = ("landing", "staging", "common")
 
-# The names of the lake's containers, and of the streams' checkpoints inside them.
+# The default names of the lake's containers, and those of the streams' checkpoints inside them.
 CONTAINER = "trips-info-container-{layer}"
 LANDING_CHECKPOINT = "checkpoints/positions"
 STAGING_CHECKPOINT = "checkpoints/staging"
@@ -38,9 +38,12 @@ class Lake:
         return cls(*(f"{root.rstrip('/')}/{layer}" for layer in LAYERS))
 
     @classmethod
-    def in_azure(cls, account: str, container: str = CONTAINER) -> "Lake":
+    def in_azure(cls, account: str, container: str | None = None) -> "Lake":
         """A lake with one container per layer in a storage account."""
-        return cls(*(f"abfss://{container.format(layer=n)}@{_host(account)}" for n in LAYERS))
+        if container and "{layer}" not in container:
+            raise ValueError(f"the container name {container!r} must contain {{layer}}")
+        names = ((container or CONTAINER).format(layer=layer) for layer in LAYERS)
+        return cls(*(f"abfss://{name}@{_host(account)}" for name in names))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -52,11 +55,12 @@ class Lake:
         """The lake under ``WAYLAKE_ROOT``, or else the one in ``STORAGE_ACCOUNT_NAME``.
 
         ``WAYLAKE_LANDING``, ``WAYLAKE_STAGING`` and ``WAYLAKE_COMMON`` each place a single layer.
+        ``STORAGE_CONTAINER`` names the account's containers, with ``{layer}`` for the layer's name.
         """
         if env.get("WAYLAKE_ROOT"):
             base = cls.under(env["WAYLAKE_ROOT"])
         elif env.get("STORAGE_ACCOUNT_NAME"):
-            base = cls.in_azure(env["STORAGE_ACCOUNT_NAME"])
+            base = cls.in_azure(env["STORAGE_ACCOUNT_NAME"], env.get("STORAGE_CONTAINER"))
         else:
             base = cls("", "", "")
         roots = [env.get(f"WAYLAKE_{name.upper()}") or base.layer(name) for name in LAYERS]

@@ -7,7 +7,8 @@ open few folders, while a row is rewritten only a logarithmic number of times.
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 from waylake.files import MARK_FINISHED, finished_writes
 from waylake.operators.frames import empty_frame
 
-# Up to this many sought values are handed to the Parquet reader, which then skips row groups.
-_MAX_PUSHED_VALUES = 500
-
 
 class _Part(NamedTuple):
     """A folder with the combined effect of the loads from ``first`` to ``last``."""
@@ -43,16 +41,6 @@ def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _removed").drop("_removed", "_load")
 
 
-def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    leading = matching.schema[0]
-    column = F.col(leading.name)
-    sought = matching.select(column.cast("string")).distinct().take(_MAX_PUSHED_VALUES + 1)
-    if len(sought) <= _MAX_PUSHED_VALUES:
-        values = [F.lit(text).cast(leading.dataType) for (text,) in sought]
-        rows = rows.where(column.isin(values) | column.isNull())
-    return _join_on(rows, matching.distinct(), "left_semi")
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table with one writer, whose loads only add rows. Files are sorted by ``key``."""
@@ -71,21 +59,10 @@ class AppendTable:
         """Store ``rows`` as that load, unless it is there already."""
         self._commit(load, _flagged(rows))
 
-    def read_load(self, load: int) -> DataFrame:
-        """The rows that one load brought."""
-        return _visible(self._scan([p for p in self._parts() if p.first == p.last == load][:1]))
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a load.
-
-        With ``matching``, only the rows that equal one of its rows in all of its columns. The
-        first of these should be the first of the key.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a load."""
         parts = self._live_parts(before)
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        rows = _visible(self._combine(parts))
-        return rows if matching is None else _restrict(rows, matching)
+        return _visible(self._combine(parts)) if parts else empty_frame(self.spark, self.schema)
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a replay needs any more, for a retention job to drop."""
@@ -158,3 +135,17 @@ class KeyedTable(AppendTable):
         latest = changes.groupBy(*self.key).agg(F.max("_load").alias("_load"))
         kept = _join_on(base, latest.drop("_load"), "left_anti")
         return kept.unionByName(_join_on(changes, latest, "left_semi"))
+
+
+@dataclass(frozen=True)
+class ContestedTable(KeyedTable):
+    """A table in which ``choose`` picks the one row of each key from those of all loads.
+
+    A load is therefore stored without looking at the table. It may hold one row for a key.
+    """
+
+    choose: Callable[[DataFrame], DataFrame] = field(kw_only=True)
+
+    def _combine(self, parts: list[_Part]) -> DataFrame:
+        rows = self._scan(parts)
+        return rows if len(parts) == 1 else self.choose(rows).select(*rows.columns)

@@ -1,24 +1,24 @@
-"""The position table of a lake layer: Parquet under ``data``, partitioned by vehicle.
+"""The position table of a lake layer: plain Parquet, partitioned by vehicle.
 
-A streaming sink lists its files in a log that the next stream follows, so those files can be
-neither changed nor removed. Compaction and backfills therefore write their rows to a numbered
-folder under ``rewrites``, followed by the names of the files that these rows replace. A rewrite
-counts from the moment that list is complete, and the streams need not stop for it.
+The table starts in the layer's ``data`` folder. Upkeep such as compaction never changes a finished
+file: it writes the table anew as a numbered *generation*, which becomes ``current`` atomically when
+its last marker is written. So readers and streams need not stop, and a stop midway changes nothing.
+
+A stream always appends to ``data``, whose log the next stream follows. What it adds after a
+generation was written is part of ``read()`` at once, and of ``current`` from the next generation on.
 """
 
-import functools
 import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waylake.files import MARK_FINISHED, finished_writes, make_folder
+from waylake.files import MARK_FINISHED, exists, finished_writes, make_folder
 from waylake.operators.frames import empty_frame
 from waylake.schemas import text_columns
-from waylake.sources.triggers import CATCH_UP, Trigger
+from waylake.sources.triggers import CATCH_UP, Trigger, file_stream
 
 PARTITION = "vehicle_id"
 
@@ -30,6 +30,11 @@ _IS_UNFIT = (
     f" OR {PARTITION} IN ('{_OVERFLOW}', '__HIVE_DEFAULT_PARTITION__')"
 )
 
+# A generation names the newest streamed files that it took in. Older ones are known by their age,
+# with this much allowance for the clocks of the storage.
+_ABSORBED = "file string, modified_s bigint"
+_CLOCK_SLACK_S = 3600
+
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
@@ -44,6 +49,29 @@ def _as_read(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTITION, F.coalesce(_OVERFLOW_ID, PARTITION))
 
 
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """A table's ``rows`` at one moment, each with its ``file``, and the generation to follow it."""
+
+    table: "PositionTable"
+    rows: DataFrame
+    streamed_files: DataFrame
+    successor: str
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, as they are partitioned, the table's next generation.
+
+        Run one of these at a time, and no batch ``append`` meanwhile.
+        """
+        folder = f"{self.table.root}/generations/{self.successor}"
+        stored = _as_stored(rows.select(*self.table.columns))
+        stored.write.parquet(f"{folder}/data", partitionBy=PARTITION)
+        files = self.streamed_files.distinct()
+        newest = files.agg(F.max("modified_s")).scalar()
+        recent = files.where(F.col("modified_s") >= newest - _CLOCK_SLACK_S)
+        recent.write.options(**MARK_FINISHED).parquet(f"{folder}/absorbed")
+
+
 @dataclass(frozen=True)
 class PositionTable:
     """A table of text columns under ``root``. An empty vehicle id is read back as null."""
@@ -55,18 +83,25 @@ class PositionTable:
 
     @property
     def data(self) -> str:
+        """The folder in which the table starts, and to which streams append."""
         return f"{self.root}/data"
 
     @property
-    def _schema(self) -> str:
-        # A stream that starts on an empty folder misaligns columns unless the partition is last.
-        return text_columns(
-            sorted((*self.columns, _OVERFLOW_ID), key=lambda name: name == PARTITION)
-        )
+    def current(self) -> str:
+        """The folder in which any Parquet reader finds the table."""
+        return self._folders(self.generations())[-1]
+
+    def generations(self) -> list[str]:
+        """The names of the finished generations, oldest first."""
+        return finished_writes(self.spark, f"{self.root}/generations", "absorbed")
+
+    def superseded(self) -> list[str]:
+        """The folders that later generations have replaced, for a retention job to drop."""
+        return self._folders(self.generations())[int(self._is_streamed()) : -1]
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch of rows. Use this only on tables that no stream writes."""
-        self._by_vehicle(rows).write.partitionBy(PARTITION).parquet(self.data, mode="append")
+        self._by_vehicle(rows).write.partitionBy(PARTITION).parquet(self.current, mode="append")
 
     def append_stream(self, rows: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start adding a stream's rows, each exactly once, resuming from the layer's checkpoint."""
@@ -78,69 +113,65 @@ class PositionTable:
             .start(self.data, checkpointLocation=f"{self.root}/{self.checkpoint}")
         )
 
-    def _by_vehicle(self, rows: DataFrame) -> DataFrame:
-        """Gather each vehicle's rows into one file per write, but split a hot vehicle."""
-        return _as_stored(rows.select(*self.columns)).hint("rebalance", PARTITION)
-
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows as they were appended, at most ``max_files`` files per batch."""
+        """The rows as they arrive in ``data``; upkeep does not send them again."""
         make_folder(self.spark, self.data)
-        reader = self.spark.readStream.schema(self._schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return _as_read(reader.parquet(self.data)).select(*self.columns)
+        arriving = file_stream(self.spark, self._schema, max_files).parquet(self.data)
+        return _as_read(arriving).select(*self.columns)
 
     def read(self, *vehicles: str) -> DataFrame:
-        """The table's current rows; if ``vehicles`` are named, only their folders are read."""
+        """The table's rows; if ``vehicles`` are named, only their folders are read."""
+        stored, _ = self._stored(self.generations())
         if not vehicles:
-            return self.read_with_files().drop("file")
-        rows = _as_read(self._stored_rows().where(F.col(PARTITION).isin(*vehicles, _OVERFLOW)))
+            return _as_read(stored).select(*self.columns)
+        rows = _as_read(stored.where(F.col(PARTITION).isin(*vehicles, _OVERFLOW)))
         return rows.where(F.col(PARTITION).isin(*vehicles)).select(*self.columns)
 
-    def read_with_files(self) -> DataFrame:
-        """The table's current rows, each with the name of its ``file``."""
-        return _as_read(self._stored_rows()).select(*self.columns, "file")
+    def snapshot(self) -> Snapshot:
+        """The table as it is now, to be examined and perhaps replaced."""
+        generations = self.generations()
+        stored, streamed_files = self._stored(generations)
+        rows = _as_read(stored).select(*self.columns, "file")
+        return Snapshot(self, rows, streamed_files, f"{len(generations):06d}-{uuid.uuid4().hex}")
 
-    def _stored_rows(self) -> DataFrame:
-        rewrites = self._rewrites()
-        replaced = self._replaced_files(rewrites)
-        scans = (self._scan(f"{root}/data", replaced) for root in (self.root, *rewrites))
-        return functools.reduce(DataFrame.unionByName, scans)
+    @property
+    def _schema(self) -> str:
+        # A stream that starts on an empty folder misaligns columns unless the partition is last.
+        return text_columns(
+            sorted((*self.columns, _OVERFLOW_ID), key=lambda name: name == PARTITION)
+        )
 
-    def rewrite(self, files: DataFrame, rows: DataFrame) -> None:
-        """Atomically replace the files named in ``files.file`` by ``rows``, as partitioned.
+    def _by_vehicle(self, rows: DataFrame) -> DataFrame:
+        """Gather each vehicle's rows into one file per write, but split a hot vehicle."""
+        return _as_stored(rows.select(*self.columns)).hint("rebalance", PARTITION)
 
-        Run one rewrite of a table at a time.
-        """
-        folder = f"{self.root}/rewrites/{len(self._rewrites()):06d}-{uuid.uuid4().hex}"
-        _as_stored(rows.select(*self.columns)).write.parquet(
-            f"{folder}/data", partitionBy=PARTITION
+    def _folders(self, generations: list[str]) -> list[str]:
+        return [self.data, *(f"{self.root}/generations/{name}/data" for name in generations)]
+
+    def _is_streamed(self) -> bool:
+        return exists(self.spark, f"{self.root}/{self.checkpoint}")
+
+    def _stored(self, generations: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows, and the streamed files that are accounted for in them."""
+        stored = self._scan(self._folders(generations)[-1])
+        if not self._is_streamed():
+            return stored, empty_frame(self.spark, _ABSORBED)
+        if not generations:
+            return stored, stored.select("file", "modified_s")
+        listed = f"{self.root}/generations/{generations[-1]}/absorbed"
+        absorbed = self.spark.read.schema(_ABSORBED).parquet(listed)
+        (newest,) = absorbed.agg(F.max("modified_s")).first()
+        recent = self._scan(self.data).where(F.col("modified_s") >= (newest or 0) - _CLOCK_SLACK_S)
+        added = recent.join(absorbed, "file", "left_anti")
+        return stored.unionByName(added), absorbed.unionByName(recent.select(*absorbed.columns))
+
+    def _scan(self, folder: str) -> DataFrame:
+        return (
+            self.spark.read.schema(self._schema)
+            .parquet(folder)
+            .selectExpr(
+                "*",
+                "substring_index(_metadata.file_path, '/', -2) AS file",
+                "unix_seconds(_metadata.file_modification_time) AS modified_s",
+            )
         )
-        files.select("file").write.options(**MARK_FINISHED).parquet(f"{folder}/replaced")
-
-    def _rewrites(self) -> list[str]:
-        folder = f"{self.root}/rewrites"
-        return [f"{folder}/{name}" for name in finished_writes(self.spark, folder, "replaced")]
-
-    def _replaced_files(self, rewrites: list[str]) -> set[str]:
-        """File names only: no more than the listing that Spark holds to plan any scan."""
-        if not rewrites:
-            return set()
-        lists = self.spark.read.schema("file string").parquet(*(f"{r}/replaced" for r in rewrites))
-        return {row.file for row in lists.collect()}
-
-    def _scan(self, folder: str, replaced: set[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(folder)
-        if replaced:
-            uris = rows.inputFiles()
-            live = [unquote(u) for u in uris if "/".join(u.split("/")[-2:]) not in replaced]
-            if not live:
-                return empty_frame(self.spark, f"{self._schema}, file string")
-            if len(live) < len(uris):
-                rows = (
-                    self.spark.read.schema(self._schema)
-                    .option("basePath", folder)
-                    .parquet(*live)
-                )
-        file = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.select("*", file.alias("file"))

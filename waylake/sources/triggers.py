@@ -1,8 +1,14 @@
-"""When a stream takes its next batch, as keyword arguments of ``DataStreamWriter.trigger``."""
+"""When a stream takes its next batch, and how much it takes."""
 
 from collections.abc import Mapping
 from types import MappingProxyType
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from waylake.settings import BATCH_BYTES
+
+# The keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, bool | str]
 
 # Work off what has arrived so far, then stop.
@@ -12,3 +18,11 @@ CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 def every(seconds: float) -> Trigger:
     """Keep running, and start a batch at most this often."""
     return {"processingTime": f"{int(seconds * 1000)} milliseconds"}
+
+
+def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
+    """A reader whose batches hold at most ``max_files`` files, or else the session's byte limit."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))

@@ -1,44 +1,31 @@
-"""Live tables that need exact distinct counts, so they remember their members in stored tables."""
+"""Live tables that need exact distinct counts, with one small row of state for each member."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions.clock import DAY, MINUTE, floor_time, seconds, slot_of
+from waylake.functions.clock import MINUTE, floor_time, seconds, slot_of
+from waylake.functions.geo import POSITION
 from waylake.operators.ordering import Ordering
-from waylake.operators.skew import attach
 from waylake.plans.ingest.validation import valid_messages, valid_reports
-from waylake.schemas import FIX_COLUMNS, FIXES
-from waylake.scratch import materialize
+from waylake.schemas import FIX_COLUMNS, FIX_KEY, FIXES
 from waylake.sources.load_table import AppendTable
 from waylake.streaming.live_table import LiveTable
 
 
 class DistinctReports(LiveTable):
-    """Every distinct valid report exactly once, however late its copies come.
+    """Every distinct valid report exactly once, however late its copies come."""
 
-    The table is its own memory: a batch is checked against the stored reports of the days it
-    mentions, so no second copy of the whole history has to live in a state store.
-    """
-
-    schema = f"{FIXES}, day bigint"
-    key = ("day",)
+    schema = FIXES
+    key = FIX_KEY
 
     @property
     def table(self) -> AppendTable:
-        return self._history("table", self.schema, *self.key)
+        return AppendTable(self.spark, f"{self.folder}/table", self.schema, self.key)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return valid_messages(messages).select(
-            *FIX_COLUMNS, slot_of("event_time", DAY).alias("day")
-        )
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        reports = materialize(batch.distinct())
-        seen = self.table.read(before=number, matching=reports.select("day", "trip_id"))
-        self.table.write(number, reports.subtract(seen))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
+        reports = valid_messages(messages).withColumns({name: F.col(name) + 0 for name in POSITION})
+        return reports.select(*FIX_COLUMNS).dropDuplicates()
 
 
 class LocalityWindows(LiveTable):
@@ -51,90 +38,61 @@ class LocalityWindows(LiveTable):
     needs_geocoder = True
     window_s = 15 * MINUTE
 
-    @property
-    def members(self) -> AppendTable:
-        schema = """window_start timestamp_ntz, locality string, trip_id string, vehicle_id string,
-            count bigint"""
-        return self._history("members", schema, *self.key)
-
     def prepare(self, landing: DataFrame) -> DataFrame:
         reports = self.geocoder.locate(valid_reports(landing), locality="label")
-        start = floor_time("event_time", self.window_s)
-        return reports.select(start.alias("window_start"), "locality", "trip_id", "vehicle_id")
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.members.write(number, batch.groupBy(*batch.columns).count())
-        touched = self.members.read_load(number).select(*self.key)
-        windows = (
-            self.members.read(matching=touched)
+        reports = reports.withColumn("window_start", floor_time("event_time", self.window_s))
+        members = reports.unpivot(list(self.key), ["trip_id", "vehicle_id"], "kind", "member")
+        newcomers = members.dropDuplicates().drop("member")
+        return (
+            newcomers.unionByName(reports.select(*self.key, F.lit("report").alias("kind")))
             .groupBy(*self.key)
             .agg(
-                F.sum("count").alias("reports"),
-                F.count_distinct("trip_id").alias("trip_count"),
-                F.count_distinct("vehicle_id").alias("vehicle_count"),
+                F.expr("count_if(kind = 'report') AS reports"),
+                F.expr("count_if(kind = 'trip_id') AS trip_count"),
+                F.expr("count_if(kind = 'vehicle_id') AS vehicle_count"),
             )
         )
-        self.table.write(number, windows)
 
 
 class VehicleSessions(LiveTable):
     """Each vehicle's working sessions, which more than half an hour of silence separates.
 
-    The table holds one row per session and trip. A batch reopens only the sessions within reach of
-    its own reports, and may extend them or join several into one.
+    Reports in one slot no longer than that gap always share a session. The table holds each trip's
+    span in each slot, and reading joins them, so a batch touches only its own slots of a session
+    that may have no end.
     """
 
-    schema = """vehicle_id string, started_at timestamp_ntz, ended_at timestamp_ntz, trip_id string,
-        reports bigint"""
-    key = ("vehicle_id", "started_at")
+    schema = """vehicle_id string, slot bigint, trip_id string, started_at timestamp_ntz,
+        ended_at timestamp_ntz, reports bigint"""
+    key = ("vehicle_id", "slot", "trip_id")
     sources = ("landing_positions",)
     max_gap_s = 30 * MINUTE
 
     def prepare(self, landing: DataFrame) -> DataFrame:
-        return valid_reports(landing).select("vehicle_id", "trip_id", "event_time")
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        # Reports in one slot no longer than the gap always share a session, so they can be merged.
-        spans = materialize(
-            batch.groupBy(
-                "vehicle_id", "trip_id", slot_of("event_time", self.max_gap_s).alias("slot")
-            )
+        return (
+            valid_reports(landing)
+            .withColumn("slot", slot_of("event_time", self.max_gap_s))
+            .groupBy(*self.key)
             .agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("ended_at"),
                 F.count("*").alias("reports"),
             )
-            .drop("slot")
-        )
-        gap = seconds(self.max_gap_s)
-        reach = spans.groupBy("vehicle_id").agg(
-            (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
         )
-        in_reach = F.expr("vehicle_id = vehicle AND ended_at >= earliest AND started_at <= latest")
-        reach = reach.withColumnRenamed("vehicle_id", "vehicle")
-        reopened = materialize(self.table.read(before=number).join(reach, in_reach, "left_semi"))
-        pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
-            reopened, allowMissingColumns=True
-        )
-        self.table.replace(number, reopened, self._merge(pieces))
 
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces into sessions: one opens a session if all earlier ones ended long before."""
-        order = Ordering.of(pieces, ["vehicle_id"], ["started_at", "trip_id", "is_new"])
-        pieces = order.max_before(pieces, busy_until="ended_at")
+    def read(self) -> DataFrame:
+        """A span opens a session if all earlier ones ended more than the gap before it."""
+        spans = self.table.read()
+        order = Ordering.of(spans, ["vehicle_id"], ["started_at", "trip_id"])
+        spans = order.max_before(spans, busy_until="ended_at")
         continues = F.col("started_at") <= F.col("busy_until") + seconds(self.max_gap_s)
         opening = F.when(continues, None).otherwise(F.col("started_at"))
-        trips = (
-            order.running_max(pieces, opened_at=opening)
-            .groupBy("vehicle_id", F.col("opened_at").alias("started_at"), "trip_id")
-            .agg(F.max("ended_at").alias("last_at"), F.sum("reports").alias("reports"))
-        )
-        ends = trips.groupBy(*self.key).agg(F.max("last_at").alias("ended_at"))
-        return attach(trips, ends, self.key)
-
-    def read(self) -> DataFrame:
         return (
-            self.table.read()
-            .groupBy(*self.key, "ended_at")
-            .agg(F.sum("reports").alias("reports"), F.count("*").alias("trip_count"))
+            order.running_max(spans, opened_at=opening)
+            .groupBy("vehicle_id", F.col("opened_at").alias("started_at"))
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                F.sum("reports").alias("reports"),
+                F.count_distinct("trip_id").alias("trip_count"),
+            )
         )

@@ -1,8 +1,9 @@
 """The frame that all continuously maintained tables share.
 
 Reports can be days late and clocks can be years off, and none may be lost, so these jobs set no
-watermark. Instead every batch corrects a stored table. A batch's number is the number of its load
-in each table, which makes replaying it after a stop harmless.
+watermark. What they must remember lies in Spark's state store, where a batch looks up only its own
+keys; the stored table is written but never read, so a batch costs the same however long the history
+is. A batch's number is the number of its load in the table, which makes replaying it harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waylake.plans.places.geocoder import Geocoder
 from waylake.scratch import scratch_scope
-from waylake.sources.load_table import AppendTable, KeyedTable
+from waylake.sources.load_table import KeyedTable
 from waylake.sources.triggers import CATCH_UP, Trigger
 
 
@@ -39,11 +40,11 @@ class LiveTable(ABC):
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output batches go to ``apply``."""
+        """The streaming part of the job. It emits the rows of the keys that a batch has touched."""
 
-    @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the table up to date with a batch."""
+        """Store what ``prepare`` emitted, which may be computed only once."""
+        self.table.write(number, batch)
 
     def read(self) -> DataFrame:
         """The result so far."""
@@ -66,20 +67,9 @@ class LiveTable(ABC):
         return self.read()
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
-        with scratch_scope():
-            self.apply(batch, number)
-
-    def _history(self, name: str, schema: str, *key: str) -> AppendTable:
-        """A side table of what earlier batches brought, from which touched keys are recomputed."""
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema, key)
-
-
-class LiveAggregate(LiveTable):
-    """A live table whose changed rows come straight from a streaming aggregation."""
-
-    def apply(self, batch: DataFrame, number: int) -> None:
         if number < self.table.next_load():
             # A replay has nothing to store, but Spark commits its state only if the batch runs.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.write(number, batch)
+            with scratch_scope():
+                self.apply(batch, number)

@@ -34,14 +34,18 @@ def landing_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.staging_table(spark).read()
 
 
-def messages_to_staging_chain(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Replay the topic through both hops, stopping and restarting the streams between runs."""
+def messages_to_staging_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic through both hops, with a stop that leaves each of them a backlog."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     topic = FolderTopic(scratch_folder(spark, "topic"))
     publish_gazetteer(gazetteer_of(inputs), lake.static)
-    for load in loads_by_arrival(inputs["position_messages"], runs):
-        topic.publish(load)
-        lake_jobs.run_chain(topic.stream(spark), lake)
+    staged, landed, outstanding = loads_by_arrival(inputs["position_messages"], 3)
+    topic.publish(staged)
+    lake_jobs.run_chain(topic.stream(spark), lake)
+    topic.publish(landed)
+    lake_jobs.start_landing(topic.stream(spark), lake).awaitTermination()
+    topic.publish(outstanding)
+    lake_jobs.run_chain(topic.stream(spark), lake)
     return lake.staging_table(spark).read()
 
 

@@ -8,10 +8,10 @@ from waylake.functions.geo import POSITION
 from waylake.plans.ingest.messages import parse_messages, value_bytes
 from waylake.plans.ingest.validation import inspect_rows, valid_messages
 from waylake.schemas import ARRIVAL_ORDER
-from waylake.streaming.live_table import LiveAggregate
+from waylake.streaming.live_table import LiveTable
 
 
-class LatestPositions(LiveAggregate):
+class LatestPositions(LiveTable):
     """Each vehicle's latest report, with its locality and whether it is on a trip."""
 
     schema = """vehicle_id string, trip_id string, progress_pct int, event_time timestamp_ntz,
@@ -30,7 +30,7 @@ class LatestPositions(LiveAggregate):
         super().apply(self.geocoder.locate(batch, locality="label"), number)
 
 
-class TripStatus(LiveAggregate):
+class TripStatus(LiveTable):
     """Each trip's progress, whether it is en route, stalled or arrived, and its likely time left.
 
     Invalid messages are gathered under a null trip id, since they too move the topic's clock.
@@ -72,7 +72,7 @@ class TripStatus(LiveAggregate):
         return shown.where("trip_id IS NOT NULL")
 
 
-class IngestHealth(LiveAggregate):
+class IngestHealth(LiveTable):
     """The topic's volume and share of invalid messages, per hour that starts on a quarter hour."""
 
     schema = """window_start timestamp_ntz, messages bigint, value_bytes bigint, invalid bigint,

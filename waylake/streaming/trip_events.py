@@ -1,30 +1,44 @@
-"""Live tables of what happens to trips, which late reports may add to, move or withdraw."""
+"""Live tables of what happens to trips, which late reports may add to, move or withdraw.
 
-from pyspark.sql import Column, DataFrame
+Each keeps a condensed memory per trip, in which times are microseconds from year 1.
+"""
+
+import functools
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waylake.functions.clock import DAY, MINUTE, moment, seconds, seconds_between
-from waylake.functions.geo import END, POSITION, distance_km, is_on_globe
-from waylake.operators.frames import least_per
-from waylake.operators.ordering import Ordering
+from waylake.functions.clock import DAY, MICROS, MINUTE, from_micros, seconds, to_micros
+from waylake.functions.geo import EARTH_RADIUS_KM, END, is_on_globe
 from waylake.plans.ingest.messages import parse_messages
-from waylake.plans.ingest.validation import (
-    inspect_rows,
-    merge_repeats,
-    valid_messages,
-    valid_reports,
-)
-from waylake.plans.trips.tracks import Tracks
-from waylake.schemas import ARRIVAL_ORDER, FIXES
+from waylake.plans.ingest.validation import inspect_rows, valid_messages, valid_reports
+from waylake.schemas import ARRIVAL_ORDER
 from waylake.scratch import materialize
-from waylake.sources.load_table import AppendTable
 from waylake.streaming.live_table import LiveTable
+from waylake.streaming.trip_memory import remember_per_trip
+
+
+class _Fix(NamedTuple):
+    progress_pct: int
+    time: int
+    latitude: float
+    longitude: float
+    vehicle_id: str
+    to_province: str
 
-_ARRIVAL = "broker_time timestamp_ntz, topic_partition int, msg_offset bigint"
+
+def _merge_repeats(fixes: list[_Fix]) -> list[_Fix]:
+    return list({fix[:2]: fix for fix in sorted(fixes, reverse=True)}.values())
 
 
 class ProvinceCrossings(LiveTable):
-    """The fixes at which a trip is in another province than at its previous fix."""
+    """The fixes at which a trip is in another province than at its previous fix.
+
+    A late report may fall between any two fixes, so a trip remembers them all: at most one for each
+    second and progress, however many reports it sends.
+    """
 
     schema = """trip_id string, progress_pct int, event_time timestamp_ntz, vehicle_id string,
         from_province string, to_province string"""
@@ -32,26 +46,48 @@ class ProvinceCrossings(LiveTable):
     sources = ("landing_positions",)
     needs_geocoder = True
 
-    @property
-    def fixes(self) -> AppendTable:
-        return self._history("fixes", f"{FIXES}, to_province string", "trip_id")
-
     def prepare(self, landing: DataFrame) -> DataFrame:
-        return valid_reports(landing)
+        reports = self.geocoder.locate(valid_reports(landing), to_province="province")
+        reports = reports.withColumn("time", to_micros("event_time"))
+        return remember_per_trip(reports, _Fix, _merge_repeats)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.fixes.write(number, self.geocoder.locate(merge_repeats(batch), to_province="province"))
-        touched = self.fixes.read_load(number).select("trip_id")
-        reports = self.fixes.read(matching=touched)
-        steps = Tracks.of(reports).order.lag(merge_repeats(reports), from_province="to_province")
-        self.table.replace(number, touched, steps.where("from_province != to_province"))
+        track = Window.partitionBy("trip_id").orderBy("progress_pct", "time")
+        entries = materialize(
+            batch.withColumn("from_province", F.lag("to_province").over(track))
+            .where("from_province IS DISTINCT FROM to_province")
+            .withColumn("event_time", from_micros("time"))
+        )
+        self.table.replace(number, entries, entries.where("from_province IS NOT NULL"))
+
+
+class _Spell(NamedTuple):
+    """Messages without a silence between them: when the first came, and which was the last."""
+
+    first: int
+    last: int
+    topic_partition: int
+    msg_offset: int
+    vehicle_id: str
+    max_pct: int
+
+
+def _join_spells(spells: list[_Spell], patience_s: int) -> list[_Spell]:
+    joined = []
+    for spell in sorted(spells):
+        if joined and spell.first - joined[-1].last <= patience_s * MICROS:
+            earlier = joined.pop()
+            latest = max(earlier, spell, key=lambda either: either[1:])
+            spell = latest._replace(first=earlier.first, max_pct=max(earlier[-1], spell[-1]))
+        joined.append(spell)
+    return joined
 
 
 class SilenceAlerts(LiveTable):
     """The times when an unfinished trip was not heard for over ten minutes, and when it resumed.
 
-    Time is the broker's: it stands at the latest message so far, valid or not. A batch recomputes
-    the trips that it mentions, and those whose last word has just become too old.
+    Time is the broker's: it stands at the latest message so far, valid or not. The table also holds
+    each trip's last message, which becomes an open alert once that time has moved far enough on.
     """
 
     schema = """trip_id string, silent_from timestamp_ntz, vehicle_id string, max_pct int,
@@ -59,44 +95,71 @@ class SilenceAlerts(LiveTable):
     key = ("trip_id",)
     patience_s = 10 * MINUTE
 
-    @property
-    def heard(self) -> AppendTable:
-        schema = f"trip_id string, vehicle_id string, progress_pct int, {_ARRIVAL}"
-        return self._history("heard", schema, "trip_id")
-
-    @property
-    def clock(self) -> AppendTable:
-        return self._history("clock", "broker_time timestamp_ntz", "broker_time")
-
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return inspect_rows(parse_messages(messages, *ARRIVAL_ORDER)).selectExpr(
-            "if(reason IS NULL, key, NULL) AS trip_id", "vehicle_id", "progress_pct", *ARRIVAL_ORDER
+        heard = inspect_rows(parse_messages(messages, *ARRIVAL_ORDER)).dropna(subset=ARRIVAL_ORDER)
+        spells = heard.withColumns(
+            {
+                # Invalid messages only move the clock, as a trip with the one id that none can have.
+                "trip_id": F.expr("if(reason IS NULL, key, '')"),
+                "first": to_micros("broker_time"),
+                "last": to_micros("broker_time"),
+                "vehicle_id": F.coalesce("vehicle_id", F.lit("")),
+                "max_pct": F.expr("if(reason IS NULL, progress_pct, 100)"),
+            }
         )
+        condense = functools.partial(_join_spells, patience_s=self.patience_s)
+        return remember_per_trip(spells, _Spell, condense)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.heard.write(number, batch)
-        batch = self.heard.read_load(number)
-        self.clock.write(number, batch.agg(F.max("broker_time").alias("broker_time")))
-        deadline = self._deadline(before=number + 1)
-        aged = self.heard.read(before=number).where(
-            F.col("broker_time").between(self._deadline(before=number), deadline)
-        )
-        touched = batch.unionByName(aged).select("trip_id").dropna()
-        heard = self.heard.read(matching=touched).where("trip_id IS NOT NULL")
-        order = Ordering.of(heard, ["trip_id"], ARRIVAL_ORDER)
-        heard = order.lead(
-            order.running_max(heard, max_pct="progress_pct"), resumed_at="broker_time"
-        )
-        too_old = F.coalesce(F.col("resumed_at") - seconds(self.patience_s), deadline)
-        silences = heard.where((F.col("max_pct") < 100) & (F.col("broker_time") < too_old))
-        self.table.replace(
-            number, touched, silences.withColumnRenamed("broker_time", "silent_from")
-        )
+        in_turn = Window.partitionBy("trip_id").orderBy("first")
+        silences = {
+            "silent_from": from_micros("last"),
+            "max_pct": F.max("max_pct").over(in_turn),
+            "resumed_at": from_micros(F.lead("first").over(in_turn)),
+        }
+        wanted = "max_pct < 100 OR resumed_at IS NULL"
+        self.table.write(number, batch.withColumns(silences).where(wanted))
 
-    def _deadline(self, before: int) -> Column:
-        """The time before which a last message was too old, ahead of that batch; null at first."""
-        (now,) = self.clock.read(before).agg(F.max("broker_time")).first()
-        return moment(now) - seconds(self.patience_s) if now else F.lit(None)
+    def read(self) -> DataFrame:
+        silences = self.table.read()
+        now = silences.agg(F.max("silent_from")).scalar()
+        lasted = F.coalesce("resumed_at", now) - F.col("silent_from")
+        return silences.where((F.col("max_pct") < 100) & (lasted > seconds(self.patience_s)))
+
+
+class _Sighting(NamedTuple):
+    """A report, or with a negative progress the request: when it is for and where it leads."""
+
+    time: int
+    progress_pct: int
+    broker_time: int
+    topic_partition: int
+    msg_offset: int
+    vehicle_id: str
+    latitude: float
+    longitude: float
+
+
+def _within(a: _Sighting, b: _Sighting, radius_km: float) -> bool:
+    lat_a, lat_b, turn = map(math.radians, (a.latitude, b.latitude, a.longitude - b.longitude))
+    along = math.cos(lat_a) * math.cos(lat_b) * math.sin(turn / 2) ** 2
+    haversine = math.sin((lat_a - lat_b) / 2) ** 2 + along
+    return haversine <= math.sin(radius_km / EARTH_RADIUS_KM / 2) ** 2
+
+
+def _contenders(seen: list[_Sighting], radius_km: float, max_elapsed_s: int) -> list[_Sighting]:
+    """The request and its first match; while there is no request, each distinct report."""
+    request = min(seen, key=lambda sighting: sighting.progress_pct)
+    if request.progress_pct >= 0:
+        return list({(*s[:2], *s[-2:]): s for s in sorted(seen, reverse=True)}.values())
+    matches = [
+        report
+        for report in seen
+        if report.progress_pct >= 0
+        and 0 <= report.time - request.time <= max_elapsed_s * MICROS
+        and _within(report, request, radius_km)
+    ]
+    return [request, min(matches)] if matches else [request]
 
 
 class DestinationArrivals(LiveTable):
@@ -106,55 +169,37 @@ class DestinationArrivals(LiveTable):
     late without bound. Here a position is kept only if its trip's request has not come yet.
     """
 
-    schema = f"""trip_id string, vehicle_id string, event_time timestamp_ntz, progress_pct int,
-        elapsed_s bigint, {_ARRIVAL}"""
+    schema = """trip_id string, vehicle_id string, reached_at timestamp_ntz, progress_pct int,
+        elapsed_s bigint"""
     key = ("trip_id",)
     sources = ("trips", "position_messages")
     radius_km = 0.5
     max_elapsed_s = DAY
 
-    _REQUEST = ("trip_id", "requested_at", *END)
-    _MATCH = ("event_time", "progress_pct", *ARRIVAL_ORDER, "vehicle_id", "elapsed_s")
-
-    @property
-    def requests(self) -> AppendTable:
-        schema = "trip_id string, requested_at timestamp_ntz, end_lat double, end_lon double"
-        return self._history("requests", schema, "trip_id")
-
-    @property
-    def unclaimed(self) -> AppendTable:
-        return self._history("unclaimed", f"{FIXES}, {_ARRIVAL}", "trip_id")
-
     def prepare(self, trips: DataFrame, messages: DataFrame) -> DataFrame:
-        return trips.select(*self._REQUEST).unionByName(
-            valid_messages(messages), allowMissingColumns=True
+        requests = trips.where(is_on_globe(END)).selectExpr(
+            "trip_id",
+            "requested_at AS event_time",
+            "-1 AS progress_pct",
+            "end_lat AS latitude",
+            "end_lon AS longitude",
+        )
+        sightings = (
+            requests.unionByName(valid_messages(messages), allowMissingColumns=True)
+            .withColumns({"time": to_micros("event_time"), "broker_time": to_micros("broker_time")})
+            .fillna({"vehicle_id": "", **dict.fromkeys(ARRIVAL_ORDER, -1)})
         )
+        condense = functools.partial(
+            _contenders, radius_km=self.radius_km, max_elapsed_s=self.max_elapsed_s
+        )
+        return remember_per_trip(sightings, _Sighting, condense)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
-        touched = batch.select("trip_id")
-        positions = batch.where("event_time IS NOT NULL").drop("requested_at", *END)
-        known = self.requests.read(before=number, matching=touched)
-        asked = batch.where("event_time IS NULL").select(*self._REQUEST).distinct()
-        self.requests.write(number, asked.join(known, "trip_id", "left_anti"))
-        new = self.requests.read_load(number)
-        requests = known.unionByName(new)
-        self.unclaimed.write(number, positions.join(requests, "trip_id", "left_anti"))
-
-        claimed = self.unclaimed.read(before=number, matching=new.select("trip_id"))
-        matches = self._matches(positions.unionByName(claimed), requests)
-        so_far = self.table.read(before=number, matching=touched)
-        contenders = matches.select(*so_far.columns).unionByName(so_far)
-        self.table.write(number, least_per(contenders, self.key, self._MATCH))
-
-    def _matches(self, positions: DataFrame, requests: DataFrame) -> DataFrame:
-        start = F.col("requested_at")
-        return (
-            positions.join(requests.where(is_on_globe(END)), "trip_id")
-            .where(F.col("event_time").between(start, start + seconds(self.max_elapsed_s)))
-            .where(distance_km(POSITION, END) <= self.radius_km)
-            .withColumn("elapsed_s", seconds_between(start, "event_time"))
+        requested = F.max(F.expr("if(progress_pct < 0, time, NULL)"))
+        arrivals = (
+            batch.withColumn("requested", requested.over(Window.partitionBy("trip_id")))
+            .where("progress_pct >= 0 AND requested IS NOT NULL")
+            .withColumn("reached_at", from_micros("time"))
+            .withColumn("elapsed_s", F.expr(f"(time - requested) DIV {MICROS}"))
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(*ARRIVAL_ORDER).withColumnRenamed("event_time", "reached_at")
+        self.table.write(number, arrivals)
