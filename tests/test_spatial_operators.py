@@ -54,6 +54,34 @@ def test_index_finds_the_three_nearest_everywhere(session_with, limits):
     )
 
 
+def test_an_index_too_large_to_broadcast_costs_one_shuffle_of_the_rows(session_with, capsys):
+    spark = session_with({BROADCAST_BYTES.key: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    targets, seekers = scatter(11, 900), scatter(12, 600)
+    index = NearestIndex.build(frame(spark, targets, TARGETS), ["id"])
+    found = index.nearest(frame(spark, seekers, SEEKERS), POSITION, "target")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert len(index.levels) > 3
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange hashpartitioning")) == (1, 2)
+    nearest = all_km(seekers, targets).argmin(axis=1).tolist()
+    assert_same_rows(found.select("seeker", "target.id").collect(), enumerate(nearest))
+
+
+def test_slack_shortens_the_candidate_lists_and_is_never_exceeded(spark):
+    targets, seekers = scatter(13, 3000), scatter(14, 3000)
+    exact, rough = (
+        NearestIndex.build(frame(spark, targets, TARGETS), ["id"], slack_km=km) for km in (0, 0.5)
+    )
+    usual = "percentile(size(candidates), 0.95)"
+    sizes = [index.cells.selectExpr(usual).first()[0] for index in (exact, rough)]
+    assert sizes[1] <= sizes[0] / 2
+    found = rough.nearest(frame(spark, seekers, SEEKERS), POSITION, "target", "km")
+    distances = all_km(seekers, targets)
+    for seeker, target, km in found.select("seeker", "target.id", "km").collect():
+        assert km == pytest.approx(distances[seeker, target], abs=1e-6)
+        assert km <= distances[seeker].min() + 0.5
+
+
 def test_index_stays_small_when_many_coordinates_name_one_spot(spark):
     targets = [(90.0, float(lon)) for lon in range(100)] + [
         (40.0, 360.0 * turn) for turn in range(50)
@@ -87,8 +115,8 @@ def test_radius_join_finds_each_close_pair_once(spark, radius_km):
     assert_same_rows(pairs.select("seeker", "id").collect(), expected)
 
 
-def test_widening_search_finds_the_nearest_in_a_crowd(spark):
-    targets, seekers = scatter(5, 24000), scatter(6, 300)
+def test_the_nearest_in_a_crowd_is_found_from_inside_and_from_afar(spark):
+    targets, seekers = scatter(5, 24000), [*scatter(6, 300), (40.5, -3.0), (39.3, -3.5)]
     found = nearest_within(
         frame(spark, seekers, SEEKERS), POSITION, frame(spark, targets, TARGETS), PLACE, 100
     )
@@ -120,7 +148,7 @@ def test_density_clusters_equal_textbook_dbscan(spark):
     assert_same_rows(found, [(number, *label) for number, label in expected.items()])
 
 
-def test_handovers_across_many_blocks_are_nearly_maximum(session_with):
+def test_handovers_in_and_around_a_depot_are_nearly_maximum(session_with):
     spark, rng, count = session_with({BUCKET_ROWS.key: 150}), np.random.default_rng(9), 900
     places = rng.normal((40, -3), 0.25, (2, count, 2))
     places[:, : count // 3] = (40, -3)
@@ -139,7 +167,26 @@ def test_handovers_across_many_blocks_are_nearly_maximum(session_with):
     assert len(pairs) >= 0.97 * brute_force.largest_matching(allowed)
 
 
-def test_kmeans_on_a_coarsened_crowd_with_outliers(spark):
+def test_the_few_handovers_at_a_very_busy_depot_are_all_found(spark):
+    hour, day = 3600, 86400
+    crowd = spark.range(60_000).selectExpr("id", f"id % 3 * {day} + {8 * hour} AS time_s")
+    later = [d * day + int(h * hour) for d in (0, 1) for h in (14, 17.5, 21, 24.5)]
+    starts = crowd.union(spark.createDataFrame(list(enumerate(later, 60_000))))
+    starts = starts.selectExpr("*", "40.4D AS lat", "-3.7D AS lon")
+    ends = starts.selectExpr("id", "time_s + 1800 AS time_s", "lat", "lon")
+    pairs = match_handovers(ends, starts, Handover(900, 4 * hour, 10)).collect()
+    assert_same_rows(pairs, [(60_000 + n, 60_001 + n) for n in (0, 1, 2, 4, 5, 6)])
+
+
+def test_handovers_undo_early_choices_along_a_chain(spark):
+    # Each end may hand over to the start of its own number or the next; only the former suits all.
+    starts = spark.range(12).selectExpr("id", "id * 100 + 900 AS time_s", "0D AS lat", "0D AS lon")
+    ends = starts.selectExpr("id", "time_s - 900 AS time_s", "lat", "lon")
+    pairs = match_handovers(ends, starts, Handover(900, 1000, 1)).collect()
+    assert_same_rows(pairs, [(n, n) for n in range(12)])
+
+
+def test_kmeans_on_a_crowd_with_outliers(spark):
     rng = np.random.default_rng(10)
     towns = rng.uniform(0, 900, (30, 2))[rng.zipf(1.5, 9000) % 30]
     points = np.concatenate([towns + rng.normal(0, 8, (9000, 2)), rng.uniform(-5000, 5000, (4, 2))])

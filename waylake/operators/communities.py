@@ -1,65 +1,49 @@
-"""Communities of high modularity, by a distributed Louvain method (Blondel et al., 2008).
+"""Communities of high modularity, by merging neighbours in rounds of joins.
 
-On each level, blocks of bounded size move their nodes between communities in parallel, and Spark
-collapses every community to a node of the next level. A node shares a block with its closest
-neighbour where it can, and blocks are drawn anew on every level. Merging never reconsiders an early
-choice, so a last pass lets the original nodes move between the finished communities.
-"""
+In a round, each community picks the neighbour to which its tie most exceeds chance. Where two pick
+each other the heavier stays, and those that picked it join it for as long as that gains. Merging never
+reconsiders an early choice, so afterwards single nodes may move between the finished communities.
 
-from collections import defaultdict
+Every choice follows from the weights and the names alone, not from how the data is partitioned.
+"""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waylake.scratch import materialize, materialize_counted, materialize_with
-from waylake.settings import BLOCK_ROWS
+from waylake.operators.frames import greatest_per
+from waylake.operators.skew import attach
+from waylake.scratch import materialize, materialize_counted, materialize_with, release
 
 
-def _move_nodes(arcs: pd.DataFrame, chance: float) -> dict:
-    """Move each node ``a`` to the neighbouring community that gains most, until no move gains.
+def _masses(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("a").agg(F.sum("weight").alias("mass"))
 
-    An arc gives both ends' ``home`` community and that community's ``mass``. A tie expected by
-    chance is ``chance`` times the node's ``strength`` times the mass. Returns the new homes.
-    """
-    home, mass, strength, neighbours = {}, {}, {}, defaultdict(list)
-    for arc in arcs.sort_values(["a", "b"]).itertuples():
-        home |= {arc.a: arc.home_a, arc.b: arc.home_b}
-        mass |= {arc.home_a: arc.mass_a, arc.home_b: arc.mass_b}
-        strength[arc.a] = arc.strength
-        neighbours[arc.a].append((arc.b, arc.weight))
-    moved = True
-    while moved:
-        moved = False
-        for node, own in strength.items():
-            mass[home[node]] -= own
-            ties = defaultdict(float, {home[node]: 1e-9 * own})
-            for other, weight in neighbours[node]:
-                ties[home[other]] += weight
-            gains = {
-                community: tie - chance * own * mass[community] for community, tie in ties.items()
-            }
-            best = max(gains, key=gains.get)
-            moved |= best != home[node]
-            home[node] = best
-            mass[best] += own
-    return {node: home[node] for node in strength}
-
-
-def _moves(arcs: DataFrame, chance: float, rename: bool) -> DataFrame:
-    """Run ``_move_nodes`` per ``block``; return each ``node`` whose ``new`` home is another.
-
-    With ``rename``, communities take the name of their least node.
-    """
 
-    def move(block: pd.DataFrame) -> pd.DataFrame:
-        homes = pd.DataFrame(_move_nodes(block, chance).items(), columns=["node", "new"])
-        if rename:
-            homes["new"] = homes.groupby("new")["node"].transform("first")
-        return homes[homes["new"] != homes["node"].map(dict(zip(block["a"], block["home_a"])))]
+def _merges(arcs: DataFrame, chance: float) -> DataFrame:
+    """Each community ``a`` that is to join its neighbour ``b``.
 
-    schema = arcs.selectExpr("a AS node", "a AS new").schema
-    return arcs.groupBy("block").applyInPandas(move, schema)
+    A tie expected by chance is ``chance`` times the masses of both ends.
+    """
+    masses = _masses(arcs)
+    ties = (
+        arcs.where("a != b")
+        .join(masses.toDF("b", "b_mass"), "b")
+        .join(masses, "a")
+        .withColumn("closeness", F.expr("weight / (mass * b_mass)"))
+        .withColumn("lot", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")))
+    )
+    gainful = ties.where(F.col("closeness") > chance)
+    picks = greatest_per(gainful, ["a"], ["closeness", "lot", "b", "weight", "mass", "b_mass"])
+    is_heavier = F.struct("mass", "a") > F.struct(F.col("b_mass").alias("mass"), F.col("b").alias("a"))
+    hosts = picks.where(is_heavier).join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"], "semi")
+    in_turn = Window.partitionBy("b").orderBy(F.desc("closeness"), F.desc("lot"), "a")
+    host_mass = F.col("b_mass") + F.sum("mass").over(in_turn) - F.col("mass")
+    return (
+        picks.join(hosts.selectExpr("a AS b"), "b", "semi")
+        .withColumn("gains", F.col("weight") / (F.col("mass") * host_mass) > chance)
+        .where("gains")
+        .select("a", "b")
+    )
 
 
 def _follow(rows: DataFrame, node: str, moves: DataFrame, column: str) -> DataFrame:
@@ -67,61 +51,64 @@ def _follow(rows: DataFrame, node: str, moves: DataFrame, column: str) -> DataFr
     return moved.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def _with_homes(arcs: DataFrame, homes: DataFrame) -> DataFrame:
-    """Describe the arcs' ends, from rows of ``node``, ``home``, ``mass`` and ``strength``."""
-    tails = homes.selectExpr("node AS a", "home AS home_a", "mass AS mass_a", "strength")
-    heads = homes.selectExpr("node AS b", "home AS home_b", "mass AS mass_b")
-    return arcs.where("a != b").join(tails, "a").join(heads, "b")
+def _summed(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def _strengths(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
+def _moves(arcs: DataFrame, members: DataFrame, chance: float, upward: bool) -> DataFrame:
+    """Each node that gains by moving, with its best new home.
 
-
-def _within_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
-    """Keep the arcs whose ends fall into the same one of ``blocks``, which is added as ``block``.
-
-    A node's block follows from its tie that most exceeds chance. The strongest such tie of the
-    whole graph is always inside a block, so the levels end only when no merge anywhere would gain.
+    All moves of one sweep go the same way in the order of names, so that no two nodes swap homes.
     """
-    if blocks == 1:
-        return arcs.withColumn("block", F.lit(0))
-    tie = "struct(weight / (mass_a * mass_b), least(a, b), greatest(a, b))"
-    chosen = materialize(
-        arcs.groupBy("a").agg(F.expr(f"pmod(xxhash64(max({tie})), {blocks}) AS block"))
+    homes = members.groupBy("home").agg(F.sum("mass").alias("home_mass"))
+    movers = attach(members, homes, "home").selectExpr(
+        "node AS a", "mass", "home AS own", "home_mass - mass AS own_mass"
+    )
+    ties = (
+        arcs.where("a != b")
+        .join(members.selectExpr("node AS b", "home"), "b")
+        .groupBy("a", "home")
+        .agg(F.sum("weight").alias("tie"))
     )
-    return arcs.join(chosen, "a").join(chosen.toDF("b", "block"), ["b", "block"])
+    own_tie = F.sum(F.expr("if(home = own, tie, 0)")).over(Window.partitionBy("a"))
+    gain = F.col("tie") - own_tie - chance * F.expr("mass * (home_mass - own_mass)")
+    options = attach(ties, homes, "home").join(movers, "a").withColumn("gain", gain)
+    allowed = options.where(f"gain > 0 AND home {'>' if upward else '<'} own")
+    return greatest_per(allowed, ["a"], ["gain", "home"]).select("a", "home")
 
 
-def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(
+    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, sweeps: int = 4
+) -> DataFrame:
     """Give each ``node`` a ``community``, named after its least node.
 
-    ``edges`` has ``source``, ``target`` and ``weight``; direction is ignored. A higher
-    ``resolution`` gives smaller communities.
+    ``edges`` has ``source``, ``target`` and a positive ``weight``; direction is ignored. A higher
+    ``resolution`` gives smaller communities. Single nodes get ``sweeps`` chances to move.
     """
-    block_rows = BLOCK_ROWS.get(nodes.sparkSession)
-
-    def collapse(arcs: DataFrame) -> tuple[DataFrame, int, float]:
-        summed = arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        stored, size = materialize_with(summed, arcs=F.count("*"), total=F.sum("weight"))
-        return stored, size["arcs"] // block_rows + 1, resolution / (size["total"] or 1)
-
     one_way = edges.selectExpr("source AS a", "target AS b", "double(weight) AS weight")
-    original, original_blocks, chance = collapse(one_way.union(one_way.select("b", "a", "weight")))
-    arcs, blocks, members = original, original_blocks, nodes.selectExpr("node", "node AS home")
+    both_ways = one_way.union(one_way.select("b", "a", "weight"))
+    original, measured = materialize_with(_summed(both_ways), total=F.sum("weight"))
+    chance = resolution / (measured["total"] or 1)
+
+    arcs, rounds = original.select("*"), []
     while True:
-        alone = _strengths(arcs).selectExpr("*", "node AS home", "strength AS mass")
-        inner = _within_blocks(_with_homes(arcs, alone), blocks)
-        merges, count = materialize_counted(_moves(inner, chance, rename=True))
+        merges, count = materialize_counted(_merges(arcs, chance))
         if not count:
             break
+        rounds.append(merges)
+        finer = arcs
+        arcs = materialize(_summed(_follow(_follow(arcs, "a", merges, "a"), "b", merges, "b")))
+        release(finer)
+    members = nodes.join(_masses(original).toDF("node", "mass"), "node", "left")
+    members = members.withColumn("home", F.col("node"))
+    for merges in rounds:
         members = _follow(members, "home", merges, "home")
-        arcs, blocks, _ = collapse(_follow(_follow(arcs, "a", merges, "a"), "b", merges, "b"))
+    members = materialize(members)
+    release(arcs, *rounds)
 
-    members = materialize(members.join(_strengths(original), "node", "left"))
-    masses = members.groupBy("home").agg(F.sum("strength").alias("mass"))
-    settled = _with_homes(original, members.join(masses, "home"))
-    settled = settled.withColumn("block", F.pmod(F.xxhash64("a"), F.lit(original_blocks)))
-    members = materialize(_follow(members, "node", _moves(settled, chance, rename=False), "home"))
+    for sweep in range(sweeps):
+        earlier, moves = members, _moves(original, members, chance, upward=sweep % 2 == 0)
+        members = materialize(_follow(members, "node", moves, "home"))
+        release(earlier)
     names = members.groupBy("home").agg(F.min("node").alias("community"))
-    return members.join(names, "home").select("node", "community")
+    return attach(members, names, "home").select("node", "community")

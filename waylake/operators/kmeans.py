@@ -1,86 +1,90 @@
-"""k-means in the plane, with many restarts at the price of a few passes over the points.
+"""k-means in the plane, with many restarts that share each pass over the points.
 
-Spark first reduces the points to a bounded number of weighted grid cells. The restarts run side by
-side on those cells, and the best centres are then refined on all points with Lloyd's steps.
+In a pass, every task sums its points per restart and cluster, and Spark adds up those sums. A restart
+then takes one of Lloyd's steps, and while it has too few centres also gains one, drawn as in k-means++
+(Arthur and Vassilvitskii, 2007). Only the centres ever leave the cluster.
 """
 
+import itertools
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waylake.operators.frames import spread
-from waylake.scratch import materialize_counted
+from waylake.scratch import materialize
 
 Centres = list[tuple[float, float]]
 
-_MAX_CELLS = 3_000
-_LLOYD_STEPS = 3
+_SUMS = ("weight", "pull_y", "pull_x", "squared")
+_DRAW = ("ticket", "y", "x")
 
-# The grids to choose from: cells are four to the power of one of these wide.
-_GRID_LEVELS = list(range(-12, 9))
 
-_MEANS = ("sum(y * weight) / sum(weight) AS y", "sum(x * weight) / sum(weight) AS x")
+class _Outcome(NamedTuple):
+    cost: float
+    centres: Centres
 
 
-def kmeans(points: DataFrame, k: int, restarts: int = 32) -> DataFrame:
-    """Place ``k`` centres among points with finite ``y`` and ``x``, or one per point if fewer.
+def _cluster_sums(points: pd.DataFrame, centres: Centres, seed: int) -> np.ndarray:
+    """Per cluster: its number, ``_SUMS``, and the batch's ``_DRAW``.
 
-    One row per centre: ``cluster_no`` (from 1, by ``y`` then ``x``), ``y``, ``x``, its number of
-    ``points``, which is never zero, and the sum of their ``squared`` distances to it.
+    The least ticket wins a draw in which a point's odds are its weight times its squared distance.
     """
-    points, count = materialize_counted(points.groupBy("y", "x").agg(F.count("*").alias("weight")))
-    is_coarse = count > _MAX_CELLS
-    centres = _best_restart(_coarsen(points) if is_coarse else points, k, restarts)
-    if is_coarse:
-        centres = _refine(points, centres, k)
+    y, x, weight, lot = (points[name].to_numpy() for name in ("y", "x", "weight", "lot"))
+    centre_y, centre_x = np.array(centres).T
+    owner = ((y[:, None] - centre_y) ** 2 + (x[:, None] - centre_x) ** 2).argmin(axis=1)
+    pull_y, pull_x = y - centre_y[owner], x - centre_x[owner]
+    squared = weight * (pull_y**2 + pull_x**2)
+    chance = ((pd.util.hash_array(lot ^ seed) >> 12) + 0.5) / 2**52
+    tickets = np.divide(-np.log(chance), squared, out=np.full(len(y), np.inf), where=squared > 0)
+    sums = (np.bincount(owner, v, len(centres)) for v in (weight, weight * pull_y, weight * pull_x, squared))
+    draw = (np.full(len(centres), values[tickets.argmin()]) for values in (tickets, y, x))
+    return np.column_stack([np.arange(len(centres)), *sums, *draw])
+
+
+def _survey(points: DataFrame, runs: dict[int, Centres], step: int) -> pd.DataFrame:
+    """One pass: the sums and the draw of every cluster that has points."""
+    columns = ["run", "cluster", *_SUMS, *_DRAW]
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            parts = [
+                np.insert(_cluster_sums(batch, centres, step << 32 | run), 0, run, axis=1)
+                for run, centres in runs.items()
+            ]
+            yield pd.DataFrame(np.concatenate(parts), columns=columns)
+
     return (
-        _assign(points, centres)
-        .groupBy("cluster_no", F.col("centre_y").alias("y"), F.col("centre_x").alias("x"))
-        .agg(F.sum("weight").alias("points"), F.expr("sum(weight * squared) AS squared"))
+        points.mapInPandas(sum_up, ", ".join(f"{name} double" for name in columns))
+        .groupBy("run", "cluster")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS), F.min(F.struct(*_DRAW)).alias("draw"))
+        .where("weight > 0")
+        .selectExpr("int(run)", "int(cluster)", *_SUMS, "draw.*")
+        .toArrow()
+        .to_pandas()
     )
 
 
-def _coarsen(points: DataFrame) -> DataFrame:
-    """Merge the points on the finest grid that leaves no more than about ``_MAX_CELLS`` cells."""
-    cell = F.expr("struct(floor(y / pow(4, level)), floor(x / pow(4, level)))")
-    (level,) = (
-        points.withColumn("level", F.explode(F.lit(_GRID_LEVELS)))
-        .groupBy("level")
-        .agg(F.approx_count_distinct(cell).alias("cells"))
-        .where(F.col("cells") <= _MAX_CELLS)
-        .agg(F.min("level"))
-        .first()
-    )
-    cells = points.withColumn("level", F.lit(level)).groupBy(cell.alias("cell"))
-    return cells.agg(*map(F.expr, _MEANS), F.sum("weight").alias("weight")).drop("cell")
-
-
-def _restart(cells: pd.DataFrame, k: int) -> pd.DataFrame:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells, to convergence."""
-    random = np.random.default_rng(cells["seed"].iloc[0])
-    cells = cells.sort_values(["y", "x"])
-    points, weight = (cells["x"] + 1j * cells["y"]).to_numpy(), cells["weight"].to_numpy(float)
-    centres, odds = np.array([], complex), weight
-    while len(centres) < k and odds.any():
-        centres = np.append(centres, random.choice(points, p=odds / odds.sum()))
-        odds = weight * np.abs(points[:, None] - centres).min(axis=1) ** 2
-    cost = np.inf
-    while True:
-        owner = np.abs(points[:, None] - centres).argmin(axis=1)
-        before, cost = cost, weight @ np.abs(points - centres[owner]) ** 2
-        if not 0 < cost < before:
-            return pd.DataFrame({"cost": [cost], "y": [centres.imag], "x": [centres.real]})
-        for index in np.unique(owner):
-            centres[index] = np.average(points[owner == index], weights=weight[owner == index])
-
-
-def _best_restart(cells: DataFrame, k: int, restarts: int) -> Centres:
-    runs = spread(cells.withColumn("seed", F.explode(F.lit(list(range(restarts))))), "seed")
-    schema = "cost double, y array<double>, x array<double>"
-    outcomes = runs.groupBy("seed").applyInPandas(lambda run: _restart(run, k), schema)
-    best = outcomes.orderBy("cost", "y", "x").first()
-    return sorted(zip(best.y, best.x)) if best else [(0.0, 0.0)]
+def _best_centres(points: DataFrame, k: int, restarts: int, tolerance: float) -> Centres:
+    """Run all restarts until a step lowers their cost by less than the share ``tolerance``."""
+    runs = dict.fromkeys(range(restarts), [(0.0, 0.0)])
+    outcomes = dict.fromkeys(runs, _Outcome(math.inf, [(0.0, 0.0)]))
+    for step in itertools.count():
+        surveyed, runs = runs, {}
+        for run, clusters in _survey(points, surveyed, step).groupby("run"):
+            used = np.array(surveyed[run])[clusters["cluster"]]
+            before, cost = outcomes[run].cost, clusters["squared"].sum()
+            outcomes[run] = _Outcome(cost, sorted(map(tuple, used.tolist())))
+            means = used + clusters[["pull_y", "pull_x"]].to_numpy() / clusters[["weight"]].to_numpy()
+            if len(used) < k and cost > 0:
+                means = np.vstack([means, clusters.nsmallest(1, "ticket")[["y", "x"]]])
+            if len(means) > len(used) or cost < before * (1 - tolerance):
+                runs[run] = sorted(map(tuple, means.tolist()))
+        if not runs:
+            return min(outcomes.values()).centres
 
 
 def _assign(points: DataFrame, centres: Centres) -> DataFrame:
@@ -94,18 +98,16 @@ def _assign(points: DataFrame, centres: Centres) -> DataFrame:
     return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
-def _refine(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Take Lloyd's steps. A centre that is left without points moves to the worst served one."""
-    worst = F.max(F.struct("squared", "y", "x")).alias("worst")
-    steps_left = _LLOYD_STEPS
-    while True:
-        members = _assign(points, centres).groupBy("centre_y", "centre_x")
-        clusters = members.agg(*map(F.expr, _MEANS), worst).collect()
-        farthest = max(row.worst for row in clusters)
-        if len(clusters) < k and farthest.squared:
-            in_use = [(row.centre_y, row.centre_x) for row in clusters]
-            centres = sorted([*in_use, (farthest.y, farthest.x)])
-        elif steps_left:
-            centres, steps_left = sorted((row.y, row.x) for row in clusters), steps_left - 1
-        else:
-            return centres
+def kmeans(points: DataFrame, k: int, restarts: int = 32, tolerance: float = 1e-4) -> DataFrame:
+    """Place ``k`` centres among points with finite ``y`` and ``x``, or one per point if fewer.
+
+    One row per centre: ``cluster_no`` (from 1, by ``y`` then ``x``), ``y``, ``x``, its number of
+    ``points``, which is never zero, and the sum of their ``squared`` distances to it.
+    """
+    distinct = points.groupBy("y", "x").agg(F.count("*").alias("weight"))
+    points = materialize(distinct.withColumn("lot", F.xxhash64("y", "x")))
+    return (
+        _assign(points, _best_centres(points, k, restarts, tolerance))
+        .groupBy("cluster_no", F.col("centre_y").alias("y"), F.col("centre_x").alias("x"))
+        .agg(F.sum("weight").alias("points"), F.expr("sum(weight * squared) AS squared"))
+    )

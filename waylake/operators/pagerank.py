@@ -1,33 +1,52 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by joins and sums.
 
-Nodes are divided into blocks of bounded size. Each pass solves every block in its own task, taking
-the rank that flows in from other blocks as given, and Spark then recomputes that flow. A graph
-that fits one block is therefore solved in a single pass, instead of in a hundred shuffles.
+Every node starts with one unit of rank on the move. A step settles what is moving and hands its
+damped share along the edges; what still moves bounds the error. After every few steps the iteration
+jumps to the blend of them that leaves the least on the move (reduced rank extrapolation), which saves
+about two thirds of the shuffles.
 """
 
-import math
+import itertools
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.operators.skew import attach
-from waylake.scratch import materialize_counted, materialize_with
-from waylake.settings import BLOCK_ROWS
+from waylake.scratch import materialize, release
 
-# An edge costs a task three numbers, so a block holds more of them than of ordinary rows.
-_EDGES_PER_ROW = 20
+# What is on the move before and after each of the steps that run as one Spark job.
+_MOVING = [f"moving_{step}" for step in range(11)]
 
 
-def _solve_block(nodes: pd.DataFrame, edges: pd.DataFrame, damping: float) -> pd.DataFrame:
-    position = pd.Index(nodes["node"])
-    source, target = position.get_indexer(edges["source"]), position.get_indexer(edges["target"])
-    base, shares = 1 + damping * nodes["inflow"].to_numpy(), edges["share"].to_numpy()
-    rank = base
-    for _ in range(math.ceil(math.log(1e-16, damping))):
-        rank = base + damping * np.bincount(target, rank[source] * shares, len(nodes))
-    return nodes.assign(change=np.abs(rank - nodes["rank"]), rank=rank)
+def _steps(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """Add all ``_MOVING`` columns after the first. Each step takes one shuffle."""
+    for now, then in itertools.pairwise(_MOVING):
+        kept = (f"sum(if(share IS NULL, {name}, 0)) AS {name}" for name in ranks.columns[1:])
+        sums = map(F.expr, [*kept, f"coalesce(sum({now} * share), 0) AS {then}"])
+        ranks = links.join(ranks, "node").groupBy(F.col("target").alias("node")).agg(*sums)
+    return ranks
+
+
+def _blended(steps: DataFrame, blend: np.ndarray) -> DataFrame:
+    """The ranks and what moves, as a mean of their values at each step by the weights ``blend``."""
+
+    def weighted(weights: np.ndarray) -> str:
+        return " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _MOVING))
+
+    settled = weighted(1 - blend.cumsum())
+    return steps.selectExpr("node", f"rank + {settled} AS rank", f"{weighted(blend)} AS moving_0")
+
+
+def _best_blend(steps: DataFrame) -> np.ndarray:
+    """The weights, adding up to 1, that make the sum of squares of what moves the least."""
+    rows, columns = np.triu_indices(len(_MOVING))
+    sums = (f"coalesce(sum({_MOVING[i]} * {_MOVING[j]}), 0)" for i, j in zip(rows, columns))
+    products = np.zeros((len(_MOVING),) * 2)
+    products[rows, columns] = products[columns, rows] = steps.selectExpr(*sums).first()
+    steadied = products / (products.trace() or 1) + 1e-13 * np.eye(len(_MOVING))
+    blend = np.linalg.solve(steadied, np.ones(len(_MOVING)))
+    return blend / blend.sum()
 
 
 def pagerank(
@@ -36,36 +55,27 @@ def pagerank(
     """Give each ``node`` a ``score``, from ``edges`` of ``source``, ``target`` and ``weight``.
 
     Scores sum to 1, and nodes without outgoing edges share theirs among all. That sharing only
-    scales the solution, so it is left out of the iteration and restored by normalising.
+    scales the solution, so it is left out of the steps and restored by normalising. The steps end
+    once less than the share ``tolerance`` of all rank is on the move.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares, edge_count = materialize_counted(
-        attach(edges, totals, "source").selectExpr("source", "target", "weight / total AS share")
+    shares = attach(edges, totals, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    ranks, node_count = materialize_counted(nodes.selectExpr("node", "0D AS rank", "0D AS change"))
-    blocks = (edge_count + node_count) // (_EDGES_PER_ROW * BLOCK_ROWS.get(nodes.sparkSession)) + 1
+    # A link from each node to itself, without a share, carries its values on to the next step.
+    keeps = nodes.selectExpr("node", "node", "double(NULL)")
+    links = materialize(shares.union(keeps).withColumnRenamed("source", "node")).hint("merge")
 
-    def block(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks})"
+    def measured(ranks: DataFrame) -> tuple[float, float, DataFrame]:
+        return *ranks.selectExpr("sum(abs(moving_0))", "sum(rank)").fillna(0).first(), ranks
 
-    is_inner = F.expr(f"{block('source')} = {block('target')}")
-    inner = shares.where(is_inner).selectExpr("*", f"{block('target')} AS block")
+    ranks, steps = nodes.selectExpr("node", "0D AS rank", "1D AS moving_0"), None
     while True:
-        inflows = (
-            shares.where(~is_inner)
-            .join(ranks.selectExpr("node AS source", "rank"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(rank * share) AS inflow"))
-        )
-        state = ranks.join(inflows, "node", "left").fillna(0.0, ["inflow"])
-        state = state.selectExpr("*", f"{block('node')} AS block")
-        ranks, measured = materialize_with(
-            state.groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInPandas(lambda n, e: _solve_block(n, e, damping), state.schema)
-            .select("node", "rank", "change"),
-            total=F.sum("rank"),
-            change=F.sum("change"),
-        )
-        if blocks == 1 or measured["change"] <= tolerance * measured["total"]:
-            return ranks.select("node", (F.col("rank") / (measured["total"] or 1.0)).alias("score"))
+        earlier, steps = steps, materialize(_steps(ranks, links))
+        release(earlier)
+        # The last step alone always gains, so keeping the better of the two ensures the end.
+        blends = _best_blend(steps), np.eye(len(_MOVING))[-1]
+        outcomes = (measured(_blended(steps, blend)) for blend in blends)
+        moving, total, ranks = min(outcomes, key=lambda outcome: outcome[0])
+        if moving <= tolerance * total:
+            return ranks.select("node", (F.col("rank") / (total or 1.0)).alias("score"))

@@ -67,11 +67,13 @@ def share_out(
     on: Sequence[str],
     share_rows: int,
     unlike: tuple[str, str] | None = None,
+    dealt_by: Sequence[str] = (),
 ) -> Shares:
     """Prepare two sides to meet on a key, with each crowded key spread over many tasks.
 
     Each key's rows in ``divided``, which should be distinct and cheap to read twice, are dealt into
     shares of about ``share_rows``. The key's rows in ``repeated`` go to every one of its shares.
+    Rows that agree in the columns ``dealt_by`` stay together.
 
     ``unlike`` names a column of each side in which wanted pairs differ. A crowded key's most common
     value then gets shares of its own, which rows with that same value do not visit.
@@ -80,7 +82,8 @@ def share_out(
     kind, visitor_kind = map(F.col, unlike) if unlike else (F.lit(0), F.lit(1))
     crowded, count = materialize_counted(_crowded_keys(divided, keys, kind, share_rows))
     if count:
-        lot, others = F.xxhash64(*divided.columns), F.coalesce("_other_shares", F.lit(1))
+        lot = F.xxhash64(*(dealt_by or divided.columns))
+        others = F.coalesce("_other_shares", F.lit(1))
         dealt = F.when(kind == F.col("_main"), others + F.pmod(lot, "_main_shares"))
         mains = F.when(visitor_kind != F.col("_main"), F.col("_main_shares")).otherwise(0)
         divided = divided.join(crowded, keys, "left").select(
