@@ -145,10 +145,17 @@ def test_zones_keep_traffic_inside_better_than_provinces(result, sql):
 def test_matched_paths_are_connected_and_recover_the_booked_routes(result, sql):
     routes = routes_of(sql)
     roads = {frozenset(pair) for line in routes.values() for pair in itertools.pairwise(line)}
+    assert {row.trip_id for row in result} == {trip.trip_id for trip in sql.rows("trip_summary")}
+    result = [row for row in result if row.status != "off_road"]
     points = sorted(result, key=lambda row: (row.trip_id, row.point_no))
+    network_of = brute_force.components(
+        {point for road in roads for point in road}, [tuple(r) for r in roads if len(r) == 2]
+    )
     for a, b in itertools.pairwise(points):
         assert b.point_no == (a.point_no + 1 if a.trip_id == b.trip_id else 1)
         assert a[:2] != b[:2] or frozenset([(a.lon, a.lat), (b.lon, b.lat)]) in roads
+        if a.trip_id == b.trip_id and a.path_no != b.path_no:
+            assert network_of[a.lon, a.lat] != network_of[b.lon, b.lat]
 
     # The matching never sees which route a trip booked, so the bookings serve as held-out truth.
     booked = {

@@ -1,6 +1,7 @@
 """The graph and similarity operators against plain Python, with blocks small enough to be many."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -14,6 +15,7 @@ from waylake.operators.edit_distance import edit_distance_join
 from waylake.operators.pagerank import pagerank
 from waylake.operators.set_similarity import similar_sets
 from waylake.operators.shortest_paths import distances_to_sources
+from waylake.operators.shortest_ways import ENDS, WayFinder
 from waylake.settings import BLOCK_ROWS
 
 EDGES = "source bigint, target bigint, weight bigint"
@@ -55,19 +57,55 @@ def test_shortest_paths_cross_many_blocks(session_with):
     assert_same_rows(found.collect(), [(*point, reached.get(point)) for point in points])
 
 
-def test_pagerank_converges_across_blocks(session_with):
-    spark, rng = session_with({BLOCK_ROWS.key: 5}), random.Random(3)
+def test_shortest_ways_between_pairs_cross_blocks_and_respect_their_limits(session_with):
+    spark, rng = session_with({BLOCK_ROWS.key: 80}), random.Random(6)
+    corners = [(x / 100, y / 100) for x in range(14) for y in range(14)]
+    grid = [(a, b) for a, b in itertools.combinations(corners, 2) if math.dist(a, b) < 0.011]
+    edges = [(a, b, brute_force.km(*a[::-1], *b[::-1])) for a, b in grid if rng.random() < 0.62]
+    requests = {(rng.choice(corners), rng.choice(corners)): rng.choice([9.0, math.inf]) for _ in grid}
+    requests[corners[7], corners[7]] = 1.0
+
+    finder = WayFinder.of(
+        spark.createDataFrame([(*a, *b, float(km)) for a, b, km in edges], [*ENDS, "km"])
+    )
+    asked = [(*a, *b, limit) for (a, b), limit in requests.items()]
+    found = finder.ways(spark.createDataFrame(asked, [*ENDS, "limit_km"])).collect()
+    shortest = {(a, b): brute_force.dijkstra(edges, [a]).get(b, math.inf) for a, b in requests}
+    expected = [(*a, *b, float(km)) for (a, b), km in shortest.items() if km < requests[a, b]]
+    assert 100 < len(expected) < len(requests) - 50
+    assert_same_rows([row[:5] for row in found], expected)
+    length = {frozenset((a, b)): km for a, b, km in edges}
+    for row in found:
+        way = list(zip(row.lons, row.lats))
+        assert (*way[0], *way[-1]) == row[:4]
+        assert sum(length[frozenset(ends)] for ends in itertools.pairwise(way)) == pytest.approx(row.km)
+
+
+def test_pagerank_reaches_its_tolerance_on_a_graph_with_a_cycle_and_dead_ends(spark):
+    rng = random.Random(3)
     weights = Counter((rng.randrange(30), rng.randrange(40)) for _ in range(120))
+    weights.update([(0, 42), (42, 43), (43, 44), (44, 42)])
     edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], EDGES)
-    found = pagerank(spark.range(42).toDF("node"), edges, damping=0.4, tolerance=1e-6)
-    assert dict(found.collect()) == pytest.approx(
-        brute_force.pagerank(list(range(42)), weights, 0.4), rel=1e-5
+    found = pagerank(spark.range(45).toDF("node"), edges)
+    expected = brute_force.pagerank(list(range(45)), weights, 0.85)
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_communities_do_not_depend_on_how_the_work_is_divided(spark, session_with):
+    rng = random.Random(7)
+    weights = Counter((a := rng.randrange(60), (a + rng.randrange(1, 6)) % 60) for _ in range(300))
+    edges = [(*ends, weight) for ends, weight in weights.items()]
+    divided = session_with({"spark.sql.shuffle.partitions": 3, BLOCK_ROWS.key: 10})
+    first, second = (
+        dict(communities(s.range(60).toDF("node"), s.createDataFrame(rows, EDGES)).collect())
+        for s, rows in ((spark, edges), (divided, edges[::-1]))
     )
+    assert first == second
+    greedy = brute_force.modularity(weights, brute_force.greedy_groups(weights))
+    assert brute_force.modularity(weights, first) >= 0.98 * greedy
 
 
-@pytest.mark.parametrize("block_rows", [100_000, 200])
-def test_communities_recover_planted_groups(session_with, block_rows):
-    spark = session_with({BLOCK_ROWS.key: block_rows})
+def test_communities_recover_planted_groups(spark):
     edges = [
         (8 * group + a, 8 * group + b, 3)
         for group in range(6)

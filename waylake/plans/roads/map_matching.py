@@ -1,160 +1,179 @@
 """The road path that most likely produced each trip's fixes.
 
-This is hidden-Markov map matching in the manner of Newson and Krumm (2009). A fix may have come
-from any road point near it, and the best path trades the distance driven against the distance of
-the fixes from their points. Spikes and fixes off the known roads are passed over, and the path
-bridges them, like silences, by the shortest way.
-
-Spark finds the candidates by a spatial join and cuts the tracks into short windows by map region.
-Each region's windows are decoded together with only the roads that they can need.
+This is hidden-Markov map matching in the manner of Newson and Krumm (2009). A fix came either from a
+road segment near it, or from off the known roads. The best explanation keeps fixes close to their
+segments, and the ways between them close to straight. Whatever lies between two matched fixes, be it
+a silence, a spike or a detour of any length, is then bridged by the shortest way.
 """
 
-import itertools
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions.geo import PLACE, POSITION, distance_km, position_of
-from waylake.operators import viterbi
-from waylake.operators.local_graph import LocalGraph, as_points
-from waylake.operators.proximity import radius_join, with_cell, with_cells_in_reach
-from waylake.operators.skew import share_out
-from waylake.plans.roads.network import road_edges, road_points
+from waylake.functions.geo import KM_PER_DEGREE, POSITION, distance_km
+from waylake.operators.frames import with_computed
+from waylake.operators.ordering import Ordering
+from waylake.operators.proximity import radius_join
+from waylake.operators.shortest_ways import ENDS, WayFinder
+from waylake.operators.viterbi import cheapest_states
+from waylake.plans.roads.network import road_edges
 from waylake.plans.trips.episodes import with_spike_flag
 from waylake.plans.trips.tracks import Tracks
 from waylake.schemas import FIX_KEY, TRACK_ORDER
 from waylake.scratch import materialize
-from waylake.settings import BLOCK_ROWS
 
-# A fix's candidates lie within this distance, and at most this much farther than its nearest.
-SNAP_KM, CANDIDATE_MARGIN_KM = 0.15, 0.05
+# The costs of a fix off the roads, and of leaving the roads and returning.
+OFF_ROAD_COST, EXCURSION_COST = 0.6, 1.0
 
-# The sides of a region and of the cells in which roads are sent to it, and a window's most fixes.
-_REGION_KM, _ROAD_CELL_KM, _WINDOW_FIXES = 100.0, 5.0, 256
+# The most that a move by road costs, which it does at twice the direct distance and a kilometre more.
+WINDING_COST = 0.3
 
-_STRETCHES = """trip_id string, progress_pct int, event_time timestamp_ntz, opens_path boolean,
-    offset_km double, lons array<double>, lats array<double>"""
+# A fix's cost grows with the square of its offset from the segment. At this offset it equals that of
+# an excursion for the one fix, so no segment farther away can ever be the best explanation.
+SNAP_KM = 0.1
 
+_FROM, _TO = ("from_lat", "from_lon"), ("to_lat", "to_lon")
 
-def _snapped_fixes(tracks: Tracks, points: DataFrame) -> DataFrame:
-    """The fixes that say something about the path, with their ``options``, nearest first.
 
-    A standing vehicle adds nothing to its path, so only its first fix in a small cell is used.
-    """
-    fixes = with_cell(with_spike_flag(tracks), POSITION, viterbi.NOISE_KM, "spot")
-    fixes = with_cell(fixes, position_of("before"), viterbi.NOISE_KM, "last_spot")
-    telling = fixes.where("NOT is_spike AND spot IS DISTINCT FROM last_spot")
-    options = f"filter(near, p -> p.distance_km <= near[0].distance_km + {CANDIDATE_MARGIN_KM})"
+def _east_of_start(lon: str) -> str:
+    return f"(pmod({lon} - from_lon + 180, 360) - 180)"
+
+
+def _options(fixes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per fix near a road, its ``options``: a segment's ``offset_km``, and its nearer end."""
+    posts = edges.withColumn("post", F.explode(F.sequence(F.lit(1), F.ceil(F.col("km") / SNAP_KM))))
+    share = f"(post - 0.5D) / greatest(ceil(km / {SNAP_KM}D), 1)"
+    posts = posts.selectExpr(
+        *ENDS,
+        f"from_lat + {share} * (to_lat - from_lat) AS lat",
+        f"from_lon + {share} * {_east_of_start('to_lon')} AS lon",
+    )
+    flat = {
+        "fix_x": f"{_east_of_start('longitude')} * cos(radians(latitude))",
+        "fix_y": "latitude - from_lat",
+        "end_x": f"{_east_of_start('to_lon')} * cos(radians(latitude))",
+        "end_y": "to_lat - from_lat",
+    }
+    along = "try_divide(fix_x * end_x + fix_y * end_y, end_x * end_x + end_y * end_y)"
     return (
-        radius_join(telling, POSITION, points, PLACE, SNAP_KM)
-        .groupBy(*FIX_KEY, *POSITION)
-        .agg(F.expr("sort_array(collect_list(struct(distance_km, lon, lat))) AS near"))
-        .selectExpr(*FIX_KEY, *POSITION, f"{options} AS options")
+        radius_join(fixes, POSITION, posts, ("lat", "lon"), math.hypot(SNAP_KM, SNAP_KM))
+        .withColumns({name: F.expr(value) for name, value in flat.items()})
+        .withColumn("along", F.expr(f"least(greatest({along}, 0), 1)"))
+        .selectExpr(
+            *FIX_KEY,
+            "if(along > 0.5, to_lon, from_lon) AS lon",
+            "if(along > 0.5, to_lat, from_lat) AS lat",
+            f"hypot(fix_x - along * end_x, fix_y - along * end_y) * {KM_PER_DEGREE}D AS offset_km",
+        )
+        .where(F.col("offset_km") <= SNAP_KM)
+        .repartition(*FIX_KEY)
+        .groupBy(*FIX_KEY, "lon", "lat")
+        .agg(F.min("offset_km").alias("offset_km"))
+        .groupBy(*FIX_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(lon, lat, offset_km))) AS options"))
     )
 
 
-def _windows(tracks: Tracks, points: DataFrame) -> DataFrame:
-    """Runs of a trip's snapped ``fixes`` in one ``region``, each led by the fix before, if any."""
+def _observations(tracks: Tracks, edges: DataFrame) -> DataFrame:
+    """Every fix with its ``position`` in the trip, its ``options`` and the ``earlier`` fix's."""
+    believable = with_spike_flag(tracks).where("NOT is_spike").select(*FIX_KEY, *POSITION)
+    fixes = tracks.fixes.select(*FIX_KEY).join(_options(believable, edges), list(FIX_KEY), "left")
+    fixes = tracks.order.number(tracks.order.lag(fixes, earlier="options"), "fix_no")
+    return fixes.selectExpr(
+        *FIX_KEY,
+        "fix_no - 1 AS position",
+        "coalesce(options, array()) AS options",
+        "coalesce(earlier, array()) AS earlier",
+    )
 
-    def described(leg_km: Column, is_entry: bool) -> Column:
-        extras = leg_km.alias("leg_km"), F.lit(is_entry).alias("is_entry")
-        return F.struct(*TRACK_ORDER, *POSITION, "region", "options", *extras)
 
-    fixes = with_cell(_snapped_fixes(tracks, points), POSITION, _REGION_KM, "region")
-    fixes = tracks.order.lag(fixes, previous=described(F.lit(0.0), is_entry=True))
-    enters = F.expr("int(region IS DISTINCT FROM previous.region)")
-    fixes = tracks.order.running_sum(fixes, fix_no=F.lit(1), passage_no=enters)
+def _step_costs() -> Column:
+    """``costs[to][from]`` for a fix and its ``hops``. State 0 is off the roads, then come options."""
+    half = EXCURSION_COST / 2
 
-    leg_km = F.coalesce(distance_km(position_of("previous"), POSITION), F.lit(0.0))
-    entry = F.array_compact(F.array(F.min_by("previous", "fix_no")))
-    own = F.sort_array(F.collect_list(described(leg_km, is_entry=False)))
-    return (
-        fixes.groupBy("trip_id", "region", "passage_no", F.expr(f"fix_no DIV {_WINDOW_FIXES}"))
-        .agg(F.concat(entry, own).alias("fixes"))
-        .select("trip_id", "region", "fixes")
-    )
+    def into(option: Column, to: Column) -> Column:
+        own = (option["offset_km"] / SNAP_KM) ** 2 * (OFF_ROAD_COST + EXCURSION_COST)
+        by_road = F.transform(
+            "earlier",
+            lambda _, at: F.least(F.try_element_at("hops", F.array(at, to)), F.lit(WINDING_COST)),
+        )
+        return F.transform(F.array_prepend(by_road, half), lambda move: own + move)
 
+    leaving = F.array_repeat(F.lit(OFF_ROAD_COST + half), F.size("earlier"))
+    return F.concat(F.array(F.array_prepend(leaving, OFF_ROAD_COST)), F.transform("options", into))
 
-def _roads_by_region(windows: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges around each region's fixes, out to somewhat beyond the fix before."""
-    bridged_km = F.when(F.col("leg_km") <= viterbi.MAX_BRIDGE_KM, F.col("leg_km")).otherwise(0)
-    reach_km = 1.2 * F.max(bridged_km) + viterbi.DETOUR_KM + _ROAD_CELL_KM * math.sqrt(2)
-    fixes = windows.select(F.inline("fixes")).where("NOT is_entry")
-    visited = (
-        with_cell(fixes, POSITION, _ROAD_CELL_KM, "home")
-        .groupBy("region", "home")
-        .agg(reach_km.alias("reach_km"), F.min(F.struct(*POSITION)).alias("spot"))
+
+def _matches(observed: DataFrame, finder: WayFinder, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each fix with the option that is its ``match``, or null; and the ways that were looked at."""
+    hops = (
+        observed.select("*", F.posexplode("earlier").alias("start", "a"))
+        .select("*", F.posexplode("options").alias("to", "b"))
+        .select("trip_id", "position", "start", "to", "a.lon", "a.lat", "b.lon", "b.lat")
+        .toDF("trip_id", "position", "start", "to", *ENDS)
+    )
+    direct_km = distance_km(_FROM, _TO)
+    ways = finder.ways(hops.select(*ENDS).distinct().withColumn("limit_km", 2 * direct_km + 1))
+    cost = WINDING_COST * (F.col("km") - direct_km) / (direct_km + 1)
+    drivable = (
+        hops.join(ways, list(ENDS))
+        .groupBy("trip_id", "position")
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.array("start", "to"), cost))).alias("hops"))
     )
-    needed = with_cells_in_reach(visited, position_of("spot"), _ROAD_CELL_KM, "reach_km")
-    edges = with_cell(edges, ("from_lat", "from_lon"), _ROAD_CELL_KM)
-    return edges.join(needed.select("region", "cell").distinct(), "cell").drop("cell")
-
-
-def _decode_region(windows: pa.Table, edges: pa.Table) -> pa.Table:
-    """One row per matched fix of a region's windows, with the road points that lead up to it."""
-    listed = windows["fixes"].combine_chunks()
-    fixes = listed.flatten()
-    options = fixes.field("options").flatten()
-    option_bounds = fixes.field("options").offsets.to_pylist()
-    roads = LocalGraph(edges, as_points(options.field("lon"), options.field("lat")))
-    choices = list(zip(roads.nodes.tolist(), options.field("distance_km").to_numpy().tolist()))
-    legs_km, is_entry = fixes.field("leg_km").to_pylist(), fixes.field("is_entry").to_pylist()
-
-    matches = {}
-    for first, end in itertools.pairwise(listed.offsets.to_pylist()):
-        goals = [dict(choices[a:b]) for a, b in itertools.pairwise(option_bounds[first : end + 1])]
-        # A window's first and last fix keep their nearest point, so that windows join up.
-        for fix in (first, end - 1):
-            goals[fix - first] = dict([choices[option_bounds[fix]]])
-        for match in viterbi.decode(roads, goals, legs_km[first:end]):
-            if not is_entry[first + match.observation]:
-                matches[first + match.observation] = match
-
-    rows, ways = np.fromiter(matches, int), [match.way for match in matches.values()]
-    points = roads.points[np.fromiter(itertools.chain.from_iterable(ways), int)]
-    way_bounds = np.cumsum([0, *map(len, ways)], dtype=np.int32)
-    return pa.table(
-        {
-            "trip_id": windows["trip_id"].take(listed.value_parent_indices().take(rows)),
-            **{name: fixes.field(name).take(rows) for name in TRACK_ORDER},
-            "opens_path": np.array([match.earlier is None for match in matches.values()], bool),
-            "offset_km": np.array([match.offset_km for match in matches.values()], float),
-            "lons": pa.ListArray.from_arrays(way_bounds, points.real),
-            "lats": pa.ListArray.from_arrays(way_bounds, points.imag),
-        }
+    steps = observed.join(drivable, ["trip_id", "position"], "left").withColumn("costs", _step_costs())
+    decided = observed.join(cheapest_states(steps, "trip_id", window), ["trip_id", "position"])
+    return decided.select(*FIX_KEY, F.expr("get(options, state - 1) AS match")), ways
+
+
+def _stretches(matched: DataFrame, order: Ordering, known: DataFrame, finder: WayFinder) -> DataFrame:
+    """Each matched fix with the ``points`` that lead up to it, and whether it ``opens`` a path."""
+    legs = materialize(
+        order.lag(matched, previous="match")
+        .select(*FIX_KEY, "match.offset_km", "previous.lon", "previous.lat", "match.lon", "match.lat")
+        .toDF(*FIX_KEY, "offset_km", *ENDS)
     )
+    gaps = legs.select(*ENDS).dropna().distinct().join(known, list(ENDS), "left_anti")
+    ways = known.unionByName(finder.ways(gaps.withColumn("limit_km", F.lit(math.inf))))
+    onward = "slice(arrays_zip(lons, lats), 2, size(lons))"
+    return with_computed(
+        legs.join(ways, list(ENDS), "left"),
+        opens=F.isnull("km"),
+        points=F.expr(f"coalesce({onward}, array(struct(to_lon AS lons, to_lat AS lats)))"),
+    ).select(*FIX_KEY, "offset_km", "opens", "points")
 
 
-def match_tracks(tracks: Tracks, routes: DataFrame) -> DataFrame:
-    """One row per road point on each trip's way, numbered by ``point_no`` from 1.
+def match_tracks(tracks: Tracks, routes: DataFrame, window: int = 64) -> DataFrame:
+    """One row per road point on each trip's way, and one per fix that fits no known road.
 
-    Consecutive points of one ``path_no`` are joined by a road; a trip starts another path only
-    where no believable way leads on. ``progress_pct`` and ``event_time`` name the fix that the
-    point leads up to. ``offset_km`` is that fix's distance from the point it is matched to, and
-    null at the points in between.
+    Points are numbered by ``point_no`` from 1, and consecutive ones of a ``path_no`` are joined by a
+    road. A trip starts another path only where no road at all connects two of its matched fixes.
+    ``progress_pct`` and ``event_time`` name the fix that a point leads up to. The ``status`` is
+
+    - ``matched`` at the point that a fix is put on, with the fix's ``offset_km`` from its segment,
+    - ``passed`` at the points in between,
+    - ``off_road`` for a fix that is left unmatched, which has no point and no path.
+
+    ``window`` is the number of fixes that a task decodes at once, and does not affect the result.
     """
-    routes = materialize(routes)
-    windows = materialize(_windows(tracks, road_points(routes)))
-    shares = share_out(
-        windows,
-        materialize(_roads_by_region(windows, road_edges(routes))),
-        ["region"],
-        BLOCK_ROWS.get(routes.sparkSession) // _WINDOW_FIXES + 1,
-    )
-    stretches = shares.cogroup().applyInArrow(_decode_region, _STRETCHES)
-    stretches = stretches.withColumn("length", F.size("lons"))
+    tracks, edges = tracks.stored(), materialize(road_edges(routes))
+    finder = WayFinder.of(edges)
+    decided, known_ways = _matches(materialize(_observations(tracks, edges)), finder, window)
+    decided = materialize(decided)
+    stretches = _stretches(decided.where("match IS NOT NULL"), tracks.order, known_ways, finder)
     stretches = tracks.order.running_sum(
-        stretches, path_no=F.col("opens_path").cast("int"), points="length"
+        stretches.withColumn("length", F.size("points")),
+        path_no=F.col("opens").cast("int"),
+        so_far="length",
     )
-    return stretches.select("*", F.posexplode(F.arrays_zip("lons", "lats"))).selectExpr(
+    on_road = stretches.select("*", F.posexplode("points")).selectExpr(
         "trip_id",
         "path_no",
-        "points - length + pos + 1 AS point_no",
+        "so_far - length + pos + 1 AS point_no",
         "col.lons AS lon",
         "col.lats AS lat",
         *TRACK_ORDER,
         "if(pos = length - 1, offset_km, NULL) AS offset_km",
+        "if(pos = length - 1, 'matched', 'passed') AS status",
     )
+    off_road = decided.where("match IS NULL").select(*FIX_KEY, F.lit("off_road").alias("status"))
+    return on_road.unionByName(off_road, allowMissingColumns=True)
