@@ -1,5 +1,7 @@
 """Windows, quantiles and salting give the same answers however hot keys are divided."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -59,6 +61,16 @@ def test_only_hot_keys_are_sliced_and_their_slices_are_small(rows):
     assert max(row["count"] for row in slices) < 700
 
 
+def test_other_keys_are_not_stored_and_take_one_shuffle_through_successive_calls(rows, capsys):
+    order = Ordering.of(rows, ["key"], ["time"])
+    chained = order.number(order.lead(order.lag(rows, a="value"), b="a").where("b > 0"), "number")
+    assert rows.sparkSession.read.parquet(*chained.inputFiles()).where("key != 'hot'").isEmpty()
+    chained.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, \d+\)", plan.split("Range (")[0])) == 1
+
+
 def test_exact_quantiles_of_hot_groups(rows):
     rows = rows.dropna()
     found = (

@@ -49,5 +49,15 @@ def test_each_side_of_a_bucketed_join_is_shuffled_once_and_the_result_once(plan_
     assert shuffles(plan_of(name)) == 3
 
 
+@pytest.mark.parametrize("name", ["density_tiles", "model_progress_funnel"])
+def test_reports_without_a_window_draw_no_sample(spark, sample_dir, name):
+    spark.sparkContext.setJobGroup(name, "planning only")
+    try:
+        all_queries()[name](spark, sample_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+
+
 def test_offset_gaps_read_no_payloads(plan_of):
     assert "value" not in plan_of("topic_offset_gaps")

@@ -1,9 +1,9 @@
 """Window functions that stay parallel when one key holds a large share of the rows.
 
-A plain window sorts each key in one task. ``Ordering`` first draws a thin sample. If no key is
-frequent in it, plain windows are used. Otherwise the sampled rows of the frequent keys cut those
-keys into consecutive slices, each slice is windowed on its own, and one summary row per slice
-carries what the next slice has to know. The sample only divides the work: results are exact.
+A plain window sorts each key in one task. ``Ordering`` first draws a thin sample, and uses plain
+windows for all keys that are not frequent in it. The sampled rows of a frequent key cut that key
+into consecutive slices, each slice is windowed on its own, and one summary row per slice carries
+what the next slice has to know. The sample only divides the work: results are exact.
 """
 
 from collections import Counter
@@ -127,51 +127,71 @@ class Ordering:
     def total(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
         """Add the sum over all of the key's rows."""
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        local = F.sum(value).over(self._within_slice().rowsBetween(*whole))
-        if not self.has_hot_keys:
-            return rows.withColumn(name, local)
-        of_slices = F.sum("_summary").over(self._across_slices().rowsBetween(*whole))
-        rows = self._with_carry(rows, F.sum(value), of_slices)
-        return rows.withColumn(name, F.coalesce("_carry", local)).drop("_carry")
+
+        def plain(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(name, F.sum(value).over(window.rowsBetween(*whole)))
+
+        def sliced(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            of_slices = F.sum("_summary").over(self._across_slices().rowsBetween(*whole))
+            return self._with_carry(rows, F.sum(value), of_slices).withColumn(name, F.col("_carry"))
+
+        return self._windowed(rows, plain, sliced)
 
     def _neighbour(
         self, rows: DataFrame, values: _Values, shift: Callable, pick: Callable
     ) -> DataFrame:
-        window = self._within_slice()
-        if not self.has_hot_keys:
-            return rows.withColumns(
-                {name: shift(value).over(window) for name, value in values.items()}
-            )
-        packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
-        edge_row = pick(packed, F.struct(*self.order))
-        rows = self._with_carry(rows, edge_row, shift("_summary").over(self._across_slices()))
-        rows = rows.withColumn("_carry", F.coalesce(shift(packed).over(window), "_carry"))
-        return rows.withColumns({name: F.col("_carry")[name] for name in values}).drop("_carry")
+        def plain(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns({name: shift(v).over(window) for name, v in values.items()})
+
+        def sliced(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
+            edge_row = pick(packed, F.struct(*self.order))
+            rows = self._with_carry(rows, edge_row, shift("_summary").over(self._across_slices()))
+            rows = rows.withColumn("_carry", F.coalesce(shift(packed).over(window), "_carry"))
+            return rows.withColumns({name: F.col("_carry")[name] for name in values})
+
+        return self._windowed(rows, plain, sliced)
 
     def _running(
         self, rows: DataFrame, values: _Values, aggregate: Callable, merge: Callable, frame_end: int
     ) -> DataFrame:
-        def so_far(value: ColumnOrName, window: WindowSpec, end: int) -> Column:
+        def so_far(value: ColumnOrName, window: WindowSpec, end: int = frame_end) -> Column:
             return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
-        local = {
-            name: so_far(value, self._within_slice(), frame_end) for name, value in values.items()
-        }
+        def plain(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns({name: so_far(value, window) for name, value in values.items()})
+
+        def sliced(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            across = self._across_slices()
+            summary = F.struct(*(aggregate(value).alias(name) for name, value in values.items()))
+            carry = F.struct(*(so_far(f"_summary.{n}", across, -1).alias(n) for n in values))
+            merged = {n: merge(so_far(v, window), F.col("_carry")[n]) for n, v in values.items()}
+            return self._with_carry(rows, summary, carry).withColumns(merged)
+
+        return self._windowed(rows, plain, sliced)
+
+    def _windowed(self, rows: DataFrame, plain: Callable, sliced: Callable) -> DataFrame:
+        """Store and slice the rows of hot keys, and give all others a plain window.
+
+        The slice number is a literal null on one side of the union and never null on the other, so
+        in a following call Spark drops the side that cannot match, and keeps the partitioning.
+        """
+        whole_keys = self._window(self.by, self.order)
         if not self.has_hot_keys:
-            return rows.withColumns(local)
-        across = self._across_slices()
-        summary = F.struct(*(aggregate(value).alias(name) for name, value in values.items()))
-        carry = F.struct(*(so_far(f"_summary.{name}", across, -1).alias(name) for name in values))
-        merged = {name: merge(value, F.col("_carry")[name]) for name, value in local.items()}
-        return self._with_carry(rows, summary, carry).withColumns(merged).drop("_carry")
+            return plain(rows, whole_keys)
+        if self._slice not in rows.columns:
+            rows = rows.withColumn(self._slice, self.slice_no)
+        cold = plain(rows.where(F.isnull(self._slice)), whole_keys)
+        hot = materialize(rows.where(F.isnotnull(self._slice)))
+        hot = sliced(hot, self._window([*self.by, self._slice], self.order)).drop("_carry")
+        return cold.withColumn(self._slice, F.lit(None).cast("int")).unionByName(
+            hot.fillna(0, [self._slice])
+        )
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Add each row's slice number, and the ``_carry`` that the other slices hand over."""
-        if self._slice not in rows.columns:
-            rows = materialize(rows.withColumn(self._slice, self.slice_no))
-        carries = materialize(
-            rows.where(F.isnotnull(self._slice))
-            .groupBy(*self.by, self._slice)
+        """Add the ``_carry`` that the other slices hand over to each row's."""
+        carries = (
+            rows.groupBy(*self.by, self._slice)
             .agg(summary.alias("_summary"))
             .select(F.struct(*self.by, self._slice).alias("_to"), carry.alias("_carry"))
         )
@@ -182,9 +202,6 @@ class Ordering:
     def _slice(self) -> str:
         return "_".join(("_slice", *self.by, *self.order))
 
-    def _within_slice(self) -> WindowSpec:
-        return self._window([*self.by, self._slice] if self.has_hot_keys else self.by, self.order)
-
     def _across_slices(self) -> WindowSpec:
         return self._window(self.by, [self._slice])
 

@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from waylake.plans.fleet import dispatch, schedule, vehicles
 from waylake.plans.fleet.encounters import convoys, encounters
 from waylake.plans.ingest.common_layer import CommonLayer
-from waylake.plans.ingest.validation import all_reports, fixes_of
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.ingest.validation import all_reports, fixes_in
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.scratch import materialize
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake
 
 
 def _stored_fixes(inputs: Inputs) -> DataFrame:
-    return materialize(fixes_of(inputs["landing_positions"]))
+    return materialize(fixes_in(inputs))
 
 
 def _stored_extents(inputs: Inputs) -> DataFrame:
-    return materialize(Tracks.from_inputs(inputs).extents())
+    return materialize(trip_extents(fixes_in(inputs)))
 
 
 def vehicle_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where every registered vehicle was last seen as each operating day began."""
     inputs = Inputs(spark, data_dir)
-    fixes = fixes_of(inputs["landing_positions"])
+    fixes = fixes_in(inputs)
     return vehicles.daily_snapshot(fixes, inputs["vehicles"], inputs["trips"])
 
 
 def model_progress_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per vehicle model how far trips get before their reports end."""
     inputs = Inputs(spark, data_dir)
-    return vehicles.progress_funnel(Tracks.from_inputs(inputs).extents(), inputs["vehicles"])
+    return vehicles.progress_funnel(trip_extents(fixes_in(inputs)), inputs["vehicles"])
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def vehicle_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_hourly_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour how many trips run at the same time, to size the fleet."""
-    return schedule.hourly_concurrency(Tracks.from_inputs(Inputs(spark, data_dir)).extents())
+    return schedule.hourly_concurrency(trip_extents(fixes_in(Inputs(spark, data_dir))))
 
 
 def nearest_free_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ WITH latest AS (
 SELECT vehicle_id, v.model AS registered_model, l.model AS reported_model, event_time AS last_seen_at,
        CASE WHEN busy IS NULL THEN 'unregistered'
             WHEN event_time IS NULL THEN 'never_heard'
-            WHEN l.model IS NOT NULL
-             AND lower(trim(l.model, ' ')) IS DISTINCT FROM lower(trim(v.model, ' ')) THEN 'wrong_model'
+            WHEN v.model IS NULL AND l.model IS NOT NULL THEN 'model_unregistered'
+            WHEN lower(trim(l.model, ' ')) != lower(trim(v.model, ' ')) THEN 'wrong_model'
             WHEN busy != (progress_pct < 100) THEN 'stale_state'
             ELSE 'ok' END AS verdict
 FROM vehicles v FULL JOIN latest l USING (vehicle_id)

@@ -135,8 +135,8 @@ def register_audit(reports: DataFrame, vehicles: DataFrame) -> DataFrame:
         "event_time AS last_seen_at",
         """CASE WHEN busy IS NULL THEN 'unregistered'
                 WHEN event_time IS NULL THEN 'never_heard'
-                WHEN lower(trim(model)) IS DISTINCT FROM lower(trim(registered_model))
-                     AND model IS NOT NULL THEN 'wrong_model'
+                WHEN registered_model IS NULL AND model IS NOT NULL THEN 'model_unregistered'
+                WHEN lower(trim(model)) != lower(trim(registered_model)) THEN 'wrong_model'
                 WHEN busy != (progress_pct < 100) THEN 'stale_state'
                 ELSE 'ok'
            END AS verdict""",

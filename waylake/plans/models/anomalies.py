@@ -19,8 +19,9 @@ TRAITS = {
     "off_route_share": 0.05,
 }
 
-# Trips are compared within bands of route length, provided that a band holds this many.
-_MIN_PEERS = 50
+# Trips are compared within bands of route length. The whole fleet counts as this many further peers
+# in every band, so a thin band leans on it and a full one hardly does.
+_FLEET_WEIGHT = 50
 
 
 def trip_traits(tracks: Tracks, trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -61,12 +62,13 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     )
     values = traits.unpivot(["trip_id", "band"], list(TRAITS), "trait", "value").dropna()
     usual = F.percentile_approx("value", [0.05, 0.5, 0.95])
-    of_peers = values.groupBy("trait", "band").agg(
-        F.when(F.count("*") >= _MIN_PEERS, usual).alias("peers")
-    )
+    of_peers = values.groupBy("trait", "band").agg(usual.alias("peers"), F.count("*").alias("size"))
     of_fleet = values.groupBy("trait").agg(usual.alias("fleet"))
 
-    low, median, high = (F.coalesce("peers", "fleet")[i] for i in range(3))
+    trust = F.col("size") / (F.col("size") + _FLEET_WEIGHT)
+    low, median, high = (
+        trust * F.col("peers")[i] + (1 - trust) * F.col("fleet")[i] for i in range(3)
+    )
     least_spreads = F.create_map(*(F.lit(part) for trait in TRAITS.items() for part in trait))
     least_spread = least_spreads[F.col("trait")]
     spread = F.when(F.col("value") > median, high - median).otherwise(median - low)

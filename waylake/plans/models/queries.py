@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waylake.plans.ingest.validation import fixes_in
 from waylake.plans.models import anomalies, demand, trip_outcomes
 from waylake.plans.models.next_locality import predict_next_localities
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.routes import usable_routes
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.sources.inputs import Inputs
 
 TRAINING_CUTOFF = datetime(2025, 5, 19)
@@ -29,7 +30,7 @@ def trip_duration_model(
     """Predict a trip's real duration at booking, improving on the routing service's plan."""
     inputs = Inputs(spark, data_dir)
     return trip_outcomes.predict_durations(
-        _bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff
+        _bookings(inputs), trip_extents(fixes_in(inputs)), cutoff
     )
 
 
@@ -49,7 +50,7 @@ def unfinished_trip_model(
     """Predict at booking which trips risk never reporting their arrival."""
     inputs = Inputs(spark, data_dir)
     return trip_outcomes.predict_unfinished(
-        _bookings(inputs), Tracks.from_inputs(inputs).extents(), cutoff
+        _bookings(inputs), trip_extents(fixes_in(inputs)), cutoff
     )
 
 

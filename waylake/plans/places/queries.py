@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waylake.plans.ingest.validation import fixes_of
+from waylake.plans.ingest.validation import fixes_in
 from waylake.plans.places import names
 from waylake.plans.places.build_job import run_gazetteer_job
 from waylake.plans.places.deliveries import delivered_places
@@ -79,16 +79,14 @@ def trip_endpoint_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_three_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each fix's three nearest localities, to show how remote or ambiguous its label is."""
     inputs = Inputs(spark, data_dir)
-    return nearest_localities(fixes_of(inputs["landing_positions"]), gazetteer_of(inputs), count=3)
+    return nearest_localities(fixes_in(inputs), gazetteer_of(inputs), count=3)
 
 
 def approx_nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each fix with a locality at most 500 metres farther away than its nearest."""
     inputs = Inputs(spark, data_dir)
     geocoder = Geocoder.approximate(gazetteer_of(inputs), slack_km=0.5)
-    fixes = geocoder.locate(
-        fixes_of(inputs["landing_positions"]), line_no="line_no", locality="label"
-    )
+    fixes = geocoder.locate(fixes_in(inputs), line_no="line_no", locality="label")
     return fixes.select("trip_id", "progress_pct", "event_time", "line_no", "locality")
 
 

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waylake.plans.ingest.common_layer import CommonLayer
-from waylake.plans.ingest.validation import valid_reports
+from waylake.plans.ingest.validation import fixes_in, valid_reports
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.traffic import flows, volumes
 from waylake.plans.trips.episodes import stops
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake
 
 
+def _fixes_and_geocoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Geocoder]:
+    inputs = Inputs(spark, data_dir)
+    return fixes_in(inputs), Geocoder.from_inputs(inputs)
+
+
 def _tracks_and_geocoder(spark: SparkSession, data_dir: str) -> tuple[Tracks, Geocoder]:
     inputs = Inputs(spark, data_dir)
     return Tracks.from_inputs(inputs), Geocoder.from_inputs(inputs)
@@ -19,26 +24,26 @@ def _tracks_and_geocoder(spark: SparkSession, data_dir: str) -> tuple[Tracks, Ge
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the traffic by locality, province, region and country in one table."""
-    tracks, geocoder = _tracks_and_geocoder(spark, data_dir)
-    return volumes.area_rollup(tracks.fixes, geocoder)
+    fixes, geocoder = _fixes_and_geocoder(spark, data_dir)
+    return volumes.area_rollup(fixes, geocoder)
 
 
 def top_localities_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each province's five most travelled localities per week, against the week before."""
-    tracks, geocoder = _tracks_and_geocoder(spark, data_dir)
-    return volumes.top_localities(tracks.fixes, geocoder)
+    fixes, geocoder = _fixes_and_geocoder(spark, data_dir)
+    return volumes.top_localities(fixes, geocoder)
 
 
 def density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a heat-map pyramid of positions on standard web map tiles."""
-    return volumes.tile_pyramid(Tracks.from_inputs(Inputs(spark, data_dir)).fixes)
+    return volumes.tile_pyramid(fixes_in(Inputs(spark, data_dir)))
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches per province, and estimate distinct vehicles and trips from them."""
-    tracks, geocoder = _tracks_and_geocoder(spark, data_dir)
+    fixes, geocoder = _fixes_and_geocoder(spark, data_dir)
     layer = CommonLayer(spark, Lake.temporary(spark))
-    sketches = volumes.daily_sketches(tracks.fixes, geocoder)
+    sketches = volumes.daily_sketches(fixes, geocoder)
     return volumes.distinct_estimates(layer.publish("sketches", sketches, "province", "event_date"))
 
 
@@ -54,8 +59,8 @@ def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count completed trips between each pair of localities, with their typical travel time."""
-    tracks, geocoder = _tracks_and_geocoder(spark, data_dir)
-    return flows.origin_destination_matrix(tracks.extents(), geocoder)
+    fixes, geocoder = _fixes_and_geocoder(spark, data_dir)
+    return flows.origin_destination_matrix(trip_extents(fixes), geocoder)
 
 
 def frequent_corridors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waylake.plans.ingest.common_layer import CommonLayer
-from waylake.plans.ingest.validation import all_reports
+from waylake.plans.ingest.validation import all_reports, fixes_in
 from waylake.plans.places.gazetteer import split_places
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.events import scheduled_trips
 from waylake.plans.roads.routes import usable_routes
 from waylake.plans.trips import adherence, episodes, playback
-from waylake.plans.trips.tracks import Tracks, leg_report
+from waylake.plans.trips.tracks import Tracks, leg_report, trip_extents
 from waylake.schemas import TRACK_ORDER
-from waylake.scratch import scratch_folder
+from waylake.scratch import materialize, scratch_folder
 from waylake.sources.geojson import read_line_features, write_line_features
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake
@@ -38,9 +38,7 @@ def locality_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which trips came within 500 metres of which airfields and stations, and when."""
     inputs = Inputs(spark, data_dir)
-    return episodes.site_visits(
-        Tracks.from_inputs(inputs).fixes, split_places(inputs["place_lines"])
-    )
+    return episodes.site_visits(fixes_in(inputs), split_places(inputs["place_lines"]))
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trip ids that were used again for a later journey."""
-    return episodes.restarts(Tracks.from_inputs(Inputs(spark, data_dir)).stored().fixes)
+    return episodes.restarts(materialize(fixes_in(Inputs(spark, data_dir))))
 
 
 def track_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +95,11 @@ def route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each trip strayed from its planned route."""
     inputs = Inputs(spark, data_dir)
     routes = usable_routes(inputs["route_documents"])
-    return adherence.route_deviation(Tracks.from_inputs(inputs).fixes, inputs["trips"], routes)
+    return adherence.route_deviation(fixes_in(inputs), inputs["trips"], routes)
 
 
 def trip_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by weekday and hour how much longer trips take than the routing service planned."""
     inputs = Inputs(spark, data_dir)
     routes = usable_routes(inputs["route_documents"])
-    return adherence.delay_profile(Tracks.from_inputs(inputs).extents(), inputs["trips"], routes)
+    return adherence.delay_profile(trip_extents(fixes_in(inputs)), inputs["trips"], routes)

@@ -76,10 +76,6 @@ class Tracks:
         """The steps that end a leg, with its ``leg_no`` from 1."""
         return self.order.number(self.steps().where("previous IS NOT NULL"), "leg_no")
 
-    def extents(self) -> DataFrame:
-        """One row per trip that says when and where it ran; ``summaries`` adds how far."""
-        return _summarize(self.fixes)
-
     def summaries(self) -> DataFrame:
         """The trip fact table: vehicle, times, progress and distances of every trip with fixes."""
         return _summarize(
@@ -90,6 +86,11 @@ class Tracks:
         ).drop("first_fix", "last_fix")
 
 
+def trip_extents(fixes: DataFrame) -> DataFrame:
+    """One row per trip that says when and where it ran. Unlike a summary, it needs no order."""
+    return _summarize(fixes)
+
+
 def _summarize(rows: DataFrame, *measures: str) -> DataFrame:
     trips = rows.groupBy("trip_id").agg(
         F.min(F.struct(*TRACK_ORDER, *POSITION, "vehicle_id", "model")).alias("first_fix"),
