@@ -17,9 +17,10 @@ SYLLABLES = {
 }
 
 # Names that the operators give to their working columns or results, and some that need quoting.
-CLASHING_NAMES = (
-    "row key hash lines cell size copies node found ids best host score kept n_tokens n_lines digest"
-).split() + ["a.b", "odd `name`"]
+CLASHING_NAMES = [
+    *"row key hash lines cell size copies node found result best host score kept digest".split(),
+    *("n_tokens", "n_lines", "a.b", "odd `name`"),
+]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -8,7 +8,9 @@ from waylake.definitions import definition
 from waylake.llm import queries
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "repeated_line_removal", "exact_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["url_verdicts", "repeated_line_removal", "exact_duplicate_groups"]
+)
 def test_job_equals_its_definition(spark, sample_dir, name):
     db = duckdb.connect()
     for table in ("documents", "pages"):

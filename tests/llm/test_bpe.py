@@ -20,6 +20,9 @@ from waylake.llm.bpe_transducer import Merges, Transducer
 from waylake.llm.tokenizer_files import read_ranks, tokenizer_file
 from waylake.llm.utf8_stream import Utf8Stream
 
+# The bytes at the edges of the ranges that well-formed UTF-8 allows.
+BORDERLINE_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xf0\xf4\xf5"
+
 thoroughly = settings(max_examples=500, deadline=None, database=None, derandomize=True)
 
 
@@ -69,7 +72,7 @@ def test_ranks_that_no_merges_explain_are_refused():
 
 
 @thoroughly
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xf0\xf4\xf5"))))
+@given(st.lists(st.lists(st.sampled_from(BORDERLINE_BYTES))))
 def test_a_stream_decodes_any_bytes_as_they_would_be_whole(chunks):
     stream, chunks = Utf8Stream(), list(map(bytes, chunks))
     text = "".join(map(stream.feed, chunks)) + stream.finish()
@@ -84,7 +87,8 @@ def test_a_character_is_emitted_with_the_token_that_completes_it(tokenizer, rank
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, tokenizer, public_bpe):
     in_one_pass = encode_documents(odd_docs, tokenizer, decode=True)
-    in_two = encode_documents(odd_docs, tokenizer).withColumn("decoded", tokenizer.decode("token_ids"))
+    encoded = encode_documents(odd_docs, tokenizer)
+    in_two = encoded.withColumn("decoded", tokenizer.decode("token_ids"))
     found = in_one_pass.unionByName(in_two).collect()
     assert len(found) == 2 * len(odd_rows())
     assert_clashing_columns_kept(found, "n_tokens")

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 def test_each_stage_decides_on_what_the_one_before_it_kept(spark, tmp_path, public_bpe):
     rng = random.Random(2)
     text = prose(rng, 300, "el")
-    planted = [(200, text, "el", "s0"), (201, text, "el", "s0"), (202, edited(rng, text, 2), None, "s1")]
+    planted = [(200, text, "el", "s0"), (201, text, "el", "s0"), (202, edited(rng, text, 2))]
     docs = with_clashing_columns(documents(spark, odd_rows() + planted))
     columns, after = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -29,7 +29,10 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, tmp_path, publ
         assert_clashing_columns_kept(after[name], "n_tokens")
 
     # Whether 104 and 107, which have letters but no language, pass for one is left open.
-    ids = {n: Counter(r.doc_id for r in rows if r.doc_id not in (104, 107)) for n, rows in after.items()}
+    ids = {
+        name: Counter(row.doc_id for row in rows if row.doc_id not in (104, 107))
+        for name, rows in after.items()
+    }
     everything = Counter(row[0] for row in odd_rows() + planted)
     assert everything - ids["language_id"] == Counter([100, 101, 102, 103, 104, 107, None, None])
     assert ids["language_id"] - ids["exact_dedup"] == Counter([108, -(2**63), None, 110, 110, 200])

@@ -26,7 +26,7 @@ def groups_of(rows: list[tuple], choose=min) -> list[tuple]:
         keep_id = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
         digest = hashlib.sha256(text.encode()).hexdigest()
         kept_at = ids.index(keep_id)
-        result += [(doc_id, keep_id, len(ids), at == kept_at, digest) for at, doc_id in enumerate(ids)]
+        result += [(own, keep_id, len(ids), at == kept_at, digest) for at, own in enumerate(ids)]
     return result
 
 
@@ -63,7 +63,7 @@ def test_texts_stay_apart_when_all_their_hashes_collide(finely_divided, monkeypa
 def test_a_normaliser_widens_equality_but_leaves_the_kept_text_alone(spark):
     docs = documents(spark, [(1, " Two\tWords\n"), (2, "two words"), (3, "twowords")])
     kept = drop_exact_duplicates(docs, normalise=without_case_and_spacing)
-    assert_same_rows(kept.select("doc_id", "text").collect(), [(1, " Two\tWords\n"), (3, "twowords")])
+    assert_same_rows([row[:2] for row in kept.collect()], [(1, " Two\tWords\n"), (3, "twowords")])
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):

@@ -52,7 +52,7 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     rng, rows = random.Random(1), []
     for common in [0, 5, 10, 15, 20] * 40:
         lines = [str(rng.random()) for _ in range(40)]
-        rows.append((common / 20, "\n".join(lines[:20]), "\n".join(lines[20 - common : 40 - common])))
+        rows.append((common / 20, "\n".join(lines[:20]), "\n".join(lines[20 - common :][:20])))
     pairs = spark.createDataFrame(rows, "share double, a string, b string")
     found = pairs.select("share", likeness(fingerprint("a"), fingerprint("b")).alias("likeness"))
     summary = found.groupBy("share").agg(*(f("likeness") for f in (F.avg, F.min, F.max))).collect()

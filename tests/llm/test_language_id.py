@@ -37,13 +37,8 @@ def test_the_likelihood_is_the_sum_over_all_segmentations():
     probs = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)), 2)
     model = LanguageIdentifier(("x", "y"), PieceMatcher(PIECES), np.log(probs))
     texts = ["", "a", "ababab", "AB\tba aba", "bbb é abba"]
-    expected = [
-        [
-            math.log(sum(p[way].prod() for way in spellings(f" {text}".lower().expandtabs(1).encode())))
-            for text in texts
-        ]
-        for p in probs
-    ]
+    ways = [spellings(f" {text}".lower().replace("\t", " ").encode()) for text in texts]
+    expected = [[math.log(sum(p[way].prod() for way in own)) for own in ways] for p in probs]
     assert model.log_likelihoods(pa.array(texts))[:2] == pytest.approx(np.array(expected))
 
 

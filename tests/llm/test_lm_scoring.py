@@ -56,7 +56,8 @@ def expected_scores(rows: list, is_trained, smoothing: Smoothing = Smoothing())
 def repetitive_rows() -> list[tuple]:
     rng, words = random.Random(1), ["a", "A", "b", "c", "É", "é", *map(str, range(200))]
     weights = [1 / rank**1.5 for rank in range(1, len(words) + 1)]
-    return [(n, " ".join(rng.choices(words, weights, k=rng.choice([0, 1, 9, 700])))) for n in range(60)]
+    texts = (" ".join(rng.choices(words, weights, k=rng.choice([0, 1, 9, 700]))) for _ in range(60))
+    return list(enumerate(texts))
 
 
 def test_the_formula_is_a_probability_distribution():

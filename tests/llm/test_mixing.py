@@ -33,7 +33,8 @@ def assert_systematic(plan: list, weights: dict | None = None, budget=1.5, repea
     sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
     for source, target in shared_out(sizes, weights, budget, repeats).items():
         rows, rate = by_source[source], target / (sizes[source] or 1)
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        assert {row.source_size for row in rows} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert {row.copies for row in rows} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1
         taken = sum(row["size"] * row.copies for row in rows)
@@ -73,7 +74,7 @@ def test_named_weights_with_budgets_below_and_above_all_caps(spark, budget):
 
 
 def test_sizes_may_come_from_a_column(spark):
-    docs = documents(spark, [(1, "a", None, "s", 10), (2, "b", None, "s", None), (3, "c", None, "s", -4)])
+    docs = documents(spark, [(n, "a", None, "s", size) for n, size in enumerate([10, None, -4], 1)])
     plan = plan_mix(docs, Mixture(F.lit(1)), size=F.col("n_chars"))
     assert_same_rows(plan.collect(), [(n, "s", 10 * (n == 1), 10, 10.0, 1) for n in (1, 2, 3)])
 
@@ -81,7 +82,8 @@ def test_sizes_may_come_from_a_column(spark):
 def test_odd_rows_are_planned_and_repeated_unchanged(odd_docs, no_docs):
     mixture = presets.training_mixture()
     plan, mixed = plan_mix(odd_docs, mixture).collect(), mix(odd_docs, mixture)
-    assert_same_rows([row[:3] for row in plan], [(r[0], r[3], len(words_of(r[1]))) for r in odd_rows()])
+    sized = [(row[0], row[3], len(words_of(row[1]))) for row in odd_rows()]
+    assert_same_rows([row[:3] for row in plan], sized)
     assert_systematic(plan)
     rows = mixed.collect()
     assert mixed.dtypes == odd_docs.dtypes and {row[:5] for row in rows} <= set(odd_rows())

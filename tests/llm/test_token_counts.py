@@ -50,7 +50,8 @@ def test_random_unicode_counts_as_the_public_tokenizer(scores):
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, scores):
     counted, expected = count_tokens("text", scores), public_counter(scores)
-    assert all(count == expected(text) for text, count in odd_docs.select("text", counted).collect())
+    found = odd_docs.select("text", counted).collect()
+    assert all(count == expected(text) for text, count in found)
     assert no_docs.select(counted).collect() == []
 
 

@@ -1,4 +1,4 @@
-"""The cascade is exact over its universe, and URLs are judged as a search through all rules would."""
+"""The cascade is exact over its universe, and URLs are judged as by a search through all rules."""
 
 import random
 import re
@@ -68,9 +68,10 @@ def test_random_rules_decide_as_by_exhaustive_search(spark):
 
 def test_odd_urls_and_rules(spark, capsys):
     # All of these addresses are made up.
-    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "x://notcom/", "x://É.NET/es/"]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "x://notcom/"]
     urls += ["HTTP://A.WWW.Example.COM/en/x", "a://awww.example.com/en/", "a://example.com/EN/"]
-    urls += ["a://example.com:80/en/", "a://example.com?/en/", "a?b://net/fr/\n://c#d", "a://net./es/"]
+    urls += ["a://example.com:80/en/", "a://example.com?/en/", "a?b://net/fr/\n://c#d"]
+    urls += ["x://É.NET/es/", "a://net./es/"]
     urls += ["a://" + "x." * 50_000 + "net/es/" + "y" * 100_000]
     rows = [(None if n % 5 == 0 else n, url) for n, url in enumerate(urls)] * 2
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))

@@ -26,9 +26,10 @@ _LANE_TOKENS = 256
 class Smoothing:
     """An interpolated model of up to ``order`` tokens, above unigrams with one added to each count.
 
-    A context seen ``c`` times gives its shorter context the weight of ``prior * c ** growth`` further
-    sightings. That is Witten-Bell smoothing with Heaps' law in place of the number of different
-    followers, so every weight follows from plain counts, and no context has to be gathered whole.
+    A context seen ``c`` times gives its shorter context the weight of ``prior * c ** growth``
+    further sightings. That is Witten-Bell smoothing with Heaps' law in place of the number of
+    different followers, so every weight follows from plain counts, and no context has to be
+    gathered whole.
     """
 
     order: int = 2
@@ -130,8 +131,8 @@ class BackoffAutomaton:
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Traverse the block from left to right, and return the weight of each token.
 
-        A state depends on only the last ``order - 1`` tokens, so a lane that first reads those before
-        its own is in the very state in which the previous lane ends.
+        A state depends on only the last ``order - 1`` tokens, so a lane that first reads those
+        before its own is in the very state in which the previous lane ends.
         """
         lead_in = self._order - 1
         padded = np.pad(tokens, (lead_in, -len(tokens) % _LANE_TOKENS), constant_values=END)

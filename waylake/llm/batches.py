@@ -37,7 +37,7 @@ def spans(lengths: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    """Slice arrays of non-null strings so that each slice has at most ``limit`` bytes or one row."""
+    """Slice arrays of non-null strings into parts of at most ``limit`` bytes, or of one row."""
     for strings in batches:
         for span in spans(pc.binary_length(strings).to_numpy(), limit):
             yield strings[span]

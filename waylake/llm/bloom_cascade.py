@@ -27,7 +27,7 @@ def _probed_bits(keys: pa.Array, seed: int, probes: int, words: int) -> Iterator
 
 @dataclass(frozen=True, eq=False)
 class BloomFilter:
-    """One level of a cascade. Each has a hash seed of its own, so their mistakes are independent."""
+    """One level of a cascade. Each has its own hash seed, so their mistakes are independent."""
 
     seed: int
     probes: int

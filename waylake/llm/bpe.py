@@ -66,7 +66,7 @@ class ByteLevelBpe:
         return bpe_round_trip(text_or_empty(text))
 
     def decode_stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
-        """Decode ids as they arrive: yield the characters that each chunk completes, then the rest."""
+        """Decode ids as they arrive: yield what each chunk completes, and then the rest."""
         return self._decoder.stream(np.fromiter(chunk, np.int64) for chunk in chunks)
 
 

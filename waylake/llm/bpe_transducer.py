@@ -1,10 +1,10 @@
 """Byte-pair merges compiled into a finite-state transducer from bytes to token ids.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours in it are the
-encoding of theirs. So a nondeterministic transducer can spell out tokens, guess where each ends, and
-check it against the one before. ``Transducer`` determinises that machine lazily: a state is the set
-of guesses still open, and a token is emitted as soon as all of them agree on it. How far that takes
-looking ahead is bounded by the vocabulary alone (Berglund and van der Merwe, "Formalizing BPE
+encoding of theirs. So a nondeterministic transducer can spell out tokens, guess where each ends,
+and check it against the one before. ``Transducer`` determinises that machine lazily: a state is the
+set of guesses still open, and a token is emitted as soon as all of them agree on it. How far that
+takes looking ahead is bounded by the vocabulary alone (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023).
 """
 

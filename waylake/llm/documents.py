@@ -70,8 +70,8 @@ def key_lookup(rows: DataFrame, measured_bytes: int) -> DataFrame:
 def keep_once(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Return one row of each document that is kept.
 
-    ``decisions`` has the ``key`` of every row of ``docs``, and says whether it is ``kept``. Only the
-    documents that lose a row take part in the joins.
+    ``decisions`` has the ``key`` of every row of ``docs``, and says whether it is ``kept``. Only
+    the documents that lose a row take part in the joins.
     """
     affected, measured = materialize_with(
         decisions.groupBy("key")

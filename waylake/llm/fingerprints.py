@@ -24,8 +24,8 @@ def _wrapped(lane: Column) -> Column:
 def fingerprint(text: Column | str, separator: str = "\n") -> Column:
     """The ``array<int>`` fingerprint of a whole text, whose paragraphs end at ``separator``.
 
-    Empty paragraphs are ignored, so a null or empty text gives the zero vector. The value depends on
-    the text alone, whatever the row's other columns hold and however often it is repeated.
+    Empty paragraphs are ignored, so a null or empty text gives the zero vector. The value depends
+    on the text alone, whatever the row's other columns hold and however often it is repeated.
     """
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
@@ -54,7 +54,7 @@ def delete(whole: Column | str, part: Column | str) -> Column:
 
 
 def combined(fingerprints: Column | str) -> Column:
-    """An aggregate: the fingerprint of all paragraphs in a group. It is summed before the shuffle."""
+    """An aggregate: the fingerprint of all paragraphs in a group, summed ahead of the shuffle."""
     totals = (F.sum(F.get(fingerprints, lane).cast("decimal(20)")) for lane in range(LANES))
     return F.array(*(_wrapped(F.coalesce(t % (1 << 32), F.lit(0)).cast("long")) for t in totals))
 

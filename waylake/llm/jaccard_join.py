@@ -6,8 +6,8 @@
 4. Only the survivors' texts are fetched, and their similarity is computed exactly.
 5. Connected components of the links are the *classes* of near duplicates.
 
-Steps 3 and 4 cut large groups into slices, and a task compares two slices at a time, a *tile*. Pairs
-exist only inside a tile: it reports a few rows per node, however many pairs it holds.
+Steps 3 and 4 cut large groups into slices, and a task compares two slices at a time, a *tile*.
+Pairs exist only inside a tile: it reports a few rows per node, however many pairs it holds.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ SLICE_SHINGLES = Limit("spark.waylake.llm.sliceShingles", 400_000)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, with the ``digest``, ``size`` and ``signature`` of its set of shingles."""
+    """Each row's ``key``, with the ``digest``, ``size`` and ``signature`` of its shingles."""
 
     @F.arrow_udf("digest binary, size long, signature binary")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -58,15 +58,17 @@ def _slice_of(slices: Column) -> Column:
 def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share a bucket, with those ``buckets`` and the ``block`` to be verified in.
 
-    A node's home is the least node that it shares a bucket with, so near copies mostly have the same
-    one. A block is a slice of a home.
+    A node's home is the least node that it shares a bucket with, so near copies mostly have the
+    same one. A block is a slice of a home.
     """
     bands, rows = similarity.banding
     values = F.substr("signature", F.col("band") * rows + 1, F.lit(rows))
     members = nodes.withColumn("band", F.explode(F.lit(list(range(bands))))).select(
         "node", F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket")
     )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("node").alias("least"))
+    shared = members.groupBy("bucket").agg(
+        F.count("*").alias("nodes"), F.min("node").alias("least")
+    )
     homed = (
         attach(members, shared.where("nodes > 1"), "bucket")
         .groupBy("node")
@@ -74,7 +76,9 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     homed = materialize(homed.join(nodes.select("node", "size", "signature"), "node"))
     spark = nodes.sparkSession
-    load = F.greatest(F.count("*") / SLICE_NODES.get(spark), F.sum("size") / SLICE_SHINGLES.get(spark))
+    load = F.greatest(
+        F.count("*") / SLICE_NODES.get(spark), F.sum("size") / SLICE_SHINGLES.get(spark)
+    )
     homes = homed.groupBy("home").agg(F.ceil(load).alias("slices"))
     block = F.xxhash64("home", _slice_of(F.col("slices")))
     return attach(homed, homes, "home").select("node", "signature", "buckets", block.alias("block"))
@@ -119,13 +123,14 @@ def _prune_tiles(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatc
 
 
 def _survivors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles that each ``node`` must visit: its own block as ``side``, a partner's as ``other``."""
+    """The tiles that each ``node`` must visit: its block as ``side``, a partner's as ``other``."""
+    tile = F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other"))
     slices = F.ceil(F.col("nodes") / SLICE_NODES.get(candidates.sparkSession))
     tiles = (
         candidates.select("*", F.inline("buckets"))
         .withColumn("side", _slice_of(slices))
         .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumn("tile", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
+        .withColumn("tile", tile)
         .selectExpr("tile", "bucket & 255 AS band", "side", "other", "node", "block", "signature")
     )
 
@@ -137,7 +142,7 @@ def _survivors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _exact_links(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
-    """The linked pairs between the first ``split`` sets and the rest, or among all if that is all."""
+    """The links between the first ``split`` sets and the rest; without a rest, among them."""
     sizes = np.fromiter(map(len, sets), np.int64)
     offsets = offsets_of(sizes)
     shingles, distinct = pd.factorize(np.concatenate(sets))
@@ -146,14 +151,15 @@ def _exact_links(sets: list[np.ndarray], split: int, threshold: float) -> np.nda
         first = row + 1 if split == len(sets) else split
         holds = np.zeros(len(distinct), np.int32)
         holds[shingles[offsets[row] : offsets[row + 1]]] = 1
-        common = np.add.reduceat(holds[shingles[offsets[first] :]], offsets[first:-1] - offsets[first])
+        held = holds[shingles[offsets[first] :]]
+        common = np.add.reduceat(held, offsets[first:-1] - offsets[first])
         linked = first + np.flatnonzero(common / (sizes[row] + sizes[first:] - common) >= threshold)
         links.append(np.column_stack([np.full(len(linked), row), linked]))
     return np.concatenate(links)
 
 
 def _verified(visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked ``node``: the documents it ``links`` to, and a ``root`` it connects to."""
+    """Per tile and linked ``node``: its number of ``links``, and a ``root`` it connects to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
@@ -165,13 +171,13 @@ def _verified(visits: DataFrame, similarity: Similarity) -> DataFrame:
         root = node[least_connected(pairs, len(tile))]
         return pa.table({"node": node, "links": links, "root": root}).filter(links > 0)
 
-    tiles = visits.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    tiles = spread(tiles.select("low", "high", "side", "node", "copies", "text"), "low", "high")
+    low, high = F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
+    tiles = spread(visits.select(low, high, "side", "node", "copies", "text"), "low", "high")
     return tiles.groupBy("low", "high").applyInArrow(verify, "node long, links long, root long")
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key``, the least key of its class as ``first``, ``class_size`` and ``n_links``."""
+    """Each row's ``key``, its class's least key as ``first``, ``class_size`` and ``n_links``."""
     texts = docs.select(
         document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
     )
@@ -183,7 +189,8 @@ def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     )
     survivors = _survivors(_candidates(nodes, similarity), similarity)
     nodes = nodes.select("node", "digest", "key", "copies")
-    visits, measured = materialize_with(survivors.join(nodes.drop("digest"), "node"), size=key_bytes())
+    visits = survivors.join(nodes.drop("digest"), "node")
+    visits, measured = materialize_with(visits, size=key_bytes())
     wanted = texts.join(key_lookup(visits, measured["size"]), "key", "semi").dropDuplicates(["key"])
     verified = materialize(_verified(visits.join(wanted, "key"), similarity))
 
@@ -213,9 +220,9 @@ def similarity_classes(
 
     ``n_links`` counts the other rows that are at least as similar as the threshold, copies and
     repeats of the row itself included. A class holds all rows that chains of links connect, and is
-    named after its smallest id, which is null only if all its ids are. Texts with fewer words than a
-    shingle are linked only to those with the same words; null and empty texts have none, and so form
-    one class. Every link is verified exactly, and none is capped.
+    named after its smallest id, which is null only if all its ids are. Texts with fewer words than
+    a shingle are linked only to those with the same words; null and empty texts have none, and so
+    form one class. Every link is verified exactly, and none is capped.
     """
     return _classify(docs, similarity, id_col, text_col).select(
         F.col("key.id").alias(id_col), F.col("first.id").alias("class_id"), "n_links", "class_size"

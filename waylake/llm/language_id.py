@@ -1,8 +1,8 @@
 """Language identification by unigram models that sum over all segmentations of a text.
 
-Every language gives its own probabilities to the pieces of one fixed vocabulary. A text's likelihood
-is the sum, found by the forward algorithm, over all ways to spell it with those pieces. The
-probabilities are fitted by expectation maximisation, with one Spark job for each pass.
+Every language gives its own probabilities to the pieces of one fixed vocabulary. A text's
+likelihood is the sum, found by the forward algorithm, over all ways to spell it with those pieces.
+The probabilities are fitted by expectation maximisation, with one Spark job for each pass.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,7 @@ MAX_LANGUAGES = 256
 # alike. They keep pieces that its sample happens to lack from deciding against it.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.02, 0.0001
 
-_PLAIN_SPACES = np.array([32 if chr(byte) in WHITE_SPACE else byte for byte in range(256)], np.uint8)
+_PLAIN_SPACES = np.uint8([ord(" ") if chr(byte) in WHITE_SPACE else byte for byte in range(256)])
 
 
 def _segments(matcher: PieceMatcher, texts: pa.Array) -> Segments:
@@ -90,9 +90,10 @@ class LanguageIdentifier:
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its posterior, ``score``.
 
-        Languages and noise are equally likely beforehand, so text in a script that was never learned
-        scores near 0. A tie goes to the first language by name. The result is ``und`` with score 0
-        for a text that is null or has no letter, and for all texts if no language was learned.
+        Languages and noise are equally likely beforehand, so text in a script that was never
+        learned scores near 0. A tie goes to the first language by name. The result is ``und`` with
+        score 0 for a text that is null or has no letter, and for all texts if no language was
+        learned.
         """
 
         @F.arrow_udf("lang_pred string, score double")

@@ -99,7 +99,8 @@ class Lattice:
     """A node for each position in each string, and an edge for each piece that occurs there.
 
     Edge ``e`` leads from node ``start[e]`` to node ``end[e]`` by ``piece[e]``; a node's edges are
-    listed longest first. String ``i`` ends in node ``final[i]``, and no edge leads to its first node.
+    listed longest first. String ``i`` ends in node ``final[i]``, and no edge leads to its first
+    node.
     """
 
     def __init__(self, matcher: PieceMatcher, strings: pa.Array):

@@ -35,8 +35,8 @@ def drop_repeated_lines(
     Texts are split at line feeds; a null or empty one is a single empty line and comes back empty.
     Lines are compared without ASCII white space at their ends and with A to Z in lower case. One of
     at least ``min_chars`` code points that ``min_documents`` documents hold is dropped everywhere,
-    except, with ``keep_first``, from the document with the smallest id. A repeated row counts as one
-    document, and all its copies get the same result.
+    except, with ``keep_first``, from the document with the smallest id. A repeated row counts as
+    one document, and all its copies get the same result.
 
     Only hashes are counted, and they are summed before the shuffle; the texts move once.
     """

@@ -1,9 +1,10 @@
 """Scoring documents by an n-gram language model that is learned from the corpus itself.
 
-Nothing is sampled, pruned, collected or broadcast. Documents are tokenised into *blocks*. Each block
-sends its distinct n-grams, with its own training counts, to the *shards* that own their hashes. The
-shards add the counts up and answer with the totals, from which the block builds its part of the
-backoff automaton. However frequent an n-gram is, a block mentions it once, so no shard is hot.
+Nothing is sampled, pruned, collected or broadcast. Documents are tokenised into *blocks*. Each
+block sends its distinct n-grams, with its own training counts, to the *shards* that own their
+hashes. The shards add the counts up and answer with the totals, from which the block builds its
+part of the backoff automaton. However frequent an n-gram is, a block mentions it once, so no shard
+is hot.
 """
 
 import itertools
@@ -126,7 +127,7 @@ def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Replace a shard's counts by their totals. One row also has its number of training ``types``."""
+    """Replace a shard's counts by their totals. One row also counts its training ``types``."""
     keys = [np.cumsum(unpack_integers(gaps.as_py())) for gaps in requests["gaps"]]
     counts = np.concatenate([unpack_integers(blob.as_py()) for blob in requests["counts"]])
     codes, distinct = pd.factorize(np.concatenate(keys))
@@ -209,6 +210,6 @@ def score_documents(
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _score(block, its_answers, corpus["total"], model["types"], smoothing)
 
-    both = spread(blocks, "block").groupBy("block").cogroup(spread(answers, "block").groupBy("block"))
-    scores = both.applyInArrow(score, f"id {id_type}, trained boolean, {_SCORES}")
+    left, right = (spread(side, "block").groupBy("block") for side in (blocks, answers))
+    scores = left.cogroup(right).applyInArrow(score, f"id {id_type}, trained boolean, {_SCORES}")
     return scores.withColumnRenamed("id", id_col)

@@ -4,6 +4,7 @@ The test is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive Has
 Similarity Search" (2012), in the variant that verifies the survivors exactly.
 """
 
+import bisect
 import functools
 import itertools
 import math
@@ -45,10 +46,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 class Similarity:
     """When two texts are linked, and how thoroughly such pairs are looked for.
 
-    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
-    least ``threshold``. A signature keeps one byte of each of ``hashes`` MinHash values. The bands
-    miss a pair at the threshold with a chance below ``tolerance``, and a pair is pruned once the
-    posterior probability that it reaches the threshold falls below ``tolerance``.
+    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is
+    at least ``threshold``. A signature keeps one byte of each of ``hashes`` MinHash values. The
+    bands miss a pair at the threshold with a chance below ``tolerance``, and a pair is pruned once
+    the posterior probability that it reaches the threshold falls below ``tolerance``.
     """
 
     shingle_words: int = 5
@@ -71,20 +72,20 @@ class Similarity:
 
     def posterior(self, matches: int, compared: int) -> float:
         """The probability, under a flat prior, that a pair with these matches is linked."""
-        agree = self.threshold + (1 - self.threshold) / 256
-        trials = compared + 1
-        return sum(
-            math.comb(trials, k) * agree**k * (1 - agree) ** (trials - k) for k in range(matches + 1)
-        )
+        # Different values still agree in their one byte by chance. The tail of the beta posterior
+        # equals the head of a binomial distribution with one more trial.
+        agree, n = self.threshold + (1 - self.threshold) / 256, compared + 1
+        return sum(math.comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in range(matches + 1))
 
     @functools.cached_property
     def least_matches(self) -> list[int]:
         """The matches that keep a pair alive after each step of the comparison."""
-        steps = (min(done + _STEP, self.hashes) for done in range(0, self.hashes, _STEP))
-        return [
-            next((m for m in range(compared) if self.posterior(m, compared) >= self.tolerance), compared)
-            for compared in steps
-        ]
+
+        def least(compared: int) -> int:
+            posterior = functools.partial(self.posterior, compared=compared)
+            return bisect.bisect_left(range(compared), self.tolerance, key=posterior)
+
+        return [least(min(done + _STEP, self.hashes)) for done in range(0, self.hashes, _STEP)]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of ``hashes`` bytes for each set of shingles."""

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by systematic sampling.
 
-A source's documents are lined up by size, each taking as much room as its expected number of copies.
-The line is shifted by one random offset, and a document is emitted once for every integer that its
-room covers. So it gets its expected copies rounded up or down, and the size taken from a source
-misses the target by no more than the source's largest document.
+A source's documents are lined up by size, each taking as much room as its expected number of
+copies. The line is shifted by one random offset, and a document is emitted once for every integer
+that its room covers. So it gets its expected copies rounded up or down, and the size taken from a
+source misses the target by no more than the source's largest document.
 """
 
 import itertools
@@ -125,9 +125,9 @@ def plan_mix(
     """For every row: its id and source, ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``size`` is by default the number of words; a null text or a null or negative size counts as 0.
-    The null source is a source like any other, and one whose size is 0 gives no copies. Documents of
-    one size are ordered by a seeded hash, and a repeated row is sampled as often as it occurs. The
-    result does not depend on how the input is partitioned.
+    The null source is a source like any other, and one whose size is 0 gives no copies. Documents
+    of one size are ordered by a seeded hash, and a repeated row is sampled as often as it occurs.
+    The result does not depend on how the input is partitioned.
     """
     rows = _with_copies(docs, mixture, size, id_col, text_col, source_col)
     named = F.col("key.id").alias(id_col), F.col("cell.origin.source").alias(source_col)

@@ -19,9 +19,9 @@ _UNKNOWN_PENALTY = 10.0
 class UnigramCounter:
     """Counts the pieces in the spelling of a text whose scores have the greatest sum.
 
-    The rules are a unigram tokenizer's. Of equally good ways to reach a position, the one whose last
-    piece starts earliest wins. A character without a piece scores the unknown penalty once, and
-    falls back to one token for each of its bytes.
+    The rules are a unigram tokenizer's. Of equally good ways to reach a position, the one whose
+    last piece starts earliest wins. A character without a piece scores the unknown penalty once,
+    and falls back to one token for each of its bytes.
     """
 
     def __init__(self, piece_scores: Mapping[str, float]):
@@ -56,8 +56,8 @@ class UnigramCounter:
 def count_tokens(text: Column | str, piece_scores: Mapping[str, float]) -> Column:
     """The number of tokens in each whole text, without special tokens. Nothing is shuffled.
 
-    As in SentencePiece, a text is given a leading space; a null or empty one has no tokens. Each row
-    is counted on its own, whatever its id and however often it is repeated.
+    As in SentencePiece, a text is given a leading space; a null or empty one has no tokens. Each
+    row is counted on its own, whatever its id and however often it is repeated.
     """
     counter = UnigramCounter(piece_scores)
 
