@@ -114,7 +114,7 @@ def _training_sample(labelled: DataFrame, sample_docs: int) -> tuple[tuple[str,
     rates = F.lit([sample_docs / size for _, size in sizes]).cast("array<double>")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     sample = labelled.select(position.cast("int").alias("language"), "text")
-    return languages, sample.where(draw < F.get(rates, "language"))
+    return languages, sample.where(draw < F.get(rates, "language")).distinct()
 
 
 def _segment_counts(sample: DataFrame, matcher: PieceMatcher) -> DataFrame:
@@ -172,7 +172,8 @@ def fit_identifier(
     """Learn the languages of the rows that have both a label and a text.
 
     ``sample_docs`` bounds the training data: of each language, a hash of the text draws that many
-    documents on average, or all if it has no more. ``pieces`` must include every single byte.
+    documents on average, or all if it has no more, and copies of a drawn text count once.
+    ``pieces`` must include every single byte.
     """
     matcher = PieceMatcher(pieces)
     labelled = docs.where(F.isnotnull(label_col) & F.isnotnull(text_col)).select(
