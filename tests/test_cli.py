@@ -1,10 +1,15 @@
 """A lake's life from raw files to reports, through the command line."""
 
+import os
+from unittest import mock
+
 import pytest
 
 from tests.awkward_inputs import place_line, zipped
+from tests.comparing import Definitions, Result
 from waylake.catalog import all_queries
 from waylake.cli import main
+from waylake.env_file import load_env_file
 from waylake.plans.ingest.common_layer import CommonLayer
 from waylake.plans.places.gazetteer import read_gazetteer
 from waylake.schemas import LABEL
@@ -62,3 +67,26 @@ def test_jobs_run_from_raw_files_to_reports(spark, awkward_dir, tmp_path, monkey
     run("query trip_summary {inputs} --output {tmp}/summary")
     run("export-json {tmp}/summary common summaries --dated-by started_at")
     assert list(tmp_path.glob("lake/common/data/ingest_date=2025-05-12/name=summaries/*.json"))
+
+
+def test_a_settings_file_fills_in_what_the_environment_lacks(tmp_path):
+    lines = ["# note", "A=1", " export B = 'x # y' # z", 'C="p=q"', "D=a#b c # d", "E=", "F=f", "?"]
+    (tmp_path / ".env").write_text("\n".join([*lines, "A=2"]))
+    env = {"F": "set before"}
+    load_env_file(tmp_path / ".env", env)
+    assert env == {"A": "2", "B": "x # y", "C": "p=q", "D": "a#b c", "E": "", "F": "set before"}
+
+
+def test_scheduled_runs_from_a_settings_file_survive_being_repeated(spark, awkward_dir, tmp_path):
+    settings = tmp_path / "lake.env"
+    settings.write_text(f"WAYLAKE_ROOT={tmp_path}/lake\nWAYLAKE_TOPIC_FOLDER={tmp_path}/topic\n")
+    command = ["--env-file", str(settings), "bookings", awkward_dir]
+    with mock.patch.dict(os.environ):
+        main([*command, "--until", "2025-05-13"])
+        # Without its note, the next run takes this one for stopped, and sends its trips again.
+        next(tmp_path.glob("lake/common/booking_runs/*/_SUCCESS")).unlink()
+        main(command)
+        lake = Lake.from_environment()
+    fixes = Result.of(CommonLayer(spark, lake).labelled_positions.read())
+    assert lake.staging_table(spark).read().count() > len(fixes)
+    Definitions(awkward_dir).assert_matches("bookings_to_common", fixes)

@@ -62,7 +62,7 @@ def test_shortest_ways_between_pairs_cross_blocks_and_respect_their_limits(sessi
     corners = [(x / 100, y / 100) for x in range(14) for y in range(14)]
     grid = [(a, b) for a, b in itertools.combinations(corners, 2) if math.dist(a, b) < 0.011]
     edges = [(a, b, brute_force.km(*a[::-1], *b[::-1])) for a, b in grid if rng.random() < 0.62]
-    requests = {(rng.choice(corners), rng.choice(corners)): rng.choice([9.0, math.inf]) for _ in grid}
+    requests = {tuple(rng.choices(corners, k=2)): rng.choice([9.0, math.inf]) for _ in grid}
     requests[corners[7], corners[7]] = 1.0
 
     finder = WayFinder.of(
@@ -78,7 +78,8 @@ def test_shortest_ways_between_pairs_cross_blocks_and_respect_their_limits(sessi
     for row in found:
         way = list(zip(row.lons, row.lats))
         assert (*way[0], *way[-1]) == row[:4]
-        assert sum(length[frozenset(ends)] for ends in itertools.pairwise(way)) == pytest.approx(row.km)
+        driven = sum(length[frozenset(ends)] for ends in itertools.pairwise(way))
+        assert driven == pytest.approx(row.km)
 
 
 def test_pagerank_reaches_its_tolerance_on_a_graph_with_a_cycle_and_dead_ends(spark):

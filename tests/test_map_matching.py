@@ -54,7 +54,7 @@ def test_a_path_is_joined_across_a_long_silence_and_a_detour(session_with):
         return sorted(row[1:5] for row in found if row.trip_id == trip and row.point_no)
 
     assert points("long") == [(1, number, *point) for number, point in enumerate(road, 1)]
-    assert [point[:3] for point in points("ferry")] == [(1, 1, 2.99), (1, 2, 3), (2, 3, 50), (2, 4, 50.01)]
+    assert points("ferry") == [(1, 1, 2.99, 0), (1, 2, 3, 0), (2, 3, 50, 0), (2, 4, 50.01, 0)]
     assert_same_rows(
         [(row.trip_id, row.progress_pct) for row in found if row.status == "off_road"],
         [("lost", 0), *(("long", n) for n in range(5, 15))],

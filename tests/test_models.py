@@ -6,8 +6,10 @@ for the quality checks to apply.
 
 import itertools
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import median
 
 import numpy as np
@@ -15,9 +17,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, checks
-from waylake.plans.models import anomalies, queries, trip_outcomes
+from waylake.plans.ingest.validation import fixes_in
+from waylake.plans.models import anomalies, demand, queries, trip_outcomes
+from waylake.plans.models.next_locality import predict_next_localities
+from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.routes import usable_routes
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.trips.episodes import locality_visits
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.sources.inputs import Inputs
 
 CUTOFF, FORECAST_START = datetime(2025, 5, 19), datetime(2025, 5, 26)
@@ -164,7 +170,7 @@ def test_planted_anomalies_rank_high_for_the_right_reason(spark, sample_dir):
                                ELSE event_time END""",
         "latitude": f"latitude + if(trip_id = '{astray}', 0.5, 0)",
     }
-    fixes = Tracks.from_inputs(inputs).fixes.withColumns(
+    fixes = fixes_in(inputs).withColumns(
         {name: F.expr(sql) for name, sql in changes.items()}
     )
     tracks = Tracks.of(fixes.dropDuplicates(["trip_id", "progress_pct", "event_time"]))
@@ -187,7 +193,7 @@ def test_predictions_ignore_what_later_trips_reported(spark, sample_dir, predict
     inputs = Inputs(spark, sample_dir)
     routes = usable_routes(inputs["route_documents"])
     bookings = trip_outcomes.booking_facts(inputs["trips"], inputs["vehicles"], routes)
-    extents = Tracks.from_inputs(inputs).extents()
+    extents = trip_extents(fixes_in(inputs))
     hidden = extents.join(bookings.select("trip_id", "requested_at"), "trip_id").withColumn(
         "arrived_at", F.expr(f"if(requested_at < TIMESTAMP_NTZ '{CUTOFF}', arrived_at, NULL)")
     )
@@ -195,3 +201,76 @@ def test_predictions_ignore_what_later_trips_reported(spark, sample_dir, predict
         predict(bookings, known, CUTOFF).drop("unfinished").collect() for known in (extents, hidden)
     )
     assert_same_rows(seeing, blind)
+
+
+def test_a_band_that_gains_one_trip_hardly_changes_its_scores(spark):
+    def outlier_score(peers: int) -> float:
+        usual = {"moving_kmh": F.expr(f"if(id < {peers}, 30, 100) + if(id = 0, 25, id % 3)")}
+        traits = spark.range(500).withColumns(
+            {
+                **{name: usual.get(name, F.lit(0)).cast("double") for name in anomalies.TRAITS},
+                "trip_id": F.col("id"),
+                "length_km": F.expr(f"if(id < {peers}, 2D, 200D)"),
+            }
+        )
+        return anomalies.anomaly_scores(traits).where("trip_id = 0").first().score
+
+    assert outlier_score(49) == pytest.approx(outlier_score(50), abs=0.05)
+
+
+def test_running_trips_are_predicted_without_a_look_at_their_later_fixes(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    routes, geocoder = usable_routes(inputs["route_documents"]), Geocoder.from_inputs(inputs)
+    bookings = trip_outcomes.booking_facts(inputs["trips"], inputs["vehicles"], routes)
+    whole = Tracks.from_inputs(inputs).stored()
+    # Of later trips whose clock runs with their progress, everything after half way is hidden.
+    steady = whole.steps().groupBy("trip_id").agg(
+        F.expr(f"min(event_time) >= TIMESTAMP_NTZ '{CUTOFF}' AND min(duration_s) > 0 AS hide")
+    )
+    early = whole.fixes.join(steady, "trip_id").where("hide IS NOT true OR progress_pct < 50")
+    both = whole, Tracks.of(early.drop("hide")).stored()
+
+    times = (trip_outcomes.predict_remaining_times(t, bookings, CUTOFF).collect() for t in both)
+    seeing, blind = ({row[:3]: row.predicted_remaining_s for row in rows} for rows in times)
+    assert 0 < len(blind) < len(seeing)
+    assert blind == pytest.approx({key: seeing[key] for key in blind})
+    places = (predict_next_localities(tracks, geocoder, CUTOFF).collect() for tracks in both)
+    seeing, blind = ({row[:2]: row.predicted_next for row in rows} for rows in places)
+    assert 0 < len(blind) < len(seeing) and blind.items() <= seeing.items()
+
+
+def test_the_forecast_ignores_the_requests_that_it_forecasts(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    trips, geocoder = inputs["trips"], Geocoder.from_inputs(inputs)
+    seeing, blind = (
+        demand.forecast_week(known, geocoder, FORECAST_START).drop("actual").collect()
+        for known in (trips, trips.where(f"requested_at < TIMESTAMP_NTZ '{FORECAST_START}'"))
+    )
+    assert_same_rows(seeing, blind)
+
+
+def test_with_more_data_the_models_lead_their_baselines_by_more(spark):
+    inputs = Inputs(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1")))
+    tracks, geocoder = Tracks.from_inputs(inputs).stored(), Geocoder.from_inputs(inputs)
+
+    predicted = predict_next_localities(tracks, geocoder, CUTOFF).collect()
+    later, successors = {row.trip_id for row in predicted}, defaultdict(Counter)
+    visits = locality_visits(tracks, geocoder).select("trip_id", "visit_no", "locality").collect()
+    for a, b in itertools.pairwise(sorted(visits)):
+        if a.trip_id == b.trip_id and a.trip_id not in later:
+            successors[a.locality][b.locality] += 1
+    usual = {name: seen.most_common(1)[0][0] for name, seen in successors.items()}
+    gains = [
+        (row.predicted_next == row.actual_next) - (usual.get(row.locality) == row.actual_next)
+        for row in predicted
+        if row.actual_next
+    ]
+    assert sum(gains) >= 0.1 * len(gains)
+
+    forecast = demand.forecast_week(inputs["trips"], geocoder, FORECAST_START).collect()
+    age = f"TIMESTAMP_NTZ '{FORECAST_START}' - requested_at"
+    requests = inputs["trips"].distinct().where(f"bigint({age}) BETWEEN 0 AND 21 * 86400")
+    located = geocoder.locate(requests, ("start_lat", "start_lon"), province="province")
+    past = dict(located.groupBy("province").count().collect())
+    error = math.hypot(*(row.forecast - row.actual for row in forecast))
+    assert error <= 0.95 * math.hypot(*(past[row.province] / 504 - row.actual for row in forecast))

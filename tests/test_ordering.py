@@ -1,7 +1,5 @@
 """Windows, quantiles and salting give the same answers however hot keys are divided."""
 
-import re
-
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -68,7 +66,7 @@ def test_other_keys_are_not_stored_and_take_one_shuffle_through_successive_calls
     chained.explain()
     plan = capsys.readouterr().out
     assert plan.count("Range (") == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, \d+\)", plan.split("Range (")[0])) == 1
+    assert plan.partition("Range (")[0].count("Exchange") == 1
 
 
 def test_exact_quantiles_of_hot_groups(rows):

@@ -39,6 +39,13 @@ def test_lake_location_comes_from_the_environment():
         Lake.from_environment({})
 
 
+def test_containers_can_be_named_as_long_as_each_layer_has_its_own():
+    lake = Lake.from_environment({**AZURE, "STORAGE_CONTAINER": "fleet-{layer}"})
+    assert lake.landing == "abfss://fleet-landing@acct.dfs.core.windows.net"
+    with pytest.raises(ValueError, match="layer"):
+        Lake.from_environment({**AZURE, "STORAGE_CONTAINER": "fleet"})
+
+
 def test_credentials_reach_hadoop_and_must_be_complete(session_with):
     spark = session_with({})
     sign_in(spark, AZURE)

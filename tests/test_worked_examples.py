@@ -13,6 +13,8 @@ from waylake.plans.ingest.validation import rejected_rows
 from waylake.plans.places.gazetteer import GazetteerRules, publish_gazetteer, region_table
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.roads.events import publish_routes, route_steps
+from waylake.plans.roads.planning import as_route_documents
+from waylake.plans.roads.routes import usable_routes
 from waylake.schemas import GAZETTEER, INPUT_TABLES, LABEL, NUMBERED_LINES
 from waylake.sources.topic import FolderTopic
 
@@ -167,3 +169,12 @@ def test_the_geocoder_takes_any_two_columns_and_leaves_the_others_alone(spark):
     wanted = {"town": "name", "km": "distance_km"}
     assert geocoder.locate(typed, ("gps.lat", "lon"), **wanted).first()[-2:] == ("North", 0)
     assert geocoder.locate(typed, ("list", "lon"), **wanted).first()[-2:] == ("Desconocido", None)
+
+
+def test_a_planned_route_is_stored_as_a_usable_document(spark):
+    plans = spark.createDataFrame(
+        [("a", "planned", 0.0, [[-3.5, 1e-4]]), ("b", "no_path", None, None)],
+        "trip_id string, status string, road_km double, coordinates array<array<double>>",
+    )
+    routes = usable_routes(as_route_documents(plans))
+    assert_same_rows(routes.collect(), [("a", [[-3.5, 1e-4]], None)])

@@ -15,6 +15,7 @@ from waylake.catalog import all_queries
 from waylake.env_file import load_env_file
 from waylake.plans.ingest.common_layer import CommonLayer
 from waylake.plans.ingest.compaction import FILE_ROWS, compact
+from waylake.plans.ingest.retention import expire
 from waylake.plans.places.build_job import run_gazetteer_job
 from waylake.plans.places.deliveries import delivered_places
 from waylake.plans.places.gazetteer import GazetteerRules, publish_gazetteer, region_table
@@ -28,10 +29,12 @@ from waylake.sources.dated_json import export_json
 from waylake.sources.inputs import Inputs
 from waylake.sources.lake import LAYERS, Lake, sign_in
 from waylake.sources.place_files import read_archives, read_lines
+from waylake.sources.position_table import PositionTable
 from waylake.sources.route_files import read_route_documents
 from waylake.sources.topic import KafkaTopic, topic_from_environment
 from waylake.sources.triggers import CATCH_UP, Trigger, every
 from waylake.streaming import activity, lake_jobs, status, trip_events
+from waylake.streaming.bookings import run_bookings
 
 Arguments = argparse.Namespace
 
@@ -140,11 +143,30 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     lake_jobs.start_common_merge(messages, lake, _trigger(args)).awaitTermination()
 
 
+def _position_table(spark: SparkSession, layer: str) -> PositionTable:
+    lake = Lake.from_environment()
+    return lake.landing_table(spark) if layer == "landing" else lake.staging_table(spark)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files of the landing or staging table."""
-    lake = Lake.from_environment()
-    table = lake.landing_table if args.layer == "landing" else lake.staging_table
-    compact(table(spark), args.file_rows)
+    compact(_position_table(spark, args.layer), args.file_rows)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Move the trips that ended before a cut-off from landing into its archive."""
+    expire(_position_table(spark, "landing"), args.cutoff)
+
+
+def _locate(spark: SparkSession, args: Arguments) -> None:
+    """Print the folder that holds the landing or staging table as plain Parquet."""
+    print(_position_table(spark, args.layer).current)
+
+
+def _bookings(spark: SparkSession, args: Arguments) -> None:
+    """Take the trips requested since the last run through topic, landing, staging and common."""
+    inputs = Inputs(spark, args.inputs)
+    run_bookings(inputs, Lake.from_environment(), topic_from_environment(), args.until)
 
 
 def _publish_routes(spark: SparkSession, args: Arguments) -> None:
@@ -169,7 +191,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a report or model on a folder of input tables."""
     query, options = all_queries()[args.name], {"cutoff": args.cutoff} if args.cutoff else {}
     if options and "cutoff" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} learns nothing, so it takes no --cutoff")
+        raise SystemExit(f"{args.name} takes no --cutoff")
     result = query(spark, args.inputs, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -221,6 +243,11 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_compact)
     option("layer", choices=("landing", "staging"))
     option("--file-rows", type=int, default=FILE_ROWS)
+    command(_expire)("cutoff", type=datetime.fromisoformat)
+    command(_locate)("layer", choices=("landing", "staging"))
+    option = command(_bookings)
+    option("inputs", help="folder of input tables")
+    option("--until", type=datetime.fromisoformat, help="leave later requests for the next run")
     option = command(_publish_routes)
     option("inputs", help="folder of input tables")
     option("--routes", help="folder of <route_id>.json files, instead of the table of documents")
@@ -235,7 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("name", choices=all_queries(), metavar="NAME", help="see the command 'list'")
     option("inputs", help="folder of input tables")
     option("--output", help="new folder for the result as Parquet (default: show the first rows)")
-    option("--cutoff", type=datetime.fromisoformat, help="for models: learn from before this date")
+    option("--cutoff", type=datetime.fromisoformat, help="learn from, or expire, before this")
     commands.add_parser("list", help="List the reports and models.").set_defaults(job=None)
     return parser
 

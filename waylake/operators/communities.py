@@ -1,8 +1,9 @@
 """Communities of high modularity, by merging neighbours in rounds of joins.
 
 In a round, each community picks the neighbour to which its tie most exceeds chance. Where two pick
-each other the heavier stays, and those that picked it join it for as long as that gains. Merging never
-reconsiders an early choice, so afterwards single nodes may move between the finished communities.
+each other the heavier stays, and those that picked it join it for as long as that gains. Merging
+never reconsiders an early choice, so afterwards single nodes may move between the finished
+communities.
 
 Every choice follows from the weights and the names alone, not from how the data is partitioned.
 """
@@ -34,7 +35,7 @@ def _merges(arcs: DataFrame, chance: float) -> DataFrame:
     )
     gainful = ties.where(F.col("closeness") > chance)
     picks = greatest_per(gainful, ["a"], ["closeness", "lot", "b", "weight", "mass", "b_mass"])
-    is_heavier = F.struct("mass", "a") > F.struct(F.col("b_mass").alias("mass"), F.col("b").alias("a"))
+    is_heavier = "mass > b_mass OR mass = b_mass AND a > b"
     hosts = picks.where(is_heavier).join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"], "semi")
     in_turn = Window.partitionBy("b").orderBy(F.desc("closeness"), F.desc("lot"), "a")
     host_mass = F.col("b_mass") + F.sum("mass").over(in_turn) - F.col("mass")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waylake.functions.geo import Point
@@ -46,7 +46,7 @@ def direction(at: Point) -> Column:
 
 
 def finest_square(unit: str) -> Column:
-    """A struct of the ``face`` that a ``direction`` falls on, and its finest ``row`` and ``col``."""
+    """A struct of the ``face`` that a ``direction`` hits, and its finest ``row`` and ``col``."""
     x, y, z = (f"{unit}.{axis}" for axis in "xyz")
     depth, steps = f"greatest(abs({x}), abs({y}), abs({z}))", f"{(4**FINEST - 1e-7) / 2}D"
 
@@ -124,8 +124,8 @@ class _Candidates:
     def pruned(self, count: int, lookout: tuple[int, int], slack: float) -> "_Candidates":
         """Without the targets that nowhere in their square beat a rival by more than ``slack``.
 
-        A square's rivals are the ``count`` candidates nearest to the lookout. They take on the debts
-        of the dropped targets, so that errors cannot add up to more than the slack.
+        A square's rivals are the ``count`` candidates nearest to the lookout. They take on the
+        debts of the dropped targets, so that errors cannot add up to more than the slack.
         """
         is_first = np.diff(self.squares, prepend=-1) != 0
         starts, square = np.flatnonzero(is_first), is_first.cumsum() - 1

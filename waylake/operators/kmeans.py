@@ -1,8 +1,8 @@
 """k-means in the plane, with many restarts that share each pass over the points.
 
-In a pass, every task sums its points per restart and cluster, and Spark adds up those sums. A restart
-then takes one of Lloyd's steps, and while it has too few centres also gains one, drawn as in k-means++
-(Arthur and Vassilvitskii, 2007). Only the centres ever leave the cluster.
+In a pass, every task sums its points per restart and cluster, and Spark adds up those sums. A
+restart then takes one of Lloyd's steps, and while it has too few centres also gains one, drawn as
+in k-means++ (Arthur and Vassilvitskii, 2007). Only the centres ever leave the cluster.
 """
 
 import itertools
@@ -40,7 +40,8 @@ def _cluster_sums(points: pd.DataFrame, centres: Centres, seed: int) -> np.ndarr
     squared = weight * (pull_y**2 + pull_x**2)
     chance = ((pd.util.hash_array(lot ^ seed) >> 12) + 0.5) / 2**52
     tickets = np.divide(-np.log(chance), squared, out=np.full(len(y), np.inf), where=squared > 0)
-    sums = (np.bincount(owner, v, len(centres)) for v in (weight, weight * pull_y, weight * pull_x, squared))
+    summands = weight, weight * pull_y, weight * pull_x, squared
+    sums = (np.bincount(owner, values, len(centres)) for values in summands)
     draw = (np.full(len(centres), values[tickets.argmin()]) for values in (tickets, y, x))
     return np.column_stack([np.arange(len(centres)), *sums, *draw])
 
@@ -78,7 +79,8 @@ def _best_centres(points: DataFrame, k: int, restarts: int, tolerance: float) ->
             used = np.array(surveyed[run])[clusters["cluster"]]
             before, cost = outcomes[run].cost, clusters["squared"].sum()
             outcomes[run] = _Outcome(cost, sorted(map(tuple, used.tolist())))
-            means = used + clusters[["pull_y", "pull_x"]].to_numpy() / clusters[["weight"]].to_numpy()
+            shifts = clusters[["pull_y", "pull_x"]].div(clusters["weight"], axis=0)
+            means = used + shifts.to_numpy()
             if len(used) < k and cost > 0:
                 means = np.vstack([means, clusters.nsmallest(1, "ticket")[["y", "x"]]])
             if len(means) > len(used) or cost < before * (1 - tolerance):

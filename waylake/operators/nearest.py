@@ -106,8 +106,8 @@ class NearestIndex:
     ) -> "NearestIndex":
         """Index rows with finite ``lat`` and ``lon``; ``tie_break`` orders equally near ones.
 
-        With ``slack_km``, a lookup may return a target that much farther away than the nearest. Cells
-        are then divided down to a few candidates, which are compared without trigonometry.
+        With ``slack_km``, a lookup may return a target that much farther away than the nearest.
+        Cells are then divided down to a few candidates, which are compared without trigonometry.
 
         No task sees more than a block of targets. Small sets are done in one pass, and larger ones
         take another for each level of cells that still has more than a block of candidates.
@@ -181,8 +181,9 @@ class NearestIndex:
             name: F.col(target),
             "distance_km": distance_km(_point_of(work.at), _point_of(target)),
         }
+        chosen = F.posexplode(F.slice(F.expr(places), 1, self.count)).alias(rank, best)
         return (
-            rows.selectExpr("*", f"posexplode(slice({places}, 1, {self.count})) AS ({rank}, {best})")
+            rows.select("*", chosen)
             .withColumn(target, F.expr(f"get({work.candidates}, {best}.i)"))
             .withColumns(found)
             .drop(*work.names)

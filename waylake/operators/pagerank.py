@@ -2,8 +2,8 @@
 
 Every node starts with one unit of rank on the move. A step settles what is moving and hands its
 damped share along the edges; what still moves bounds the error. After every few steps the iteration
-jumps to the blend of them that leaves the least on the move (reduced rank extrapolation), which saves
-about two thirds of the shuffles.
+jumps to the blend of them that leaves the least on the move (reduced rank extrapolation), which
+saves about two thirds of the shuffles.
 """
 
 import itertools

@@ -1,11 +1,12 @@
 """Ingestion jobs over a folder of input tables. Those that write use a temporary lake."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.plans.ingest import compaction, connectivity, topic_audit
+from waylake.plans.ingest import compaction, connectivity, retention, topic_audit
 from waylake.plans.ingest.common_layer import CommonLayer, compare_fixes
 from waylake.plans.ingest.messages import parse_messages
 from waylake.plans.ingest.repair import repaired_rows
@@ -18,6 +19,8 @@ from waylake.sources.inputs import Inputs
 from waylake.sources.lake import Lake, sign_in
 from waylake.sources.topic import FolderTopic, transfer_topic
 
+RETENTION_CUTOFF = datetime(2025, 5, 12)
+
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the recorded topic in one batch, keeping each message's partition and offset."""
@@ -64,6 +67,16 @@ def landing_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
     return compaction.compaction_report(table, inventory_before)
 
 
+def landing_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Move trips that ended before a cut-off from landing to a dated archive, and return both."""
+    table = Lake.temporary(spark).landing_table(spark)
+    table.append(Inputs(spark, data_dir)["landing_positions"])
+    retention.expire(table, cutoff)
+    return table.read().unionByName(retention.read_archive(table), allowMissingColumns=True)
+
+
 def dated_json_export(spark: SparkSession, data_dir: str, layer: str = "common") -> DataFrame:
     """Export trips and positions as JSON in dated folders, and count what is read back."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
@@ -106,8 +119,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_topic_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the recorded messages to a topic, and consume it again from the earliest offset.
 
-    If ``KAFKA_BOOTSTRAP_SERVERS`` is set, that is a live topic apart from the lake's. Otherwise this
-    is a dry run through a folder, and the ``transport`` column says so.
+    If ``KAFKA_BOOTSTRAP_SERVERS`` is set, that is a live topic apart from the lake's. Otherwise
+    this is a dry run through a folder, and the ``transport`` column says so.
     """
     topic = transfer_topic() or FolderTopic(scratch_folder(spark, "topic"))
     consumed = connectivity.transfer_through(topic, Inputs(spark, data_dir)["position_messages"])

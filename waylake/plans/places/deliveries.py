@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waylake.plans.places.gazetteer import split_places
+from waylake.functions.geo import PLACE
+from waylake.plans.places.gazetteer import GazetteerRules, split_places
+from waylake.plans.places.geocoder import Geocoder
 from waylake.scratch import materialize_with
 from waylake.sources.place_files import DUMP_MEMBER, unpack_archives
 
@@ -32,3 +34,19 @@ def scan_archives(archives: DataFrame, member: str = DUMP_MEMBER) -> tuple[DataF
 def delivered_places(archives: DataFrame, member: str = DUMP_MEMBER) -> DataFrame:
     """The places in the readable archives."""
     return scan_archives(archives, member)[0]
+
+
+def check_places(places: DataFrame, rules: GazetteerRules, geocoder: Geocoder) -> DataFrame:
+    """Per delivered line, the locality nearest to its raw coordinates, and how far away it is.
+
+    ``province_agrees`` is null where either province is unknown or the coordinates are unusable.
+    """
+    stated = rules.with_province(places).withColumnRenamed("province", "stated_province")
+    wanted = {"locality": "label", "near": "province", "distance_km": "distance_km"}
+    found = geocoder.locate(stated, PLACE, **wanted)
+    provinces = F.col("stated_province"), F.col("near")
+    is_known = F.isnotnull("distance_km") & ~F.lit(rules.unknown).isin(*provinces)
+    agrees = F.when(is_known, provinces[0] == provinces[1]).alias("province_agrees")
+    return found.select(
+        "archive_id", "member_line", *PLACE, "locality", "distance_km", "stated_province", agrees
+    )

@@ -102,14 +102,17 @@ class GazetteerRules:
     def localities(self, places: DataFrame, *keep: str) -> DataFrame:
         """One row per place that is a locality: the columns in ``keep``, then its five values."""
         return (
-            located(places.where(is_populated(self.feature_codes)))
-            .withColumn("code", self._code(self.province_key))
-            .join(self.province_codes(), "code", "left")
+            self.with_province(located(places.where(is_populated(self.feature_codes))))
             .join(self.regions, "admin1_code", "left")
-            .fillna(self.unknown, ["province", "comunidad"])
+            .fillna(self.unknown, ["comunidad"])
             .select(*keep, *LOCALITY_VALUES)
         )
 
+    def with_province(self, places: DataFrame) -> DataFrame:
+        """Add the ``province`` that each place's codes name."""
+        coded = places.withColumn("code", self._code(self.province_key))
+        return coded.join(self.province_codes(), "code", "left").fillna(self.unknown, ["province"])
+
     def build(self, place_lines: DataFrame) -> DataFrame:
         """The gazetteer of a dump. Repeated lines stay, told apart by their ``line_no``."""
         return self.localities(split_places(place_lines), "line_no")

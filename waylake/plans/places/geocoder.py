@@ -55,10 +55,11 @@ class Geocoder:
     def locate(self, rows: DataFrame, at: Point = POSITION, /, **wanted: str) -> DataFrame:
         """Add one column per keyword, holding that attribute of the locality nearest to ``at``.
 
-        ``at`` names any two columns or struct fields, latitude first. They may hold numbers or text,
-        and whatever is not a finite decimal numeral counts as missing. The attributes are ``label``
-        ("name, province"), ``name``, ``province``, ``comunidad``, ``line_no`` and ``distance_km``, as
-        in ``locate(fixes, town="label", region="comunidad")``. Other columns stay as they are.
+        ``at`` names any two columns or struct fields, latitude first. They may hold numbers or
+        text, and whatever is not a finite decimal numeral counts as missing. The attributes are
+        ``label`` ("name, province"), ``name``, ``province``, ``comunidad``, ``line_no`` and
+        ``distance_km``, as in ``locate(fixes, town="label", region="comunidad")``. Other columns
+        stay as they are.
         """
         found, km = (f"_{part}_{uuid.uuid4().hex}" for part in ("locality", "km"))
         columns = {

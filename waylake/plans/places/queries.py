@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waylake.plans.ingest.validation import fixes_in
 from waylake.plans.places import names
 from waylake.plans.places.build_job import run_gazetteer_job
-from waylake.plans.places.deliveries import delivered_places
+from waylake.plans.places.deliveries import check_places, delivered_places
 from waylake.plans.places.gazetteer import GazetteerRules, gazetteer_of, split_places
 from waylake.plans.places.geocoder import Geocoder, nearest_localities, to_staging, trip_endpoints
 from waylake.plans.places.refresh import VersionedGazetteer, compare_localities, relabel
@@ -42,6 +42,13 @@ def place_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_places(Inputs(spark, data_dir)["place_archives"].drop("fetched_at"))
 
 
+def delivered_place_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet delivered places before merging them, by the province in which their coordinates lie."""
+    inputs = Inputs(spark, data_dir)
+    places = delivered_places(inputs["place_archives"])
+    return check_places(places, GazetteerRules.from_inputs(inputs), Geocoder.from_inputs(inputs))
+
+
 def gazetteer_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a stored gazetteer, and say what happened to each locality."""
     inputs = Inputs(spark, data_dir)

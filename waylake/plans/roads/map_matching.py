@@ -1,9 +1,9 @@
 """The road path that most likely produced each trip's fixes.
 
-This is hidden-Markov map matching in the manner of Newson and Krumm (2009). A fix came either from a
-road segment near it, or from off the known roads. The best explanation keeps fixes close to their
-segments, and the ways between them close to straight. Whatever lies between two matched fixes, be it
-a silence, a spike or a detour of any length, is then bridged by the shortest way.
+This is hidden-Markov map matching in the manner of Newson and Krumm (2009). A fix came either from
+a road segment near it, or from off the known roads. The best explanation keeps fixes close to their
+segments, and the ways between them close to straight. Whatever lies between two matched fixes, be
+it a silence, a spike or a detour of any length, is then bridged by the shortest way.
 """
 
 import math
@@ -26,14 +26,16 @@ from waylake.scratch import materialize
 # The costs of a fix off the roads, and of leaving the roads and returning.
 OFF_ROAD_COST, EXCURSION_COST = 0.6, 1.0
 
-# The most that a move by road costs, which it does at twice the direct distance and a kilometre more.
+# The most that a move by road costs, which it does at twice the direct distance and a kilometre
+# more.
 WINDING_COST = 0.3
 
-# A fix's cost grows with the square of its offset from the segment. At this offset it equals that of
-# an excursion for the one fix, so no segment farther away can ever be the best explanation.
+# A fix's cost grows with the square of its offset from the segment. At this offset it equals that
+# of an excursion for the one fix, so no segment farther away can ever be the best explanation.
 SNAP_KM = 0.1
 
 _FROM, _TO = ("from_lat", "from_lon"), ("to_lat", "to_lon")
+_STEP = ["trip_id", "position"]
 
 
 def _east_of_start(lon: str) -> str:
@@ -89,7 +91,7 @@ def _observations(tracks: Tracks, edges: DataFrame) -> DataFrame:
 
 
 def _step_costs() -> Column:
-    """``costs[to][from]`` for a fix and its ``hops``. State 0 is off the roads, then come options."""
+    """``costs[to][from]`` of a fix and its ``hops``. State 0 is off the roads; options follow."""
     half = EXCURSION_COST / 2
 
     def into(option: Column, to: Column) -> Column:
@@ -109,27 +111,27 @@ def _matches(observed: DataFrame, finder: WayFinder, window: int) -> tuple[DataF
     hops = (
         observed.select("*", F.posexplode("earlier").alias("start", "a"))
         .select("*", F.posexplode("options").alias("to", "b"))
-        .select("trip_id", "position", "start", "to", "a.lon", "a.lat", "b.lon", "b.lat")
-        .toDF("trip_id", "position", "start", "to", *ENDS)
+        .select(*_STEP, "start", "to", "a.lon", "a.lat", "b.lon", "b.lat")
+        .toDF(*_STEP, "start", "to", *ENDS)
     )
     direct_km = distance_km(_FROM, _TO)
     ways = finder.ways(hops.select(*ENDS).distinct().withColumn("limit_km", 2 * direct_km + 1))
     cost = WINDING_COST * (F.col("km") - direct_km) / (direct_km + 1)
-    drivable = (
-        hops.join(ways, list(ENDS))
-        .groupBy("trip_id", "position")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.array("start", "to"), cost))).alias("hops"))
-    )
-    steps = observed.join(drivable, ["trip_id", "position"], "left").withColumn("costs", _step_costs())
-    decided = observed.join(cheapest_states(steps, "trip_id", window), ["trip_id", "position"])
+    by_options = F.map_from_entries(F.collect_list(F.struct(F.array("start", "to"), cost)))
+    drivable = hops.join(ways, list(ENDS)).groupBy(*_STEP).agg(by_options.alias("hops"))
+    steps = observed.join(drivable, _STEP, "left").withColumn("costs", _step_costs())
+    decided = observed.join(cheapest_states(steps, "trip_id", window), _STEP)
     return decided.select(*FIX_KEY, F.expr("get(options, state - 1) AS match")), ways
 
 
-def _stretches(matched: DataFrame, order: Ordering, known: DataFrame, finder: WayFinder) -> DataFrame:
+def _stretches(
+    matched: DataFrame, order: Ordering, known: DataFrame, finder: WayFinder
+) -> DataFrame:
     """Each matched fix with the ``points`` that lead up to it, and whether it ``opens`` a path."""
+    ends = "previous.lon", "previous.lat", "match.lon", "match.lat"
     legs = materialize(
         order.lag(matched, previous="match")
-        .select(*FIX_KEY, "match.offset_km", "previous.lon", "previous.lat", "match.lon", "match.lat")
+        .select(*FIX_KEY, "match.offset_km", *ends)
         .toDF(*FIX_KEY, "offset_km", *ENDS)
     )
     gaps = legs.select(*ENDS).dropna().distinct().join(known, list(ENDS), "left_anti")
@@ -145,8 +147,8 @@ def _stretches(matched: DataFrame, order: Ordering, known: DataFrame, finder: Wa
 def match_tracks(tracks: Tracks, routes: DataFrame, window: int = 64) -> DataFrame:
     """One row per road point on each trip's way, and one per fix that fits no known road.
 
-    Points are numbered by ``point_no`` from 1, and consecutive ones of a ``path_no`` are joined by a
-    road. A trip starts another path only where no road at all connects two of its matched fixes.
+    Points are numbered by ``point_no`` from 1, and consecutive ones of a ``path_no`` are joined by
+    a road. A trip starts another path only where no road at all connects two of its matched fixes.
     ``progress_pct`` and ``event_time`` name the fix that a point leads up to. The ``status`` is
 
     - ``matched`` at the point that a fix is put on, with the fix's ``offset_km`` from its segment,

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.operators.polylines import simplify
+from waylake.plans.ingest.common_layer import CommonLayer
 from waylake.plans.ingest.messages import decode_events
 from waylake.plans.places.gazetteer import split_places
 from waylake.plans.roads import network
 from waylake.plans.roads.events import STRIDE, publish_routes, route_steps
 from waylake.plans.roads.map_matching import match_tracks
+from waylake.plans.roads.planning import as_route_documents, plan_routes
 from waylake.plans.roads.routes import route_profiles, usable_routes
 from waylake.plans.trips.tracks import Tracks
-from waylake.scratch import scratch_folder
+from waylake.scratch import materialize, scratch_folder
 from waylake.sources.inputs import Inputs
+from waylake.sources.lake import Lake
 from waylake.sources.topic import FolderTopic
 
 
@@ -75,3 +78,12 @@ def track_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each trip's most likely road path from its noisy positions."""
     inputs = Inputs(spark, data_dir)
     return match_tracks(Tracks.from_inputs(inputs), _routes(inputs))
+
+
+def trip_route_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each requested trip's shortest way over the known roads, and store it as a document."""
+    inputs = Inputs(spark, data_dir)
+    plans = materialize(plan_routes(inputs["trips"], _routes(inputs)))
+    layer = CommonLayer(spark, Lake.temporary(spark))
+    layer.publish("planned_routes", as_route_documents(plans), "route_id")
+    return plans

@@ -5,7 +5,8 @@ file: it writes the table anew as a numbered *generation*, which becomes ``curre
 its last marker is written. So readers and streams need not stop, and a stop midway changes nothing.
 
 A stream always appends to ``data``, whose log the next stream follows. What it adds after a
-generation was written is part of ``read()`` at once, and of ``current`` from the next generation on.
+generation was written is part of ``read()`` at once, and of ``current`` from the next generation
+on.
 """
 
 import uuid

@@ -5,6 +5,7 @@ Each runs in a temporary lake until it has caught up, and returns the table that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waylake.plans.ingest.common_layer import CommonLayer
 from waylake.plans.ingest.replay import loads_by_arrival
 from waylake.plans.places.gazetteer import gazetteer_of, publish_gazetteer
 from waylake.plans.places.geocoder import Geocoder
@@ -14,6 +15,7 @@ from waylake.sources.lake import Lake
 from waylake.sources.topic import FolderTopic
 from waylake.streaming import lake_jobs
 from waylake.streaming.activity import DistinctReports, LocalityWindows, VehicleSessions
+from waylake.streaming.bookings import run_bookings
 from waylake.streaming.status import IngestHealth, LatestPositions, TripStatus
 from waylake.streaming.trip_events import DestinationArrivals, ProvinceCrossings, SilenceAlerts
 
@@ -49,6 +51,16 @@ def messages_to_staging_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.staging_table(spark).read()
 
 
+def bookings_to_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the booked trips through topic, landing and staging to the common layer, in two runs."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    first, last = inputs["trips"].selectExpr("min(requested_at)", "max(requested_at)").first()
+    run_bookings(inputs, lake, topic, until=first and first + (last - first) / 2)
+    run_bookings(inputs, lake, topic)
+    return CommonLayer(spark, lake).labelled_positions.read()
+
+
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert unreadable and incomplete messages to a dead-letter table, and say what they lack."""
     lake = Lake.temporary(spark)

@@ -99,7 +99,8 @@ class SilenceAlerts(LiveTable):
         heard = inspect_rows(parse_messages(messages, *ARRIVAL_ORDER)).dropna(subset=ARRIVAL_ORDER)
         spells = heard.withColumns(
             {
-                # Invalid messages only move the clock, as a trip with the one id that none can have.
+                # Invalid messages only move the clock, as a trip with the one id that none can
+                # have.
                 "trip_id": F.expr("if(reason IS NULL, key, '')"),
                 "first": to_micros("broker_time"),
                 "last": to_micros("broker_time"),

@@ -14,9 +14,10 @@ def remember_per_trip(
 ) -> DataFrame:
     """For each trip that a batch mentions, emit the condensed pieces of all batches so far.
 
-    ``pieces`` is a stream of ``trip_id`` and the fields of the named tuple ``piece_type``, which are
-    numbers or text without nulls. ``condense`` must give the same result however pieces are grouped
-    and ordered, and must not give none. It also runs ahead of the shuffle, to thin out a hot trip.
+    ``pieces`` is a stream of ``trip_id`` and the fields of the named tuple ``piece_type``, which
+    are numbers or text without nulls. ``condense`` must give the same result however pieces are
+    grouped and ordered, and must not give none. It also runs ahead of the shuffle, to thin out a
+    hot trip.
     """
     fields = list(piece_type._fields)
     pieces = pieces.select("trip_id", *fields)
