@@ -5,12 +5,14 @@ lockstep, so the loops here run once per byte of the longest string, not once pe
 """
 
 import itertools
+import pickle
 from collections import deque
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from waylake.llm.batches import Segments, gather_runs, offsets_of, raw_bytes, spans, strings_from
 
@@ -64,6 +66,13 @@ class PieceMatcher:
         for piece in pieces:
             self._never_adjacent[[a << 8 | b for a, b in itertools.pairwise(piece)]] = False
 
+    def __getstate__(self) -> bytes:
+        """The tables travel with every job that uses them, and are very repetitive."""
+        return zstandard.compress(pickle.dumps(vars(self)))
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zstandard.decompress(state)))
+
     def cut(self, texts: pa.Array) -> Segments:
         """Cut texts between bytes that no piece holds side by side, as every spelling must."""
         data, offsets = raw_bytes(texts)
