@@ -9,7 +9,7 @@ from waylake.functions.clock import moment
 from waylake.operators.skew import attach
 from waylake.plans.places.geocoder import Geocoder
 from waylake.plans.trips.episodes import locality_visits
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def predict_next_localities(
     histories = F.array(
         *(F.xxhash64(F.lit(depth), *recent[: depth + 1]) for depth in range(memory))
     )
-    eras = tracks.extents().select(
+    eras = trip_extents(tracks.fixes).select(
         "trip_id", (F.col("started_at") < moment(cutoff)).alias("is_past")
     )
     visit = ["trip_id", "visit_no", "locality", "actual_next"]

@@ -11,7 +11,7 @@ from waylake.operators.regression import clip, fit_logistic, fit_robust, group_e
 from waylake.operators.skew import attach
 from waylake.plans.roads.routes import length_km
 from waylake.plans.trips.adherence import known_durations
-from waylake.plans.trips.tracks import Tracks
+from waylake.plans.trips.tracks import Tracks, trip_extents
 from waylake.schemas import FIX_KEY
 from waylake.scratch import materialize
 
@@ -109,7 +109,7 @@ def predict_remaining_times(tracks: Tracks, bookings: DataFrame, cutoff: datetim
     it by the trip's pace so far, to the extent that pace turned out to persist in earlier trips.
     """
     tracks = tracks.stored()
-    extents = materialize(tracks.extents().select("trip_id", "started_at", "arrived_at"))
+    extents = materialize(trip_extents(tracks.fixes).select("trip_id", "started_at", "arrived_at"))
     is_past = F.col("started_at") < moment(cutoff)
     durations = known_durations(extents.where(is_past))
     usual_s = durations.agg(F.percentile_approx("duration_s", 0.5)).first()[0] or _USUAL_SECONDS
