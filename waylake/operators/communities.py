@@ -1,6 +1,6 @@
-"""Communities of high modularity, by merging neighbours in rounds of joins.
+"""Communities of high modularity, by merging neighbours in passes of joins.
 
-In a round, each community picks the neighbour to which its tie most exceeds chance. Where two pick
+In a pass, each community picks the neighbour to which its tie most exceeds chance. Where two pick
 each other the heavier stays, and those that picked it join it for as long as that gains. Merging
 never reconsiders an early choice, so afterwards single nodes may move between the finished
 communities.
@@ -91,21 +91,21 @@ def communities(
     original, measured = materialize_with(_summed(both_ways), total=F.sum("weight"))
     chance = resolution / (measured["total"] or 1)
 
-    arcs, rounds = original.select("*"), []
+    arcs, history = original.select("*"), []
     while True:
         merges, count = materialize_counted(_merges(arcs, chance))
         if not count:
             break
-        rounds.append(merges)
+        history.append(merges)
         finer = arcs
         arcs = materialize(_summed(_follow(_follow(arcs, "a", merges, "a"), "b", merges, "b")))
         release(finer)
     members = nodes.join(_masses(original).toDF("node", "mass"), "node", "left")
     members = members.withColumn("home", F.col("node"))
-    for merges in rounds:
+    for merges in history:
         members = _follow(members, "home", merges, "home")
     members = materialize(members)
-    release(arcs, *rounds)
+    release(arcs, *history)
 
     for sweep in range(sweeps):
         earlier, moves = members, _moves(original, members, chance, upward=sweep % 2 == 0)

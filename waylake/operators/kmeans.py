@@ -46,7 +46,7 @@ def _cluster_sums(points: pd.DataFrame, centres: Centres, seed: int) -> np.ndarr
     return np.column_stack([np.arange(len(centres)), *sums, *draw])
 
 
-def _survey(points: DataFrame, runs: dict[int, Centres], step: int) -> pd.DataFrame:
+def _tally(points: DataFrame, runs: dict[int, Centres], step: int) -> pd.DataFrame:
     """One pass: the sums and the draw of every cluster that has points."""
     columns = ["run", "cluster", *_SUMS, *_DRAW]
 
@@ -74,9 +74,9 @@ def _best_centres(points: DataFrame, k: int, restarts: int, tolerance: float) ->
     runs = dict.fromkeys(range(restarts), [(0.0, 0.0)])
     outcomes = dict.fromkeys(runs, _Outcome(math.inf, [(0.0, 0.0)]))
     for step in itertools.count():
-        surveyed, runs = runs, {}
-        for run, clusters in _survey(points, surveyed, step).groupby("run"):
-            used = np.array(surveyed[run])[clusters["cluster"]]
+        tallied, runs = runs, {}
+        for run, clusters in _tally(points, tallied, step).groupby("run"):
+            used = np.array(tallied[run])[clusters["cluster"]]
             before, cost = outcomes[run].cost, clusters["squared"].sum()
             outcomes[run] = _Outcome(cost, sorted(map(tuple, used.tolist())))
             shifts = clusters[["pull_y", "pull_x"]].div(clusters["weight"], axis=0)
