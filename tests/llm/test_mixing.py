@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -92,3 +93,9 @@ def test_odd_rows_are_planned_and_repeated_unchanged(odd_docs, no_docs):
         [(row.doc_id, row.source) for row in rows], [r[:2] for r in plan for _ in range(r.copies)]
     )
     assert plan_mix(no_docs, mixture).collect() == mix(no_docs, mixture).collect() == []
+
+
+def test_the_texts_are_shuffled_once(session_with, odd_docs, capsys):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": -1})
+    mix(spark.read.parquet(*odd_docs.inputFiles()), presets.training_mixture()).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\brow#", capsys.readouterr().out)) == 1

@@ -103,7 +103,10 @@ def _with_copies(
     origin = F.struct(F.col(source).alias("source"))
     cell = F.struct(origin.alias("origin"), size.alias("size"), part.alias("part"))
     rows = packed(docs, cell=cell, draw=draw, key=key)
-    plan = _cell_plan(materialize(rows.groupBy("cell").agg(F.count("*").alias("rows"))), mixture)
+    counts = materialize(rows.groupBy("cell").agg(F.count("*").alias("rows")))
+    plan = _cell_plan(counts, mixture)
+    # With the very type that the stored cells have, the join and the window share one shuffle.
+    rows = rows.withColumn("cell", F.col("cell").cast(counts.schema["cell"].dataType))
 
     place = F.row_number().over(Window.partitionBy("cell").orderBy("draw", "key"))
     rows = rows.join(plan, "cell").withColumn("rank", (F.col("before") + place).cast(_RANK))
