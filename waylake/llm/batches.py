@@ -41,6 +41,7 @@ def portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterato
     for strings in batches:
         for span in spans(pc.binary_length(strings).to_numpy(), limit):
             yield strings[span]
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """The vocabularies and parameters that the corpus jobs run with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from waylake.llm.bpe import ByteLevelBpe
 from waylake.llm.language_id import LanguageIdentifier, fit_identifier
@@ -17,6 +17,17 @@ URL_RULES = (
     ("net", "/fr/", BLOCK),
 )
 
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand text to Python in small batches, which changes no result.
+
+    Both the JVM's buffers and the Python workers keep the size of the largest batch that they have
+    seen, and that adds up where one executor runs several operators in turn.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
 
 def language_identifier(labelled: DataFrame, folder: str | None = None) -> LanguageIdentifier:
     """An identifier over the pieces of the multilingual byte-level vocabulary."""
