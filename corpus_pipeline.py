@@ -23,16 +23,19 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A row needs no label of its own to stay. If no row has one, all texts with a letter stay.
     """
+    presets.use_small_arrow_batches(spark)
     return keep_identified(docs, presets.language_identifier(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts and of repeated rows, keep one: that with the largest id."""
+    presets.use_small_arrow_batches(spark)
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of texts linked by 80% of their five-word shingles, keep the smallest id."""
+    presets.use_small_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids`` and ``n_tokens``, and check their ``round_trip``."""
+    presets.use_small_arrow_batches(spark)
     encoded = encode_documents(docs, presets.byte_level_tokenizer(), decode=True)
     round_trip = encoded["decoded"] == text_or_empty("text")
     return encoded.withColumn("round_trip", round_trip).drop("text", "decoded")
