@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from waylake.files import make_folder, remove_folder
 from waylake.functions.text import non_empty
 from waylake.plans.ingest.common_layer import CommonLayer
-from waylake.plans.ingest.validation import fixes_of
 from waylake.plans.places.geocoder import UNKNOWN_PLACE
 from waylake.schemas import LABEL, MESSAGES
 from waylake.scratch import materialize, scratch_folder
@@ -50,11 +49,11 @@ def _pass_through(trial: Lake, rows: DataFrame) -> DataFrame:
     landed = landing.read()
     unlabelled = landed.withColumnRenamed("key", "trip_id").withColumn(LABEL, F.lit(UNKNOWN_PLACE))
     staging.append(unlabelled)
-    common.store_fixes(landed)
+    published = common.publish("reports", landed, "key")
     return (
         _agreement(trial, "landing", rows, landed)
         .union(_agreement(trial, "staging", unlabelled, staging.read()))
-        .union(_agreement(trial, "common", fixes_of(landed), common.fixes()))
+        .union(_agreement(trial, "common", landed, published))
     )
 
 
