@@ -82,6 +82,27 @@ def test_shortest_ways_between_pairs_cross_blocks_and_respect_their_limits(sessi
         assert driven == pytest.approx(row.km)
 
 
+@pytest.mark.parametrize("block_rows", [12, 1000])
+def test_ways_start_and_end_in_mid_road_on_rings_and_loops(session_with, block_rows):
+    spark = session_with({BLOCK_ROWS.key: block_rows})
+
+    def ring(lon: float) -> list[tuple[float, float]]:
+        turns = (math.tau * (step % 9) / 9 for step in range(10))
+        return [(lon + math.cos(turn) / 100, math.sin(turn) / 100) for turn in turns]
+
+    lone_ring, loop_with_tail = ring(0), [(1.03, 0.0), (1.02, 0.0), *ring(1)]
+    pairs = [*itertools.pairwise(lone_ring), *itertools.pairwise(loop_with_tail)]
+    edges = [(a, b, float(brute_force.km(*a[::-1], *b[::-1]))) for a, b in pairs]
+    points = {*lone_ring, *loop_with_tail}
+    rows = [(*a, *b, km) for a, b, km in edges]
+    finder = WayFinder.of(spark.createDataFrame(rows, [*ENDS, "km"]))
+    asked = [(*a, *b, math.inf) for a in points for b in points]
+    found = finder.distances(spark.createDataFrame(asked, [*ENDS, "limit_km"]))
+    reached = {a: brute_force.dijkstra(edges, [a]) for a in points}
+    expected = [(*a, *b, float(km)) for a in points for b, km in reached[a].items()]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_pagerank_reaches_its_tolerance_on_a_graph_with_a_cycle_and_dead_ends(spark):
     rng = random.Random(3)
     weights = Counter((rng.randrange(30), rng.randrange(40)) for _ in range(120))

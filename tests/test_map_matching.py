@@ -61,3 +61,18 @@ def test_a_path_is_joined_across_a_long_silence_and_a_detour(session_with):
     )
     offsets = [row.offset_km for row in found if row.trip_id == "long" and row.progress_pct < 5]
     assert offsets == pytest.approx([0.0222] * 5, abs=1e-4)
+
+
+def test_a_vehicle_waits_at_a_junction_of_many_roads(spark):
+    # 120 roads leave the junction, each with a point 30 metres out and one a kilometre out.
+    turns = np.linspace(0, 2 * np.pi, 120, endpoint=False)
+    spokes = [np.outer([0, 0.0003, 0.01], [np.cos(turn), np.sin(turn)]).tolist() for turn in turns]
+    routes = spark.createDataFrame(list(enumerate(spokes)), ["route_id", "vertices"])
+    places = [spokes[0][2], spokes[0][1], *[spokes[50][1]] * 40, spokes[50][2]]
+    fixes = [
+        ("waits", n, datetime(2025, 5, 5) + timedelta(minutes=n), "van", None, lat, lon)
+        for n, (lon, lat) in enumerate(places)
+    ]
+    found = match_tracks(Tracks.of(spark.createDataFrame(fixes, FIXES)), routes)
+    way = [[row.lon, row.lat] for row in found.orderBy("point_no").collect()]
+    assert way == [*spokes[0][::-1], *spokes[50][1:]]

@@ -42,6 +42,16 @@ def _east_of_start(lon: str) -> str:
     return f"(pmod({lon} - from_lon + 180, 360) - 180)"
 
 
+def _offset_cost(offset_km: Column) -> Column:
+    return (offset_km / SNAP_KM) ** 2 * (OFF_ROAD_COST + EXCURSION_COST)
+
+
+def _contenders(options: Column, least_km: Column) -> Column:
+    """The options that can win. One saves at most the winding of the moves to it and from it."""
+    worst_cost = _offset_cost(least_km) + 2 * WINDING_COST
+    return F.filter(options, lambda option: _offset_cost(option["offset_km"]) <= worst_cost)
+
+
 def _options(fixes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per fix near a road, its ``options``: a segment's ``offset_km``, and its nearer end."""
     posts = edges.withColumn("post", F.explode(F.sequence(F.lit(1), F.ceil(F.col("km") / SNAP_KM))))
@@ -73,7 +83,11 @@ def _options(fixes: DataFrame, edges: DataFrame) -> DataFrame:
         .groupBy(*FIX_KEY, "lon", "lat")
         .agg(F.min("offset_km").alias("offset_km"))
         .groupBy(*FIX_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(lon, lat, offset_km))) AS options"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(lon, lat, offset_km))) AS options"),
+            F.min("offset_km").alias("least_km"),
+        )
+        .select(*FIX_KEY, _contenders(F.col("options"), F.col("least_km")).alias("options"))
     )
 
 
@@ -91,23 +105,23 @@ def _observations(tracks: Tracks, edges: DataFrame) -> DataFrame:
 
 
 def _step_costs() -> Column:
-    """``costs[to][from]`` of a fix and its ``hops``. State 0 is off the roads; options follow."""
-    half = EXCURSION_COST / 2
+    """``costs[to][from]`` of a fix and its ``hops``. State 0 is off the roads; options follow.
+
+    ``hops`` holds the costs of the moves from all earlier options, for one option after another.
+    """
+    half, starts = EXCURSION_COST / 2, F.size("earlier")
 
     def into(option: Column, to: Column) -> Column:
-        own = (option["offset_km"] / SNAP_KM) ** 2 * (OFF_ROAD_COST + EXCURSION_COST)
-        by_road = F.transform(
-            "earlier",
-            lambda _, at: F.least(F.try_element_at("hops", F.array(at, to)), F.lit(WINDING_COST)),
-        )
+        by_road = F.slice(F.coalesce("hops", F.array()), to * starts + 1, starts)
+        own = _offset_cost(option["offset_km"])
         return F.transform(F.array_prepend(by_road, half), lambda move: own + move)
 
-    leaving = F.array_repeat(F.lit(OFF_ROAD_COST + half), F.size("earlier"))
+    leaving = F.array_repeat(F.lit(OFF_ROAD_COST + half), starts)
     return F.concat(F.array(F.array_prepend(leaving, OFF_ROAD_COST)), F.transform("options", into))
 
 
-def _matches(observed: DataFrame, finder: WayFinder, window: int) -> tuple[DataFrame, DataFrame]:
-    """Each fix with the option that is its ``match``, or null; and the ways that were looked at."""
+def _matches(observed: DataFrame, finder: WayFinder, window: int) -> DataFrame:
+    """Each fix with the option that is its ``match``, or null."""
     hops = (
         observed.select("*", F.posexplode("earlier").alias("start", "a"))
         .select("*", F.posexplode("options").alias("to", "b"))
@@ -115,18 +129,20 @@ def _matches(observed: DataFrame, finder: WayFinder, window: int) -> tuple[DataF
         .toDF(*_STEP, "start", "to", *ENDS)
     )
     direct_km = distance_km(_FROM, _TO)
-    ways = finder.ways(hops.select(*ENDS).distinct().withColumn("limit_km", 2 * direct_km + 1))
-    cost = WINDING_COST * (F.col("km") - direct_km) / (direct_km + 1)
-    by_options = F.map_from_entries(F.collect_list(F.struct(F.array("start", "to"), cost)))
-    drivable = hops.join(ways, list(ENDS)).groupBy(*_STEP).agg(by_options.alias("hops"))
-    steps = observed.join(drivable, _STEP, "left").withColumn("costs", _step_costs())
+    asked = hops.select(*ENDS).distinct().withColumn("limit_km", 2 * direct_km + 1)
+    winding = F.least((F.col("km") - direct_km) / (direct_km + 1), F.lit(1.0))
+    moves = (
+        hops.join(finder.distances(asked), list(ENDS), "left")
+        .withColumn("cost", WINDING_COST * winding)
+        .groupBy(*_STEP)
+        .agg(F.expr("sort_array(collect_list(struct(to, start, cost))).cost AS hops"))
+    )
+    steps = observed.join(moves, _STEP, "left").withColumn("costs", _step_costs())
     decided = observed.join(cheapest_states(steps, "trip_id", window), _STEP)
-    return decided.select(*FIX_KEY, F.expr("get(options, state - 1) AS match")), ways
+    return decided.select(*FIX_KEY, F.expr("get(options, state - 1) AS match"))
 
 
-def _stretches(
-    matched: DataFrame, order: Ordering, known: DataFrame, finder: WayFinder
-) -> DataFrame:
+def _stretches(matched: DataFrame, order: Ordering, finder: WayFinder) -> DataFrame:
     """Each matched fix with the ``points`` that lead up to it, and whether it ``opens`` a path."""
     ends = "previous.lon", "previous.lat", "match.lon", "match.lat"
     legs = materialize(
@@ -134,8 +150,8 @@ def _stretches(
         .select(*FIX_KEY, "match.offset_km", *ends)
         .toDF(*FIX_KEY, "offset_km", *ENDS)
     )
-    gaps = legs.select(*ENDS).dropna().distinct().join(known, list(ENDS), "left_anti")
-    ways = known.unionByName(finder.ways(gaps.withColumn("limit_km", F.lit(math.inf))))
+    asked = legs.select(*ENDS).dropna().distinct()
+    ways = finder.ways(asked.withColumn("limit_km", F.lit(math.inf)))
     onward = "slice(arrays_zip(lons, lats), 2, size(lons))"
     return with_computed(
         legs.join(ways, list(ENDS), "left"),
@@ -159,9 +175,8 @@ def match_tracks(tracks: Tracks, routes: DataFrame, window: int = 64) -> DataFra
     """
     tracks, edges = tracks.stored(), materialize(road_edges(routes))
     finder = WayFinder.of(edges)
-    decided, known_ways = _matches(materialize(_observations(tracks, edges)), finder, window)
-    decided = materialize(decided)
-    stretches = _stretches(decided.where("match IS NOT NULL"), tracks.order, known_ways, finder)
+    decided = materialize(_matches(materialize(_observations(tracks, edges)), finder, window))
+    stretches = _stretches(decided.where("match IS NOT NULL"), tracks.order, finder)
     stretches = tracks.order.running_sum(
         stretches.withColumn("length", F.size("points")),
         path_no=F.col("opens").cast("int"),
