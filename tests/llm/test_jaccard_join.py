@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
+from waylake.llm import jaccard_join
 from waylake.llm.jaccard_join import SLICE_NODES, drop_near_duplicates, similarity_classes
 from waylake.llm.minhash import Similarity
 
@@ -63,6 +64,27 @@ def test_links_and_classes_equal_those_of_all_pairs(session_with, slice_nodes):
     assert_same_rows(similarity_classes(documents(spark, rows)).collect(), expected)
 
 
+def test_dropping_finds_the_classes_that_only_distant_slices_connect(session_with):
+    spark, rows = session_with({SLICE_NODES.key: 2}), planted_rows()
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[1] for row in classes_of(rows)})
+
+
+def test_dropping_compares_a_small_share_of_the_pairs_in_a_large_group(session_with, monkeypatch):
+    spark, rng = session_with({SLICE_NODES.key: 10}), random.Random(2)
+    original, verified, verify = prose(rng, 200), [], jaccard_join._verified
+    rows = [(n, f"{original} copy{n}") for n in range(600)]
+
+    def recorded(*arguments):
+        verified.append(verify(*arguments))
+        return verified[-1]
+
+    monkeypatch.setattr(jaccard_join, "_verified", recorded)
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    link_ends = sum(row.links for links in verified for row in links.collect())
+    assert link_ends < 0.1 * 600 * 599
+
+
 def test_other_shingles_thresholds_and_column_names(spark):
     rows = [(f"id {doc_id}", text) for doc_id, text in planted_rows()]
     docs = spark.createDataFrame(rows, "name string, body string")

@@ -8,9 +8,14 @@
 
 Steps 3 and 4 cut large groups into slices, and a task compares two slices at a time, a *tile*.
 Pairs exist only inside a tile: it reports a few rows per node, however many pairs it holds.
+
+Counting links takes every tile of a group. Finding its class does not: neighbouring slices are
+compared first, and then only what they left unconnected is compared with the whole group. So the
+work of deduplication grows in step with a group of near copies, not with its square.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,13 +30,16 @@ from waylake.llm.minhash import Similarity, shingle_sets
 from waylake.operators.components import least_connected, with_component
 from waylake.operators.frames import spread, with_computed
 from waylake.operators.skew import attach
-from waylake.scratch import materialize, materialize_with
+from waylake.scratch import materialize, materialize_counted, materialize_with
 from waylake.settings import Limit
 
 # The mean size of a slice, by count and by content. Neither changes the result.
 SLICE_NODES = Limit("spark.waylake.llm.sliceDocuments", 1024)
 SLICE_SHINGLES = Limit("spark.waylake.llm.sliceShingles", 400_000)
 
+# How many slices on either side a slice meets before the connected ones are left out.
+_FIRST_REACH = 1
+
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, with the ``digest``, ``size`` and ``signature`` of its shingles."""
@@ -56,32 +64,85 @@ def _slice_of(slices: Column) -> Column:
 
 
 def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets`` and the ``block`` to be verified in.
+    """The nodes that share a bucket, with a ``home``, and those ``buckets`` and their slices.
 
     A node's home is the least node that it shares a bucket with, so near copies mostly have the
-    same one. A block is a slice of a home.
+    same one.
     """
     bands, rows = similarity.banding
     values = F.substr("signature", F.col("band") * rows + 1, F.lit(rows))
     members = nodes.withColumn("band", F.explode(F.lit(list(range(bands))))).select(
         "node", F.shiftleft(F.xxhash64(values), 8).bitwiseOR(F.col("band")).alias("bucket")
     )
-    shared = members.groupBy("bucket").agg(
-        F.count("*").alias("nodes"), F.min("node").alias("least")
+    shared = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("nodes"), F.min("node").alias("least"))
+        .where("nodes > 1")
+        .withColumn("slices", F.ceil(F.col("nodes") / SLICE_NODES.get(nodes.sparkSession)))
     )
-    homed = (
-        attach(members, shared.where("nodes > 1"), "bucket")
-        .groupBy("node")
-        .agg(F.min("least").alias("home"), F.expr("collect_list(struct(bucket, nodes)) AS buckets"))
+    buckets = F.collect_list(F.struct("bucket", "slices")).alias("buckets")
+    homed = attach(members, shared, "bucket").groupBy("node")
+    homed = homed.agg(F.min("least").alias("home"), buckets)
+    return homed.join(nodes.select("node", "size", "signature"), "node")
+
+
+def _seat(bucket: Column, side: Column, first: Column, last: Column) -> Column:
+    """A node's own slice of a bucket, and the range of slices that it is to be compared with."""
+    fields = {"bucket": bucket, "side": side, "first": first, "last": last}
+    return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
+
+
+def _seated(candidates: DataFrame, reach: int) -> DataFrame:
+    """Add the ``seats`` at which each slice meets those up to ``reach`` slices away."""
+
+    def seat(entry: Column) -> Column:
+        side = _slice_of(entry["slices"])
+        first, last = F.greatest(side - reach, F.lit(0)), F.least(side + reach, entry["slices"] - 1)
+        return _seat(entry["bucket"], side, first, last)
+
+    return candidates.withColumn("seats", F.transform("buckets", seat))
+
+
+def _seated_for_strays(candidates: DataFrame, reach: int) -> DataFrame:
+    """Seat nodes, which have a ``component`` by now, for the pairs that ``reach`` left open.
+
+    A bucket's largest component needs no more links within itself. Every other node is a *stray*,
+    and meets the whole bucket. A bucket without strays is done.
+    """
+    members = candidates.select("node", "component", F.inline("buckets"))
+    members = members.where(F.col("slices") > reach + 1)
+    slice_nodes = SLICE_NODES.get(candidates.sparkSession)
+    open_buckets = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("nodes"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", F.struct("nodes", "component")).alias("main"),
+            F.ceil(F.max("nodes") / slice_nodes).alias("main_slices"),
+            F.ceil((F.sum("nodes") - F.max("nodes")) / slice_nodes).alias("stray_slices"),
+        )
+        .where("stray_slices > 0")
     )
-    homed = materialize(homed.join(nodes.select("node", "size", "signature"), "node"))
-    spark = nodes.sparkSession
+    mains, strays = F.col("main_slices"), F.col("stray_slices")
+    is_stray = F.col("component") != F.col("main")
+    side = F.when(is_stray, _slice_of(strays)).otherwise(strays + _slice_of(mains))
+    last = F.when(is_stray, strays + mains).otherwise(strays) - 1
+    seats = F.collect_list(_seat(F.col("bucket"), side, F.lit(0), last)).alias("seats")
+    seated = attach(members, open_buckets, "bucket").groupBy("node")
+    seated = seated.agg(seats, F.bool_and(is_stray).alias("is_stray"))
+    # Strays get blocks of their own, so that the others' texts travel to few tiles.
+    return seated.join(candidates, "node").withColumn("home", F.xxhash64("home", "is_stray"))
+
+
+def _in_blocks(seated: DataFrame) -> DataFrame:
+    """Add the ``block`` that a node is verified in, which is a slice of its home."""
+    spark = seated.sparkSession
     load = F.greatest(
         F.count("*") / SLICE_NODES.get(spark), F.sum("size") / SLICE_SHINGLES.get(spark)
     )
-    homes = homed.groupBy("home").agg(F.ceil(load).alias("slices"))
+    homes = seated.groupBy("home").agg(F.ceil(load).alias("slices"))
     block = F.xxhash64("home", _slice_of(F.col("slices")))
-    return attach(homed, homes, "home").select("node", "signature", "buckets", block.alias("block"))
+    return attach(seated, homes, "home").select("node", "signature", "seats", block.alias("block"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +183,13 @@ def _prune_tiles(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatc
     return pa.record_batch({"node": node[row], "side": block[row], "other": blocks[partner]})
 
 
-def _survivors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _survivors(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles that each ``node`` must visit: its block as ``side``, a partner's as ``other``."""
     tile = F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other"))
-    slices = F.ceil(F.col("nodes") / SLICE_NODES.get(candidates.sparkSession))
     tiles = (
-        candidates.select("*", F.inline("buckets"))
-        .withColumn("side", _slice_of(slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        _in_blocks(seated)
+        .select("*", F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumn("tile", tile)
         .selectExpr("tile", "bucket & 255 AS band", "side", "other", "node", "block", "signature")
     )
@@ -176,38 +236,76 @@ def _verified(visits: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.groupBy("low", "high").applyInArrow(verify, "node long, links long, root long")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key``, its class's least key as ``first``, ``class_size`` and ``n_links``."""
-    texts = docs.select(
-        document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
-    )
-    sketches = materialize(_sketches(texts, similarity))
-    nodes = materialize(
-        sketches.groupBy("digest", "size", "signature")
-        .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    survivors = _survivors(_candidates(nodes, similarity), similarity)
-    nodes = nodes.select("node", "digest", "key", "copies")
-    visits = survivors.join(nodes.drop("digest"), "node")
-    visits, measured = materialize_with(visits, size=key_bytes())
-    wanted = texts.join(key_lookup(visits, measured["size"]), "key", "semi").dropDuplicates(["key"])
-    verified = materialize(_verified(visits.join(wanted, "key"), similarity))
-
-    linked = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    edges = verified.where("node != root").select("node", "root")
-    linked = materialize(with_component(linked, "node", edges, "component").join(nodes, "node"))
-    classes = linked.groupBy("component").agg(
-        F.min("key").alias("first"), F.sum("copies").alias("class_size")
-    )
-    linked = attach(linked, classes, "component").select("digest", "links", "first", "class_size")
-    per_set = nodes.join(linked, "digest", "left").selectExpr(
-        "digest",
-        "coalesce(first, key) AS first",
-        "coalesce(class_size, copies) AS class_size",
-        "coalesce(links, 0) + copies - 1 AS n_links",
-    )
-    return attach(sketches.select("key", "digest"), per_set, "digest")
+@dataclass(frozen=True, eq=False)
+class _Join:
+    """A corpus that is sketched and bucketed. Its largest bucket has ``most_slices`` slices."""
+
+    similarity: Similarity
+    texts: DataFrame
+    sketches: DataFrame
+    nodes: DataFrame
+    candidates: DataFrame
+    most_slices: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> "_Join":
+        texts = docs.select(
+            document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
+        )
+        sketches = materialize(_sketches(texts, similarity))
+        nodes = materialize(
+            sketches.groupBy("digest", "size", "signature")
+            .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        candidates, measured = materialize_with(
+            _candidates(nodes, similarity), most=F.zeroifnull(F.max(F.array_max("buckets.slices")))
+        )
+        nodes = nodes.select("node", "digest", "key", "copies")
+        return cls(similarity, texts, sketches, nodes, candidates, measured["most"])
+
+    def _links_among(self, seated: DataFrame) -> DataFrame:
+        visits = _survivors(seated, self.similarity).join(self.nodes.drop("digest"), "node")
+        visits, measured = materialize_with(visits, size=key_bytes())
+        wanted = self.texts.join(key_lookup(visits, measured["size"]), "key", "semi")
+        visits = visits.join(wanted.dropDuplicates(["key"]), "key")
+        return materialize(_verified(visits, self.similarity))
+
+    def all_links(self) -> DataFrame:
+        """Every link exactly once, in the form of ``_verified``."""
+        return self._links_among(_seated(self.candidates, reach=self.most_slices))
+
+    def connecting_links(self) -> DataFrame:
+        """Links that connect the same nodes as all links do."""
+        links = self._links_among(_seated(self.candidates, _FIRST_REACH))
+        if self.most_slices <= _FIRST_REACH + 1:
+            return links
+        crowded = self.candidates.where(F.array_max("buckets.slices") > _FIRST_REACH + 1)
+        crowded = materialize(_with_components(crowded, links))
+        seated, count = materialize_counted(_seated_for_strays(crowded, _FIRST_REACH))
+        return links.union(self._links_among(seated)) if count else links
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """Each row's ``key`` and ``n_links``, and its class's ``first`` key and ``class_size``."""
+        linked = links.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = materialize(_with_components(linked, links).join(self.nodes, "node"))
+        classes = linked.groupBy("component").agg(
+            F.min("key").alias("first"), F.sum("copies").alias("class_size")
+        )
+        linked = attach(linked, classes, "component")
+        linked = linked.select("digest", "links", "first", "class_size")
+        per_set = self.nodes.join(linked, "digest", "left").selectExpr(
+            "digest",
+            "coalesce(first, key) AS first",
+            "coalesce(class_size, copies) AS class_size",
+            "coalesce(links, 0) + copies - 1 AS n_links",
+        )
+        return attach(self.sketches.select("key", "digest"), per_set, "digest")
+
+
+def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    edges = links.where("node != root").select("node", "root")
+    return with_component(nodes, "node", edges, "component")
 
 
 def similarity_classes(
@@ -224,7 +322,8 @@ def similarity_classes(
     a shingle are linked only to those with the same words; null and empty texts have none, and so
     form one class. Every link is verified exactly, and none is capped.
     """
-    return _classify(docs, similarity, id_col, text_col).select(
+    join = _Join.of(docs, similarity, id_col, text_col)
+    return join.classes(join.all_links()).select(
         F.col("key.id").alias(id_col), F.col("first.id").alias("class_id"), "n_links", "class_size"
     )
 
@@ -235,7 +334,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Of each class of ``similarity_classes``, the one row with the smallest id, as it was."""
-    classes = _classify(docs, similarity, id_col, text_col)
-    decisions = classes.selectExpr("key", "key = first AS kept")
+    """Of each class of ``similarity_classes``, the one row with the smallest id, as it was.
+
+    The classes are the same, but a large group's texts are not compared once they are connected.
+    Extra columns stay, a null id loses every tie, and an empty table gives an empty one.
+    """
+    join = _Join.of(docs, similarity, id_col, text_col)
+    decisions = join.classes(join.connecting_links()).selectExpr("key", "key = first AS kept")
     return keep_once(docs, document_key(id_col, text_col), decisions)
