@@ -36,12 +36,19 @@ def spans(lengths: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Slice arrays of non-null strings into parts of at most ``limit`` bytes, or of one row."""
     for strings in batches:
+        _return_freed_memory()
         for span in spans(pc.binary_length(strings).to_numpy(), limit):
             yield strings[span]
-    pa.default_memory_pool().release_unused()
+    _return_freed_memory()
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

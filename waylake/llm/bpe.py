@@ -15,7 +15,7 @@ from waylake.llm.utf8_stream import Utf8Stream
 from waylake.operators.frames import with_computed
 
 # Bytes of text to encode, or ids to decode, for one batch of results.
-_BATCH_SIZE = 2 << 20
+_BATCH_SIZE = 1 << 20
 
 
 class ByteLevelBpe:

@@ -8,6 +8,7 @@ takes looking ahead is bounded by the vocabulary alone (Berglund and van der Mer
 Tokenization", 2023).
 """
 
+import marshal
 import math
 from array import array
 from collections.abc import Mapping
@@ -24,6 +25,10 @@ _END = 256
 Guess = tuple[tuple[int, ...], bytes]
 _START: tuple[Guess, ...] = (((), b""),)
 
+# States are kept as bytes, which take far less room than nested tuples. This version of the
+# format has no back references, so equal guesses give equal bytes.
+_PLAIN_MARSHAL = 2
+
 _NEW_STATE, _NEW_ROW = array("i", [0] * (_END // 16 + 1)), array("i", [0] * 16)
 
 
@@ -102,8 +107,8 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self._guesses: list[tuple[Guess, ...]] = []
-        self._state_of: dict[tuple[Guess, ...], int] = {}
+        self._guesses: list[bytes] = []
+        self._state_of: dict[bytes, int] = {}
         self._row_of, self._rows = array("i"), _NEW_ROW[:]
         self._target, self._emitted_offsets = array("i", [0]), array("i", [0, 0])
         self._emitted = array("i")
@@ -114,14 +119,15 @@ class Transducer:
         return len(self._target) - 1
 
     def _state(self, guesses: tuple[Guess, ...]) -> int:
-        state = self._state_of.setdefault(guesses, len(self._guesses))
+        packed = marshal.dumps(guesses, _PLAIN_MARSHAL)
+        state = self._state_of.setdefault(packed, len(self._guesses))
         if state == len(self._guesses):
-            self._guesses.append(guesses)
+            self._guesses.append(packed)
             self._row_of += _NEW_STATE
         return state
 
     def _build_arc(self, state: int, symbol: int) -> None:
-        emitted, guesses = _advance(self._merges, self._guesses[state], symbol)
+        emitted, guesses = _advance(self._merges, marshal.loads(self._guesses[state]), symbol)
         slot = state * len(_NEW_STATE) + (symbol >> 4)
         if not self._row_of[slot]:
             self._row_of[slot] = len(self._rows)
