@@ -17,3 +17,11 @@ def test_near_deduplication_never_broadcasts_the_members_of_buckets(spark):
     joins = re.findall(r"(\w+Join) \[bucket#", "".join(map(plan_of, written)))
     assert set(joins) == {"SortMergeJoin"}
     assert [row.doc_id for row in kept] == [0]
+
+
+def test_the_similarity_join_broadcasts_neither_buckets_nor_texts(spark):
+    with frames_written(spark) as written:
+        found = jaccard_join.similarity_classes(near_copies(spark)).collect()
+    plans = "".join(map(plan_of, written))
+    assert set(re.findall(r"(\w+Join) \[(?:bucket|key)#.*Inner", plans)) == {"SortMergeJoin"}
+    assert sorted(found) == [(n, 0, 3, 4) for n in range(4)]

@@ -276,7 +276,8 @@ class _Join:
         visits = _survivors(seated, self.similarity).join(self.nodes.drop("digest"), "node")
         visits, measured = materialize_with(visits, size=key_bytes())
         wanted = self.texts.join(key_lookup(visits, measured["size"]), "key", "semi")
-        visits = visits.join(wanted.dropDuplicates(["key"]), "key")
+        # The texts are sorted by key already, so broadcasting them would only cost memory.
+        visits = visits.hint("merge").join(wanted.dropDuplicates(["key"]), "key")
         return materialize(_verified(visits, self.similarity))
 
     def all_links(self) -> DataFrame:
