@@ -42,3 +42,13 @@ def test_compaction_reads_the_small_files_once(landing, tmp_path):
         compact(table)
     assert position_table_scans(written) == 1
     assert (len(table.generations()), table.read().count()) == (1, 8)
+
+
+def test_relabelling_reads_staging_once(landing, awkward_dir, tmp_path):
+    table = Lake.under(str(tmp_path)).staging_table(landing.sparkSession)
+    table.append(landing.selectExpr("*", "key AS trip_id", "'stale' AS localidad_actual"))
+    geocoder = Geocoder.from_inputs(Inputs(table.spark, awkward_dir))
+    with frames_written(table.spark) as written:
+        moves = relabel(table, geocoder)
+    assert position_table_scans(written) == 1
+    assert sum(move.row_count for move in moves.collect()) == 4

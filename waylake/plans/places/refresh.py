@@ -10,10 +10,10 @@ from waylake.operators.ordering import Ordering
 from waylake.plans.places.gazetteer import LOCALITY_VALUES, GazetteerRules, split_places
 from waylake.plans.places.geocoder import Geocoder
 from waylake.schemas import LABEL
-from waylake.scratch import materialize, materialize_counted
+from waylake.scratch import materialize, materialize_counted, release
 from waylake.sources.lake import Lake
 from waylake.sources.load_table import KeyedTable
-from waylake.sources.position_table import PositionTable
+from waylake.sources.position_table import PositionTable, gathered
 
 # Of the versions of a place the greatest in this order wins. The dump's have no archive.
 _VERSION = ("modification_date", "fetched_at", "archive_id", "line_no")
@@ -115,7 +115,8 @@ def relabel(staging: PositionTable, geocoder: Geocoder) -> DataFrame:
     The corrected rows become the table's next generation. If no label is wrong, nothing is written.
     """
     snapshot = staging.snapshot()
-    rows = geocoder.label_text(snapshot.rows.withColumnRenamed(LABEL, "old_label"))
+    stored = gathered(snapshot.rows.drop("file"))
+    rows = geocoder.label_text(stored.withColumnRenamed(LABEL, "old_label"))
     moves, count = materialize_counted(
         rows.where(f"old_label IS DISTINCT FROM {LABEL}")
         .groupBy("vehicle_id", "old_label", F.col(LABEL).alias("new_label"))
@@ -123,6 +124,7 @@ def relabel(staging: PositionTable, geocoder: Geocoder) -> DataFrame:
     )
     if count:
         snapshot.replace(rows.select(*staging.columns).hint("rebalance", "vehicle_id"))
+    release(stored)
     return moves.groupBy("old_label", "new_label").agg(
         F.sum("row_count").alias("row_count"), F.count_distinct("vehicle_id").alias("vehicle_count")
     )
