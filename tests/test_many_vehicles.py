@@ -52,3 +52,11 @@ def test_relabelling_reads_staging_once(landing, awkward_dir, tmp_path):
         moves = relabel(table, geocoder)
     assert position_table_scans(written) == 1
     assert sum(move.row_count for move in moves.collect()) == 4
+
+
+@pytest.mark.parametrize("own", [None, 7])
+def test_a_stream_lists_its_files_in_bulk_unless_told_otherwise(session_with, tmp_path, own):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark = session_with({key: own} if own else {})
+    Lake.under(str(tmp_path)).landing_table(spark).stream()
+    assert int(spark.conf.get(key)) == (own or 4 * spark.sparkContext.defaultParallelism)
