@@ -60,3 +60,12 @@ def test_a_stream_lists_its_files_in_bulk_unless_told_otherwise(session_with, tm
     spark = session_with({key: own} if own else {})
     Lake.under(str(tmp_path)).landing_table(spark).stream()
     assert int(spark.conf.get(key)) == (own or 4 * spark.sparkContext.defaultParallelism)
+
+
+def test_expiry_reads_landing_once(landing, tmp_path):
+    table = Lake.under(str(tmp_path)).landing_table(landing.sparkSession)
+    table.append(landing)
+    with frames_written(table.spark) as written:
+        expire(table, datetime(2021, 6, 1))
+    assert position_table_scans(written) == 1
+    assert (table.read().count(), read_archive(table).count()) == (2, 2)

@@ -11,7 +11,7 @@ from waylake.functions.text import non_empty
 from waylake.operators.skew import attach
 from waylake.schemas import text_columns
 from waylake.scratch import materialize_with, scratch_scope
-from waylake.sources.position_table import PARTITION, PositionTable
+from waylake.sources.position_table import PARTITION, PositionTable, gathered
 
 
 def _with_archive_date(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -34,8 +34,9 @@ def expire(landing: PositionTable, cutoff: datetime) -> None:
     """
     snapshot = landing.snapshot()
     with scratch_scope():
+        rows = gathered(snapshot.rows.drop("file"))
         dated, found = materialize_with(
-            _with_archive_date(snapshot.rows.drop("file"), cutoff), expired=F.count("archive_date")
+            _with_archive_date(rows, cutoff), expired=F.count("archive_date")
         )
         if found["expired"]:
             expired = dated.where("archive_date IS NOT NULL").hint("rebalance", "archive_date")
