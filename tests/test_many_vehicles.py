@@ -69,3 +69,10 @@ def test_expiry_reads_landing_once(landing, tmp_path):
         expire(table, datetime(2021, 6, 1))
     assert position_table_scans(written) == 1
     assert (table.read().count(), read_archive(table).count()) == (2, 2)
+
+
+def test_the_access_check_reads_landing_and_staging_once_each(landing, tmp_path):
+    with frames_written(landing.sparkSession) as written:
+        layers = check_layers(Lake.under(str(tmp_path)), landing)
+    assert position_table_scans(written) == 2
+    assert [(row.row_count, row.intact) for row in layers.collect()] == [(4, True)] * 3

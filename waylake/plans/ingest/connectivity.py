@@ -13,6 +13,7 @@ from waylake.plans.places.geocoder import UNKNOWN_PLACE
 from waylake.schemas import LABEL, MESSAGES
 from waylake.scratch import materialize, scratch_folder
 from waylake.sources.lake import LAYERS, Lake
+from waylake.sources.position_table import gathered
 from waylake.sources.topic import Topic
 from waylake.sources.triggers import CATCH_UP
 
@@ -46,7 +47,7 @@ def _pass_through(trial: Lake, rows: DataFrame) -> DataFrame:
 
     rows = rows.withColumn("vehicle_id", non_empty("vehicle_id"))
     landing.append(rows)
-    landed = landing.read()
+    landed = gathered(landing.read())
     unlabelled = landed.withColumnRenamed("key", "trip_id").withColumn(LABEL, F.lit(UNKNOWN_PLACE))
     staging.append(unlabelled)
     published = common.publish("reports", landed, "key")
