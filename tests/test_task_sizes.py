@@ -19,3 +19,17 @@ def test_segments_are_counted_in_one_shuffle_that_grows_with_the_routes(session_
     loads = segment_load(spark.range(4).selectExpr("id AS route_id", road), trips)
     assert partition_counts(loads)[0] == 20
     assert [row[-2:] for row in loads.collect()] == [(4, 6)] * 49
+
+
+def test_model_versions_are_found_in_one_shuffle_that_grows_with_the_fixes(session_with):
+    spark = session_with({TASK_ROWS.key: 10})
+    fixes = spark.range(200).selectExpr(
+        "string(id % 50) AS vehicle_id",
+        "timestamp_seconds(id) AS event_time",
+        "'trip' AS trip_id",
+        "0 AS progress_pct",
+        "if(id < 100, 'Van', 'Truck') AS model",
+    )
+    versions = model_history(fixes)
+    assert partition_counts(versions) == [20]
+    assert [row.fixes for row in versions.collect()] == [2] * 100

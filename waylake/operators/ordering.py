@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from waylake.functions import ColumnOrName, as_column
-from waylake.operators.frames import shuffle_partitions
+from waylake.operators.frames import shuffle_partitions, spread_counted
 from waylake.scratch import materialize
 from waylake.settings import SLICE_ROWS
 
@@ -92,6 +92,14 @@ class Ordering:
         """The same rows from last to first."""
         return replace(self, descending=not self.descending)
 
+    def spread(self, rows: DataFrame, count: int) -> DataFrame:
+        """Deal about ``count`` rows into tasks of bounded size, for the calls that follow."""
+        if not self.has_hot_keys:
+            return spread_counted(rows, count, *self.by)
+        rows = rows.withColumn(self._slice, self.slice_no)
+        cold = spread_counted(rows.where(F.isnull(self._slice)), count, *self.by)
+        return self._reunited(cold, rows.where(F.isnotnull(self._slice)))
+
     def lag(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the values of the key's previous row; null in its first."""
         return self._neighbour(rows, values, F.lag, F.min_by if self.descending else F.max_by)
@@ -184,6 +192,9 @@ class Ordering:
         cold = plain(rows.where(F.isnull(self._slice)), whole_keys)
         hot = materialize(rows.where(F.isnotnull(self._slice)))
         hot = sliced(hot, self._window([*self.by, self._slice], self.order)).drop("_carry")
+        return self._reunited(cold, hot)
+
+    def _reunited(self, cold: DataFrame, hot: DataFrame) -> DataFrame:
         return cold.withColumn(self._slice, F.lit(None).cast("int")).unionByName(
             hot.fillna(0, [self._slice])
         )

@@ -23,7 +23,7 @@ def model_history(fixes: DataFrame) -> DataFrame:
         "vehicle_id", *by_time, "model", "lower(trim(model)) AS plain"
     )
     order = Ordering.of(reports, ["vehicle_id"], by_time)
-    reports = order.lag(reports, earlier="plain")
+    reports = order.lag(order.spread(reports, fixes.count()), earlier="plain")
     versions = (
         order.number_runs(reports, "version_no", F.expr("plain = earlier"))
         .groupBy("vehicle_id", "version_no")
