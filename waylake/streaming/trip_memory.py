@@ -1,10 +1,12 @@
 """Keyed stream state that holds, for each trip, just what later reports can still depend on."""
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,31 +25,29 @@ def remember_per_trip(
     pieces = pieces.select("trip_id", *fields)
     memory = StructType().add("pieces", ArrayType(pieces.select(*fields).schema))
 
-    def as_frame(by_trip: dict) -> pd.DataFrame:
-        rows = [(trip, *piece) for trip, own in by_trip.items() for piece in own]
-        return pd.DataFrame(rows, columns=["trip_id", *fields])
-
-    def pieces_in(frame: pd.DataFrame) -> Iterator[tuple]:
-        return map(piece_type, *(frame[name].tolist() for name in fields))
+    # A trip's pieces travel as one JSON text, since every column costs time for every trip.
+    packed = pieces.select("trip_id").schema.toNullable().add("packed", "string")
 
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             by_trip = defaultdict(list)
-            for trip, piece in zip(frame["trip_id"], pieces_in(frame)):
-                by_trip[trip].append(piece)
-            yield as_frame({trip: condense(own) for trip, own in by_trip.items()})
+            for trip, *piece in zip(*(frame[name].tolist() for name in ("trip_id", *fields))):
+                by_trip[trip].append(piece_type(*piece))
+            rows = [(trip, json.dumps(condense(own))) for trip, own in by_trip.items()]
+            yield pd.DataFrame(rows, columns=packed.names)
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         held = [piece_type(*piece) for piece in state.get[0]] if state.exists else []
         for frame in frames:
-            held = condense([*held, *pieces_in(frame)])
+            new = (piece_type(*piece) for text in frame["packed"] for piece in json.loads(text))
+            held = condense([*held, *new])
         state.update(([tuple(piece) for piece in held],))
-        yield as_frame({key[0]: held})
+        text = json.dumps([piece._asdict() for piece in held])
+        yield pd.DataFrame([(key[0], text)], columns=packed.names)
 
     return (
-        pieces.mapInPandas(thin_out, pieces.schema)
+        pieces.mapInPandas(thin_out, packed)
         .groupBy("trip_id")
-        .applyInPandasWithState(
-            update, pieces.schema, memory, "update", GroupStateTimeout.NoTimeout
-        )
+        .applyInPandasWithState(update, packed, memory, "update", GroupStateTimeout.NoTimeout)
+        .select("trip_id", F.inline(F.from_json("packed", memory["pieces"].dataType)))
     )
