@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def _locate(spark: SparkSession, uri: str):
@@ -22,6 +23,15 @@ def list_in_bulk(spark: SparkSession) -> None:
         spark.conf.set(LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
 
 
+def read_in_bulk(spark: SparkSession) -> None:
+    """Have the session give a task many small files, unless it has a setting of its own.
+
+    By default Spark counts every file as 4 MB more than it holds, which leaves tasks nearly empty.
+    """
+    if spark.conf.get(OPEN_COST, None) is None:
+        spark.conf.set(OPEN_COST, "128k")
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _locate(spark, uri)

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from waylake.settings import TASK_ROWS
 
+# The most partitions of a shuffle whose sizes Spark tracks one by one, and not as an average.
+_TRACKED_PARTITIONS = 2000
+
+_MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -55,3 +60,15 @@ def spread_counted(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Partition about ``count`` rows by ``keys``, so that more rows make more tasks, not larger."""
     spark = rows.sparkSession
     return rows.repartition(max(shuffle_partitions(spark), count // TASK_ROWS.get(spark)), *keys)
+
+
+def keep_together(rows: DataFrame, key: str) -> DataFrame:
+    """Partition for a write with a folder per ``key``: one task for each value, unless it is hot.
+
+    Rebalancing cuts an oversized partition across all its values, and each piece writes a file for
+    every one of them. So this starts from many small partitions, which Spark merges without cuts.
+    """
+    spark = rows.sparkSession
+    merges = all(spark.conf.get(setting).lower() == "true" for setting in _MERGING)
+    partitions = max(shuffle_partitions(spark), _TRACKED_PARTITIONS if merges else 1)
+    return rows.hint("rebalance", partitions, key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waylake.files import make_folder
 from waylake.functions.clock import moment, parse_time
 from waylake.functions.text import non_empty
+from waylake.operators.frames import keep_together
 from waylake.operators.skew import attach
 from waylake.schemas import text_columns
 from waylake.scratch import materialize_with, scratch_scope
@@ -42,7 +43,7 @@ def expire(landing: PositionTable, cutoff: datetime) -> None:
             expired = dated.where("archive_date IS NOT NULL").hint("rebalance", "archive_date")
             folder = f"{landing.root}/archive/generation={snapshot.successor}"
             expired.write.parquet(folder, partitionBy="archive_date")
-            snapshot.replace(dated.where("archive_date IS NULL").hint("rebalance", PARTITION))
+            snapshot.replace(keep_together(dated.where("archive_date IS NULL"), PARTITION))
 
 
 def read_archive(landing: PositionTable) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.operators.frames import greatest_per
+from waylake.operators.frames import greatest_per, keep_together
 from waylake.operators.ordering import Ordering
 from waylake.plans.places.gazetteer import LOCALITY_VALUES, GazetteerRules, split_places
 from waylake.plans.places.geocoder import Geocoder
@@ -123,7 +123,7 @@ def relabel(staging: PositionTable, geocoder: Geocoder) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
     )
     if count:
-        snapshot.replace(rows.select(*staging.columns).hint("rebalance", "vehicle_id"))
+        snapshot.replace(keep_together(rows.select(*staging.columns), "vehicle_id"))
     release(stored)
     return moves.groupBy("old_label", "new_label").agg(
         F.sum("row_count").alias("row_count"), F.count_distinct("vehicle_id").alias("vehicle_count")

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waylake.files import MARK_FINISHED, exists, finished_writes, list_in_bulk, make_folder
-from waylake.operators.frames import empty_frame
+from waylake.files import (
+    MARK_FINISHED,
+    exists,
+    finished_writes,
+    list_in_bulk,
+    make_folder,
+    read_in_bulk,
+)
+from waylake.operators.frames import empty_frame, keep_together
 from waylake.schemas import text_columns
 from waylake.scratch import materialize
 from waylake.sources.triggers import CATCH_UP, Trigger, file_stream
@@ -153,7 +160,7 @@ class PositionTable:
 
     def _by_vehicle(self, rows: DataFrame) -> DataFrame:
         """Gather each vehicle's rows into one file per write, but split a hot vehicle."""
-        return _as_stored(rows.select(*self.columns)).hint("rebalance", PARTITION)
+        return keep_together(_as_stored(rows.select(*self.columns)), PARTITION)
 
     def _folders(self, generations: list[str]) -> list[str]:
         return [self.data, *(f"{self.root}/generations/{name}/data" for name in generations)]
@@ -177,6 +184,7 @@ class PositionTable:
 
     def _scan(self, folder: str) -> DataFrame:
         list_in_bulk(self.spark)
+        read_in_bulk(self.spark)
         return (
             self.spark.read.schema(self._schema)
             .parquet(folder)
