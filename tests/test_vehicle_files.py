@@ -56,3 +56,16 @@ def test_a_task_reads_several_vehicles_unless_told_otherwise(session_with, tmp_p
     tasks = table.read().rdd.getNumPartitions()
     assert tasks == vehicles if own else tasks <= vehicles / 4
     assert table.read().count() == vehicles
+
+
+def test_a_task_of_a_stream_reads_several_vehicles(session_with, tmp_path):
+    spark = session_with({"spark.sql.files.maxPartitionBytes": "4m"})
+    vehicles = 8 * spark.sparkContext.defaultParallelism
+    table = Lake.under(str(tmp_path)).landing_table(spark)
+    table.append(made_up_reports(spark, vehicles, "id"))
+    writer = table.stream().selectExpr("vehicle_id", "spark_partition_id() AS task").writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/seen").awaitTermination()
+    seen = spark.read.parquet(f"{tmp_path}/seen").collect()
+    assert sorted(int(row.vehicle_id) for row in seen) == list(range(vehicles))
+    assert len({row.task for row in seen}) <= vehicles / 4
